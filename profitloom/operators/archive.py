@@ -1,0 +1,277 @@
+"""Reading analysis packages back and checking them against their format.
+
+The input has one row per file: ``shop_id``, ``period``, ``part``, ``file_name`` and ``content``. A package is trusted
+for its figures: what contradicts itself is flagged, never recomputed or corrected.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+
+from profitloom.functions.arithmetic import percent
+from profitloom.functions.cells import number
+from profitloom.functions.formats import csv_records, json_as, numbers_as_written, objects_only, standard_json
+from profitloom.functions.sql import (
+    evaluated_once,
+    named,
+    only_if,
+    quoted,
+    quoted_list,
+    record,
+    rows_of,
+    total,
+    translated,
+)
+from profitloom.layout import HEADLINE_AMOUNTS, LENSES, RUN, WORKBOOK
+from profitloom.operators.summary import line
+from profitloom.package_format import (
+    COMPONENT_FILES,
+    KNOWN_WARNING_CODES,
+    OPTIONAL_COMPONENTS,
+    PACKAGE_PART,
+    SUPPORTED_VERSIONS,
+    TABLE_FIELDS,
+    TEXT_FIELDS,
+)
+from profitloom.policy import DEFAULT_POLICY, Policy
+
+ALL_TABLE_FIELDS = tuple(dict.fromkeys(field for fields in TABLE_FIELDS.values() for field in fields))
+
+# A stated percentage, or a change in margin points, may be this far from what its own totals imply.
+STATED_TOLERANCE = "0.1"
+
+_COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.items()} | {
+    f"{table}.json": table for table in TABLE_FIELDS
+}
+_FLAG_FIELDS = {
+    "sku": "STRING",
+    "theme": "STRING",
+    "kind": "STRING",
+    "pipeline_rule_id": "STRING",
+    "detail": "STRING",
+    "severity": "STRING",
+    "reason": "STRING",
+    "evidence": "VARIANT",
+    "lenses": "VARIANT",
+    "suggested_context": "STRING",
+}
+_WARNING_FIELDS = dict.fromkeys(("code", "severity", "message", "affects"), "STRING")
+_TOTALS = "STRUCT<gross STRING, profit STRING, units STRING, profit_margin_pct STRING>"
+_LENS_BLOCK = f"STRUCT<gross_pct STRING, profit_pct STRING, margin_pts STRING, baseline {_TOTALS}>"
+_BRIDGE = "ARRAY<STRUCT<line STRING, delta STRING>>"
+
+
+def _list_of(fields: dict[str, str]) -> str:
+    return f"ARRAY<STRUCT<{', '.join(f'{name} {data_type}' for name, data_type in fields.items())}>>"
+
+
+def _object_fields(content: str) -> str:
+    """A JSON object as a map from each field to its text; null if the content is no object."""
+    return json_as(numbers_as_written(standard_json(content)), "MAP<STRING, STRING>")
+
+
+def _table_records(fields: Sequence[str]) -> str:
+    shape = _list_of(dict.fromkeys(fields, "STRING"))
+    json = numbers_as_written(standard_json("content"))
+    from_json = f"IF(content RLIKE '^\\\\s*[{{]', {json_as(json, f'STRUCT<rows {shape}>')}.rows, {json_as(json, shape)})"
+    texts = f"IF(source_format = 'csv', {csv_records('content', fields)}, {objects_only(from_json)})"
+    typed = {field: f"r.{field}" if field in TEXT_FIELDS else f"double({number(f'r.{field}')})" for field in fields}
+    return f"transform({texts}, r -> {record(**typed)})"
+
+
+def _flags() -> str:
+    kind = """CASE left(to_json(f.evidence), 1) WHEN '{' THEN 'structured' WHEN '"' THEN 'text' ELSE 'none' END"""
+    flag = record(**{field: f"f.{field}" for field in _FLAG_FIELDS}, evidence_kind=kind)
+    return f"transform({objects_only(json_as(standard_json('content'), _list_of(_FLAG_FIELDS)))}, f -> {flag})"
+
+
+def _warnings() -> str:
+    warning = record(
+        **{field: f"w.{field}" for field in _WARNING_FIELDS},
+        known=f"ifnull(w.code IN ({quoted_list(KNOWN_WARNING_CODES)}), false)",
+        phrasing_hint=translated("w.code", KNOWN_WARNING_CODES),
+    )
+    return f"transform({objects_only(json_as(standard_json('content'), _list_of(_WARNING_FIELDS)))}, w -> {warning})"
+
+
+def read_components(files: DataFrame, table_fields: Sequence[str] = ALL_TABLE_FIELDS) -> DataFrame:
+    """Parse every file into the column for its kind: ``records``, ``flags``, ``warnings``, ``fields`` or ``content``.
+
+    ``entries`` counts what the component holds, and is null exactly if it is broken. A table's JSON file hides its
+    CSV twin even then. Stray files leave one row with a null ``component``, so that their package is still seen.
+    """
+    component = translated("file_name", _COMPONENT_OF_FILE)
+    json_first = f"PARTITION BY {', '.join(PACKAGE_PART)}, component ORDER BY file_name DESC"
+    is_table = f"component IN ({quoted_list(TABLE_FIELDS)})"
+    recognised = named(component=component, content=only_if("component IS NOT NULL", "content"))
+    chosen = (
+        files.select(*PACKAGE_PART, "file_name", *recognised)
+        .select("*", *named(choice=f"row_number() OVER ({json_first})"))
+        .where("choice = 1")
+    )
+    parsed = chosen.selectExpr("*", "substring_index(file_name, '.', -1) AS source_format").select(
+        *PACKAGE_PART,
+        "file_name",
+        "component",
+        "source_format",
+        *named(
+            records=only_if(is_table, _table_records(table_fields)),
+            flags=only_if("component = 'anomaly_flags'", _flags()),
+            warnings=only_if("component = 'data_quality_warnings'", _warnings()),
+            fields=only_if("component IN ('run_metadata', 'channel_metrics')", _object_fields("content")),
+            content=only_if(f"NOT {is_table}", "content"),
+        ),
+    )
+    sizes = ", ".join(f"array_size({entries})" for entries in ("records", "flags", "warnings", "map_keys(fields)"))
+    characters = only_if("component = 'report_context'", "length(content)")
+    return parsed.select("*", *named(entries=f"coalesce({sizes}, {characters})"))
+
+
+def table_records(components: DataFrame) -> DataFrame:
+    """One row per record of the parsed table components, with its ``position`` in its file."""
+    file = [*PACKAGE_PART, "component", "source_format"]
+    # The outer form keeps Catalyst from parsing each file again just to test that it has records.
+    listed = components.selectExpr(*file, "posexplode_outer(records) AS (place, record)").where("place IS NOT NULL")
+    return listed.selectExpr(*file, "place + 1 AS position", "record.*")
+
+
+def table_files(files: DataFrame, tables: Collection[str] = TABLE_FIELDS) -> DataFrame:
+    """The files that hold the given table components, in either format."""
+    names = [file for file, component in _COMPONENT_OF_FILE.items() if component in tables]
+    return files.where(f"file_name IN ({quoted_list(names)})")
+
+
+def read_tables(files: DataFrame, tables: Collection[str], fields: Sequence[str]) -> DataFrame:
+    """The records of some table components, reading only their files and only the given fields."""
+    return table_records(read_components(table_files(files, tables), fields))
+
+
+def broken_components(components: DataFrame) -> DataFrame:
+    """The files that do not parse to their shape."""
+    return components.where("component IS NOT NULL AND entries IS NULL").select(*PACKAGE_PART, "file_name")
+
+
+def inventory(components: DataFrame) -> DataFrame:
+    """One row per package: whether it loads, which components are ``present``, and how much each holds."""
+    counted = {
+        "sku_count": "sku_metrics_current",
+        "mom_count": "sku_comparisons_mom",
+        "yoy_count": "sku_comparisons_yoy",
+        "anomalies": "anomaly_flags",
+        "warnings": "data_quality_warnings",
+    }
+    packages = components.groupBy(*RUN).agg(
+        *named(
+            has_channel="bool_or(component <=> 'channel_metrics')",
+            broken="sort_array(collect_set(component) FILTER (WHERE entries IS NULL))",
+            present="sort_array(collect_set(component) FILTER (WHERE entries > 0 AND component != 'channel_metrics'))",
+            schema_version="max(fields['package_schema_version']) FILTER (WHERE component = 'run_metadata')",
+            **{name: total("entries", f"component = '{component}'") for name, component in counted.items()},
+            structured_anomalies=total("array_size(filter(flags.evidence_kind, kind -> kind = 'structured'))"),
+        )
+    )
+    outcome = "CASE WHEN NOT has_channel THEN 'no_channel_metrics' WHEN size(broken) > 0 THEN 'unreadable' ELSE 'loaded' END"
+    return packages.select("*", *named(outcome=outcome, components_present="size(present)")).drop("has_channel")
+
+
+def channel_metrics(files: DataFrame) -> DataFrame:
+    """Every unbroken ``channel_metrics.json`` as blocks of texts: ``current``, and a change and a bridge per lens."""
+    blocks = {"current": _TOTALS} | dict.fromkeys(LENSES, _LENS_BLOCK) | {f"bridge_{lens}": _BRIDGE for lens in LENSES}
+    parsed = {name: f"from_json(blocks['{name}'], {quoted(shape)})" for name, shape in blocks.items()}
+    return (
+        files.where(f"file_name = '{COMPONENT_FILES['channel_metrics']}'")
+        .select(*RUN, evaluated_once(blocks=_object_fields("content")))
+        .where("blocks IS NOT NULL")
+        .select(*RUN, *named(**parsed))
+    )
+
+
+def consistency_checks(channel: DataFrame) -> DataFrame:
+    """Compare each stated change in gross, profit and margin with the one that the package's own totals imply."""
+    basis = {"gross_pct": "gross", "profit_pct": "profit", "margin_pts": "profit_margin_pct"}
+    checks = [
+        {
+            "lens": quoted(lens),
+            "field": quoted(field),
+            "stated": f"{lens}.{field}",
+            "now": f"current.{amount}",
+            "before": f"{lens}.baseline.{amount}",
+        }
+        for lens in LENSES
+        for field, amount in basis.items()
+    ]
+    in_points = "field = 'margin_pts'"
+    # The percentage test is multiplied through by the baseline, which keeps it exact at the tolerance itself.
+    percent_agrees = f"""100 * (now - before) BETWEEN (stated - {STATED_TOLERANCE}) * abs(before)
+        AND (stated + {STATED_TOLERANCE}) * abs(before)"""
+    return (
+        channel.select(*RUN, rows_of(*checks))
+        .select(*RUN, "lens", "field", evaluated_once(**{name: number(name) for name in ("stated", "now", "before")}))
+        .dropna()
+        .where(f"{in_points} OR before != 0")
+        .select(
+            *RUN,
+            "lens",
+            "field",
+            "stated",
+            *named(
+                implied=f"IF({in_points}, now - before, {percent('now - before', 'abs(before)')})",
+                consistent=f"IF({in_points}, abs(now - before - stated) <= {STATED_TOLERANCE}, {percent_agrees})",
+            ),
+        )
+    )
+
+
+def loader_flags(components: DataFrame, packages: DataFrame) -> DataFrame:
+    """What is off about each package that loads, counted per ``code`` and ``subject``. Takes their ``inventory``."""
+
+    def findings(**subjects: str) -> str:
+        lists = (f"transform(ifnull({each}, array()), s -> {record(code=quoted(code), subject='s')})" for code, each in subjects.items())
+        return f"inline(concat({', '.join(lists)}))"
+
+    version = "ifnull(schema_version, '')"
+    of_package = findings(
+        missing_component=f"array_except(array({quoted_list(OPTIONAL_COMPONENTS)}), present)",
+        schema_version_missing=only_if(f"{version} = ''", "array('')"),
+        schema_version_unsupported=f"array_except(array({version}), array('', {quoted_list(SUPPORTED_VERSIONS)}))",
+    )
+    of_entries = findings(
+        anomaly_evidence_text="filter(flags, f -> f.evidence_kind = 'text').sku",
+        unknown_dq_code="filter(warnings, w -> NOT w.known).code",
+    )
+    contradictions = consistency_checks(channel_metrics(components)).where("NOT consistent")
+    serious = quoted_list(["schema_version_missing", "schema_version_unsupported", "internal_inconsistency"])
+    return (
+        packages.selectExpr(*RUN, of_package)
+        .union(components.selectExpr(*RUN, of_entries))
+        .union(contradictions.selectExpr(*RUN, "'internal_inconsistency'", "concat(lens, '.', field)"))
+        .fillna("", "subject")
+        .groupBy(*RUN, "code", "subject")
+        .agg(*named(severity=f"IF(code IN ({serious}), 'warn', 'info')", occurrences="count(*)"))
+        .join(packages.where("outcome = 'loaded'").select(*RUN), list(RUN))
+    )
+
+
+def raw_conflicts(
+    channel: DataFrame, workbooks: DataFrame, statements: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Set each package's headline totals against the last valid workbook to land that reports its month."""
+    witnesses = (
+        workbooks.where("status = 'valid'")
+        .select(*WORKBOOK, "landed_at", "file_name")
+        .join(statements, list(WORKBOOK))
+        .groupBy(*RUN)
+        .agg(*named(witness="max_by(struct(file_id, statement), struct(landed_at, file_name))"))
+    )
+    metrics = [
+        {"metric": quoted(amount), "stated": f"current.{amount}", "raw_value": line("witness.statement", amount)}
+        for amount in HEADLINE_AMOUNTS
+    ]
+    return (
+        channel.join(witnesses, list(RUN))
+        .select(*RUN, "witness.file_id", rows_of(*metrics))
+        .select("*", *named(package_value=number("stated")))
+        .select("*", *named(conflict=f"abs(package_value - raw_value) > {policy.tie_tolerance}"))
+        .where("conflict IS NOT NULL")
+        .drop("stated")
+    )

@@ -1,0 +1,20 @@
+"""The many-to-few join that the other operators use wherever one key may hold much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from profitloom.functions.sql import named
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that has a few rows per key, leaving adaptive execution free to split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step leans on the join's
+    partitioning. Here the table is often an aggregate on the same key, and the next step often groups by that key
+    and a SKU, so one huge workbook would stay in one task. Joining on an extra column that is dropped afterwards
+    rules out both. Nothing is hinted: Spark broadcasts the table only when it finds it small.
+    """
+    digest = named(key_digest=f"hash({', '.join(key)})")
+    joined = rows.select("*", *digest).join(table.select("*", *digest), [*key, "key_digest"], how)
+    return joined.drop("key_digest")
