@@ -1,14 +1,16 @@
 """What each query returns, stated a second time in plain DuckDB SQL for the tests to compare with.
 
 A file is named for what it computes and reads the input tables under their own names. It may also select from any
-other file by that file's name; ``statement`` puts those in front of it as common table expressions.
+other file by that file's name, and call the macros in ``macros.sql``.
 """
 
 import re
-from functools import cache
+from functools import cache, partial
 from graphlib import TopologicalSorter
 from importlib import resources
 
+_MACROS = "macros"
+
 
 @cache
 def _files() -> dict[str, str]:
@@ -17,16 +19,24 @@ def _files() -> dict[str, str]:
 
 
 def names() -> list[str]:
-    """The names of all SQL files."""
-    return sorted(_files())
+    """The names of all results that have a file."""
+    return sorted(_files().keys() - {_MACROS})
 
 
 def statement(name: str) -> str:
-    """One self-contained ``SELECT`` for the named file."""
+    """One self-contained ``SELECT`` for the named file, with the files and macros that it uses written out."""
     uses, unseen = {}, [name]
     while unseen:
         current = unseen.pop()
         uses[current] = sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _files()[current])) & _files().keys())
         unseen += [used for used in uses[current] if used not in uses]
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_files()[step]})" for step in TopologicalSorter(uses).static_order())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = (f"{step} AS MATERIALIZED (\n{_files()[step]})" for step in TopologicalSorter(uses).static_order())
+    text = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    for macro, parameters, body in re.findall(r"CREATE MACRO (\w+)\((.*?)\) AS\s+(.*?);", _files()[_MACROS], re.DOTALL):
+        text = re.sub(rf"\b{macro}\(([^()]*)\)", partial(_written_out, parameters.split(", "), body), text)
+    return text
+
+
+def _written_out(parameters: list[str], body: str, call: re.Match) -> str:
+    arguments = dict(zip(parameters, call[1].split(", "), strict=True))
+    return "(" + re.sub(rf"\b({'|'.join(parameters)})\b", lambda use: f"({arguments[use[1]]})", body) + ")"
