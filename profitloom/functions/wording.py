@@ -4,6 +4,9 @@ from string import Formatter
 
 from profitloom.functions.sql import quoted
 
+# Free text made safe for one line of SVG or Markdown.
+_MARKUP = r"regexp_replace(replace(replace({0}, '&', '&amp;'), '<', '&lt;'), r'[\x00-\x1f]+', ' ')"
+
 _STYLES = {
     "": "string({0})",
     "money": "concat(IF({0} < 0, '-$', '$'), format_number(abs({0}), 2))",
@@ -15,7 +18,9 @@ _STYLES = {
     "count": "format_number({0}, '#,##0.##')",
     "month": "date_format({0}, 'MMMM yyyy')",
     "lens": "IF({0} = 'mom', 'the month before', 'a year before')",
-    "words": "replace({0}, '_', ' ')",
+    "words": "regexp_replace({0}, '[^A-Za-z0-9]+', ' ')",
+    "markup": _MARKUP,
+    "cell": f"replace({_MARKUP}, '|', '&#124;')",
 }
 
 
@@ -30,5 +35,10 @@ def sentence(template: str, **fields: str) -> str:
         if literal:
             pieces.append(quoted(literal))
         if field is not None:
-            pieces.append(f"ifnull({_STYLES[style].format(f'({fields.get(field, field)})')}, 'n/a')")
-    return f"concat({', '.join(pieces)})"
+            pieces.append(_STYLES[style].format(f"({fields.get(field, field)})"))
+    return f"array_join(transform(array({', '.join(pieces)}), piece -> ifnull(piece, 'n/a')), '')"
+
+
+def each(array: str, name: str, text: str, separator: str = "\n") -> str:
+    """``text`` for every entry of an array, which it knows by ``name``, joined together."""
+    return f"array_join(transform({array}, {name} -> {text}), {quoted(separator)})"

@@ -1,56 +1,75 @@
 """Applying the anomaly rules, and grouping their flags for the people who follow them up."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.arithmetic import percent
+from profitloom.functions.arithmetic import change, percent
 from profitloom.functions.periods import month_number
-from profitloom.functions.sql import named, only_if, quoted, quoted_list, record, rows_of, switch, translated
+from profitloom.functions.sql import named, only_if, quoted, quoted_list, record, switch, translated
 from profitloom.functions.wording import sentence
 from profitloom.layout import ITEM, LENSES, RUN
-from profitloom.operators.bridges import lens_statements, line_change
+from profitloom.operators.bridges import line_change
+from profitloom.operators.history import with_earlier_months
 from profitloom.operators.joins import lookup
 from profitloom.operators.ordering import with_row_number
-from profitloom.operators.rules import CATEGORIES, LOW_VOLUME, SEVERITIES, SHOP_RULES, SHOP_SKU, Rule
+from profitloom.operators.rules import CATEGORIES, LOW_VOLUME, SEVERITIES, SHOP_SKU, TRAILING_RULES, Rule, close_rules
+from profitloom.operators.summary import with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
-_ON_A_SKU = f"rule NOT IN ({quoted_list(SHOP_RULES)})"
-
-
-def hits(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Repeat each row for every rule and detail that it meets, adding ``rule`` and ``detail``. One pass tests all."""
-    trials = [
-        (rule_id, detail, rule.test.format(detail=detail)) for rule_id, rule in rules.items() for detail in rule.details
-    ]
-    met = {f"met_{place}": test for place, (_, _, test) in enumerate(trials)}
-    any_other = " OR ".join(name for name, (rule_id, _, _) in zip(met, trials) if rule_id != LOW_VOLUME) or "false"
-    outcomes = [
-        {
-            "rule": quoted(rule_id),
-            "detail": quoted(detail),
-            "met": f"{name} AND ({any_other})" if rule_id == LOW_VOLUME else name,
-        }
-        for name, (rule_id, detail, _) in zip(met, trials)
-    ]
-    tested = rows.select("*", *named(**met)).select(*rows.columns, rows_of(*outcomes))
-    return tested.where("met").drop("met")
-
-
-def with_evidence(flags: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Keep a flag's identity and severity, with its evidence as plain columns; null where its rule has none."""
+
+def run_figures(runs: DataFrame) -> DataFrame:
+    """What rules know of a run: its gate, its SKU totals, and the shop's changes on each lens that it has.
+
+    The shop's profit and ad cost are the Summary's, and its gross is that of the SKUs that sold.
+    """
+    changes = {}
+    for lens in LENSES:
+        changes[f"profit_change_{lens}"] = only_if(f"has_{lens}", line_change("profit", lens))
+        changes[f"ad_cost_change_{lens}"] = only_if(f"has_{lens}", line_change("ad_cost", lens))
+        changes[f"gross_change_{lens}"] = only_if(f"has_{lens}", change("total_gross", f"total_{lens}_gross"))
+    totals = [column for column in runs.columns if column.startswith("total_")]
+    return with_side_statements(runs).select(*RUN, "gate", *totals, *named(**changes))
+
+
+def with_shop_rows(skus: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add one row per run that stands for the whole shop, so that all rules can be tested in the same pass."""
+    shops = runs.select(*RUN, *named(sku=quoted(SHOP_SKU), is_shop="true"))
+    return skus.select("*", *named(is_shop="false")).unionByName(shops, allowMissingColumns=True)
+
+
+def _hits(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Repeat each row for every rule and detail that it meets, adding ``rule`` and ``detail``."""
+    trials = [(rule_id, detail) for rule_id, rule in rules.items() for detail in rule.details]
+    tests = ", ".join(rules[rule_id].test.format(detail=detail) for rule_id, detail in trials)
+    rule_ids, details = (quoted_list(column) for column in zip(*trials))
+    meets_a_second = "get(sort_array(outcomes, false), 1)"
+    return (
+        rows.select("*", *named(outcomes=f"array({tests})"))
+        .selectExpr("*", "posexplode_outer(outcomes) AS (trial, met)")
+        .where("met")
+        .select("*", *named(rule=f"elt(trial + 1, {rule_ids})", detail=f"elt(trial + 1, {details})"))
+        .where(f"rule != '{LOW_VOLUME}' OR {meets_a_second}")
+        .drop("outcomes", "trial", "met")
+    )
+
+
+def evidence_of(rows: DataFrame, rule_ids: Sequence[str], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The hits of some rules with their severity, and their evidence as plain columns; null where a rule has none."""
+    known = close_rules(policy) | TRAILING_RULES
+    rules = {rule_id: known[rule_id] for rule_id in rule_ids}
     names = dict.fromkeys(name for rule in rules.values() for name in rule.evidence)
     figures = {
         name: switch("rule", {key: rule.figure(name) for key, rule in rules.items() if name in rule.evidence})
         for name in names
     }
     severity = switch("rule", {key: rule.severity for key, rule in rules.items()})
-    return flags.select(*RUN, "rule", "sku", "detail", *named(severity=severity, **figures))
+    return _hits(rows, rules).select(*RUN, "rule", "sku", "detail", *named(severity=severity, **figures))
 
 
-def described(flags: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Add each flag's classes, a sentence giving the ``reason``, and its ``evidence`` as a map of figures."""
+def raise_flags(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The hits of the rules with their classes, a sentence giving the ``reason``, and a map of ``evidence``."""
 
     def evidence(rule: Rule) -> str:
         return f"map({', '.join(f'{quoted(name)}, double({rule.figure(name)})' for name in rule.evidence)})"
@@ -58,7 +77,8 @@ def described(flags: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     def reason(rule: Rule) -> str:
         return sentence(rule.reason, **{name: f"evidence[{quoted(name)}]" for name in rule.evidence})
 
-    classed = flags.select(
+    figures = switch("rule", {key: evidence(rule) for key, rule in rules.items()})
+    classed = _hits(rows, rules).select(
         "*",
         *named(
             kind=translated("rule", {key: rule.kind for key, rule in rules.items()}),
@@ -66,53 +86,20 @@ def described(flags: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
             direction=translated("rule", {key: rule.direction for key, rule in rules.items()}),
             severity=switch("rule", {key: rule.severity for key, rule in rules.items()}),
             lenses=switch("rule", {key: rule.lenses for key, rule in rules.items()}),
-            evidence=switch("rule", {key: evidence(rule) for key, rule in rules.items()}),
+            evidence=f"map_filter({figures}, (name, figure) -> figure IS NOT NULL)",
         ),
     )
     return classed.select("*", *named(reason=switch("rule", {key: reason(rule) for key, rule in rules.items()})))
 
 
-def ad_totals(panel: DataFrame) -> DataFrame:
-    """Each run's ``total_ad_spend`` over the SKUs that sold."""
-    return panel.where("active").groupBy(*RUN).agg(*named(total_ad_spend="-sum(ad_cost)"))
-
-
-def shop_changes(gates: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The rows that shop rules test: per run and lens, profit and ad cost by the Summary and gross by the SKUs."""
-    gross = deltas.groupBy(*RUN).agg(*named(**{f"gross_change_{lens}": f"sum(gross_delta_{lens})" for lens in LENSES}))
-    return lens_statements(gates.join(gross, list(RUN), "left")).select(
-        *RUN,
-        "lens",
-        "gate",
-        *named(
-            sku=quoted(SHOP_SKU),
-            profit_change=line_change("profit"),
-            ad_cost_change=line_change("ad_cost"),
-            gross_change=f"ifnull({switch('lens', {lens: f'gross_change_{lens}' for lens in LENSES})}, 0)",
-        ),
-    )
-
-
-def with_trail(panel: DataFrame, sku_history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add what the trailing rules need: margin and ad intensity over the SKU's last stored months before the run.
-
-    This is an as-of join done by sorting: stored months and runs share one timeline per SKU, and each run picks up the
-    latest trail before it. A timeline has at most two rows per month.
-    """
-    timeline = f"PARTITION BY {', '.join(ITEM)} ORDER BY period, is_stored"
+def with_trail(scored: DataFrame, sku_history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add what the trailing rules need: margin and ad intensity over the SKU's last stored months before the run."""
     stored_month = record(margin="profit_margin_pct", ad_pct=only_if("gross > 0", percent("-ad_cost", "gross")))
-    last_months = f"{timeline} ROWS {policy.trailing_rows - 1} PRECEDING"
-    trails = sku_history.selectExpr(*ITEM, "period_start AS period", "true AS is_stored", f"{stored_month} AS month").select(
-        *ITEM, "period", "is_stored", *named(months=f"collect_list(month) OVER ({last_months})")
-    )
     return (
-        panel.selectExpr("*", "false AS is_stored")
-        .unionByName(trails, allowMissingColumns=True)
-        .select("*", *named(trail=f"last(months, true) OVER ({timeline} ROWS UNBOUNDED PRECEDING)"))
-        .where("NOT is_stored")
+        with_earlier_months(scored, sku_history, stored_month, policy.trailing_rows)
         .select("*", *named(margins="array_compact(trail.margin)", ad_pcts="array_compact(trail.ad_pct)"))
         .select(
-            *panel.columns,
+            *scored.columns,
             *named(
                 trail_rows="array_size(trail)",
                 trailing_margins="array_size(margins)",
@@ -149,7 +136,7 @@ def by_category(runs: DataFrame, flags: DataFrame) -> DataFrame:
     counts = {
         "flag_count": "count(*)",
         **{f"{level}_count": f"count_if(severity = '{level}')" for level in SEVERITIES},
-        "flagged_skus": f"count(DISTINCT {only_if(_ON_A_SKU, 'sku')})",
+        "flagged_skus": "count(DISTINCT IF(is_shop, NULL, sku))",
     }
     categories = runs.selectExpr(*RUN, f"explode(array({quoted_list(CATEGORIES)})) AS category")
     return categories.join(flags.groupBy(*key).agg(*named(**counts)), key, "left").fillna(0, list(counts))
@@ -168,7 +155,7 @@ def calendar_context(flags: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("theme", "period")
         .agg(*named(event_count="count(*)", first_event="min_by(event_name, struct(start_date, event_id))"))
     )
-    flagged = flags.where(_ON_A_SKU).select(*RUN, "sku", "theme").distinct()
+    flagged = flags.where("NOT is_shop").select(*RUN, "sku", "theme").distinct()
     return (
         lookup(flagged, events, ["theme", "period"], "left")
         .fillna(0, "event_count")

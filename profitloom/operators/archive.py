@@ -43,6 +43,7 @@ STATED_TOLERANCE = "0.1"
 _COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.items()} | {
     f"{table}.json": table for table in TABLE_FIELDS
 }
+_OPENS_AN_OBJECT = r"^\s*\{"
 _FLAG_FIELDS = {
     "sku": "STRING",
     "theme": "STRING",
@@ -73,7 +74,8 @@ def _object_fields(content: str) -> str:
 def _table_records(fields: Sequence[str]) -> str:
     shape = _list_of(dict.fromkeys(fields, "STRING"))
     json = numbers_as_written(standard_json("content"))
-    from_json = f"IF(content RLIKE '^\\\\s*[{{]', {json_as(json, f'STRUCT<rows {shape}>')}.rows, {json_as(json, shape)})"
+    under_rows, as_list = json_as(json, f"STRUCT<rows {shape}>"), json_as(json, shape)
+    from_json = f"IF(content RLIKE {quoted(_OPENS_AN_OBJECT)}, {under_rows}.rows, {as_list})"
     texts = f"IF(source_format = 'csv', {csv_records('content', fields)}, {objects_only(from_json)})"
     typed = {field: f"r.{field}" if field in TEXT_FIELDS else f"double({number(f'r.{field}')})" for field in fields}
     return f"transform({texts}, r -> {record(**typed)})"
@@ -170,7 +172,11 @@ def inventory(components: DataFrame) -> DataFrame:
             structured_anomalies=total("array_size(filter(flags.evidence_kind, kind -> kind = 'structured'))"),
         )
     )
-    outcome = "CASE WHEN NOT has_channel THEN 'no_channel_metrics' WHEN size(broken) > 0 THEN 'unreadable' ELSE 'loaded' END"
+    outcome = """CASE
+        WHEN NOT has_channel THEN 'no_channel_metrics'
+        WHEN size(broken) > 0 THEN 'unreadable'
+        ELSE 'loaded'
+    END"""
     return packages.select("*", *named(outcome=outcome, components_present="size(present)")).drop("has_channel")
 
 
@@ -226,7 +232,11 @@ def loader_flags(components: DataFrame, packages: DataFrame) -> DataFrame:
     """What is off about each package that loads, counted per ``code`` and ``subject``. Takes their ``inventory``."""
 
     def findings(**subjects: str) -> str:
-        lists = (f"transform(ifnull({each}, array()), s -> {record(code=quoted(code), subject='s')})" for code, each in subjects.items())
+        """A generator of a ``code`` and ``subject`` row for each entry of the arrays, which are named by code."""
+        lists = (
+            f"transform(ifnull({array}, array()), s -> {record(code=quoted(code), subject='s')})"
+            for code, array in subjects.items()
+        )
         return f"inline(concat({', '.join(lists)}))"
 
     version = "ifnull(schema_version, '')"
@@ -252,14 +262,11 @@ def loader_flags(components: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
-def raw_conflicts(
-    channel: DataFrame, workbooks: DataFrame, statements: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def raw_conflicts(channel: DataFrame, workbooks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Set each package's headline totals against the last valid workbook to land that reports its month."""
     witnesses = (
         workbooks.where("status = 'valid'")
-        .select(*WORKBOOK, "landed_at", "file_name")
-        .join(statements, list(WORKBOOK))
+        .selectExpr(*WORKBOOK, "landed_at", "file_name", "explode(statements) AS (period, statement)")
         .groupBy(*RUN)
         .agg(*named(witness="max_by(struct(file_id, statement), struct(landed_at, file_name))"))
     )

@@ -3,32 +3,40 @@
 from pyspark.sql import DataFrame
 
 from profitloom.functions.arithmetic import change, decimal_ratio, percent, two_places
-from profitloom.functions.sql import named, only_if, quoted_list
+from profitloom.functions.sql import named, only_if, quoted_list, record
 from profitloom.layout import BRIDGE_HEADERS, RUN
 from profitloom.operators.runs import LENS_FLAGS, per_lens
-from profitloom.operators.summary import line
+from profitloom.operators.summary import line, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
 _BRIDGE_LABELS = f"array({quoted_list(BRIDGE_HEADERS.values())})"
 
 
-def lens_statements(statements: DataFrame) -> DataFrame:
+def lens_statements(runs: DataFrame) -> DataFrame:
     """One row per run and lens, with that lens's ``baseline`` statement next to the ``current`` one."""
-    return per_lens(statements, baseline="{lens}")
+    return per_lens(with_side_statements(runs), baseline="{lens}")
 
 
-def line_change(column: str) -> str:
-    """The change of one Summary line over a row of ``lens_statements``; an absent line counts as 0."""
-    return change(line("current", column), line("baseline", column))
+def line_change(column: str, baseline: str) -> str:
+    """The change of one line from a baseline statement to the ``current`` one; an absent line counts as 0."""
+    return change(line("current", column), line(baseline, column))
 
 
-def cost_residual(current: str, baseline: str) -> str:
-    """The part of the change in profit between two statements that their money lines do not explain."""
-    profit_change = f"CAST({change(line(current, 'profit'), line(baseline, 'profit'))} AS DECIMAL(38, 6))"
-    step = change(f"{current}[label]", f"{baseline}[label]")
+def cost_residual(baseline: str) -> str:
+    """The part of the change in profit since a baseline statement that the money lines do not explain."""
+    step = change("current[label]", f"{baseline}[label]")
+    profit_change = f"CAST({line_change('profit', baseline)} AS DECIMAL(38, 6))"
     return f"reduce({_BRIDGE_LABELS}, {profit_change}, (rest, label) -> rest - {step})"
 
 
+def bridge_steps(baseline: str, lens: str) -> str:
+    """An array of how far each money line moved profit, in cents; on the ``mom`` lens also as a share of the move."""
+    step = change("current[label]", f"{baseline}[label]")
+    share = only_if(f"{lens} = 'mom'", two_places(percent(step, line_change("profit", baseline))))
+    entry = record(line="label", delta=two_places(step), pct_of_profit_delta=share)
+    return f"transform({_BRIDGE_LABELS}, label -> {entry})"
+
+
 def revenue_bridge(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Split each run's change in gross into volume, price, new SKUs and lapsed SKUs, per lens.
 
@@ -73,35 +81,23 @@ def revenue_bridge(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_P
     )
 
 
-def cost_bridge(statements: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def cost_bridge(runs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Set each run's change in Summary profit against the summed changes of its money lines, per lens."""
-    return lens_statements(statements).select(
+    return lens_statements(runs).select(
         *RUN,
         "lens",
         "baseline_period",
         *named(
-            profit_change=line_change("profit"),
-            residual=cost_residual("current", "baseline"),
+            profit_change=line_change("profit", "baseline"),
+            residual=cost_residual("baseline"),
             sum_of_line_deltas="profit_change - residual",
             reconciles=f"abs(residual) <= {policy.cost_bridge_tolerance}",
         ),
     )
 
 
-def cost_bridge_lines(statements: DataFrame) -> DataFrame:
-    """How far each money line moved profit, in cents; for the ``mom`` lens also as a percentage of the whole move."""
-    moved = change("current[line_item]", "baseline[line_item]")
-    return (
-        lens_statements(statements)
-        .selectExpr("*", f"posexplode({_BRIDGE_LABELS}) AS (place, line_item)")
-        .select(
-            *RUN,
-            "lens",
-            "line_item",
-            *named(
-                line_no="place + 1",
-                delta=two_places(moved),
-                pct_of_profit_delta=only_if("lens = 'mom'", two_places(percent(moved, line_change("profit")))),
-            ),
-        )
-    )
+def cost_bridge_lines(runs: DataFrame) -> DataFrame:
+    """The bridge steps of each run and lens as numbered rows."""
+    numbered = f"posexplode({bridge_steps('baseline', 'lens')}) AS (n, step)"
+    steps = lens_statements(runs).selectExpr(*RUN, "lens", numbered)
+    return steps.selectExpr(*RUN, "lens", "n + 1 AS line_no", "step.*").withColumnRenamed("line", "line_item")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.arithmetic import change, percent, ratio, share_of
 from profitloom.functions.sql import named, only_if, total
-from profitloom.layout import HEADLINE_AMOUNTS, LENSES, RUN
+from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, LENSES, RUN
 from profitloom.operators.joins import lookup
 from profitloom.operators.runs import LENS_FLAGS, SIDES, per_lens, sides_of
-from profitloom.operators.sku_sheet import first_on_sheet, rows_of_sides, with_amounts
-from profitloom.operators.summary import line
+from profitloom.operators.sku_sheet import first_on_sheet, rows_of_sides, with_amounts, without_dormant
+from profitloom.operators.summary import line, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
 
@@ -38,8 +38,9 @@ def sku_panel(
         for lens in LENSES
         for amount in HEADLINE_AMOUNTS
     }
+    rows = rows_of_sides(sku_rows if descriptive else without_dormant(sku_rows, current), sides_of(runs))
     return (
-        with_amounts(rows_of_sides(sku_rows, sides_of(runs)), current)
+        with_amounts(rows, current)
         .groupBy(*RUN, *LENS_FLAGS, "sku")
         .agg(
             *named(
@@ -71,17 +72,24 @@ def with_deltas(panel: DataFrame) -> DataFrame:
     return panel.select("*", *named(**current)).select("*", *named(**deltas))
 
 
-def materiality_gates(statements: DataFrame, facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add each run's ``gate``, the size from which a profit movement is material, to its statements.
+def run_totals(facts: DataFrame) -> DataFrame:
+    """Per run, ``total_<column>`` of every amount in a panel or in current facts, over the SKUs that sold."""
+    baselines = {f"{lens}_{amount}" for lens in LENSES for amount in HEADLINE_AMOUNTS}
+    sums = {f"total_{name}": total(name, "active") for name in facts.columns if name in ADDITIVE_HEADERS}
+    sums |= {f"total_{name}": total(name) for name in facts.columns if name in baselines}
+    return facts.groupBy(*RUN).agg(*named(total_skus="count(*)", **sums))
 
-    The gate follows the Summary's profit. Only without one does it follow the current ``facts`` or panel.
+
+def with_gate(runs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add the ``gate``, the size from which a profit movement is material, to runs with statements and totals.
+
+    The gate follows the Summary's profit, and that of the SKUs only where the Summary gives none.
     """
     reported = line("current", "profit")
-    summed = facts.where("active").groupBy(*RUN).agg(*named(sku_profit="sum(profit)"))
-    return statements.join(summed, list(RUN), "left").select(
-        *statements.columns,
+    return with_side_statements(runs).select(
+        *runs.columns,
         *named(
-            period_profit=f"coalesce({reported}, sku_profit, 0)",
+            period_profit=f"coalesce({reported}, total_profit, 0)",
             profit_source=f"IF({reported} IS NULL, 'skus', 'summary')",
             gate=f"greatest({policy.gate_floor}, {share_of('abs(period_profit)', policy.gate_share)})",
         ),
@@ -90,7 +98,7 @@ def materiality_gates(statements: DataFrame, facts: DataFrame, policy: Policy =
 
 def segment_migration(segments: DataFrame) -> DataFrame:
     """Per run and lens, the SKUs and the profit that moved from one segment to another. Takes segmented side facts."""
-    by_side = {f"{side}_{column}": f"max({_on_side(side, column)})" for side in SIDES for column in ("segment", "profit")}
+    by_side = {f"{side}_{name}": f"max({_on_side(side, name)})" for side in SIDES for name in ("segment", "profit")}
     paths = segments.where("active").groupBy(*RUN, *LENS_FLAGS, "sku").agg(*named(**by_side))
     return (
         per_lens(paths, from_segment="{lens}_segment", baseline_profit="{lens}_profit")

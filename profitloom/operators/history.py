@@ -13,6 +13,7 @@ from profitloom.functions.periods import month_key, month_number
 from profitloom.functions.sql import named
 from profitloom.layout import HEADLINE_AMOUNTS, ITEM, LENS_MONTHS, LENSES, RUN, STORED_MONTH
 from profitloom.operators.joins import lookup
+from profitloom.operators.summary import summary_lines
 from profitloom.package_format import SCHEMA_VERSION
 
 _MONTH_BOUNDS = ("period AS period_start", "last_day(period) AS period_end")
@@ -27,27 +28,29 @@ def run_records(runs: DataFrame) -> DataFrame:
     )
 
 
-def sku_records(facts: DataFrame) -> DataFrame:
+def sku_records(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``sku_period_metrics`` rows of current facts: whole units, cents, and the margin of the unrounded amounts."""
     figures = named(
         **_AS_STORED,
         profit_margin_pct=f"bround({decimal_ratio('100 * profit', 'gross')}, 4)",
         ad_cost=two_places("ad_cost"),
     )
-    return facts.where("active").selectExpr("*", *_MONTH_BOUNDS).select(*STORED_MONTH, "period_end", "sku", "theme", *figures)
+    sold = facts.where("active").selectExpr("*", *_MONTH_BOUNDS)
+    return sold.select(*STORED_MONTH, "period_end", "sku", "theme", *figures, *keep)
 
 
-def channel_records(runs: DataFrame, lines: DataFrame) -> DataFrame:
+def channel_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The ``channel_period_metrics`` rows of each run: all its current lines in cents, nulls kept."""
     main_files = runs.selectExpr(*RUN, "main_file_id AS file_id")
-    current = lookup(lines, main_files, [*RUN, "file_id"], "left_semi")
+    current = lookup(summary_lines(sheet_rows), main_files, [*RUN, "file_id"], "left_semi")
     return current.selectExpr("shop_id", *_MONTH_BOUNDS, "line_item", f"{two_places('amount')} AS amount")
 
 
 def trailing_periods(run_history: DataFrame, months: int) -> DataFrame:
     """For every recorded month, up to ``months`` recorded months before it. Gaps are skipped, not counted."""
     window = f"PARTITION BY shop_id ORDER BY period_start ROWS BETWEEN {months} PRECEDING AND 1 PRECEDING"
-    earlier = run_history.select(*STORED_MONTH, *named(months=f"collect_list({month_key('period_start')}) OVER ({window})"))
+    listed = f"collect_list({month_key('period_start')}) OVER ({window})"
+    earlier = run_history.select(*STORED_MONTH, *named(months=listed))
     return earlier.select(
         *STORED_MONTH,
         *named(available="size(months)", sufficient=f"available = {months}", periods="array_join(months, ',')"),
@@ -82,6 +85,24 @@ def channel_history_before(
     return lookup(channel_history, window, STORED_MONTH).select("*", *named(trailing_mean=mean))
 
 
+def with_earlier_months(rows: DataFrame, sku_history: DataFrame, month: str, count: int) -> DataFrame:
+    """Add the ``trail`` of each run's SKU: the struct ``month`` for its last stored rows before the run, oldest first.
+
+    This is an as-of join done by sorting: stored months and runs share one timeline per SKU, and each run picks up the
+    latest trail before it. A timeline has at most two rows per month.
+    """
+    timeline = f"PARTITION BY {', '.join(ITEM)} ORDER BY period, is_stored"
+    stored = sku_history.selectExpr(*ITEM, "period_start AS period", "true AS is_stored", f"{month} AS month")
+    trails = stored.select("*", *named(months=f"collect_list(month) OVER ({timeline} ROWS {count - 1} PRECEDING)"))
+    return (
+        rows.selectExpr("*", "false AS is_stored")
+        .unionByName(trails, allowMissingColumns=True)
+        .select("*", *named(trail=f"last(months, true) OVER ({timeline} ROWS UNBOUNDED PRECEDING)"))
+        .where("NOT is_stored")
+        .select(*rows.columns, "trail")
+    )
+
+
 def windowed_mean(value: str, window: str) -> str:
     """The unrounded mean of a window's non-null values; ``avg`` of a decimal would round it to four more places."""
     return ratio(f"sum({value}) OVER ({window})", f"count({value}) OVER ({window})")

@@ -1,8 +1,7 @@
 """Which landed files are usable workbooks, and what is wrong with the others."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from profitloom.functions.cells import is_filled, trimmed
 from profitloom.functions.periods import all_month_ranges, has_month_range, period_of_range
@@ -65,27 +64,56 @@ def read_file_names(files: DataFrame) -> DataFrame:
     )
 
 
-def validate_workbooks(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Add each file's ``status``. A file is ``valid`` if its Summary mentions both months that its name claims.
+def outline_workbooks(sheet_rows: DataFrame) -> DataFrame:
+    """What one pass over the grids shows of each workbook.
 
-    ``period``, ``baseline_period`` and ``lens`` are given for valid files only.
+    That is the months ``mentioned`` anywhere on its Summary, whether the Summary's top row names one, and the
+    ``header_row`` of its SKU sheet with sorted lists of missing and unknown columns. Padding is forgiven when looking
+    for that row but not in its column names, which is how the sheet will be read.
     """
     row_text = "array_join(cells, '|')"
-    mentioned = (
-        sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND contains({row_text}, '/')")
-        .selectExpr(*WORKBOOK, f"explode({all_month_ranges(row_text)}) AS month_range")
+    unmatched_keys = f"array_except(array({quoted_list(KEY_HEADERS.values())}), transform(cells, c -> {trimmed('c')}))"
+    on_summary, on_sku_sheet = (f"sheet = '{sheet}'" for sheet in (SUMMARY_SHEET, SKU_SHEET))
+    may_name_months = f"{on_summary} AND contains({row_text}, '/')"
+    is_header = f"{on_sku_sheet} AND row_idx < {HEADER_SEARCH_ROWS} AND size({unmatched_keys}) = 0"
+    return (
+        sheet_rows.where(f"({may_name_months}) OR ({is_header})")
+        .selectExpr("*", f"explode_outer({only_if(on_summary, all_month_ranges(row_text))}) AS month_range")
         .groupBy(*WORKBOOK)
-        .agg(*named(mentioned=f"collect_set({period_of_range('month_range')})"))
+        .agg(
+            *named(
+                mentioned=f"collect_set({period_of_range('month_range')})",
+                has_summary_header="bool_or(row_idx = 0 AND month_range IS NOT NULL)",
+                header_row=f"min(row_idx) FILTER (WHERE {on_sku_sheet})",
+                header=f"min_by(cells, row_idx) FILTER (WHERE {on_sku_sheet})",
+            )
+        )
+        .select(
+            "*",
+            *named(
+                names=f"filter(header, c -> {is_filled('c')})",
+                missing_required=f"sort_array(array_except(array({quoted_list(REQUIRED_HEADERS)}), names))",
+                unknown_columns=f"sort_array(array_except(names, array({quoted_list(SKU_SHEET_HEADERS.values())})))",
+            ),
+        )
+        .drop("header", "names")
     )
+
+
+def validate_workbooks(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Add each file's outline and ``status``. It is ``valid`` if its Summary mentions both months that its name claims.
+
+    ``period``, ``baseline_period`` and ``lens`` are given for valid files only.
+    """
     status = f"""CASE
         WHEN name_fault IS NOT NULL THEN name_fault
         WHEN NOT {lists_sheet(quoted(SUMMARY_SHEET))} THEN 'no_summary'
         WHEN array_contains(mentioned, period) AND array_contains(mentioned, baseline_period) THEN 'valid'
         ELSE 'header_mismatch'
     END"""
-    claims = {name: only_if("status = 'valid'", name) for name in ("period", "baseline_period", "lens")}
-    checked = read_file_names(files).join(mentioned, list(WORKBOOK), "left")
-    return checked.select(*files.columns, *named(status=status, **claims))
+    claims = {name: F.expr(only_if("status = 'valid'", name)) for name in ("period", "baseline_period", "lens")}
+    outlined = read_file_names(files).join(outline_workbooks(sheet_rows), list(WORKBOOK), "left")
+    return outlined.select("*", *named(status=status)).withColumns(claims).drop("name_fault", "mentioned")
 
 
 def sheet_presence(files: DataFrame, sheet_rows: DataFrame, sku_rows: DataFrame, quality_rows: DataFrame) -> DataFrame:
@@ -110,55 +138,20 @@ def sheet_presence(files: DataFrame, sheet_rows: DataFrame, sku_rows: DataFrame,
     )
 
 
-def discover_headers(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Find the header of every SKU sheet below its title rows, with sorted lists of missing and unknown columns.
-
-    Padding is forgiven when looking for the row but not in the column names, which is how the sheet will be read.
-    """
-    unmatched_keys = f"array_except(array({quoted_list(KEY_HEADERS.values())}), transform(cells, c -> {trimmed('c')}))"
-    headers = (
-        sheet_rows.where(f"sheet = '{SKU_SHEET}' AND row_idx < {HEADER_SEARCH_ROWS} AND size({unmatched_keys}) = 0")
-        .groupBy(*WORKBOOK)
-        .agg(*named(header_row="min(row_idx)", names=f"filter(min_by(cells, row_idx), c -> {is_filled('c')})"))
-    )
-    return (
-        files.where(lists_sheet(quoted(SKU_SHEET)))
-        .join(headers, list(WORKBOOK), "left")
-        .select(
-            *WORKBOOK,
-            "header_row",
-            *named(
-                missing_required=f"sort_array(array_except(array({quoted_list(REQUIRED_HEADERS)}), names))",
-                unknown_columns=f"sort_array(array_except(names, array({quoted_list(SKU_SHEET_HEADERS.values())})))",
-            ),
-        )
-    )
-
-
-def load_faults(files: DataFrame, sheet_rows: DataFrame, sku_rows: DataFrame) -> DataFrame:
-    """One row per file whose contents cannot be loaded, with the first ``fault`` a reader would run into."""
+def with_load_outcome(workbooks: DataFrame, sku_rows: DataFrame) -> DataFrame:
+    """Add each validated file's ``outcome``: ``loaded``, or the first fault that a reader would run into."""
     undated = sku_rows.where(f"sku IS NOT NULL AND NOT {has_month_range('date_range')}")
-    headed = sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND row_idx = 0 AND exists(cells, c -> {has_month_range('c')})")
-    findings = (
-        discover_headers(files, sheet_rows),
-        undated.selectExpr(*WORKBOOK, "true AS has_undated_rows").distinct(),
-        headed.selectExpr(*WORKBOOK, "true AS has_summary_header"),
-    )
-    fault = f"""CASE
+    outcome = f"""CASE
+        WHEN status != 'valid' THEN status
         WHEN NOT {lists_sheet(quoted(SKU_SHEET))} THEN 'missing_sheet'
         WHEN header_row IS NULL THEN 'no_header'
         WHEN size(missing_required) > 0 THEN 'missing_column'
-        WHEN has_undated_rows THEN 'bad_date_range'
-        WHEN has_summary_header IS NULL THEN 'no_summary_header'
+        WHEN undated_rows > 0 THEN 'bad_date_range'
+        WHEN NOT has_summary_header THEN 'no_summary_header'
+        ELSE 'loaded'
     END"""
-    inspected = reduce(lambda known, finding: known.join(finding, list(WORKBOOK), "left"), findings, files)
-    return inspected.select(*WORKBOOK, *named(fault=fault)).where("fault IS NOT NULL")
-
-
-def load_outcomes(workbooks: DataFrame, faults: DataFrame) -> DataFrame:
-    """Add ``outcome`` to every file that is not ignored: ``loaded``, or why it is not."""
-    candidates = workbooks.where("status != 'ignored'").join(faults, list(WORKBOOK), "left")
-    return candidates.select(*workbooks.columns, *named(outcome="IF(status = 'valid', ifnull(fault, 'loaded'), status)"))
+    inspected = workbooks.join(undated.groupBy(*WORKBOOK).agg(*named(undated_rows="count(*)")), list(WORKBOOK), "left")
+    return inspected.select(*workbooks.columns, *named(outcome=outcome))
 
 
 def operator_notes(files: DataFrame) -> DataFrame:

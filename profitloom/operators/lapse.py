@@ -13,7 +13,6 @@ from profitloom.functions.sql import named
 from profitloom.layout import ITEM
 from profitloom.operators.history import SKU_TIMELINE
 from profitloom.operators.joins import lookup
-from profitloom.sources.scratch import stage
 
 _RECENT = f"{SKU_TIMELINE} ROWS 5 PRECEDING"
 

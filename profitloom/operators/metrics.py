@@ -99,7 +99,7 @@ def segment_totals(segments: DataFrame, month: Sequence[str]) -> DataFrame:
         for segment in SEGMENT_TESTS
         for name, value in measures.items()
     }
-    rows = [{"segment": quoted(segment)} | {name: f"{name}_{segment}" for name in measures} for segment in SEGMENT_TESTS]
+    rows = [{"segment": quoted(label)} | {name: f"{name}_{label}" for name in measures} for label in SEGMENT_TESTS]
     return segments.groupBy(*month).agg(*named(**sums)).select(*month, rows_of(*rows))
 
 

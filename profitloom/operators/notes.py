@@ -9,7 +9,7 @@ from profitloom.functions.periods import MONTH_RANGE, first_month_range, period_
 from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, switch
 from profitloom.layout import SUMMARY_LABELS, WORKBOOK, WORKBOOK_MONTH
 from profitloom.operators.joins import lookup
-from profitloom.operators.summary import header_rows, labelled_rows
+from profitloom.operators.summary import header_rows, labelled_rows, period_columns
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ def note_figures(sheet_rows: DataFrame) -> DataFrame:
     looks like money, or else its first number. Notes rarely bother with signs, so costs are made negative.
     """
     note_place = f"int(array_position(transform(cells, c -> lower({trimmed('c')})), 'note')) - 1"
-    headers = header_rows(sheet_rows).select(*WORKBOOK, *named(latest="array_max(months)", note_place=note_place))
+    latest = f"array_max({period_columns('cells')}.period)"
+    headers = header_rows(sheet_rows).select(*WORKBOOK, *named(latest=latest, note_place=note_place))
     figures = {SUMMARY_LABELS[name]: figure for name, figure in NOTED_FIGURES.items()}
     figure_beside = {
         SUMMARY_LABELS[figure.beside]: only_if(_mentions("note", figure.cues), quoted(label))
@@ -73,8 +74,11 @@ def _mentions(text: str, words: str) -> str:
     return f"{text} RLIKE {quoted(pattern)}"
 
 
-def lines_with_notes(lines: DataFrame, figures: DataFrame) -> DataFrame:
-    """Summary lines completed by noted figures. A line that has an amount of its own always wins."""
-    key = [*WORKBOOK_MONTH, "line_item"]
-    noted = figures.selectExpr(*key, "amount AS noted_amount")
-    return lines.join(noted, key, "full").selectExpr(*key, "ifnull(amount, noted_amount) AS amount")
+def with_noted_figures(statements: DataFrame, figures: DataFrame) -> DataFrame:
+    """Workbook statements completed by noted figures. A line that has an amount of its own always wins."""
+    noted = figures.groupBy(*WORKBOOK).agg(*named(noted="collect_list(struct(period, (line_item, amount) AS line))"))
+    of_month = "map_from_entries(filter(ifnull(noted, array()), figure -> figure.period = month).line)"
+    completed = f"map_zip_with(own, {of_month}, (label, stated, from_note) -> ifnull(stated, from_note))"
+    return statements.join(noted, list(WORKBOOK), "left").select(
+        *WORKBOOK, *named(statements=f"transform_values(statements, (month, own) -> {completed})")
+    )

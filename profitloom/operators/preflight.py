@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named, only_if, total
-from profitloom.layout import RUN, WORKBOOK
-from profitloom.operators.runs import LENS_FLAGS, paired_files, per_lens
+from profitloom.layout import RUN
+from profitloom.operators.runs import LENS_FLAGS, per_lens
 from profitloom.operators.sku_sheet import side_facts
-from profitloom.operators.summary import has_headline
+from profitloom.operators.summary import has_headline, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
 # A run without Summary totals cannot have a package, but its SKU figures are sound and belong in the history.
@@ -17,7 +17,8 @@ IS_RECORDABLE = "verdict IN ('ready', 'channel_missing')"
 def anchor_check(runs: DataFrame, sku_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check that a run's two workbooks report the same totals for the month they share.
 
-    Each gap is the ``yoy`` file's total less the ``mom`` file's. A run with one workbook is ``skipped``.
+    Adds the gaps, each the ``yoy`` file's total less the ``mom`` file's, and the ``anchor`` status. A run with one
+    workbook is ``skipped``.
     """
     views = per_lens(runs.where("has_mom AND has_yoy"), file_id="{lens}_file_id").selectExpr(
         *RUN, *LENS_FLAGS, "lens AS side", "file_id", "period AS about_period"
@@ -40,26 +41,23 @@ def anchor_check(runs: DataFrame, sku_rows: DataFrame, policy: Policy = DEFAULT_
     END"""
     measured = side_facts(sku_rows, views).groupBy(*RUN).agg(*named(**gaps))
     reported = {name: only_if("has_mom AND has_yoy", f"ifnull({name}, 0)") for name in gaps}
-    return runs.join(measured, list(RUN), "left").select(*RUN, *named(status=status, **reported))
+    return runs.join(measured, list(RUN), "left").select(*runs.columns, *named(anchor=status, **reported))
 
 
-def with_verdict(runs: DataFrame, faults: DataFrame, anchors: DataFrame, statements: DataFrame) -> DataFrame:
-    """Add each run's ``verdict``: ``ready``, or the first stop it hits. A failed load names the file and the fault."""
-    failures = (
-        paired_files(runs)
-        .join(faults, list(WORKBOOK))
-        .groupBy(*RUN)
-        .agg(*named(failed_file="min_by(file_name, lens)", load_outcome="min_by(fault, lens)"))
-    )
-    verdict = """CASE
+def with_verdict(runs: DataFrame) -> DataFrame:
+    """Add each run's ``verdict``: ``ready``, or the first stop it hits. A failed load names the file and the fault.
+
+    The runs must carry their ``anchor`` status and their files' statements and load outcomes.
+    """
+
+    def of_first_failure(field: str) -> str:
+        return f"CASE WHEN mom_outcome != 'loaded' THEN mom_{field} WHEN yoy_outcome != 'loaded' THEN yoy_{field} END"
+
+    verdict = f"""CASE
         WHEN failed_file IS NOT NULL THEN 'load_failed'
         WHEN anchor = 'mismatch' THEN 'anchor_mismatch'
-        WHEN NOT has_totals THEN 'channel_missing'
+        WHEN NOT {has_headline("current")} THEN 'channel_missing'
         ELSE 'ready'
     END"""
-    return (
-        runs.join(failures, list(RUN), "left")
-        .join(anchors.selectExpr(*RUN, "status AS anchor"), list(RUN), "left")
-        .join(statements.select(*RUN, *named(has_totals=has_headline("current"))), list(RUN), "left")
-        .select(*runs.columns, "failed_file", "load_outcome", *named(verdict=verdict))
-    )
+    findings = named(failed_file=of_first_failure("file"), load_outcome=of_first_failure("outcome"), verdict=verdict)
+    return with_side_statements(runs).select(*runs.columns, *findings)

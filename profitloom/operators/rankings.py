@@ -33,13 +33,15 @@ def _comparisons(records: DataFrame) -> DataFrame:
 
 def top_movers(records: DataFrame, count: int = 8) -> DataFrame:
     """Per package and lens, the material records with the greatest and with the smallest profit change."""
-    lists = rows_of({"list_name": "'winners'", "cost": "-profit_delta"}, {"list_name": "'losers'", "cost": "profit_delta"})
+    lists = rows_of(
+        {"list_name": "'winners'", "sort_key": "-profit_delta"}, {"list_name": "'losers'", "sort_key": "profit_delta"}
+    )
     candidates = (
         _comparisons(records)
         .where(f"profit_delta IS NOT NULL AND ifnull(lower(materiality) IN ({quoted_list(_MATERIAL)}), true)")
         .select(*PACKAGE_PART, "lens", "position", "sku", "theme", "profit_delta", lists)
     )
-    ranked = _top(candidates, f"{_PACKAGE}, lens, list_name", "cost, part, position", count)
+    ranked = _top(candidates, f"{_PACKAGE}, lens, list_name", "sort_key, part, position", count)
     return ranked.select(*RUN, "lens", "list_name", "list_rank", "sku", "theme", "profit_delta")
 
 
@@ -49,7 +51,7 @@ def _profits(records: DataFrame) -> DataFrame:
 
 
 def top_profit_and_losses(records: DataFrame, count: int = 10) -> DataFrame:
-    """Each package's most profitable records, listed with part 0, and all the loss makers of each part in file order."""
+    """Each package's most profitable records, listed with part 0, and all loss makers of each part in file order."""
     best = _top(_profits(records), _PACKAGE, "profit DESC, part, position", count)
     losses = _profits(records).where("profit < 0")
     losses = losses.select("*", *named(list_rank=f"row_number() OVER ({_FILE} ORDER BY position)"))
@@ -84,7 +86,9 @@ def contradicted_movers(records: DataFrame, count: int = 8) -> DataFrame:
 def history_series(records: DataFrame) -> DataFrame:
     """Order each package's trend records into one series per SKU, with its length and that of the longest."""
     when = "coalesce(nullif(period_end, ''), period_label, '')"
-    series = records.where(f"component = '{TRENDS_TABLE}'").select(
+    # One shuffle by file serves the windows per SKU as well as the one per file.
+    by_file = records.where(f"component = '{TRENDS_TABLE}'").repartition(*PACKAGE_PART)
+    series = by_file.select(
         "*",
         *named(
             point_no=f"row_number() OVER ({_FILE}, sku ORDER BY {when}, position)",

@@ -1,9 +1,10 @@
 """The anomaly rules as data: what each one tests, how its flags are classed, and how they are explained.
 
-SKU rules are SQL over a row of the scored panel, shop rules over a row of a run's changes on one lens.
+A rule is SQL over a scored row: a SKU's row of the panel, or the row ``is_shop`` that stands for the whole shop,
+together with the figures of its run.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from profitloom.functions.arithmetic import ratio, share_of
 from profitloom.functions.sql import only_if, switch
@@ -12,6 +13,7 @@ from profitloom.operators.metrics import SEGMENT_TESTS
 from profitloom.policy import Policy
 
 SHOP_SKU = "channel"
+LOW_VOLUME = "H"
 CATEGORIES = ("trend", "ad", "margin", "data_integrity", "caution")
 SEVERITIES = ("high", "medium", "low")
 
@@ -37,7 +39,7 @@ class Rule:
     severity: str
     direction: str | None
     test: str
-    evidence: dict[str, str] = field(hash=False)
+    evidence: dict[str, str]
     reason: str
     details: tuple[str, ...] = ("",)
     lenses: str = "''"
@@ -54,38 +56,14 @@ def _columns(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
-SHOP_RULES = {
-    "D1": Rule(
-        kind="profit_margin_drop",
-        category="margin",
-        severity="'medium'",
-        direction="down",
-        test="lens = '{detail}' AND profit_change <= -gate AND gross_change >= -gate",
-        evidence=_columns("profit_change", "gross_change", "gate"),
-        reason="The shop's profit moved {profit_change:+money} against {detail:lens} although gross moved "
-        "{gross_change:+money}, so look at costs before demand.",
-        details=LENSES,
-    ),
-    "E1": Rule(
-        kind="ad_efficiency",
-        category="ad",
-        severity="'medium'",
-        direction="down",
-        test="lens = '{detail}' AND ad_cost_change <= -gate AND profit_change <= -gate",
-        evidence=_columns("ad_cost_change", "profit_change", "gate"),
-        reason="Against {detail:lens}, higher ad cost moved the shop's profit by {ad_cost_change:+money} and did not "
-        "pay back: profit moved {profit_change:+money} in all.",
-        details=LENSES,
-    ),
-}
-
-LOW_VOLUME = "H"
+def _on_lens(*names: str) -> dict[str, str]:
+    return {name: name + "_{detail}" for name in names}
 
 
-def sku_rules(policy: Policy) -> dict[str, Rule]:
-    """The rules that every close runs on its SKUs, by id. ``LOW_VOLUME`` only ever accompanies another flag."""
+def close_rules(policy: Policy) -> dict[str, Rule]:
+    """The rules that every close runs, by id. ``LOW_VOLUME`` only ever accompanies another flag."""
     both_deltas = _columns("profit_delta_mom", "profit_delta_yoy", "gate")
-    ad_share = only_if("total_ad_spend > 0", ratio("-ad_cost", "total_ad_spend"))
+    ad_share = only_if("total_ad_cost < 0", ratio("ad_cost", "total_ad_cost"))
     ads = {"ad_spend": "-ad_cost", "ad_share": ad_share, "profit": "profit"}
     return {
         "A": Rule(
@@ -122,6 +100,17 @@ def sku_rules(policy: Policy) -> dict[str, Rule]:
             "on the year.",
             lenses="'mom,yoy'",
         ),
+        "D1": Rule(
+            kind="profit_margin_drop",
+            category="margin",
+            severity="'medium'",
+            direction="down",
+            test="is_shop AND profit_change_{detail} <= -gate AND gross_change_{detail} >= -gate",
+            evidence=_on_lens("profit_change", "gross_change") | _columns("gate"),
+            reason="The shop's profit moved {profit_change:+money} against {detail:lens} although gross moved "
+            "{gross_change:+money}, so look at costs before demand.",
+            details=LENSES,
+        ),
         "D2": Rule(
             kind="profit_margin_drop",
             category="margin",
@@ -134,6 +123,17 @@ def sku_rules(policy: Policy) -> dict[str, Rule]:
             details=LENSES,
             lenses="detail",
         ),
+        "E1": Rule(
+            kind="ad_efficiency",
+            category="ad",
+            severity="'medium'",
+            direction="down",
+            test="is_shop AND ad_cost_change_{detail} <= -gate AND profit_change_{detail} <= -gate",
+            evidence=_on_lens("ad_cost_change", "profit_change") | _columns("gate"),
+            reason="Against {detail:lens}, higher ad cost moved the shop's profit by {ad_cost_change:+money} and did "
+            "not pay back: profit moved {profit_change:+money} in all.",
+            details=LENSES,
+        ),
         "E2": Rule(
             kind="ad_efficiency",
             category="ad",
@@ -149,10 +149,10 @@ def sku_rules(policy: Policy) -> dict[str, Rule]:
             severity="'high'",
             direction="down",
             # greatest() skips the null delta of a lens that the run lacks.
-            test=f"""active AND total_ad_spend > 0
-                AND -ad_cost >= {share_of("total_ad_spend", policy.ad_concentration_share)}
+            test=f"""active AND total_ad_cost < 0
+                AND -ad_cost >= {share_of("-total_ad_cost", policy.ad_concentration_share)}
                 AND greatest(profit_delta_mom, profit_delta_yoy) <= -gate""",
-            evidence=ads | _columns("total_ad_spend") | both_deltas,
+            evidence=ads | {"total_ad_spend": "-total_ad_cost"} | both_deltas,
             reason="It takes {ad_share:share} of the shop's SKU ad money ({ad_spend:money}) while its profit is "
             "materially down on every lens.",
         ),

@@ -10,31 +10,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from profitloom.functions.periods import baseline_of
-from profitloom.functions.sql import named, only_if, quoted, rows_of
+from profitloom.functions.sql import named, quoted, record, rows_of
 from profitloom.layout import LENS_MONTHS, LENSES, RUN
 
 SIDES = ("current", *LENSES)
 LENS_FLAGS = tuple(f"has_{lens}" for lens in LENSES)
+IS_PENDING = "old_status IS DISTINCT FROM 'complete'"
 
 
-def pair_lenses(workbooks: DataFrame) -> DataFrame:
-    """One run per shop and month with a valid workbook. Of several for one lens, the first by name is taken."""
-    file = "struct(file_name, file_id, landed_at, sheet_names)"
-    chosen = (
-        workbooks.where("status = 'valid'")
-        .groupBy(*RUN)
-        .agg(*named(files="count(*)", **{lens: f"min({file}) FILTER (WHERE lens = '{lens}')" for lens in LENSES}))
-    )
+def pair_lenses(workbooks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One run per shop and month with a valid workbook. Of several for one lens, the first by name is taken.
+
+    Each workbook column in ``carry`` goes along as ``mom_<column>`` and ``yoy_<column>``.
+    """
+    fields = {"file": "file_name", "file_id": "file_id", "sheets": "sheet_names"} | {name: name for name in carry}
+    file = record("landed_at", **fields)
+    first_files = {lens: f"min_by({file}, (file_name, file_id)) FILTER (WHERE lens = '{lens}')" for lens in LENSES}
+    chosen = workbooks.where("status = 'valid'").groupBy(*RUN).agg(*named(files="count(*)", **first_files))
     return chosen.select(
         *RUN,
         *named(
             **{f"has_{lens}": f"{lens} IS NOT NULL" for lens in LENSES},
-            **{f"{lens}_file_id": f"{lens}.file_id" for lens in LENSES},
-            **{f"{lens}_file": f"{lens}.file_name" for lens in LENSES},
-            **{f"{lens}_sheets": f"{lens}.sheet_names" for lens in LENSES},
+            **{f"{lens}_{field}": f"{lens}.{field}" for lens in LENSES for field in fields},
             main_file_id="ifnull(mom.file_id, yoy.file_id)",
-            main_file="ifnull(mom.file_name, yoy.file_name)",
-            unused_files="files - int(has_mom) - int(has_yoy)",
+            main_file="ifnull(mom.file, yoy.file)",
+            unused_files="files - int(mom IS NOT NULL) - int(yoy IS NOT NULL)",
             ready_at="greatest(mom.landed_at, yoy.landed_at)",
         ),
     )
@@ -45,10 +45,10 @@ def mark_latest(runs: DataFrame) -> DataFrame:
     return runs.select("*", *named(is_latest="period = max(period) OVER (PARTITION BY shop_id)"))
 
 
-def pending(runs: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The runs that the manifest does not call ``complete``, with the ``reason`` and the ``old_status``."""
-    entries = manifest.selectExpr(*RUN, "status AS old_status", "'not_complete' AS reason")
-    return runs.join(entries, list(RUN), "left").where("old_status IS DISTINCT FROM 'complete'").fillna("new", "reason")
+def with_manifest_status(runs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add each run's ``old_status`` in the manifest, and whether it is ``in_manifest`` at all."""
+    entries = manifest.selectExpr(*RUN, "status AS old_status", "true AS in_manifest")
+    return runs.join(entries, list(RUN), "left").fillna(False, "in_manifest")
 
 
 def per_lens(frame: DataFrame, **templates: str) -> DataFrame:
@@ -63,11 +63,8 @@ def per_lens(frame: DataFrame, **templates: str) -> DataFrame:
 
 
 def paired_files(runs: DataFrame) -> DataFrame:
-    """One row per run and workbook that it uses."""
-    files = per_lens(runs, file_id="{lens}_file_id", file_name="{lens}_file", sheet_names="{lens}_sheets")
-    return files.selectExpr(
-        *RUN, "lens", "baseline_period", "file_id", "file_name", "sheet_names", "file_id = main_file_id AS is_main"
-    )
+    """Repeat each run for every workbook that it uses, adding that file's ``file_id`` and ``sheet_names``."""
+    return per_lens(runs, file_id="{lens}_file_id", sheet_names="{lens}_sheets")
 
 
 def sides_of(runs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:

@@ -1,6 +1,6 @@
 """How each theme's demand moves with the calendar, apart from which SKUs happened to be on sale."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from profitloom.functions.sql import named, total
 from profitloom.layout import ITEM
@@ -13,33 +13,38 @@ def _by_month(template: str) -> str:
     return f"array({', '.join(template.format(m=month) for month in range(12))})"
 
 
+def _sum_of(array: str) -> str:
+    return f"reduce({array}, 0D, (sum, term) -> sum + term)"
+
+
 def seasonal_indexes(sku_history: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit ``units = item level * month index`` per theme by alternating updates; a theme's indexes average 1.
 
     Items that were on sale in the same calendar months enter every update through the sum of their units alone. So
     the history is read once into such cohorts, and the iterations pass over the cohorts only.
     """
-    in_month = "month(period_start) = {m} + 1"
+    in_month = "month_of_year = {m} + 1"
+    per_item = named(seen=_by_month(f"count_if({in_month})"), sold=_by_month(total("units", in_month)))
     cohorts = stage(
         sku_history.where("theme IS NOT NULL AND units > 0")
+        .selectExpr(*ITEM, "theme", "units", "month(period_start) AS month_of_year")
         .groupBy(*ITEM, "theme")
-        .agg(*named(seen=_by_month(f"count_if({in_month})"), sold=_by_month(total("units", in_month)), units="sum(units)"))
+        .agg(*per_item, *named(units="sum(units)"))
         .groupBy("theme", "seen")
         .agg(*named(items="count(*)", sold=_by_month("sum(sold[{m}])"), units="sum(units)"))
     )
-    exposure = " + ".join(f"seen[{month}] * indexes[{month}]" for month in range(12))
-    update = named(
-        indexes=_by_month("ifnull(try_divide(sum(sold[{m}]), sum(seen[{m}] * level)), 0)"),
-        rows=_by_month("sum(seen[{m}] * items)"),
-    )
+    level = f"units / {_sum_of('zip_with(seen, indexes, (rows, index) -> rows * index)')}"
+    sold, expected = _by_month("sum(sold[{m}])"), _by_month("sum(seen[{m}] * level)")
+    update = named(indexes=f"zip_with({sold}, {expected}, (sold, expected) -> IF(sold > 0, sold / expected, 0))")
 
-    def refit(indexed: DataFrame) -> DataFrame:
-        return indexed.select("*", *named(level=f"units / ({exposure})")).groupBy("theme").agg(*update)
+    def by_theme(indexed: DataFrame) -> GroupedData:
+        return indexed.select("*", *named(level=level)).groupBy("theme")
 
-    themes = refit(cohorts.select("*", *named(indexes=_by_month("1D"))))
+    indexed = cohorts.select("*", *named(indexes="array_repeat(1D, 12)"))
     for _ in range(iterations - 1):
-        themes = refit(lookup(cohorts, themes.drop("rows"), ["theme"]))
-    mean_index = "reduce(indexes, 0D, (sum, index) -> sum + index) / size(array_remove(rows, 0L))"
+        indexed = lookup(cohorts, by_theme(indexed).agg(*update), ["theme"], "left")
+    themes = by_theme(indexed).agg(*update, *named(rows=_by_month("sum(seen[{m}] * items)")))
+    mean_index = f"{_sum_of('indexes')} / size(array_remove(rows, 0L))"
     return (
         themes.selectExpr("theme", "indexes", f"{mean_index} AS mean_index", "posexplode(rows) AS (m, observations)")
         .where("observations > 0")

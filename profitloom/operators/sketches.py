@@ -13,9 +13,9 @@ _HLL_LOG_BUCKETS = 14
 
 def portfolio_cut_points(sku_history: DataFrame) -> DataFrame:
     """Approximate quartiles of gross and margin per month, over the SKUs of all shops."""
-    measures = {"gross": "gross", "margin": "profit_margin_pct"}
+    measures = {"gross": "double(gross)", "margin": "double(profit_margin_pct)"}
     shares = f"array({', '.join(map(str, QUARTILES.values()))})"
-    sketched = {name: f"approx_percentile(double({of}), {shares}, {_QUANTILE_ACCURACY})" for name, of in measures.items()}
+    sketched = {name: f"approx_percentile({of}, {shares}, {_QUANTILE_ACCURACY})" for name, of in measures.items()}
     cuts = {f"{name}_{suffix}": f"{name}[{place}]" for name in measures for place, suffix in enumerate(QUARTILES)}
     months = sku_history.groupBy("period_start").agg(*named(sku_count="count(*)", **sketched))
     return months.select("period_start", "sku_count", *named(**cuts))

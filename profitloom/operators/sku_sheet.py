@@ -35,6 +35,14 @@ def unusable_rows(sku_rows: DataFrame) -> DataFrame:
     return rejected.select("*", *named(reason="IF(sku IS NULL, 'no_sku', 'bad_date_range')"))
 
 
+def without_dormant(sku_rows: DataFrame, amounts: Collection[str]) -> DataFrame:
+    """Drop the rows that add nothing to any of the amounts, which is most of a catalogue, right at the scan.
+
+    A dormant row may still be the first to name its SKU, so this is not for results with descriptive columns.
+    """
+    return sku_rows.where(" OR ".join(f"{amount} != '0'" for amount in amounts))
+
+
 def with_amounts(rows: DataFrame, amounts: Collection[str]) -> DataFrame:
     """Replace text cells by decimals, a cell that is no number counting 0.
 
@@ -56,6 +64,11 @@ def workbook_facts(
     return _collapse(usable_rows(sku_rows), WORKBOOK_MONTH, amounts, descriptive)
 
 
+def active_facts(sku_rows: DataFrame, amounts: Collection[str] = HEADLINE_AMOUNTS) -> DataFrame:
+    """The amounts of the facts that sold, for every workbook and month."""
+    return workbook_facts(without_dormant(sku_rows, amounts), amounts).where("active").drop("source_rows")
+
+
 def rows_of_sides(sku_rows: DataFrame, sides: DataFrame) -> DataFrame:
     """The sheet rows behind each side of a run. Rows that no run needs fall away before their cells are read."""
     rows = usable_rows(sku_rows).withColumnRenamed("period", "about_period")
@@ -68,8 +81,9 @@ def side_facts(
     amounts: Collection[str] = HEADLINE_AMOUNTS,
     descriptive: Collection[str] = (),
 ) -> DataFrame:
-    """The facts of each run and side. ``amounts`` must include ``units``."""
-    return _collapse(rows_of_sides(sku_rows, sides), [*RUN, *LENS_FLAGS, "side"], amounts, descriptive)
+    """The facts of each run and side, dormant ones possibly left out. ``amounts`` must include ``units``."""
+    rows = rows_of_sides(sku_rows if descriptive else without_dormant(sku_rows, amounts), sides)
+    return _collapse(rows, [*RUN, *LENS_FLAGS, "side"], amounts, descriptive).drop("source_rows")
 
 
 def _collapse(

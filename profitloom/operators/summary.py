@@ -1,18 +1,23 @@
 """The Summary sheet: a grid with labels down the side and months across the top.
 
-A *line* is one label's amount in one month of one workbook. A *statement* is a month's lines as a map from label to
-amount. It keeps only the labels that mean something, so it stays small however long the sheet is.
+A *line* is one label's amount in one month of one workbook. Of a repeated month the rightmost column counts, and of a
+repeated label the lowest row. A cell that is no number gives a null amount, not 0: an unreadable total must not pass
+for a real one.
+
+A *statement* is a month's lines as a map from label to amount. It keeps only labels that mean something, so it stays
+small however long the sheet is, and can travel with its workbook and its run instead of being joined to them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from profitloom.functions.cells import is_filled, number, trimmed
 from profitloom.functions.periods import first_month_range, period_of_range
-from profitloom.functions.sql import named, only_if, quoted, quoted_list, switch
+from profitloom.functions.sql import let, named, only_if, quoted, quoted_list, record, switch
 from profitloom.layout import (
     ADDITIVE_HEADERS,
     LENS_MONTHS,
-    LENSES,
     RUN,
     SUMMARY_LABELS,
     SUMMARY_SHEET,
@@ -20,9 +25,11 @@ from profitloom.layout import (
     WORKBOOK_MONTH,
 )
 from profitloom.operators.joins import lookup
-from profitloom.operators.runs import paired_files
 from profitloom.policy import DEFAULT_POLICY, Policy
 
+_LABEL = trimmed("get(cells, 0)")
+_IS_LABELLED = f"row_idx > 0 AND {is_filled('get(cells, 0)')}"
+
 
 def line(statement: str, column: str) -> str:
     """The amount in a statement for a column name such as ``profit``; null if the line is absent or unreadable."""
@@ -34,89 +41,84 @@ def has_headline(statement: str) -> str:
     return f"({line(statement, 'gross')} IS NOT NULL AND {line(statement, 'profit')} IS NOT NULL)"
 
 
+def period_columns(header: str) -> str:
+    """From a header's cells, an array with the ``period`` and the ``place`` of each column that counts."""
+    months = f"transform(transform({header}, c -> {first_month_range('c')}), r -> {period_of_range('r')})"
+    columns = f"transform(months, (month, i) -> {record(period='month', place='i')})"
+    is_rightmost = "array_position(reverse(months), c.period) = size(months) - c.place"
+    return let("months", months, f"filter({columns}, c -> {is_rightmost})")
+
+
 def header_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Each Summary's top row, with ``months``: the period over each column, null where there is none."""
-    ranges = f"transform(cells, c -> {first_month_range('c')})"
-    top_rows = sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND row_idx = 0")
-    return top_rows.select(*WORKBOOK, "cells", *named(months=f"transform({ranges}, r -> {period_of_range('r')})"))
+    """Each Summary's top row."""
+    return sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND row_idx = 0")
 
 
 def labelled_rows(sheet_rows: DataFrame) -> DataFrame:
     """The Summary's rows below the header that have a label, with that ``line_item``."""
-    label = "get(cells, 0)"
-    rows = sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND row_idx > 0 AND {is_filled(label)}")
-    return rows.select(*WORKBOOK, "row_idx", "cells", *named(line_item=trimmed(label)))
+    return sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND {_IS_LABELLED}").select("*", *named(line_item=_LABEL))
 
 
 def summary_lines(sheet_rows: DataFrame) -> DataFrame:
-    """All lines. Of a repeated month the rightmost column counts, and of a repeated label the lowest row.
-
-    A cell that is no number gives a null amount, not 0: an unreadable total must not pass for a real one.
-    """
-    columns = (
-        header_rows(sheet_rows)
-        .selectExpr("*", "posexplode_outer(months) AS (place, period)")
-        .where("array_position(reverse(months), period) = size(months) - place")
-        .select(*WORKBOOK_MONTH, "place")
+    """All lines, whatever their label."""
+    rows = labelled_rows(sheet_rows).groupBy(*WORKBOOK, "line_item").agg(*named(cells="max_by(cells, row_idx)"))
+    columns = header_rows(sheet_rows).selectExpr(*WORKBOOK, f"inline({period_columns('cells')})")
+    amount = named(amount=number("get(cells, place)"))
+    return lookup(rows, columns, WORKBOOK).select(*WORKBOOK_MONTH, "line_item", *amount)
+
+
+def workbook_statements(sheet_rows: DataFrame, lines: Collection[str] = SUMMARY_LABELS) -> DataFrame:
+    """Per workbook that has any line, ``statements``: a map from period to a statement of the named ``lines``."""
+    wanted = f"row_idx > 0 AND {_LABEL} IN ({quoted_list(SUMMARY_LABELS[name] for name in lines)})"
+    # All other labels fall into one group without cells, which only shows that the sheet has lines.
+    kept = named(
+        is_header="row_idx = 0", line_item=only_if(wanted, _LABEL), cells=only_if(f"row_idx = 0 OR {wanted}", "cells")
     )
+    statement = f"map_from_arrays(rows.line_item, transform(rows, r -> {number('get(r.cells, column.place)')}))"
+    statements = f"map_from_entries(transform({period_columns('header')}, column -> (column.period, {statement})))"
     return (
-        lookup(labelled_rows(sheet_rows), columns, WORKBOOK)
-        .select(*WORKBOOK_MONTH, "line_item", "row_idx", *named(amount=number("get(cells, place)")))
-        .groupBy(*WORKBOOK_MONTH, "line_item")
-        .agg(*named(amount="max_by(amount, row_idx)"))
+        sheet_rows.where(f"sheet = '{SUMMARY_SHEET}' AND (row_idx = 0 OR {_IS_LABELLED})")
+        .select(*WORKBOOK, "row_idx", *kept)
+        .groupBy(*WORKBOOK, "is_header", "line_item")
+        .agg(*named(cells="max_by(cells, row_idx)"))
+        .groupBy(*WORKBOOK)
+        .agg(
+            *named(
+                header=only_if("bool_or(NOT is_header)", "max(cells) FILTER (WHERE is_header)"),
+                rows="collect_list(struct(line_item, cells)) FILTER (WHERE line_item IS NOT NULL)",
+            )
+        )
+        .select(*WORKBOOK, *named(statements=statements))
     )
 
 
 def reported_gross(sheet_rows: DataFrame) -> DataFrame:
-    """The Summary's ``reported_gross`` of each workbook and month that has the line."""
-    gross = summary_lines(sheet_rows).where(f"line_item = {quoted(SUMMARY_LABELS['gross'])}")
-    return gross.selectExpr(*WORKBOOK_MONTH, "amount AS reported_gross")
-
+    """The Summary's ``reported_gross`` for each workbook and month."""
+    months = workbook_statements(sheet_rows, ["gross"]).selectExpr(*WORKBOOK, "explode(statements) AS (period, lines)")
+    return months.select(*WORKBOOK_MONTH, *named(reported_gross=line("lines", "gross")))
 
-def workbook_statements(lines: DataFrame) -> DataFrame:
-    """One ``statement`` per workbook and month that has any line."""
-    known = only_if(f"line_item IN ({quoted_list(SUMMARY_LABELS.values())})", "struct(line_item, amount)")
-    return lines.groupBy(*WORKBOOK_MONTH).agg(*named(statement=f"map_from_entries(collect_list({known}))"))
 
+def with_side_statements(runs: DataFrame) -> DataFrame:
+    """Add the statements ``current``, ``mom`` and ``yoy`` to runs that carry those of their files; null if none."""
+    baselines = {lens: f"{lens}_statements[add_months(period, {-back})]" for lens, back in LENS_MONTHS.items()}
+    return runs.select("*", *named(current="IF(has_mom, mom_statements, yoy_statements)[period]", **baselines))
 
-def _statements_of_paired_files(runs: DataFrame, statements: DataFrame) -> DataFrame:
-    return paired_files(runs).join(statements.withColumnRenamed("period", "about_period"), list(WORKBOOK), "left")
 
-
-def run_statements(runs: DataFrame, statements: DataFrame) -> DataFrame:
-    """One row per run with the statements of its sides: ``current``, ``mom`` and ``yoy``, null where there is none.
-
-    ``merged_current``, ``merged_mom`` and ``merged_yoy`` cover the same three months, but from whichever of the run's
-    files reports them, the ``mom`` file first.
-    """
-
-    def statement_where(condition: str) -> str:
-        return f"min_by(statement, {only_if(condition, 'lens')})"
-
-    months_back = {"current": 0} | LENS_MONTHS
-    return (
-        _statements_of_paired_files(runs, statements)
-        .groupBy(*RUN)
-        .agg(
-            *named(
-                **{f"has_{lens}": f"bool_or(lens = '{lens}')" for lens in LENSES},
-                current=statement_where("is_main AND about_period = period"),
-                **{lens: statement_where(f"lens = '{lens}' AND about_period = baseline_period") for lens in LENSES},
-                **{
-                    f"merged_{side}": statement_where(f"about_period = add_months(period, {-back})")
-                    for side, back in months_back.items()
-                },
-            )
-        )
-    )
+def merged_statement(month: str) -> str:
+    """A run's statement for any month. It comes whole from one file, the ``mom`` file first."""
+    return f"ifnull(mom_statements[{month}], yoy_statements[{month}])"
 
 
 def merged_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each run's lines for every month its files report. A month comes whole from one file, the ``mom`` file first."""
-    sources = (
-        _statements_of_paired_files(runs, lines.select(*WORKBOOK_MONTH).distinct())
-        .groupBy(*RUN, "about_period")
-        .agg(*named(source_lens="min(lens)", file_id="min_by(file_id, lens)"))
+    """Each run's lines for every month its files report, taken from the same file as ``merged_statement``."""
+    months = "array_union(ifnull(map_keys(mom_statements), array()), ifnull(map_keys(yoy_statements), array()))"
+    sources = runs.selectExpr("*", f"explode({months}) AS about_period").select(
+        *RUN,
+        "about_period",
+        *named(
+            source_lens="IF(mom_statements[about_period] IS NULL, 'yoy', 'mom')",
+            file_id="IF(source_lens = 'mom', mom_file_id, yoy_file_id)",
+        ),
     )
     return lookup(lines.withColumnRenamed("period", "about_period"), sources, [*WORKBOOK, "about_period"])
 

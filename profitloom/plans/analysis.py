@@ -1,123 +1,75 @@
-"""The analysis of a set of runs: statements, the SKU panel, and the flags and warnings that follow from them."""
+"""The analysis of a set of runs: the SKU panel, the figures per run, and the flags that follow from the two."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
-from profitloom.layout import HEADLINE_AMOUNTS, LOGISTICS_COSTS, RUN
-from profitloom.operators import anomalies, comparisons, metrics, quality, summary
+from profitloom.layout import LOGISTICS_COSTS, RUN
+from profitloom.operators import anomalies, comparisons, metrics
 from profitloom.operators.joins import lookup
-from profitloom.operators.rules import SHOP_RULES, TRAILING_RULES, Rule, sku_rules
-from profitloom.operators.runs import sides_of
-from profitloom.operators.sku_sheet import side_facts
+from profitloom.operators.rules import TRAILING_RULES, close_rules
 from profitloom.plans.landing import Landing
 from profitloom.sources.scratch import stage
 
+# What the anomaly rules read from the Summary, and from the SKU sheet beyond units, gross and profit.
+RULE_LINES = ("profit", "ad_cost")
 RULE_AMOUNTS = ("ad_cost", *LOGISTICS_COSTS)
 
 
+@dataclass(frozen=True)
 class Analysis:
-    """The results of some runs. Each is planned on first use and then shared.
+    """Staged runs that carry their statements, and their staged SKU panel."""
 
-    Args:
-        landing: The landed workbooks.
-        runs: Staged runs; all of the landing's by default.
-        amounts: The current amounts that the panel carries beyond units, gross and profit.
-            ``flags`` needs ``RULE_AMOUNTS``.
-        descriptive: The descriptive columns that the panel carries.
-    """
+    landing: Landing
+    runs: DataFrame
+    panel: DataFrame
 
-    def __init__(
-        self,
+    @classmethod
+    def of(
+        cls,
         landing: Landing,
-        runs: DataFrame | None = None,
         amounts: Collection[str] = (),
         descriptive: Collection[str] = (),
-    ):
-        self.landing = landing
-        self.tables = landing.tables
-        self.policy = landing.policy
-        self.runs = landing.runs if runs is None else runs
-        self.amounts = amounts
-        self.descriptive = descriptive
-
-    @cached_property
-    def statements(self) -> DataFrame:
-        """One row per run with the statements of its sides."""
-        return summary.run_statements(self.runs, self.landing.statements)
-
-    def facts(
-        self,
-        sides: Sequence[str] = ("current",),
-        amounts: Collection[str] = HEADLINE_AMOUNTS,
-        descriptive: Collection[str] = (),
-    ) -> DataFrame:
-        """One row per run, side and SKU, for results that need no side-by-side panel."""
-        return side_facts(self.tables.sku_rows, sides_of(self.runs, sides), amounts, descriptive)
-
-    @cached_property
-    def panel(self) -> DataFrame:
-        """The SKU panel, staged: it is summed per run and then compared with those sums."""
-        return stage(comparisons.sku_panel(self.tables.sku_rows, self.runs, self.amounts, self.descriptive))
+        runs: DataFrame | None = None,
+    ) -> "Analysis":
+        """Read the SKU rows of all runs, or of the given staged ones, into a panel with the named extra columns.
 
-    @cached_property
-    def deltas(self) -> DataFrame:
-        """The panel with each SKU's changes and margin."""
-        return metrics.with_margin(comparisons.with_deltas(self.panel))
+        This is the only pass over the SKU rows. The panel is staged because it is summed per run and then compared
+        with those sums.
+        """
+        runs = stage(landing.stated_runs(RULE_LINES)) if runs is None else runs
+        return cls(landing, runs, stage(comparisons.sku_panel(landing.tables.sku_rows, runs, amounts, descriptive)))
 
     @cached_property
-    def gates(self) -> DataFrame:
-        """The statements with each run's materiality gate."""
-        return comparisons.materiality_gates(self.statements, self.panel, self.policy)
+    def cut_points(self) -> DataFrame:
+        """Each run's quartiles of gross and margin."""
+        return metrics.cut_points(self.panel, RUN)
 
     def scored(self, *per_run: DataFrame) -> DataFrame:
-        """The deltas with the gate and any other figures per run, which are put together before they meet the SKUs."""
-        context = reduce(lambda known, more: known.join(more, list(RUN), "left"), per_run, self.gates.select(*RUN, "gate"))
-        return lookup(self.deltas, context, RUN)
-
-    @cached_property
-    def rule_context(self) -> tuple[DataFrame, DataFrame]:
-        """What the SKU rules need per run besides the gate: total ad spend and the cut points."""
-        return anomalies.ad_totals(self.panel), metrics.cut_points(self.panel, RUN)
+        """The rows that rules are tested on: every SKU and one row per shop, each with the figures of its run.
 
-    @cached_property
-    def shop_changes(self) -> DataFrame:
-        """The rows that the shop rules test."""
-        return anomalies.shop_changes(self.gates, self.deltas)
-
-    def rules(self, *ids: str) -> dict[str, Rule]:
-        """The rules with the given ids, under this analysis's policy."""
-        known = sku_rules(self.policy) | SHOP_RULES | TRAILING_RULES
-        return {rule_id: known[rule_id] for rule_id in ids}
+        Those are the totals, the gate and whatever else is passed in. They are put together before they meet the SKUs.
+        """
+        totals = self.runs.join(comparisons.run_totals(self.panel), list(RUN), "left")
+        figures = anomalies.run_figures(comparisons.with_gate(totals, self.landing.policy))
+        figures = reduce(lambda known, more: known.join(more, list(RUN), "left"), per_run, figures)
+        skus = metrics.with_margin(comparisons.with_deltas(self.panel))
+        return lookup(anomalies.with_shop_rows(skus, self.runs), figures, RUN, "left")
 
-    def evidence(self, rows: DataFrame, *ids: str) -> DataFrame:
-        """The hits of some rules among ``rows``, with the tested figures as columns."""
-        return anomalies.with_evidence(anomalies.hits(rows, self.rules(*ids)), self.rules(*ids))
+    def evidence(self, scored: DataFrame, *rule_ids: str) -> DataFrame:
+        """The hits of some rules, with the tested figures as columns."""
+        return anomalies.evidence_of(scored, rule_ids, self.landing.policy)
 
     def flags(self, scored: DataFrame | None = None, sku_history: DataFrame | None = None) -> DataFrame:
-        """The flags of all rules. With a ``sku_history``, SKUs are also held against their own trailing months."""
-        scored = self.scored(*self.rule_context) if scored is None else scored
-        rules = sku_rules(self.policy)
-        if sku_history is not None:
-            scored, rules = anomalies.with_trail(scored, sku_history, self.policy), rules | TRAILING_RULES
-        return _flag(scored, rules).unionByName(_flag(self.shop_changes, SHOP_RULES), allowMissingColumns=True)
+        """The flags of all rules; the panel must carry ``RULE_AMOUNTS``.
 
-    @cached_property
-    def sheet_warnings(self) -> DataFrame:
-        """The warnings from the quality sheets."""
-        return quality.sheet_warnings(self.runs, self.statements, self.tables.quality_rows, self.policy)
-
-    @cached_property
-    def caveats(self) -> DataFrame:
-        """The caveats from the Summary."""
-        return quality.channel_caveats(self.statements, self.policy)
-
-    @cached_property
-    def quality_report(self) -> DataFrame:
-        """All warnings and caveats in the package's vocabulary."""
-        return quality.quality_report(self.sheet_warnings, self.caveats)
-
-
-def _flag(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    return anomalies.described(anomalies.hits(rows, rules), rules)
+        With a ``sku_history``, SKUs are also held against their own trailing months.
+        """
+        policy = self.landing.policy
+        scored = self.scored(self.cut_points) if scored is None else scored
+        rules = close_rules(policy)
+        if sku_history is not None:
+            scored, rules = anomalies.with_trail(scored, sku_history, policy), rules | TRAILING_RULES
+        return anomalies.raise_flags(scored, rules)

@@ -6,9 +6,8 @@ from profitloom.functions.arithmetic import TOTAL
 from profitloom.functions.cells import AMOUNT
 from profitloom.functions.sql import named, only_if, quoted_list
 from profitloom.layout import ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS, QUALITY_SHEETS, WORKBOOK
-from profitloom.operators import quality, sku_sheet
+from profitloom.operators import quality, sku_sheet, summary
 from profitloom.operators.joins import lookup
-from profitloom.operators.landing import discover_headers
 from profitloom.plans.landing import Landing
 from profitloom.sources.scratch import stage
 from profitloom.sources.store import Store
@@ -32,7 +31,7 @@ _COUNTED = {"fact_count": "facts", "line_count": "lines", "quality_count": "qual
 
 
 def ingest_store(spark: SparkSession, root: str) -> Store:
-    """The typed ``facts``, ``lines`` and ``quality`` rows of loaded files, their ``notices``, and the ``quarantine``."""
+    """The typed ``facts``, ``lines`` and ``quality`` rows of loaded files, their ``notices``, and a ``quarantine``."""
     return Store(spark, root, WORKBOOK, _SCHEMAS)
 
 
@@ -42,7 +41,7 @@ def ingest(landing: Landing, store: Store) -> DataFrame:
     The store's whole content is replaced in one step, so running this again changes nothing.
     """
     tables = landing.tables
-    outcomes = stage(landing.load_outcomes.select(*WORKBOOK, "file_name", "sheet_names", "outcome"))
+    outcomes = stage(landing.load_outcomes.where("status != 'ignored'"))
     loaded = outcomes.where("outcome = 'loaded'")
 
     def of_loaded(rows: DataFrame) -> DataFrame:
@@ -51,10 +50,10 @@ def ingest(landing: Landing, store: Store) -> DataFrame:
     store.reset(
         {
             "facts": sku_sheet.workbook_facts(of_loaded(tables.sku_rows), ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS),
-            "lines": of_loaded(landing.lines),
+            "lines": summary.summary_lines(of_loaded(tables.sheet_rows)),
             "quality": quality.typed_rows(of_loaded(tables.quality_rows)),
             "quarantine": outcomes.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason"),
-            "notices": _notices(loaded, tables.sheet_rows, tables.sku_rows),
+            "notices": _notices(loaded, tables.sku_rows),
         }
     )
     for count, table in _COUNTED.items():
@@ -64,13 +63,12 @@ def ingest(landing: Landing, store: Store) -> DataFrame:
     return outcomes.select(*WORKBOOK, "file_name", "outcome", *named(**counts))
 
 
-def _notices(loaded: DataFrame, sheet_rows: DataFrame, sku_rows: DataFrame) -> DataFrame:
+def _notices(loaded: DataFrame, sku_rows: DataFrame) -> DataFrame:
     """What was passed over in files that did load."""
     keyless = sku_rows.where("sku IS NULL").groupBy(*WORKBOOK).count().join(loaded, list(WORKBOOK), "left_semi")
-    unknown = discover_headers(loaded, sheet_rows)
     absent_sheets = f"explode(array_except(array({quoted_list(QUALITY_SHEETS)}), sheet_names))"
     return (
         keyless.selectExpr(*WORKBOOK, "'rows_without_sku' AS notice", "'' AS subject", "count AS occurrences")
-        .union(unknown.selectExpr(*WORKBOOK, "'unknown_column'", "explode(unknown_columns)", "1"))
+        .union(loaded.selectExpr(*WORKBOOK, "'unknown_column'", "explode(unknown_columns)", "1"))
         .union(loaded.selectExpr(*WORKBOOK, "'absent_sheet'", absent_sheets, "1"))
     )

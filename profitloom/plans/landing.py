@@ -1,19 +1,25 @@
 """Everything that is known about the landed workbooks before any month is analysed."""
 
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from profitloom.layout import HEADLINE_AMOUNTS, WORKBOOK
 from profitloom.operators import landing, preflight, summary
-from profitloom.operators.notes import lines_with_notes, note_figures
-from profitloom.operators.runs import pair_lenses
+from profitloom.operators.notes import note_figures, with_noted_figures
+from profitloom.operators.runs import pair_lenses, sides_of
+from profitloom.operators.sku_sheet import side_facts
 from profitloom.policy import DEFAULT_POLICY, Policy
 from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
 
 class Landing:
-    """The landed workbooks of all shops. Each result is planned on first use and then shared.
+    """The landed workbooks of all shops.
+
+    What is found out about a workbook is attached to its row before the workbooks are paired, and so reaches the run
+    without another join. ``lines`` names the Summary lines that a step needs, by their keys in ``SUMMARY_LABELS``.
 
     Args:
         tables: The input tables.
@@ -41,37 +47,52 @@ class Landing:
         return landing.validate_workbooks(self.files, self.tables.sheet_rows)
 
     @cached_property
-    def runs(self) -> DataFrame:
-        """All runs, staged: nearly every later step joins them, often more than once."""
-        return stage(pair_lenses(self.workbooks))
+    def load_outcomes(self) -> DataFrame:
+        """Every landed file with its validation status and whether it loads."""
+        return landing.with_load_outcome(self.workbooks, self.tables.sku_rows)
 
     @cached_property
-    def faults(self) -> DataFrame:
-        """The files whose contents cannot be loaded."""
-        return landing.load_faults(self.files, self.tables.sheet_rows, self.tables.sku_rows)
+    def notes(self) -> DataFrame:
+        """Each shop's operator note."""
+        return landing.operator_notes(self.files)
 
     @cached_property
-    def load_outcomes(self) -> DataFrame:
-        """Every workbook with whether it loads."""
-        return landing.load_outcomes(self.workbooks, self.faults)
+    def runs(self) -> DataFrame:
+        """All runs without statements. They are staged so that their size is known when they meet the SKU rows."""
+        return stage(pair_lenses(self.workbooks))
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The Summary lines of every workbook."""
-        lines = summary.summary_lines(self.tables.sheet_rows)
-        return lines_with_notes(lines, note_figures(self.tables.sheet_rows)) if self.read_notes else lines
+    def with_statements(self, workbooks: DataFrame, lines: Collection[str]) -> DataFrame:
+        """Add each workbook's ``statements``."""
+        statements = summary.workbook_statements(self.tables.sheet_rows, lines)
+        if self.read_notes:
+            statements = with_noted_figures(statements, note_figures(self.tables.sheet_rows))
+        return workbooks.join(statements, list(WORKBOOK), "left")
 
-    @cached_property
-    def statements(self) -> DataFrame:
-        """The statement of every workbook and month."""
-        return summary.workbook_statements(self.lines)
+    def stated_runs(self, lines: Collection[str]) -> DataFrame:
+        """All runs with the statements of their files."""
+        return pair_lenses(self.with_statements(self.workbooks, lines), carry=["statements"])
 
-    @cached_property
-    def notes(self) -> DataFrame:
-        """Each shop's operator note."""
-        return landing.operator_notes(self.files)
+    def inspected_runs(self, lines: Collection[str], outcomes: DataFrame | None = None) -> DataFrame:
+        """All runs with the statements and the load outcomes of their files, which is what ``preflight`` needs."""
+        workbooks = self.with_statements(self.load_outcomes if outcomes is None else outcomes, lines)
+        return pair_lenses(workbooks, carry=["statements", "outcome"])
+
+    def preflight(self, inspected_runs: DataFrame) -> DataFrame:
+        """Staged inspected runs with their verdict."""
+        anchors = preflight.anchor_check(inspected_runs, self.tables.sku_rows, self.policy)
+        return preflight.with_verdict(anchors).select(*inspected_runs.columns, "verdict", "failed_file", "load_outcome")
 
-    def preflight(self, runs: DataFrame) -> DataFrame:
-        """The given runs with their verdict."""
-        anchors = preflight.anchor_check(runs, self.tables.sku_rows, self.policy)
-        return preflight.with_verdict(runs, self.faults, anchors, summary.run_statements(runs, self.statements))
+    def checked_runs(self, lines: Collection[str] = ("gross", "profit")) -> DataFrame:
+        """All runs with their verdict."""
+        return self.preflight(stage(self.inspected_runs(lines)))
+
+    def facts(
+        self,
+        sides: Sequence[str] = ("current",),
+        amounts: Collection[str] = HEADLINE_AMOUNTS,
+        descriptive: Collection[str] = (),
+        runs: DataFrame | None = None,
+    ) -> DataFrame:
+        """One row per run, side and SKU, of all runs or the given ones."""
+        wanted = sides_of(self.runs if runs is None else runs, sides)
+        return side_facts(self.tables.sku_rows, wanted, amounts, descriptive)

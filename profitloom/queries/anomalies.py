@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.sql import named
 from profitloom.layout import LOGISTICS_COSTS, RUN
 from profitloom.operators import anomalies, metrics
-from profitloom.plans.analysis import RULE_AMOUNTS, Analysis
-from profitloom.queries.result import analysis_of, shaped
+from profitloom.plans.analysis import RULE_AMOUNTS
+from profitloom.plans.landing import Landing
+from profitloom.queries.result import analysis_of, landing_of, shaped
 from profitloom.sources.scratch import stage
 
 
@@ -23,9 +24,8 @@ def flag_profit_decline(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops (D1) and SKUs (D2) whose profit fell materially while their gross held."""
     analysis = analysis_of(spark, data_dir)
-    flags = analysis.evidence(analysis.shop_changes, "D1").unionByName(analysis.evidence(analysis.scored(), "D2"))
     return shaped(
-        flags.withColumnRenamed("detail", "lens"),
+        analysis.evidence(analysis.scored(), "D1", "D2").withColumnRenamed("detail", "lens"),
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, lens STRING, profit_change DOUBLE, gross_change DOUBLE,
         gate DOUBLE""",
     )
@@ -34,13 +34,10 @@ def flag_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_ad_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads that grew while profit fell (E1), erase a margin (E2) or are concentrated on a declining SKU (E3)."""
     analysis = analysis_of(spark, data_dir, amounts=["ad_cost"])
-    shops = analysis.evidence(analysis.shop_changes, "E1")
-    skus = analysis.evidence(analysis.scored(anomalies.ad_totals(analysis.panel)), "E2", "E3")
-    flags = shops.select("*", *named(ad_amount="ad_cost_change", profit_amount="profit_change")).unionByName(
-        skus.select("*", *named(ad_amount="ad_spend", profit_amount="profit")), allowMissingColumns=True
-    )
+    flags = analysis.evidence(analysis.scored(), "E1", "E2", "E3")
+    amounts = named(ad_amount="ifnull(ad_cost_change, ad_spend)", profit_amount="ifnull(profit_change, profit)")
     return shaped(
-        flags.withColumnRenamed("detail", "lens"),
+        flags.withColumnRenamed("detail", "lens").select("*", *amounts),
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, lens STRING, ad_amount DOUBLE, profit_amount DOUBLE,
         ad_share DOUBLE""",
     )
@@ -48,33 +45,32 @@ def flag_ad_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_high_gross_low_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big sellers whose margin lies in the bottom quarter (F)."""
-    analysis = analysis_of(spark, data_dir)
-    facts = stage(analysis.facts().where("active"))
+    facts = stage(landing_of(spark, data_dir).facts().where("active"))
     return shaped(
-        analysis.evidence(metrics.with_cut_points(facts, RUN), "F"),
+        anomalies.evidence_of(metrics.with_cut_points(facts, RUN), ["F"]),
         """shop_id BIGINT, period DATE, sku STRING, severity STRING, gross DOUBLE, profit DOUBLE, margin_pct DOUBLE,
         gross_p75 DOUBLE, margin_p25 DOUBLE""",
     )
 
 
-def _cost_errors(analysis: Analysis) -> DataFrame:
-    facts = analysis.facts(amounts=("units", "gross", *LOGISTICS_COSTS))
-    return analysis.evidence(facts, "G").withColumnRenamed("detail", "component")
+def _cost_errors(landing: Landing) -> DataFrame:
+    facts = landing.facts(amounts=("units", "gross", *LOGISTICS_COSTS))
+    return anomalies.evidence_of(facts, ["G"]).withColumnRenamed("detail", "component")
 
 
 def flag_cost_setup_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistics costs that are each larger than the SKU's whole gross, and so were likely miskeyed (G)."""
     return shaped(
-        _cost_errors(analysis_of(spark, data_dir)),
+        _cost_errors(landing_of(spark, data_dir)),
         "shop_id BIGINT, period DATE, sku STRING, component STRING, cost DOUBLE, gross DOUBLE, ratio_to_gross DOUBLE",
     )
 
 
 def recurring_cost_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miskeyed costs that came back month after month, with what they have cost."""
-    analysis = analysis_of(spark, data_dir)
+    landing = landing_of(spark, data_dir)
     return shaped(
-        anomalies.recurring(_cost_errors(analysis), analysis.runs),
+        anomalies.recurring(_cost_errors(landing), landing.runs),
         """shop_id BIGINT, sku STRING, component STRING, first_period DATE, last_period DATE, months BIGINT,
         excess_cost DOUBLE, still_open BOOLEAN""",
     )
@@ -84,7 +80,7 @@ def flag_against_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose margin is below (I1), or whose ad intensity is above (I2), their own recent average."""
     analysis = analysis_of(spark, data_dir, amounts=["ad_cost"])
     candidates = analysis.scored().where("active AND gross >= gate")
-    flags = analysis.evidence(anomalies.with_trail(candidates, analysis.tables.sku_period_metrics), "I1", "I2")
+    flags = analysis.evidence(anomalies.with_trail(candidates, analysis.landing.tables.sku_period_metrics), "I1", "I2")
     return shaped(
         flags.select("*", *named(measure="IF(rule = 'I1', 'margin', 'ad')")),
         """shop_id BIGINT, period DATE, sku STRING, measure STRING, current_pct DOUBLE, trailing_pct DOUBLE,
@@ -105,7 +101,7 @@ def detect_anomalies_with_history(spark: SparkSession, data_dir: str) -> DataFra
     """Every flag of the monthly close, plus those against each SKU's own trailing months."""
     analysis = analysis_of(spark, data_dir, RULE_AMOUNTS)
     return shaped(
-        analysis.flags(sku_history=analysis.tables.sku_period_metrics),
+        analysis.flags(sku_history=analysis.landing.tables.sku_period_metrics),
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, detail STRING, category STRING, severity STRING,
         direction STRING, reason STRING""",
     )
@@ -134,7 +130,7 @@ def flag_calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged SKU, whether a calendar event for its theme could explain the month."""
     analysis = analysis_of(spark, data_dir, RULE_AMOUNTS, descriptive=["theme"])
     return shaped(
-        anomalies.calendar_context(analysis.flags(), analysis.tables.season_calendar),
+        anomalies.calendar_context(analysis.flags(), analysis.landing.tables.season_calendar),
         """shop_id BIGINT, period DATE, sku STRING, theme STRING, event_count BIGINT, first_event STRING,
         unexplained BOOLEAN""",
     )

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.layout import HEADLINE_AMOUNTS
 from profitloom.operators import archive, charts, rankings
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
@@ -116,8 +117,9 @@ def raw_vs_package_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's headline totals against the last workbook that reports the same month."""
     tables = Tables(spark, data_dir)
     landing = Landing(tables)
+    workbooks = landing.with_statements(landing.workbooks, HEADLINE_AMOUNTS)
     return shaped(
-        archive.raw_conflicts(archive.channel_metrics(tables.package_files), landing.workbooks, landing.statements),
+        archive.raw_conflicts(archive.channel_metrics(tables.package_files), workbooks),
         """shop_id BIGINT, period DATE, metric STRING, file_id BIGINT, package_value DOUBLE, raw_value DOUBLE,
         conflict BOOLEAN""",
     )

@@ -2,27 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.layout import RUN
-from profitloom.operators import anomalies, bridges, comparisons, metrics
+from profitloom.layout import RUN, SUMMARY_LABELS
+from profitloom.operators import anomalies, bridges, comparisons, metrics, summary
 from profitloom.operators.runs import SIDES
-from profitloom.queries.result import analysis_of, shaped
+from profitloom.queries.result import analysis_of, landing_of, shaped
 from profitloom.sources.scratch import stage
 
 
 def materiality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount from which a profit movement is material, for each shop and month."""
-    analysis = analysis_of(spark, data_dir)
+    landing = landing_of(spark, data_dir)
+    runs = stage(landing.stated_runs(["profit"]))
+    unreported = summary.with_side_statements(runs).where(f"{summary.line('current', 'profit')} IS NULL")
+    totals = comparisons.run_totals(landing.facts(amounts=("units", "profit"), runs=unreported))
     return shaped(
-        comparisons.materiality_gates(analysis.statements, analysis.facts(amounts=("units", "profit"))),
+        comparisons.with_gate(runs.join(totals, list(RUN), "left")),
         "shop_id BIGINT, period DATE, period_profit DOUBLE, profit_source STRING, gate DOUBLE",
     )
 
 
 def sku_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's change in units, gross and profit on both lenses, and whether it is new or lapsed."""
-    analysis = analysis_of(spark, data_dir)
+    landing = landing_of(spark, data_dir)
     return shaped(
-        comparisons.with_deltas(comparisons.sku_panel(analysis.tables.sku_rows, analysis.runs).where("compared")),
+        comparisons.with_deltas(comparisons.sku_panel(landing.tables.sku_rows, landing.runs).where("compared")),
         """shop_id BIGINT, period DATE, sku STRING, current_units DOUBLE, current_gross DOUBLE, current_profit DOUBLE,
         units_delta_mom DOUBLE, gross_delta_mom DOUBLE, profit_delta_mom DOUBLE, status_mom STRING,
         units_delta_yoy DOUBLE, gross_delta_yoy DOUBLE, profit_delta_yoy DOUBLE, status_yoy STRING""",
@@ -41,9 +44,9 @@ def structural_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in gross split into volume, price, new SKUs and lapsed SKUs."""
-    analysis = analysis_of(spark, data_dir)
+    landing = landing_of(spark, data_dir)
     return shaped(
-        bridges.revenue_bridge(analysis.runs, comparisons.sku_panel(analysis.tables.sku_rows, analysis.runs)),
+        bridges.revenue_bridge(landing.runs, comparisons.sku_panel(landing.tables.sku_rows, landing.runs)),
         """shop_id BIGINT, period DATE, lens STRING, baseline_period DATE, total_change DOUBLE, volume_effect DOUBLE,
         price_effect DOUBLE, new_effect DOUBLE, lapsed_effect DOUBLE, residual DOUBLE, reconciles BOOLEAN""",
     )
@@ -52,7 +55,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in profit against the changes of the Summary's money lines, with the residual."""
     return shaped(
-        bridges.cost_bridge(analysis_of(spark, data_dir).statements),
+        bridges.cost_bridge(landing_of(spark, data_dir).stated_runs(SUMMARY_LABELS)),
         """shop_id BIGINT, period DATE, lens STRING, baseline_period DATE, profit_change DOUBLE,
         sum_of_line_deltas DOUBLE, residual DOUBLE, reconciles BOOLEAN""",
     )
@@ -61,7 +64,7 @@ def cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_bridge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each money line moved profit, in bridge order."""
     return shaped(
-        bridges.cost_bridge_lines(analysis_of(spark, data_dir).statements),
+        bridges.cost_bridge_lines(landing_of(spark, data_dir).stated_runs(SUMMARY_LABELS)),
         """shop_id BIGINT, period DATE, lens STRING, line_no BIGINT, line_item STRING, delta DOUBLE,
         pct_of_profit_delta DOUBLE""",
     )
@@ -69,7 +72,7 @@ def cost_bridge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How SKUs and their profit moved between action segments since each baseline."""
-    facts = stage(analysis_of(spark, data_dir).facts(SIDES, metrics.METRIC_AMOUNTS).where("active"))
+    facts = stage(landing_of(spark, data_dir).facts(SIDES, metrics.METRIC_AMOUNTS).where("active"))
     return shaped(
         comparisons.segment_migration(metrics.segmented(facts, [*RUN, "side"])),
         """shop_id BIGINT, period DATE, lens STRING, from_segment STRING, to_segment STRING, skus BIGINT,
@@ -79,7 +82,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's results by product theme, against both baselines."""
-    facts = analysis_of(spark, data_dir).facts(SIDES, descriptive=["theme"])
+    facts = landing_of(spark, data_dir).facts(SIDES, descriptive=["theme"])
     return shaped(
         comparisons.with_gross_share(stage(comparisons.theme_totals(facts))),
         """shop_id BIGINT, period DATE, theme STRING, active_skus BIGINT, gross DOUBLE, profit DOUBLE,
@@ -89,7 +92,7 @@ def theme_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's ad money goes to one SKU, to weak SKUs and to SKUs that sold nothing."""
-    facts = analysis_of(spark, data_dir).facts(amounts=metrics.METRIC_AMOUNTS)
+    facts = landing_of(spark, data_dir).facts(amounts=metrics.METRIC_AMOUNTS)
     return shaped(
         metrics.ad_concentration(metrics.segmented(stage(facts.where("active OR ad_cost < 0")), RUN)),
         """shop_id BIGINT, period DATE, advertised_skus BIGINT, ad_spend DOUBLE, top_sku STRING, top_share DOUBLE,

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.functions.sql import named
+from profitloom.functions.sql import named, quoted
+from profitloom.layout import SKU_SHEET
 from profitloom.operators import landing, preflight
-from profitloom.operators.runs import mark_latest, pair_lenses, pending
+from profitloom.operators.runs import IS_PENDING, mark_latest, pair_lenses, with_manifest_status
 from profitloom.plans.landing import Landing
-from profitloom.queries.result import shaped
+from profitloom.queries.result import landing_of, shaped
 from profitloom.sources.tables import Tables
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its status, and the months and lens of each valid workbook."""
     return shaped(
-        Landing(Tables(spark, data_dir)).workbooks,
+        landing_of(spark, data_dir).workbooks,
         """shop_id BIGINT, file_id BIGINT, file_name STRING, status STRING, period DATE, baseline_period DATE,
         lens STRING""",
     )
@@ -31,8 +32,7 @@ def sheet_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each SKU sheet has its header, and which columns are missing from it or unknown."""
-    tables = Tables(spark, data_dir)
-    headers = landing.discover_headers(tables.landed_files, tables.sheet_rows)
+    headers = landing_of(spark, data_dir).workbooks.where(landing.lists_sheet(quoted(SKU_SHEET)))
     return shaped(
         headers.withColumns({names: F.array_join(names, "|") for names in ("missing_required", "unknown_columns")}),
         "shop_id BIGINT, file_id BIGINT, header_row BIGINT, missing_required STRING, unknown_columns STRING",
@@ -42,7 +42,7 @@ def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def lens_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook chosen for each lens of every shop and month, with each shop's latest month marked."""
     return shaped(
-        mark_latest(pair_lenses(Landing(Tables(spark, data_dir)).workbooks)),
+        mark_latest(pair_lenses(landing_of(spark, data_dir).workbooks)),
         """shop_id BIGINT, period DATE, mom_file_id BIGINT, yoy_file_id BIGINT, main_file_id BIGINT,
         unused_files BIGINT, is_latest BOOLEAN""",
     )
@@ -51,9 +51,13 @@ def lens_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop-months that have usable workbooks but no completed close."""
     tables = Tables(spark, data_dir)
-    outstanding = pending(mark_latest(pair_lenses(Landing(tables).workbooks)), tables.run_manifest)
+    runs = with_manifest_status(mark_latest(pair_lenses(Landing(tables).workbooks)), tables.run_manifest)
+    described = named(
+        reason="IF(in_manifest, 'not_complete', 'new')",
+        lenses="concat_ws(',', IF(has_mom, 'mom', NULL), IF(has_yoy, 'yoy', NULL))",
+    )
     return shaped(
-        outstanding.select("*", *named(lenses="concat_ws(',', IF(has_mom, 'mom', NULL), IF(has_yoy, 'yoy', NULL))")),
+        runs.where(IS_PENDING).select("*", *described),
         """shop_id BIGINT, period DATE, reason STRING, old_status STRING, lenses STRING, ready_at TIMESTAMP_NTZ,
         is_latest BOOLEAN""",
     )
@@ -63,7 +67,7 @@ def anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a month's two workbooks agree on that month's totals, and by how much they differ."""
     tables = Tables(spark, data_dir)
     return shaped(
-        preflight.anchor_check(Landing(tables).runs, tables.sku_rows),
+        preflight.anchor_check(Landing(tables).runs, tables.sku_rows).withColumnRenamed("anchor", "status"),
         """shop_id BIGINT, period DATE, status STRING, catalog_gross_gap DOUBLE, catalog_profit_gap DOUBLE,
         active_gross_gap DOUBLE, active_profit_gap DOUBLE, active_units_gap DOUBLE""",
     )
@@ -71,8 +75,7 @@ def anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the close: which shop-months are ready, and what stops each of the others."""
-    landed = Landing(Tables(spark, data_dir))
     return shaped(
-        landed.preflight(landed.runs),
+        landing_of(spark, data_dir).checked_runs(),
         "shop_id BIGINT, period DATE, verdict STRING, failed_file STRING, load_outcome STRING",
     )

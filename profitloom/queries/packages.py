@@ -6,21 +6,19 @@ The three SKU-level tables are exported to a new folder under ``spark.checkpoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.layout import RUN
+from profitloom.layout import HEADLINE_AMOUNTS, RUN, SUMMARY_LABELS
 from profitloom.operators import metrics, package_content, package_text
 from profitloom.operators.runs import pair_lenses
 from profitloom.plans.analysis import RULE_AMOUNTS
-from profitloom.plans.landing import Landing
-from profitloom.queries.result import analysis_of, shaped
+from profitloom.queries.result import analysis_of, landing_of, shaped
 from profitloom.sources.exports import export_csv, export_json
 from profitloom.sources.scratch import new_folder, stage
-from profitloom.sources.tables import Tables
 
 
 def package_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's months, lenses, source files, version and currency."""
     return shaped(
-        package_content.run_metadata(pair_lenses(Landing(Tables(spark, data_dir)).workbooks)),
+        package_content.run_metadata(pair_lenses(landing_of(spark, data_dir).workbooks)),
         """shop_id BIGINT, period DATE, period_label STRING, period_end DATE, mom_label STRING, mom_start DATE,
         mom_end DATE, yoy_label STRING, yoy_start DATE, yoy_end DATE, run_type STRING, source_file STRING,
         schema_version STRING, currency STRING""",
@@ -30,7 +28,7 @@ def package_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_channel_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's headline totals, its costs as positive amounts, and four ratios to gross."""
     return shaped(
-        package_content.channel_current(analysis_of(spark, data_dir).statements),
+        package_content.channel_current(landing_of(spark, data_dir).stated_runs(SUMMARY_LABELS)),
         """shop_id BIGINT, period DATE, gross DOUBLE, profit DOUBLE, ad_cost DOUBLE, affiliate DOUBLE, shipping DOUBLE,
         cogs DOUBLE, refund DOUBLE, units BIGINT, sold_orders BIGINT, profit_margin_pct DOUBLE, ad_pct_of_gross DOUBLE,
         affiliate_pct_of_gross DOUBLE, refund_rate_pct DOUBLE""",
@@ -40,7 +38,7 @@ def package_channel_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_channel_lenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in gross, profit, units and margin per lens, with the baseline's figures."""
     return shaped(
-        package_content.channel_lenses(analysis_of(spark, data_dir).statements),
+        package_content.channel_lenses(landing_of(spark, data_dir).stated_runs(HEADLINE_AMOUNTS)),
         """shop_id BIGINT, period DATE, lens STRING, gross_pct DOUBLE, profit_pct DOUBLE, units_pct DOUBLE,
         margin_pts DOUBLE, baseline_gross DOUBLE, baseline_profit DOUBLE, baseline_units BIGINT,
         baseline_margin_pct DOUBLE""",
@@ -49,7 +47,7 @@ def package_channel_lenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_sku_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current month's SKU metrics and segments, as the package names and rounds them."""
-    facts = analysis_of(spark, data_dir).facts(amounts=metrics.METRIC_AMOUNTS, descriptive=("product_name", "theme"))
+    facts = landing_of(spark, data_dir).facts(amounts=metrics.METRIC_AMOUNTS, descriptive=("product_name", "theme"))
     table = package_content.sku_metrics(metrics.segmented(stage(facts.where("active")), RUN))
     return shaped(
         export_csv(table, new_folder(spark, "sku-metrics")),
@@ -74,9 +72,9 @@ def package_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis = analysis_of(spark, data_dir, RULE_AMOUNTS, descriptive=["theme"])
     flags = package_content.with_suggested_context(analysis.flags(), analysis.landing.notes)
     exported = export_json(package_text.flag_records(flags, RUN), new_folder(spark, "anomaly-flags"))
-    as_text = {"rule": F.col("pipeline_rule_id"), "lenses": F.array_join("lenses", ","), "evidence": F.to_json("evidence")}
+    as_text = {"lenses": F.array_join("lenses", ","), "evidence": F.to_json("evidence")}
     return shaped(
-        exported.withColumns(as_text),
+        exported.withColumnRenamed("pipeline_rule_id", "rule").withColumns(as_text),
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, detail STRING, kind STRING, severity STRING,
         theme STRING, lenses STRING, suggested_context STRING, evidence STRING""",
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.layout import SUMMARY_LABELS
 from profitloom.operators import quality
-from profitloom.plans.analysis import Analysis
 from profitloom.plans.landing import Landing
-from profitloom.queries.result import analysis_of, shaped
+from profitloom.queries.result import landing_of, shaped
+from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
 
@@ -21,8 +22,9 @@ def quality_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_sheet_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning per run, quality sheet and month; a large unsettled share is raised to a caution."""
+    tables = Tables(spark, data_dir)
     return shaped(
-        analysis_of(spark, data_dir).sheet_warnings,
+        quality.sheet_warnings(Landing(tables).stated_runs(["gross"]), tables.quality_rows),
         """shop_id BIGINT, period DATE, code STRING, about_period DATE, source_lens STRING, amount DOUBLE,
         row_count BIGINT, share_of_gross DOUBLE, severity STRING""",
     )
@@ -31,7 +33,7 @@ def quality_sheet_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad cost not traced to SKUs, unsettled fees, unallocated credits and yearly bridges that do not tie."""
     return shaped(
-        analysis_of(spark, data_dir).caveats,
+        quality.channel_caveats(landing_of(spark, data_dir).stated_runs(SUMMARY_LABELS)),
         "shop_id BIGINT, period DATE, code STRING, about_period DATE, amount DOUBLE, severity STRING",
     )
 
@@ -39,15 +41,16 @@ def channel_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_caveats_with_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel caveats when figures in the Summary's notes stand in for lines that it lacks."""
     return shaped(
-        Analysis(Landing(Tables(spark, data_dir), read_notes=True)).caveats,
+        quality.channel_caveats(Landing(Tables(spark, data_dir), read_notes=True).stated_runs(SUMMARY_LABELS)),
         "shop_id BIGINT, period DATE, code STRING, about_period DATE, amount DOUBLE, severity STRING",
     )
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a month's warnings and caveats, worded for the package."""
+    tables = Tables(spark, data_dir)
     return shaped(
-        analysis_of(spark, data_dir).quality_report,
+        quality.quality_report(stage(Landing(tables).stated_runs(SUMMARY_LABELS)), tables.quality_rows),
         """shop_id BIGINT, period DATE, code STRING, about_period DATE, severity STRING, amount DOUBLE,
         row_count BIGINT, affects STRING, code_total BIGINT, message STRING""",
     )

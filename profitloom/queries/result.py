@@ -5,18 +5,25 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from profitloom.functions.sql import named
 from profitloom.plans.analysis import Analysis
 from profitloom.plans.landing import Landing
 from profitloom.sources.tables import Tables
 
 
+def landing_of(spark: SparkSession, data_dir: str) -> Landing:
+    """The landed workbooks in a folder of input tables."""
+    return Landing(Tables(spark, data_dir))
+
+
 def analysis_of(
     spark: SparkSession, data_dir: str, amounts: Collection[str] = (), descriptive: Collection[str] = ()
 ) -> Analysis:
     """The analysis of all runs in a folder of input tables."""
-    return Analysis(Landing(Tables(spark, data_dir)), amounts=amounts, descriptive=descriptive)
+    return Analysis.of(landing_of(spark, data_dir), amounts, descriptive)
 
 
 def shaped(frame: DataFrame, schema: str) -> DataFrame:
     """The frame's columns in the order and types of a DDL schema. This is where exact decimals become doubles."""
-    return frame.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in StructType.fromDDL(schema)))
+    casts = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in StructType.fromDDL(schema)}
+    return frame.select(*named(**casts))

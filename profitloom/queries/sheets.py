@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS
 from profitloom.operators import notes, sku_sheet, summary
-from profitloom.operators.runs import pair_lenses
-from profitloom.plans.landing import Landing
-from profitloom.queries.result import shaped
+from profitloom.queries.result import landing_of, shaped
 from profitloom.sources.tables import Tables
 
 
@@ -54,9 +52,9 @@ def period_selfcheck(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Summary line that does not tie to the sum of its workbook's SKU sheet."""
     tables = Tables(spark, data_dir)
-    amounts = sku_sheet.with_amounts(sku_sheet.usable_rows(tables.sku_rows), ADDITIVE_HEADERS)
+    rows = sku_sheet.usable_rows(sku_sheet.without_dormant(tables.sku_rows, ADDITIVE_HEADERS))
     return shaped(
-        summary.tie_out(summary.summary_lines(tables.sheet_rows), amounts),
+        summary.tie_out(summary.summary_lines(tables.sheet_rows), sku_sheet.with_amounts(rows, ADDITIVE_HEADERS)),
         """shop_id BIGINT, file_id BIGINT, period DATE, line_item STRING, summary_amount DOUBLE, sku_total DOUBLE,
         gap DOUBLE""",
     )
@@ -64,9 +62,9 @@ def summary_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One channel statement per run, merged from its workbooks' Summaries."""
-    landing = Landing(Tables(spark, data_dir))
+    landing = landing_of(spark, data_dir)
     return shaped(
-        summary.merged_lines(pair_lenses(landing.workbooks), landing.lines),
+        summary.merged_lines(landing.stated_runs(["profit"]), summary.summary_lines(landing.tables.sheet_rows)),
         "shop_id BIGINT, period DATE, about_period DATE, line_item STRING, amount DOUBLE, source_lens STRING",
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import WORKBOOK_MONTH
 from profitloom.operators import metrics
-from profitloom.operators.sku_sheet import control_totals, workbook_facts
+from profitloom.operators.sku_sheet import active_facts, control_totals, workbook_facts
 from profitloom.queries.result import shaped
 from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
@@ -24,7 +24,7 @@ def sku_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks by gross, profit and margin within the workbook and month; ties share a rank."""
-    facts = stage(workbook_facts(Tables(spark, data_dir).sku_rows).where("active"))
+    facts = stage(active_facts(Tables(spark, data_dir).sku_rows))
     return shaped(
         metrics.ranked(facts, WORKBOOK_MONTH),
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, rank_by_gross BIGINT, rank_by_profit BIGINT,
@@ -44,7 +44,7 @@ def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action segment of each SKU: pause ads, scale, test more, fix, deprioritize or steady."""
-    facts = stage(workbook_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS).where("active"))
+    facts = stage(active_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS))
     return shaped(
         metrics.segmented(facts, WORKBOOK_MONTH),
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, gross DOUBLE, profit DOUBLE,
@@ -63,9 +63,8 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, landed costs, profit and returns per unit, worked out from the summed amounts."""
-    facts = workbook_facts(Tables(spark, data_dir).sku_rows, metrics.UNIT_AMOUNTS)
     return shaped(
-        metrics.with_unit_economics(facts.where("active")),
+        metrics.with_unit_economics(active_facts(Tables(spark, data_dir).sku_rows, metrics.UNIT_AMOUNTS)),
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, price_per_unit DOUBLE, cogs_per_unit DOUBLE,
         freight_per_unit DOUBLE, customs_per_unit DOUBLE, profit_per_unit DOUBLE, return_rate DOUBLE""",
     )

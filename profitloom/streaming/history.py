@@ -7,7 +7,6 @@ from profitloom.functions.sql import named
 from profitloom.layout import RUN
 from profitloom.operators.landing import read_file_names
 from profitloom.plans import history
-from profitloom.plans.analysis import Analysis
 from profitloom.plans.landing import Landing
 from profitloom.sources.scratch import stage
 from profitloom.sources.store import Store
@@ -27,7 +26,7 @@ def follow_landings(landed_files: DataFrame, tables: Tables, store: Store, every
     def record_better_files(arrived: DataFrame, label: str) -> None:
         landing = Landing(Tables(tables.spark, tables.folder), files=arrived)
         winners = stage(_better_than_recorded(landing.load_outcomes, store.read(history.RUNS)))
-        history.record(Analysis(landing, winners), store, BY_STREAM, label=label)
+        history.record(landing, winners, store, BY_STREAM, label=label)
 
     return apply_batches(landed_files.drop("note_text"), store, record_better_files, every)
 
