@@ -8,6 +8,8 @@ _SETTINGS = {
     # Adaptive execution splits hot join keys and decides on broadcasts from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A close generates several hundred classes; with the default of 100, every wave would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # The streams keep a row of state per workbook for good, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
