@@ -27,10 +27,13 @@ def percent(part: str, whole: str) -> str:
 
 
 def decimal_ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a decimal with 16 places whatever its size, for summing or storing; null at a zero divisor."""
-    remainder = f"try_mod({numerator}, {denominator})"
-    whole = f"CAST(try_divide(({numerator}) - {remainder}, {denominator}) AS DECIMAL(21, 0))"
-    return f"({whole} + CAST({ratio(remainder, denominator)} AS DECIMAL(17, 16)))"
+    """The quotient as a decimal with 16 places, for summing or storing; null at a zero divisor.
+
+    The nearest whole number is split off exactly, which leaves a double's full precision for the places.
+    """
+    whole = f"CAST(try_divide(double({numerator}), double({denominator})) AS DECIMAL(21, 0))"
+    rest = ratio(f"({numerator}) - {whole} * ({denominator})", denominator)
+    return f"({whole} + CAST({rest} AS DECIMAL(22, 16)))"
 
 
 def share_of(amount: str, share: object) -> str:

@@ -32,6 +32,11 @@ def number(text: str) -> str:
     END"""
 
 
+def is_number(text: str) -> str:
+    """Whether ``number`` would read the text, without building the decimal in the usual cases; never null."""
+    return f"ifnull({text} = '0' OR {text} RLIKE {quoted(_PLAIN_NUMBER)} OR {number(text)} IS NOT NULL, false)"
+
+
 def number_or_zero(text: str) -> str:
     """The number in a cell that is about to be summed. Most of a catalogue is dormant, so zeros skip the parser."""
     return f"IF({text} IS NULL OR {text} = '0', 0, ifnull({number(text)}, 0))"

@@ -6,10 +6,12 @@ made up. What the package lacks is said, not filled in.
 
 from pyspark.sql import DataFrame
 
+from profitloom.functions.cells import trimmed
 from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, record, switch, translated
 from profitloom.functions.wording import each, sentence
 from profitloom.layout import LENSES, RUN
 from profitloom.operators.rules import SEVERITIES
+from profitloom.package_format import PACKAGE_PART
 
 MAX_ACTIONS = 8
 _LIST_ROWS = 10
@@ -52,6 +54,8 @@ _NEXT_STEPS = {
     "ad_efficiency": "Marketing: cut or pause the ads until they clear their break-even return.",
     "high_gross_low_margin": "Pricing: raise the price or renegotiate the cost; the volume is there.",
     "cost_setup_error": "Operations: correct the unit cost, or the error returns every month.",
+    "margin_below_trailing": "Finance: compare its cost lines with those of its last months.",
+    "ad_share_above_trailing": "Marketing: check whether the extra ad money brought extra sales.",
 }
 _LOADER_FINDINGS = {
     "missing_component": "A component is missing or empty, so its section is short",
@@ -120,28 +124,18 @@ def _movers(side: str, test: str) -> list[str]:
 
 
 def _flags(*kinds: str) -> str:
-    """The first flags of some kinds, and how many there are in all."""
-    flags = f"filter(anomalies, a -> a.kind IN ({quoted_list(kinds)}))"
-    lead = sentence(f"Flags raised: {{size({flags}):count}}.\n\n")
-    return f"concat({lead}, {_bullets(f'slice({flags}, 1, {_LIST_ROWS})', '{r.sku:cell}: {seen:cell}', seen=_FINDING)})"
-
-
-def _actions() -> str:
-    """The flags to act on: the most severe first, and one of each kind before a second of any."""
-    urgency = switch("a.severity", {level: str(place) for place, level in enumerate(SEVERITIES)}, str(len(SEVERITIES)))
-    by_urgency = record(urgency=urgency, place="place", flag="a")
-    of_kind = f"sort_array(transform(filter(anomalies, a -> a.kind = kind), (a, place) -> {by_urgency}))"
-    by_turn = record(urgency="f.urgency", turn="turn", flag="f.flag")
-    in_turn = f"transform(slice({of_kind}, 1, {MAX_ACTIONS}), (f, turn) -> {by_turn})"
-    candidates = f"flatten(transform(array({quoted_list(_NEXT_STEPS)}), kind -> {in_turn}))"
-    return f"slice(sort_array({candidates}), 1, {MAX_ACTIONS}).flag"
+    """The most severe flags of some kinds, and how many there are in all."""
+    flags = f"filter(flags, f -> f.kind IN ({quoted_list(kinds)}))"
+    lead = sentence("Flags raised: {raised:count}.\n\n", raised=" + ".join(f"{kind}_flags" for kind in kinds))
+    listed = _bullets(f"slice({flags}, 1, {_LIST_ROWS})", "{r.sku:cell}: {seen:cell}", seen=_FINDING)
+    return f"concat({lead}, {listed})"
 
 
 def _summary() -> str:
     headline = sentence(
         "The shop sold {channel.current.units:count} units for {channel.current.gross:money} and kept "
         "{channel.current.profit:money}, a margin of {channel.current.profit_margin_pct:pct}. "
-        "Flags: {size(anomalies):count}. Caveats: {caveats:count}."
+        "Flags: {flag_count:count}. Caveats: {caveats:count}."
     )
     return _paragraphs("concat('**', verdict, '**')", headline)
 
@@ -160,14 +154,11 @@ def _snapshot() -> str:
 
 
 def _trend() -> str:
-    move = "try_element_at(s.points, -1).profit - get(s.points, 0).profit"
     text = sentence(
-        "Over up to {historical.n_periods:count} stored months, profit ended higher than it began for {up:count} SKUs "
-        "and lower for {down:count}.",
-        up=f"size(filter(historical.by_sku, s -> {move} > 0))",
-        down=f"size(filter(historical.by_sku, s -> {move} < 0))",
+        "Over up to {months:count} stored months, profit ended higher than it began for {risen:count} SKUs and lower "
+        "for {fallen:count}."
     )
-    return _paragraphs(only_if("historical.n_periods > 1", text), _chart("trend", "Monthly profit of the top SKUs"))
+    return _paragraphs(only_if("months > 1", text), _chart("trend", "Monthly profit of the top SKUs"))
 
 
 def _winners() -> str:
@@ -176,13 +167,12 @@ def _winners() -> str:
 
 
 def _watchlist() -> str:
-    losses = "ranked.loss_makers_current"
     both_deltas = {"SKU": "{r.sku:cell}", "On the month": "{r.mom_delta:+money}", "On the year": "{r.yoy_delta:+money}"}
     return _paragraphs(
         *_movers("losers", "< 0"),
         _table("Where the month and the year disagree:", "ranked.structural_movers", both_deltas),
-        only_if(f"size({losses}) > 0", sentence(f"SKUs that lost money: {{size({losses}):count}}.")),
-        _table("The largest losses:", f"slice(sort_array({losses}), 1, {_LIST_ROWS})", _PROFIT_COLUMNS),
+        only_if("loss_count > 0", sentence("SKUs that lost money: {loss_count:count}.")),
+        _table("The largest losses:", "losses", _PROFIT_COLUMNS),
     )
 
 
@@ -247,31 +237,64 @@ def _sections() -> dict[str, tuple[str, str]]:
     }
 
 
-def write_reports(documents: DataFrame) -> DataFrame:
-    """One ``report`` per row of ``slim_json``; ``charts`` lists the drawings that will lie next to it."""
+def _across_parts(parts: DataFrame) -> DataFrame:
+    """Per package, counts of its unlimited lists, its worst ``losses`` and its most severe ``flags`` of each kind.
+
+    The flags are ordered by severity, and one of each kind before a second of any.
+    """
+
+    def count(entries: str, test: str = "true") -> str:
+        return f"sum(size(filter({entries}, e -> {test})))"
+
+    def leading(rows: DataFrame, within: str, order: str) -> DataFrame:
+        turn = f"row_number() OVER (PARTITION BY {', '.join(RUN)}{within} ORDER BY {order})"
+        return rows.select("*", *named(turn=turn)).where(f"turn <= {_LIST_ROWS}")
+
+    move = "try_element_at(e.points, -1).profit - get(e.points, 0).profit"
+    counts = parts.groupBy(*RUN).agg(
+        *named(
+            flag_count=count("anomalies"),
+            **{f"{kind}_flags": count("anomalies", f"e.kind = '{kind}'") for kind in _NEXT_STEPS},
+            loss_count=count("ranked.loss_makers_current"),
+            risen=count("historical.by_sku", f"{move} > 0"),
+            fallen=count("historical.by_sku", f"{move} < 0"),
+            months="max(historical.n_periods)",
+        )
+    )
+    urgency = switch("severity", {level: str(place) for place, level in enumerate(SEVERITIES)}, str(len(SEVERITIES)))
+    flags = parts.selectExpr(*RUN, "inline(anomalies)").where(f"kind IN ({quoted_list(_NEXT_STEPS)})")
+    flags = leading(flags.select("*", *named(urgency=urgency)), ", kind", "urgency, sku, reason, evidence, severity")
+    losses = leading(parts.selectExpr(*RUN, "inline(ranked.loss_makers_current)"), "", "profit, sku, name")
+    flag = record("urgency", "turn", "kind", "sku", "severity", "reason", "evidence")
+    lists = (
+        flags.select(*RUN, *named(flag=flag))
+        .unionByName(losses.select(*RUN, *named(loss=record("profit", "sku", "name"))), allowMissingColumns=True)
+        .groupBy(*RUN)
+        .agg(*named(flags="sort_array(collect_list(flag))", losses="sort_array(collect_list(loss))"))
+    )
+    return counts.join(lists, list(RUN), "left")
+
+
+def write_reports(documents: DataFrame, drawings: DataFrame) -> DataFrame:
+    """One ``report`` per package from the ``slim_json`` of its parts. ``drawings`` lists each package's ``charts``."""
+    parsed = evaluated_once(document=f"from_json(slim_json, {quoted(_DOCUMENT)})")
+    parts = documents.select(*PACKAGE_PART, parsed).select(*PACKAGE_PART, "document.*")
     sections = [
         f"concat({quoted(f'## {heading}')}, '\\n\\n', ifnull({text}, {quoted(fallback)}))"
         for heading, (text, fallback) in _sections().items()
     ]
+    outline = evaluated_once(
+        title=sentence("Shop {shop_id}: {period:month}"),
+        verdict=_verdict(),
+        caveats="size(pipeline_warnings) + size(loader_flags)",
+        planned=f"slice(ifnull(flags, array()), 1, {MAX_ACTIONS})",
+        context=trimmed("context_md"),
+    )
+    report = named(actions="size(planned)", report=f"concat('# ', {_paragraphs('title', *sections)}, '\\n')")
     return (
-        documents.select(*RUN, "charts", evaluated_once(document=f"from_json(slim_json, {quoted(_DOCUMENT)})"))
-        .select(*RUN, "charts", "document.*")
-        .select(
-            "*",
-            evaluated_once(
-                title=sentence("Shop {shop_id}: {period:month}"),
-                verdict=_verdict(),
-                caveats="size(pipeline_warnings) + size(loader_flags)",
-                planned=_actions(),
-                context="btrim(context_md, ' \\n\\r\\t')",
-            ),
-        )
-        .select(
-            *RUN,
-            "title",
-            "verdict",
-            "caveats",
-            "charts",
-            *named(actions="size(planned)", report=f"concat('# ', {_paragraphs('title', *sections)}, '\\n')"),
-        )
+        parts.where("part = 0")
+        .join(_across_parts(parts), list(RUN), "left")
+        .join(drawings, list(RUN), "left")
+        .select("*", outline)
+        .select(*RUN, "title", "verdict", "caveats", "charts", *report)
     )

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.cells import is_filled, number, number_or_zero
+from profitloom.functions.cells import is_filled, is_number, number_or_zero
 from profitloom.functions.periods import first_month_range, period_of_range
 from profitloom.functions.sql import evaluated_once, named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, RUN, WORKBOOK, WORKBOOK_MONTH
@@ -106,11 +106,12 @@ def _collapse(
 def audit(sku_rows: DataFrame) -> DataFrame:
     """Per workbook, how many rows and cells are dropped, zeroed or merged on the way to facts."""
     cells = f"array({', '.join(ADDITIVE_HEADERS)})"
-    unread = f"filter({cells}, c -> c IS NULL OR (c != '0' AND {number('c')} IS NULL))"
+    unread = f"filter({cells}, c -> c IS NULL OR NOT {is_number('c')})"
+    junk = f"size(filter(unread, c -> {is_filled('c')}))"
     groups = (
         with_period(sku_rows)
         .select("*", *named(unread=unread))
-        .select(*WORKBOOK_MONTH, "sku", "row_idx", *named(unread="size(unread)", junk=_count_filled("unread")))
+        .select(*WORKBOOK_MONTH, "sku", "row_idx", *named(unread="size(unread)", junk=junk))
         .groupBy(*WORKBOOK_MONTH, "sku")
         .agg(*named(size="count(*)", first_row="min(row_idx)", blank="sum(unread - junk)", junk="sum(junk)"))
     )
@@ -130,10 +131,6 @@ def audit(sku_rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_filled(cells: str) -> str:
-    return f"size(filter({cells}, c -> {is_filled('c')}))"
-
-
 def control_totals(facts: DataFrame) -> DataFrame:
     """Counts and headline sums per workbook and month, for the whole catalogue and for what sold."""
     return facts.groupBy(*WORKBOOK_MONTH).agg(

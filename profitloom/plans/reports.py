@@ -13,15 +13,11 @@ REPORT_FILE = "report.md"
 
 
 def write_reports(files: DataFrame, output: FolderStore) -> DataFrame:
-    """Write a Markdown report and its SVG charts for every package that loads; returns the reports.
-
-    A package in several parts is reported from its first document: the totals and the short lists cover the whole
-    shop, while flags and loss makers are those of the first part.
-    """
+    """Write a Markdown report and its SVG charts for every package that loads; returns the reports."""
     packages = LoadedPackages(files)
     documents, charts = packages.report_inputs()
     drawn = charts.groupBy(*RUN).agg(*named(charts="sort_array(collect_set(chart))"))
-    reports = stage(narrative.write_reports(documents.where("part = 0").join(drawn, list(RUN), "left")))
+    reports = stage(narrative.write_reports(documents, drawn))
     output.publish(
         reports.selectExpr(*RUN, "0 AS part", f"'{REPORT_FILE}' AS file_name", "report AS content")
         .union(drawing.draw(charts).selectExpr(*RUN, "0", "concat(chart, '.svg')", "svg"))
