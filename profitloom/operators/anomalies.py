@@ -12,11 +12,11 @@ from profitloom.functions.wording import sentence
 from profitloom.layout import ITEM, LENSES, RUN
 from profitloom.operators.bridges import line_change
 from profitloom.operators.history import with_earlier_months
-from profitloom.operators.joins import lookup
 from profitloom.operators.ordering import with_row_number
 from profitloom.operators.rules import CATEGORIES, LOW_VOLUME, SEVERITIES, SHOP_SKU, TRAILING_RULES, Rule, close_rules
 from profitloom.operators.summary import with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
+from profitloom.skew import lookup
 
 
 def run_figures(runs: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from profitloom.functions.arithmetic import change, percent, ratio, share_of
 from profitloom.functions.sql import named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, LENSES, RUN
-from profitloom.operators.joins import lookup
 from profitloom.operators.runs import LENS_FLAGS, SIDES, per_lens, sides_of
 from profitloom.operators.sku_sheet import first_on_sheet, rows_of_sides, with_amounts, without_dormant
 from profitloom.operators.summary import line, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
+from profitloom.skew import lookup
 
 
 def _on_side(side: str, value: str) -> str:

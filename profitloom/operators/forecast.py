@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from profitloom.functions.sql import named
 from profitloom.layout import ITEM
 from profitloom.operators.history import SKU_TIMELINE
-from profitloom.operators.joins import lookup
 from profitloom.operators.seasonality import seasonal_indexes
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 
 _TRAIL_ROWS = 12

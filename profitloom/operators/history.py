@@ -12,9 +12,9 @@ from profitloom.functions.arithmetic import change, decimal_ratio, ratio, two_pl
 from profitloom.functions.periods import month_key, month_number
 from profitloom.functions.sql import named
 from profitloom.layout import HEADLINE_AMOUNTS, ITEM, LENS_MONTHS, LENSES, RUN, STORED_MONTH
-from profitloom.operators.joins import lookup
 from profitloom.operators.summary import summary_lines
 from profitloom.package_format import SCHEMA_VERSION
+from profitloom.skew import lookup
 
 _MONTH_BOUNDS = ("period AS period_start", "last_day(period) AS period_end")
 _AS_STORED = {"units": "bigint(units)", "gross": two_places("gross"), "profit": two_places("profit")}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.cells import is_filled
 from profitloom.functions.sql import named, only_if, rows_of
 from profitloom.layout import ITEM
-from profitloom.operators.joins import lookup
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 
 _LISTING = ("shop_id", "listing")

@@ -75,17 +75,18 @@ def outline_workbooks(sheet_rows: DataFrame) -> DataFrame:
     unmatched_keys = f"array_except(array({quoted_list(KEY_HEADERS.values())}), transform(cells, c -> {trimmed('c')}))"
     on_summary, on_sku_sheet = (f"sheet = '{sheet}'" for sheet in (SUMMARY_SHEET, SKU_SHEET))
     may_name_months = f"{on_summary} AND contains({row_text}, '/')"
-    is_header = f"{on_sku_sheet} AND row_idx < {HEADER_SEARCH_ROWS} AND size({unmatched_keys}) = 0"
+    may_be_header = f"{on_sku_sheet} AND row_idx < {HEADER_SEARCH_ROWS} AND size(cells) >= {len(KEY_HEADERS)}"
     return (
-        sheet_rows.where(f"({may_name_months}) OR ({is_header})")
+        sheet_rows.where(f"({may_name_months}) OR ({may_be_header})")
+        .select("*", *named(is_header=f"{on_sku_sheet} AND size({unmatched_keys}) = 0"))
         .selectExpr("*", f"explode_outer({only_if(on_summary, all_month_ranges(row_text))}) AS month_range")
         .groupBy(*WORKBOOK)
         .agg(
             *named(
                 mentioned=f"collect_set({period_of_range('month_range')})",
                 has_summary_header="bool_or(row_idx = 0 AND month_range IS NOT NULL)",
-                header_row=f"min(row_idx) FILTER (WHERE {on_sku_sheet})",
-                header=f"min_by(cells, row_idx) FILTER (WHERE {on_sku_sheet})",
+                header_row="min(row_idx) FILTER (WHERE is_header)",
+                header="min_by(cells, row_idx) FILTER (WHERE is_header)",
             )
         )
         .select(

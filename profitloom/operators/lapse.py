@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from profitloom.functions.sql import named
 from profitloom.layout import ITEM
 from profitloom.operators.history import SKU_TIMELINE
-from profitloom.operators.joins import lookup
+from profitloom.skew import lookup
 
 _RECENT = f"{SKU_TIMELINE} ROWS 5 PRECEDING"
 

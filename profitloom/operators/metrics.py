@@ -9,7 +9,7 @@ from profitloom.functions.arithmetic import percent, ratio
 from profitloom.functions.sql import named, only_if, quoted, quoted_list, rows_of, total
 from profitloom.layout import HEADLINE_AMOUNTS, RUN
 from profitloom.operators import ordering
-from profitloom.operators.joins import lookup
+from profitloom.skew import lookup
 
 METRIC_AMOUNTS = (*HEADLINE_AMOUNTS, "ad_cost")
 UNIT_AMOUNTS = (*HEADLINE_AMOUNTS, "cogs", "ocean_freight", "customs", "returned_units")

@@ -8,8 +8,8 @@ from profitloom.functions.cells import is_filled, number, trimmed
 from profitloom.functions.periods import MONTH_RANGE, first_month_range, period_of_range
 from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, switch
 from profitloom.layout import SUMMARY_LABELS, WORKBOOK, WORKBOOK_MONTH
-from profitloom.operators.joins import lookup
 from profitloom.operators.summary import header_rows, labelled_rows, period_columns
+from profitloom.skew import lookup
 
 
 @dataclass(frozen=True)

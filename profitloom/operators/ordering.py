@@ -1,37 +1,28 @@
 """Exact row numbers, ranks and quartiles within groups of any size.
 
 A window or a percentile handles each group in one task. That is the cheapest way for an ordinary group and hopeless
-for a catalogue that holds a third of all rows. So group sizes are counted first. Groups above
-``spark.profitloom.largeGroupRows`` are sorted across the cluster and numbered from the sizes of the sorted slices;
-both ways give the same result.
+for a catalogue that holds a third of all rows. So large groups are sorted across the cluster instead, and numbered
+from the sizes of the sorted slices. Both ways give the same result.
 
 The input is read more than once, so pass a staged frame.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.functions.sql import named, only_if
-from profitloom.operators.joins import lookup
+from profitloom.skew import by_group_size, lookup
 from profitloom.sources.scratch import stage
 
-LARGE_GROUP_SETTING = "spark.profitloom.largeGroupRows"
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def large_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(LARGE_GROUP_SETTING, "100000"))
-
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 1. ``order`` must leave no ties."""
-    return _by_group_size(
+    return by_group_size(
         rows,
         group,
         ordinary=lambda part: part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order))),
@@ -59,7 +50,7 @@ def with_ranks(rows: DataFrame, group: Sequence[str], member: str, ranks: Mappin
             ranked = lookup(ranked, shared, [*group, by], "left")
         return ranked
 
-    return _by_group_size(rows, group, ordinary, large)
+    return by_group_size(rows, group, ordinary, large)
 
 
 def quartiles(rows: DataFrame, group: Sequence[str], member: str, measures: Sequence[str]) -> DataFrame:
@@ -83,7 +74,7 @@ def quartiles(rows: DataFrame, group: Sequence[str], member: str, measures: Sequ
         groups = part.select(*group).distinct()
         return reduce(lambda cuts, name: cuts.join(large_measure(part, name), list(group), "left"), measures, groups)
 
-    return _by_group_size(rows, group, ordinary, large)
+    return by_group_size(rows, group, ordinary, large)
 
 
 def _cut_points(measure: str, count: str, value_at: str) -> list[Column]:
@@ -96,16 +87,6 @@ def _cut_points(measure: str, count: str, value_at: str) -> list[Column]:
     return named(**cuts)
 
 
-def _by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Step, large: Step) -> DataFrame:
-    sizes = rows.groupBy(*group).count()
-    oversized = sizes.where(f"count > {large_group_rows(rows.sparkSession)}").select(*group)
-    if oversized.isEmpty():
-        return ordinary(rows)
-    oversized = stage(oversized)
-    few, many = (lookup(rows, oversized, group, how) for how in ("left_anti", "left_semi"))
-    return ordinary(few).unionByName(large(many))
-
-
 def _with_places(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add each row's ``place`` in its group, from 0, and ``group_rows``, without gathering any group in one task.
 

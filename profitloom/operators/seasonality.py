@@ -1,28 +1,24 @@
-"""How each theme's demand moves with the calendar, apart from which SKUs happened to be on sale."""
+"""How each theme's demand moves with the calendar, apart from which SKUs happened to be on sale.
 
-from pyspark.sql import DataFrame, GroupedData
+The model is ``units = item level * month index``, fitted per theme by updating levels and indexes in turn. Items that
+were on sale in the same calendar months enter every update through the sum of their units alone. So the history is
+read once into such *cohorts*, and the iterations pass over the cohorts only. Arrays run from January to December.
+"""
 
-from profitloom.functions.sql import named, total
-from profitloom.layout import ITEM
-from profitloom.operators.joins import lookup
-from profitloom.sources.scratch import stage
+from functools import partial
 
+from pyspark.sql import DataFrame
 
-def _by_month(template: str) -> str:
-    """An array of twelve expressions, ``{m}`` running from 0 for January."""
-    return f"array({', '.join(template.format(m=month) for month in range(12))})"
-
+from profitloom.functions.sql import let, named, total
+from profitloom.layout import ITEM
+from profitloom.skew import by_group_size, lookup
+from profitloom.sources.scratch import stage
 
-def _sum_of(array: str) -> str:
-    return f"reduce({array}, 0D, (sum, term) -> sum + term)"
+_NO_SEASON = "array_repeat(1D, 12)"
 
 
 def seasonal_indexes(sku_history: DataFrame, iterations: int = 10) -> DataFrame:
-    """Fit ``units = item level * month index`` per theme by alternating updates; a theme's indexes average 1.
-
-    Items that were on sale in the same calendar months enter every update through the sum of their units alone. So
-    the history is read once into such cohorts, and the iterations pass over the cohorts only.
-    """
+    """The ``seasonal_index`` of each theme and calendar month that has sales. A theme's indexes average 1."""
     in_month = "month_of_year = {m} + 1"
     per_item = named(seen=_by_month(f"count_if({in_month})"), sold=_by_month(total("units", in_month)))
     cohorts = stage(
@@ -33,20 +29,55 @@ def seasonal_indexes(sku_history: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy("theme", "seen")
         .agg(*named(items="count(*)", sold=_by_month("sum(sold[{m}])"), units="sum(units)"))
     )
-    level = f"units / {_sum_of('zip_with(seen, indexes, (rows, index) -> rows * index)')}"
-    sold, expected = _by_month("sum(sold[{m}])"), _by_month("sum(seen[{m}] * level)")
-    update = named(indexes=f"zip_with({sold}, {expected}, (sold, expected) -> IF(sold > 0, sold / expected, 0))")
-
-    def by_theme(indexed: DataFrame) -> GroupedData:
-        return indexed.select("*", *named(level=level)).groupBy("theme")
-
-    indexed = cohorts.select("*", *named(indexes="array_repeat(1D, 12)"))
-    for _ in range(iterations - 1):
-        indexed = lookup(cohorts, by_theme(indexed).agg(*update), ["theme"], "left")
-    themes = by_theme(indexed).agg(*update, *named(rows=_by_month("sum(seen[{m}] * items)")))
+    themes = by_group_size(cohorts, ["theme"], partial(_fit_in_one_row, iterations), partial(_fit_by_joins, iterations))
     mean_index = f"{_sum_of('indexes')} / size(array_remove(rows, 0L))"
     return (
         themes.selectExpr("theme", "indexes", f"{mean_index} AS mean_index", "posexplode(rows) AS (m, observations)")
         .where("observations > 0")
         .selectExpr("theme", "m + 1 AS month_of_year", "observations", "indexes[m] / mean_index AS seasonal_index")
     )
+
+
+def _fit_in_one_row(iterations: int, cohorts: DataFrame) -> DataFrame:
+    added = "zip_with(so_far, cohort.seen, (sum, rows) -> sum + rows * level)"
+    add_cohort = let("level", _level("cohort.units", "cohort.seen"), added)
+    expected = f"reduce(cohorts, array_repeat(0D, 12), (so_far, cohort) -> {add_cohort})"
+    fitted = f"reduce(sequence(1, {iterations}), {_NO_SEASON}, (indexes, step) -> {_indexes(expected)})"
+    themes = _theme_totals(cohorts, cohorts="sort_array(collect_list(struct(seen, units)))")
+    return themes.select("theme", "rows", *named(indexes=fitted))
+
+
+def _fit_by_joins(iterations: int, cohorts: DataFrame) -> DataFrame:
+    def refit(indexed: DataFrame) -> DataFrame:
+        levelled = indexed.select("*", *named(level=_level("units", "seen")))
+        themes = _theme_totals(levelled, expected=_by_month("sum(seen[{m}] * level)"))
+        return stage(themes.select("theme", "rows", *named(indexes=_indexes("expected"))))
+
+    themes = refit(cohorts.select("*", *named(indexes=_NO_SEASON)))
+    for _ in range(iterations - 1):
+        themes = refit(lookup(cohorts, themes, ["theme"], "left"))
+    return themes
+
+
+def _theme_totals(rows: DataFrame, **more: str) -> DataFrame:
+    totals = named(sold=_by_month("sum(sold[{m}])"), rows=_by_month("sum(seen[{m}] * items)"), **more)
+    return rows.groupBy("theme").agg(*totals)
+
+
+def _level(units: str, seen: str) -> str:
+    """A cohort's level under the current ``indexes``."""
+    return f"{units} / {_sum_of(f'zip_with({seen}, indexes, (rows, index) -> rows * index)')}"
+
+
+def _indexes(expected: str) -> str:
+    """Each month's ``sold`` units over the units that the levels alone would lead one to expect."""
+    return f"zip_with(sold, {expected}, (actual, due) -> IF(actual > 0, actual / due, 0))"
+
+
+def _by_month(template: str) -> str:
+    """An array of twelve expressions, ``{m}`` running from 0 for January."""
+    return f"array({', '.join(template.format(m=month) for month in range(12))})"
+
+
+def _sum_of(array: str) -> str:
+    return f"reduce({array}, 0D, (sum, term) -> sum + term)"

@@ -14,8 +14,8 @@ from profitloom.functions.cells import is_filled, is_number, number_or_zero
 from profitloom.functions.periods import first_month_range, period_of_range
 from profitloom.functions.sql import evaluated_once, named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, RUN, WORKBOOK, WORKBOOK_MONTH
-from profitloom.operators.joins import lookup
 from profitloom.operators.runs import LENS_FLAGS
+from profitloom.skew import lookup
 
 
 def with_period(sku_rows: DataFrame) -> DataFrame:

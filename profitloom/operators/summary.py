@@ -24,8 +24,8 @@ from profitloom.layout import (
     WORKBOOK,
     WORKBOOK_MONTH,
 )
-from profitloom.operators.joins import lookup
 from profitloom.policy import DEFAULT_POLICY, Policy
+from profitloom.skew import lookup
 
 _LABEL = trimmed("get(cells, 0)")
 _IS_LABELLED = f"row_idx > 0 AND {is_filled('get(cells, 0)')}"

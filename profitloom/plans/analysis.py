@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from profitloom.layout import LOGISTICS_COSTS, RUN
 from profitloom.operators import anomalies, comparisons, metrics
-from profitloom.operators.joins import lookup
 from profitloom.operators.rules import TRAILING_RULES, close_rules
 from profitloom.plans.landing import Landing
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 
 # What the anomaly rules read from the Summary, and from the SKU sheet beyond units, gross and profit.

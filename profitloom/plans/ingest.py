@@ -7,8 +7,8 @@ from profitloom.functions.cells import AMOUNT
 from profitloom.functions.sql import named, only_if, quoted_list
 from profitloom.layout import ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS, QUALITY_SHEETS, WORKBOOK
 from profitloom.operators import quality, sku_sheet, summary
-from profitloom.operators.joins import lookup
 from profitloom.plans.landing import Landing
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 from profitloom.sources.store import Store
 

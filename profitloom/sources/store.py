@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from profitloom.concurrency import together
 from profitloom.functions.sql import named
-from profitloom.operators.joins import lookup
+from profitloom.skew import lookup
 from profitloom.sources import hadoop
 
 _KEYS = "keys"

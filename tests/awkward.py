@@ -18,7 +18,7 @@ SEPTEMBER = date(2025, 9, 1)
 _SKUS = ["A", "a", " A", "A ", "", "007", "7", "channel", 'q"x', "x,y", "#1", "é", "é", "～", "😀", "NULL"]
 _NAMES = [None, "", " padded ", "a, b", 'say "hi"', "two\nlines", "dos\r\nline", "old\rmac", "back\\slash\\", '"', "桜"]
 _THEMES = [None, "", "Fox", "fox", "Pine", "(none)", "<Pine> & | co"]
-_JUNK = [None, "", " \t", "n/a", "#REF!", "NaN", "1,200.50", "$5", "(3.20)", "1e12", "١٢", "5d", "0x10", "Infinity", "-"]
+_JUNK = [None, "", " \t", *"n/a #REF! NaN 1,200.50 $5 (3.20) 1e12 ١٢ 5d 0x10 Infinity -".split()]
 _UNITS = ["0", "0", "1", "1", "2", "3", "0.5", "2.5", "9.999999", "10", "32", "-1", " +12 ", "1E1"]
 _GROSS = ["0", "0.3", "0.9", "8", "100", "200", "300", "400.005", "800", "1600", "-50", "125E-3", "1000.015"]
 _PROFIT = ["0", "-0", "0.1", "0.3", "1", "50", "100", "200", "300", "-100", "-200", "100.005", "-0.015", ".5", "150."]
@@ -110,12 +110,14 @@ def _add_unusable_files(portfolio: Portfolio) -> None:
     for name in ("~$a 2025.08 vs 2025.09.xlsm", ".a 2025.08 vs 2025.09.xlsm", "a 2025.08 vs 2025.09.xlsx"):
         portfolio.workbook(20, name=name, **sound)
     portfolio.file(20, "folder 2025.08 vs 2025.09.xlsm", is_file=False)
-    for months in ("2025.08 VS 2025.09", "2025.13 vs 2025.12", "2025.09 vs 2025.09", "2025.07 vs 2025.09", "2025.06vs2025.07"):
+    misnamed = ("2025.08 VS 2025.09", "2025.13 vs 2025.12", "2025.09 vs 2025.09", "2025.07 vs 2025.09")
+    for months in (*misnamed, "2025.06vs2025.07"):
         portfolio.workbook(21, name=f"{months}.xlsm", **sound)
     portfolio.workbook(21, sheet_names=None, **sound)
     portfolio.workbook(22, sheet_names=["Summary", "Summary", None], **sound)
     portfolio.workbook(23, header_row=25, **sound)
-    portfolio.workbook(24, header=[" Marketplace SKU", "Date Range", "Extra", "Extra", None, " ", "Total Profit"], **sound)
+    padded_header = [" Marketplace SKU", "Date Range", "Extra", "Extra", None, " ", "Total Profit"]
+    portfolio.workbook(24, header=padded_header, **sound)
     portfolio.workbook(25, header=[*SKU_SHEET_HEADERS.values(), "Colour"], header_row=24, **sound)
     portfolio.workbook(25, "yoy", SEPTEMBER, now=[sale("A", 1, 10, 5, date_range="13/01/2025 - 13/31/2025")])
     portfolio.workbook(26, summary=[["Summaries"], ["Total Profit", " and ".join(ranges)]], **sound)
@@ -142,7 +144,8 @@ def _add_history(draw: Random, portfolio: Portfolio, shop: int) -> None:
                 if draw.random() < 0.8
             ]
             skus += [sale("steady", 2, 100, 25), sale("sliding", 2, 100000, 2 ** min(back + 8, 20), theme="Solo")]
-            lines = {label: draw.choice([None, 0, 10.5, -7]) for label in draw.sample(["Rent", "rent", "Total Profit"], 2)}
+            labels = draw.sample(["Rent", "rent", "Total Profit"], 2)
+            lines = {label: draw.choice([None, 0, 10.5, -7]) for label in labels}
             portfolio.stored_month(shop, months_after(SEPTEMBER, -back), skus, lines if back != 2 else None)
 
 
@@ -210,15 +213,17 @@ def _package(draw: Random) -> dict[str, str]:
     for lens in draw.choice([["mom", "yoy"], ["mom", "yoy"], ["yoy"], []]):
         channel[lens] = block("gross_pct", "profit_pct", "margin_pts") | {"baseline": block(*totals)}
         names = ["Total Gross Sale", "Gross Profit", "Total Profit", "gross fees", "Total Refund", "A & <B>", "", None]
-        channel[f"bridge_{lens}"] = [{"line": name} | block("delta") for name in draw.choices(names, k=draw.randrange(9))]
+        lines = draw.choices(names, k=draw.randrange(9))
+        channel[f"bridge_{lens}"] = [{"line": name} | block("delta") for name in lines]
     evidence = [{"gate": 100.0, "loss": float("nan")}, {}, "free text", "{}", "", None, 5, [1]]
     flags = [
         {"sku": draw.choice(["A", "", None]), "kind": "ad_efficiency", "severity": "high", "evidence": found}
         for found in draw.choices(evidence, k=draw.randrange(12))
     ]
     codes = ["unmapped_ads", "Unmapped_Ads", "unmapped_payout", "low_volume", "", None]
-    warnings = [{"code": code, "severity": "info", "message": "NaN: 3"} for code in draw.choices(codes, k=draw.randrange(4))]
-    metadata = draw.choice([{"package_schema_version": version} for version in ("1.0.0", "1.0.0", "0.9.0", "", None, 1.0)])
+    raised = draw.choices(codes, k=draw.randrange(4))
+    warnings = [{"code": code, "severity": "info", "message": "NaN: 3"} for code in raised]
+    metadata = {"package_schema_version": draw.choice(["1.0.0", "1.0.0", "0.9.0", "", None, 1.0])}
     files = {
         "channel_metrics.json": _maybe_damaged(draw, channel),
         "channel_metrics.csv": "gross\n1\n",

@@ -32,6 +32,10 @@ def number(value: object) -> Fraction | None:
     return round(Fraction(value), 6) if spelled and abs(float(value)) < 1e12 else None
 
 
+def _is_material(value: object) -> bool:
+    return value is None or text(value).lower() in ("material", "true", "1")
+
+
 def _json(content: str) -> object:
     try:
         return json.loads(content, parse_int=NumberText, parse_float=NumberText, parse_constant=lambda _: None)
@@ -68,7 +72,9 @@ class Package:
         self.parts["report_context"] = files.get("report_context.md", "")
         self.channel = self.parts["channel_metrics"]
         self.version = text(self.parts["run_metadata"].get("package_schema_version"))
-        self.outcome = "no_channel_metrics" if "channel_metrics" not in parsed else "unreadable" if self.broken else "loaded"
+        self.outcome = "unreadable" if self.broken else "loaded"
+        if "channel_metrics" not in parsed:
+            self.outcome = "no_channel_metrics"
 
     def broken_package_components(self) -> Iterator[tuple]:
         return ((f"{name}.json",) for name in self.broken)
@@ -95,7 +101,8 @@ class Package:
             return
         found = [("missing_component", name, "info") for name in OPTIONAL if not self.parts[name]]
         if self.version != "1.0.0":
-            found.append(("schema_version_unsupported" if self.version else "schema_version_missing", self.version, "warn"))
+            code = "schema_version_unsupported" if self.version else "schema_version_missing"
+            found.append((code, self.version, "warn"))
         for flag in self.parts["anomaly_flags"]:
             if type(flag.get("evidence")) is str:
                 found.append(("anomaly_evidence_text", flag.get("sku"), "info"))
@@ -127,7 +134,7 @@ class Package:
                 (record.get("sku"), record.get("theme"), number(record.get("profit_delta")))
                 for record in self.parts[f"sku_comparisons_{lens}"]
                 if number(record.get("profit_delta")) is not None
-                and (record.get("materiality") is None or text(record["materiality"]).lower() in ("material", "true", "1"))
+                and _is_material(record.get("materiality"))
             ]
             for name in ("winners", "losers"):
                 ordered = sorted(material, key=lambda mover: mover[2], reverse=name == "winners")

@@ -14,10 +14,11 @@ from profitloom.operators import identity
 from profitloom.operators.forecast import UnitsModel
 from profitloom.operators.lapse import LapseModel, lapse_examples
 from profitloom.queries import estimates, history, sheets
+from profitloom.skew import LARGE_GROUP_SETTING
 from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 from tests.portfolio import MARCH, month_end, months_after
-from tests.support import assert_same_rows, by_key, rows_of, table_rows
+from tests.support import assert_same_rows, by_key, rows_of, settings, table_rows
 
 CUTOFF = date(2025, 1, 1)
 MONTH_KEY = ("shop_id", "sku", "period_start")
@@ -48,6 +49,8 @@ def test_seasonal_indexes_match_the_row_by_row_fit(spark, data_dir):
             indexes = refit(rows, 1, refit(rows, 0, indexes))
         fitted += [(theme, month, seen[month], index / fmean(indexes.values())) for month, index in indexes.items()]
     assert_same_rows(rows_of(estimates.theme_seasonality(spark, data_dir)), fitted)
+    with settings(spark, {LARGE_GROUP_SETTING: 20}):
+        assert_same_rows(rows_of(estimates.theme_seasonality(spark, data_dir)), fitted)
 
 
 def test_portfolio_quartiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
@@ -109,7 +112,8 @@ def test_forecasts_beat_last_month_on_held_out_months(spark, data_dir, sample_di
     assert_same_rows([row[:-1] for row in forecasts], expected)
     assert all(0 <= row.predicted_units < float("inf") for row in forecasts)
     if data_dir == sample_dir:
-        model, naive = (sum(abs(row[by] - row.actual_units) for row in forecasts) for by in ("predicted_units", "naive_units"))
+        model = sum(abs(row.predicted_units - row.actual_units) for row in forecasts)
+        naive = sum(abs(row.naive_units - row.actual_units) for row in forecasts)
         assert model <= 0.9 * naive
 
 
@@ -169,7 +173,8 @@ def test_a_long_chain_of_renames_is_one_group_after_few_steps(spark, monkeypatch
     skus = [f"S{number:03d}" for number in range(200)]
     Random(11).shuffle(skus)
     chain = [(1, sku, f"L{place + step}") for place, sku in enumerate(skus) for step in (0, 1)]
-    rows = spark.createDataFrame([*chain, (2, "S150", "L7"), (1, "Z", " ")], "shop_id BIGINT, sku STRING, listing_ref STRING")
+    loners = [(2, "S150", "L7"), (1, "Z", " ")]
+    rows = spark.createDataFrame(chain + loners, "shop_id BIGINT, sku STRING, listing_ref STRING")
     staged = []
     monkeypatch.setattr(identity, "stage", lambda frame: staged.append(frame) or stage(frame))
 

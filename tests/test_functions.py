@@ -35,7 +35,7 @@ def test_numbers_are_plain_decimals_taken_to_six_places(spark):
 
 
 def test_anything_else_is_no_number(spark):
-    texts = [None, "", "n/a", "NaN", "Infinity", "1,200.50", "$5", "(3.20)", "1e12", "1e999", "١٢", "5d", "1 2", "5\f", "."]
+    texts = [None, "", "1 2", "5\f", *"n/a NaN Infinity 1,200.50 $5 (3.20) 1e12 1e999 ١٢ 5d .".split()]
     assert evaluate(spark, cells.number("x"), texts) == [None] * len(texts)
     assert evaluate(spark, cells.number_or_zero("x"), texts) == [0] * len(texts)
 

@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from profitloom.cli import main
-from profitloom.operators.ordering import LARGE_GROUP_SETTING
 from profitloom.plans import close, history, ingest, packages
 from profitloom.plans.landing import Landing
 from profitloom.plans.manifest import Manifest
+from profitloom.skew import LARGE_GROUP_SETTING
 from profitloom.sources.folders import FolderStore
 from profitloom.sources.tables import Tables
 from tests.portfolio import APRIL, MARCH, Portfolio, months_after, sale
@@ -25,7 +25,8 @@ NAME, NOTE = ' Mug, "large"\r\n桜 ', "Out of stock for nine days.\r\n"
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     portfolio = Portfolio()
-    april = [sale("007", 4, "100.125", 30, product_name=NAME, ad_cost=-10), sale("CAP", 20, 400, -5), sale(None, 1, 1, 1)]
+    mug = sale("007", 4, "100.125", 30, product_name=NAME, ad_cost=-10)
+    april = [mug, sale("CAP", 20, 400, -5), sale(None, 1, 1, 1)]
     portfolio.workbook(SOUND, now=april, before=[sale("CAP", 20, 400, 200)], lines={"ad_cost": (None, -10)})
     portfolio.workbook(SOUND, period=MARCH, now=[sale("CAP", 20, 400, 200)], quality={"Unmapped Ads": [(2, None, 5)]})
     portfolio.file(SOUND, "report_context.md", note_text=NOTE)
@@ -101,7 +102,8 @@ def test_a_package_is_a_folder_that_any_program_can_read(backfilled):
     assert (metadata["package_schema_version"], "yoy_baseline" in metadata) == ("1.0.0", False)
     assert metadata["mom_baseline"] == {"label": "March 2025", "start": "2025-03-01", "end": "2025-03-31"}
     assert list(channel) == ["current", "mom", "bridge_mom"] and len(channel["bridge_mom"]) == 17
-    assert channel["current"] == {"gross": 1000, "profit": 300, "ad_cost": 10, "profit_margin_pct": 30, "ad_pct_of_gross": 1}
+    ratios = {"profit_margin_pct": 30, "ad_pct_of_gross": 1}
+    assert channel["current"] == {"gross": 1000, "profit": 300, "ad_cost": 10} | ratios
     assert (mug["sku"], mug["name"], mug["gross"], cap["break_even_roas"]) == ("007", NAME, "100.12", "")
     assert flags["D2"]["evidence"] == {"profit_change": -205, "gross_change": 0, "gate": 100}
     assert (flags["D2"]["lenses"], flags["D2"]["suggested_context"]) == (["mom"], "see report_context.md")
@@ -161,7 +163,8 @@ def test_a_forced_rerun_replaces_only_its_month_and_duplicates_nothing(tables, t
     before, folders = contents(books), set(rows_of(books.packages.folders()))
     (tmp_path / "note.md").write_bytes(NOTE.encode())
 
-    exit_code = main(["close", *location, "--target-period", "2025-03", "--force", "--context", str(tmp_path / "note.md")])
+    options = ["--target-period", "2025-03", "--force", "--context", str(tmp_path / "note.md")]
+    exit_code = main(["close", *location, *options])
 
     after = contents(books)
     assert exit_code == 1, "most shops have no workbook for March"
@@ -209,15 +212,17 @@ def test_ingesting_quarantines_bad_files_whole_and_can_be_repeated(spark, tables
     ingest.ingest(Landing(tables), store)
 
     assert {name: rows_of(store.read(name)) for name in store.schemas} == once
-    assert [(row[0], row[-1]) for row in once.pop("quarantine")] == [(SOUND, "no_periods"), (UNLOADABLE, "bad_date_range")]
+    quarantined = [(shop, reason) for shop, *_, reason in once.pop("quarantine")]
+    assert quarantined == [(SOUND, "no_periods"), (UNLOADABLE, "bad_date_range")]
     assert all(rows and UNLOADABLE not in {row[0] for row in rows} for rows in once.values())
     assert {("rows_without_sku", "", 1), ("absent_sheet", "Unmapped Ads", 1)} <= {row[2:] for row in once["notices"]}
 
 
 def test_a_large_package_is_split_by_sku_and_can_carry_its_history(spark, tables, tmp_path):
     folders = FolderStore(spark, str(tmp_path))
+    extras = packages.Extras("One note for all.", tables.sku_period_metrics)
     with settings(spark, {LARGE_GROUP_SETTING: 1}):
-        packages.write_packages(Landing(tables), folders, packages.Extras("One note for all.", tables.sku_period_metrics))
+        packages.write_packages(Landing(tables), folders, extras)
     files = folders.files_of(SOUND, APRIL).collect()
 
     def records(name: str) -> list[dict]:

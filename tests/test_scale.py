@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.operators import ordering
-from profitloom.operators.joins import lookup
 from profitloom.queries.catalog import QUERIES
+from profitloom.skew import LARGE_GROUP_SETTING, lookup
 from profitloom.sources.scratch import stage
 from tests.support import rows_of, settings
 
@@ -42,7 +42,7 @@ def skewed(spark):
 )
 def test_a_hot_group_gives_the_same_result_when_it_is_split(spark, skewed, operator):
     in_one_task = rows_of(operator(skewed))
-    with settings(spark, {ordering.LARGE_GROUP_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, {LARGE_GROUP_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert rows_of(operator(skewed)) == in_one_task
 
 

@@ -51,7 +51,8 @@ def build() -> Portfolio:
         now=[sale("kept", 12, 144, 40), sale("new", 3, 60, 10), sale("gone", 0, 0, -2)],
         lines={"gross": (1000, 1500), "cogs": (-400, -550), "discount": (0, -99), "profit": (600, 1250)},
     )
-    steady_gross = [sale(sku, 20, 5000, 1000) for sku in ("both", "quiet", "split", "noise")] + [sale("tiny", 9, 5000, 1000)]
+    units = {"both": 20, "quiet": 20, "split": 20, "noise": 20, "tiny": 9}
+    steady_gross = [sale(sku, sold, 5000, 1000) for sku, sold in units.items()]
     for lens, profits in {"mom": (1100, 1099.99, 950, 1099.99, 1100), "yoy": (1100, 1100, 1100, 900.01, 1000)}.items():
         before = [row | {"gross": 9000, "profit": profit} for row, profit in zip(steady_gross, profits)]
         before[-1]["gross"] = 5100
@@ -68,7 +69,8 @@ def build() -> Portfolio:
     unsettled = [(1, "O1", "99.99"), (2, "O2", 50), ("2.0", "O2", 50), (3, "O3", 7)]
     portfolio.workbook(QUALITY, quality={"Orders Without Payout": unsettled, "Unmapped Ads": []})
     portfolio.workbook(QUALITY, "yoy", quality={"Unmapped Ads": [(1, None, 4), (2, None, 6)]})
-    portfolio.workbook(TRAILING, now=[sale("level", 1, 1000, 200, ad_cost=-100), sale("worse", 1, 1000, 199, ad_cost=-101)])
+    april = [sale("level", 1, 1000, 200, ad_cost=-100), sale("worse", 1, 1000, 199, ad_cost=-101)]
+    portfolio.workbook(TRAILING, now=april)
     for back, (profit, ads) in {0: (0, 0), 1: (30, -10), 3: (60, -31), 7: (90, -49), 8: (300, 0)}.items():
         skus = [sale(sku, 1, 300, profit, ad_cost=ads) for sku in ("level", "worse")]
         portfolio.stored_month(TRAILING, months_after(APRIL, -back), skus)
@@ -109,7 +111,8 @@ def test_rows_of_one_sku_merge_and_take_the_first_name_and_theme(result):
 
 
 def test_package_metrics_round_half_even_and_leave_undefined_figures_empty(result):
-    assert result("package_sku_metrics", MERGING, "sku", "gross", "profit_margin_pct", "ad_cost", "break_even_roas") == [
+    figures = ("gross", "profit_margin_pct", "ad_cost", "break_even_roas")
+    assert result("package_sku_metrics", MERGING, "sku", *figures) == [
         ("MUG", 30.0, 20.0, 4, 3.0),
         ("mug", 0, None, 0, None),
     ]

@@ -26,7 +26,8 @@ def rows(spark):
 
 @pytest.fixture
 def store(spark, tmp_path, rows):
-    return Store(spark, str(tmp_path), ["key"], {"left": SCHEMA, "right": SCHEMA}, base={"left": rows("1a", "2a", "3a")})
+    base = {"left": rows("1a", "2a", "3a")}
+    return Store(spark, str(tmp_path), ["key"], {"left": SCHEMA, "right": SCHEMA}, base)
 
 
 def values(store: Store) -> list[list[str]]:
