@@ -22,6 +22,8 @@ from profitloom.streaming.totals import ControlTotals
 
 log = logging.getLogger(__name__)
 
+_STREAMED_TABLES = {"arrivals": ArrivalBoard, "totals": ControlTotals, "exposure": UnsettledExposure}
+
 
 class Commands:
     """The commands. Each returns an exit code, or nothing for success."""
@@ -86,11 +88,13 @@ class Commands:
             await_all(follow_landings(tables.stream("landed_files"), tables, self._books().history, every))
 
     def compact(self) -> None:
-        """Rewrite history and manifest as one batch each, and print the folders that are no longer needed."""
+        """Fold the batches of every table into one, and print the folders that are no longer needed."""
         books = self._books()
-        for store in (books.history, books.manifest.store):
+        streamed = [table(self.spark, self._folder(name)).store for name, table in _STREAMED_TABLES.items()]
+        for store in (books.history, books.manifest.store, books.packages.index, books.report_inputs.index, *streamed):
             store.compact()
-            print(*store.unused_folders(), sep="\n")
+            for folder in store.unused_folders():
+                print(folder)
 
     def query(self) -> None:
         """Run one query and show its first rows, or write all of them as Parquet."""
@@ -164,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("load", "report"):
         command(name).add_argument("--archived", action="store_true", help="read package_files instead of the books")
     watching = command("watch")
-    watching.add_argument("table", choices=["arrivals", "totals", "exposure", "history"])
+    watching.add_argument("table", choices=[*_STREAMED_TABLES, "history"])
     watching.add_argument("--every", help='an interval such as "5 minutes"; default: stop when the input is done')
     command("compact")
     querying = command("query", writes=False)

@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions. They take and return SQL text, so rules read like SQL and stay in the JVM."""
+"""Builders of Spark SQL expressions.
+
+They take and return SQL text. Rules then read like the SQL they are, and an expression costs one call into the JVM
+where ``Column`` operators cost several each, which adds up to seconds for a plan the size of a close.
+"""

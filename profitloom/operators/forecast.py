@@ -13,7 +13,7 @@ from profitloom.operators.seasonality import seasonal_indexes
 from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 
-_TRAIL_ROWS = 12
+_LAGS = range(1, 9)
 # How much weight a month keeps with each later row. Training picks one; the first stands when there is no data.
 _DECAYS = (0.6, 0.3, 0.45, 0.75, 0.9)
 # An index is pulled toward 1 as if this many neutral rows had been seen, so a thin theme cannot swing a forecast.
@@ -37,36 +37,26 @@ class UnitsModel:
         indexes = seasonal_indexes(training, _SEASON_ITERATIONS)
         seasons = stage(indexes.selectExpr("theme", "month_of_year", f"greatest(round({shrunk}, 4), 0.01D) AS season"))
         errors = [F.expr(f"sum(CAST(abs(units - {_forecast(decay)}) AS DECIMAL(28, 4)))") for decay in _DECAYS]
-        totals = [error or 0 for error in _with_trail(training, seasons).agg(*errors).first()]
+        totals = [error or 0 for error in _with_lags(training, seasons).agg(*errors).first()]
         return cls(seasons, _DECAYS[totals.index(min(totals))])
 
     def predict(self, sku_history: DataFrame, since: date) -> DataFrame:
         """Forecast every row from ``since`` on out of its SKU's earlier rows, next to the naive "same as last time"."""
-        return (
-            _with_trail(sku_history, self.seasons)
-            .where(F.col("period_start") >= since)
-            .select(
-                *ITEM,
-                "period_start",
-                *named(actual_units="units", naive_units="element_at(trail, -1).units"),
-                *named(predicted_units=_forecast(self.decay)),
-            )
-        )
+        months = _with_lags(sku_history, self.seasons).where(F.col("period_start") >= since)
+        units = named(actual_units="units", naive_units="units_1", predicted_units=_forecast(self.decay))
+        return months.select(*ITEM, "period_start", *units)
 
 
-def _with_trail(sku_history: DataFrame, seasons: DataFrame) -> DataFrame:
+def _with_lags(sku_history: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The rows that have an earlier one, with their ``season`` and the units and season of the rows before."""
     months = sku_history.selectExpr(*ITEM, "period_start", "theme", "units", "month(period_start) AS month_of_year")
-    earlier = f"{SKU_TIMELINE} ROWS BETWEEN {_TRAIL_ROWS} PRECEDING AND 1 PRECEDING"
-    return (
-        lookup(months, seasons, ["theme", "month_of_year"], "left")
-        .fillna(1.0, "season")
-        .select("*", *named(trail=f"collect_list(struct(units, season)) OVER ({earlier})"))
-        .where("size(trail) > 0")
-    )
+    lags = {f"{name}_{n}": f"lag({name}, {n}) OVER ({SKU_TIMELINE})" for name in ("units", "season") for n in _LAGS}
+    seasoned = lookup(months, seasons, ["theme", "month_of_year"], "left").fillna(1.0, "season")
+    return seasoned.select("*", *named(**lags)).where("units_1 IS NOT NULL")
 
 
 def _forecast(decay: float) -> str:
     def smoothed(field: str) -> str:
-        return f"reduce(trail, 0D, (sum, month) -> sum * {decay}D + greatest(month.{field}, 0))"
+        return " + ".join(f"{decay**n}D * greatest({field}_{n}, 0)" for n in _LAGS)
 
-    return f"season * {smoothed('units')} / {smoothed('season')}"
+    return f"season * ({smoothed('units')}) / ({smoothed('season')})"

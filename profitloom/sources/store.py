@@ -92,7 +92,8 @@ class Store:
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that reading them needs no join."""
-        self.reset({table: self.read(table) for table in self.schemas})
+        if len(self._live_commits()) + bool(self.base) > 1:
+            self.reset({table: self.read(table) for table in self.schemas})
 
     def unused_folders(self) -> list[str]:
         """Batches that are no longer read or were never committed, for a retention job to remove while none writes."""

@@ -147,15 +147,22 @@ def test_a_close_survives_its_optional_steps_and_skips_finished_shops_next_time(
     monkeypatch.setattr(close, "prepare_report_inputs", fail)
     failures = {MISMATCHED: "anchor_mismatch", NO_TOTALS: "channel_missing", UNLOADABLE: "load_failed"}
 
-    first = dict(rows_of(close.monthly_close(Landing(tables), books), "shop_id", "outcome"))
+    first = close.monthly_close(Landing(tables), books)
     folders = rows_of(books.packages.folders())
     second = dict(rows_of(close.monthly_close(Landing(tables), books), "shop_id", "outcome"))
 
-    assert first == failures | {SOUND: "complete", NOTHING_SOLD: "complete"}
+    assert set(rows_of(first, "in_history")) == {(False,)}
+    assert dict(rows_of(first, "shop_id", "outcome")) == failures | {SOUND: "complete", NOTHING_SOLD: "complete"}
     assert second == failures | {SOUND: "skipped", NOTHING_SOLD: "skipped"}
     assert rows_of(books.packages.folders()) == folders and len(folders) == 2
 
 
+def test_a_close_with_nothing_to_record_writes_nothing(tables, tmp_path):
+    outcomes = close.monthly_close(Landing(tables), new_books(tables, tmp_path), target_period="2020-01")
+    assert set(rows_of(outcomes, "outcome", "exit_code", "gross")) == {("no_such_period", 1, None)}
+    assert [folder.name for folder in tmp_path.iterdir()] == ["skipped"]
+
+
 def test_a_forced_rerun_replaces_only_its_month_and_duplicates_nothing(tables, tmp_path):
     books = new_books(tables, tmp_path / "books")
     location = ["--data", tables.folder, "--books", str(tmp_path / "books")]
