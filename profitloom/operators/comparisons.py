@@ -4,14 +4,15 @@ The *panel* has one row per run and SKU with the figures of all three sides next
 grouping of the sheet rows, where joining the sides would take two full outer joins.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from profitloom.functions.arithmetic import change, percent, ratio, share_of
 from profitloom.functions.sql import named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, LENSES, RUN
-from profitloom.operators.runs import LENS_FLAGS, SIDES, per_lens, sides_of
+from profitloom.operators.runs import LENS_FLAGS, SIDES, TWIN, per_lens, sides_of
 from profitloom.operators.sku_sheet import first_on_sheet, rows_of_sides, with_amounts, without_dormant
 from profitloom.operators.summary import line, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
@@ -22,37 +23,45 @@ def _on_side(side: str, value: str) -> str:
     return only_if(f"side = '{side}'", value)
 
 
+def _side_sum(side: str, amount: str) -> str:
+    return f"sum({_on_side(side, amount)})"
+
+
 def sku_panel(
-    sku_rows: DataFrame, runs: DataFrame, amounts: Collection[str] = (), descriptive: Collection[str] = ()
+    sku_rows: DataFrame,
+    runs: DataFrame,
+    amounts: Collection[str] = (),
+    descriptive: Collection[str] = (),
+    sides: Sequence[str] = SIDES,
 ) -> DataFrame:
-    """The panel of every SKU that sold on some side, or that has gross this month without a sale.
+    """The panel of every SKU that sold on some side, or that has gross or profit this month without a sale.
 
     ``units``, ``gross``, ``profit``, ``active`` and the requested ``amounts`` are the current fact's, and so are the
-    ``descriptive`` columns if it is active. ``mom_units``, ``yoy_gross`` and so on are an active baseline fact's.
+    ``descriptive`` columns if it is active. ``mom_units``, ``yoy_gross`` and so on are an active baseline fact's, and
+    ``twin_units`` and so on the twin's, active or not. ``compared`` marks the SKUs that sold now or in a baseline.
     """
     current = [*HEADLINE_AMOUNTS, *amounts]
-    sold = {side: f"sum({_on_side(side, 'units')}) > 0" for side in SIDES}
-    labels = {column: only_if(sold["current"], first_on_sheet(column, "side = 'current'")) for column in descriptive}
-    baselines = {
-        f"{lens}_{amount}": only_if(sold[lens], f"sum({_on_side(lens, amount)})")
-        for lens in LENSES
-        for amount in HEADLINE_AMOUNTS
-    }
-    rows = rows_of_sides(sku_rows if descriptive else without_dormant(sku_rows, current), sides_of(runs))
-    return (
-        with_amounts(rows, current)
-        .groupBy(*RUN, *LENS_FLAGS, "sku")
-        .agg(
-            *named(
-                **labels,
-                **{amount: f"sum({_on_side('current', amount)})" for amount in current},
-                active=f"ifnull({sold['current']}, false)",
-                **baselines,
-            )
-        )
-        .select("*", *named(compared="active OR mom_units IS NOT NULL OR yoy_units IS NOT NULL"))
-        .where("compared OR gross > 0")
+    lenses = [lens for lens in LENSES if lens in sides]
+    sold = {side: f"{_side_sum(side, 'units')} > 0" for side in SIDES}
+    twin = {f"{TWIN}_{amount}": _side_sum(TWIN, amount) for amount in HEADLINE_AMOUNTS if TWIN in sides}
+    figures = named(
+        **{column: only_if(sold["current"], first_on_sheet(column, "side = 'current'")) for column in descriptive},
+        **{amount: _side_sum("current", amount) for amount in current},
+        **{
+            f"{lens}_{amount}": only_if(sold[lens], _side_sum(lens, amount))
+            for lens in lenses
+            for amount in HEADLINE_AMOUNTS
+        },
+        **twin,
+        active=f"ifnull({sold['current']}, false)",
+        compared=f"ifnull({' OR '.join(sold[side] for side in ('current', *lenses))}, false)",
     )
+    rows = rows_of_sides(sku_rows, sides_of(runs, sides))
+    rows = without_dormant(rows, current, unless="side = 'current'" if descriptive else "false")
+    # The other sides' cells are blanked in the columns that only the current side needs, which saves parsing them.
+    rows = rows.withColumns({amount: F.expr(_on_side("current", amount)) for amount in amounts})
+    notable = " OR ".join(["compared", *(f"{amount} != 0" for amount in ("gross", "profit", *twin))])
+    return with_amounts(rows, current).groupBy(*RUN, *LENS_FLAGS, "sku").agg(*figures).where(notable)
 
 
 def with_deltas(panel: DataFrame) -> DataFrame:

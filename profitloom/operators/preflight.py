@@ -4,42 +4,34 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named, only_if, total
 from profitloom.layout import RUN
-from profitloom.operators.runs import LENS_FLAGS, per_lens
-from profitloom.operators.sku_sheet import side_facts
+from profitloom.operators.runs import TWIN
 from profitloom.operators.summary import has_headline, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
+# What a verdict reads of the SKU sheets and of the Summary.
+ANCHOR_SIDES = ("current", TWIN)
+VERDICT_LINES = ("gross", "profit")
+
 # A run without Summary totals cannot have a package, but its SKU figures are sound and belong in the history.
 IS_READY = "verdict = 'ready'"
 IS_RECORDABLE = "verdict IN ('ready', 'channel_missing')"
 
 
-def anchor_check(runs: DataFrame, sku_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def anchor_check(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check that a run's two workbooks report the same totals for the month they share.
 
     Adds the gaps, each the ``yoy`` file's total less the ``mom`` file's, and the ``anchor`` status. A run with one
-    workbook is ``skipped``.
+    workbook is ``skipped``. The panel must have the sides in ``ANCHOR_SIDES``.
     """
-    views = per_lens(runs.where("has_mom AND has_yoy"), file_id="{lens}_file_id").selectExpr(
-        *RUN, *LENS_FLAGS, "lens AS side", "file_id", "period AS about_period"
-    )
-
-    def gap(amount: str, where: str | None = None) -> str:
-        return total(f"IF(side = 'yoy', {amount}, -{amount})", where)
-
-    gaps = {
-        "catalog_gross_gap": gap("gross"),
-        "catalog_profit_gap": gap("profit"),
-        "active_gross_gap": gap("gross", "active"),
-        "active_profit_gap": gap("profit", "active"),
-        "active_units_gap": gap("units", "active"),
-    }
+    gaps = {f"catalog_{amount}_gap": f"{total(f'twin_{amount}')} - {total(amount)}" for amount in ("gross", "profit")}
+    for amount in ("gross", "profit", "units"):
+        gaps[f"active_{amount}_gap"] = f"{total(f'twin_{amount}', 'twin_units > 0')} - {total(amount, 'active')}"
     status = f"""CASE
         WHEN NOT (has_mom AND has_yoy) THEN 'skipped'
         WHEN greatest({", ".join(f"abs({name})" for name in gaps)}) > {policy.tie_tolerance} THEN 'mismatch'
         ELSE 'ok'
     END"""
-    measured = side_facts(sku_rows, views).groupBy(*RUN).agg(*named(**gaps))
+    measured = panel.groupBy(*RUN).agg(*named(**gaps))
     reported = {name: only_if("has_mom AND has_yoy", f"ifnull({name}, 0)") for name in gaps}
     return runs.join(measured, list(RUN), "left").select(*runs.columns, *named(anchor=status, **reported))
 

@@ -2,7 +2,8 @@
 
 The *main* file is the ``mom`` workbook, or the ``yoy`` one when there is no other. A run has up to three *sides*:
 ``current`` is the run's own month as the main file reports it, and ``mom`` and ``yoy`` are the baseline months as
-each lens's own file reports them.
+each lens's own file reports them. With both lenses there is also a ``twin``: the run's own month once more, as the
+``yoy`` file reports it. It serves only to check that the two files agree.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from profitloom.functions.sql import named, quoted, record, rows_of
 from profitloom.layout import LENS_MONTHS, LENSES, RUN
 
 SIDES = ("current", *LENSES)
+TWIN = "twin"
 LENS_FLAGS = tuple(f"has_{lens}" for lens in LENSES)
 IS_PENDING = "old_status IS DISTINCT FROM 'complete'"
 
@@ -69,7 +71,11 @@ def paired_files(runs: DataFrame) -> DataFrame:
 
 def sides_of(runs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """One row per run and side that it has, naming the ``file_id`` and the ``about_period`` to read."""
-    places = {"current": ("main_file_id", 0)} | {lens: (f"{lens}_file_id", back) for lens, back in LENS_MONTHS.items()}
+    places = {
+        "current": ("main_file_id", 0),
+        **{lens: (f"{lens}_file_id", back) for lens, back in LENS_MONTHS.items()},
+        TWIN: ("IF(has_mom, yoy_file_id, NULL)", 0),
+    }
     rows = [
         {"side": quoted(side), "file_id": file_id, "about_period": f"add_months(period, {-back})"}
         for side, (file_id, back) in places.items()

@@ -35,12 +35,13 @@ def unusable_rows(sku_rows: DataFrame) -> DataFrame:
     return rejected.select("*", *named(reason="IF(sku IS NULL, 'no_sku', 'bad_date_range')"))
 
 
-def without_dormant(sku_rows: DataFrame, amounts: Collection[str]) -> DataFrame:
-    """Drop the rows that add nothing to any of the amounts, which is most of a catalogue, right at the scan.
+def without_dormant(rows: DataFrame, amounts: Collection[str], unless: str = "false") -> DataFrame:
+    """Drop the rows that add nothing to any of the amounts, which is most of a catalogue, before they are parsed.
 
-    A dormant row may still be the first to name its SKU, so this is not for results with descriptive columns.
+    A dormant row may still be the first to name its SKU, so rows whose descriptive columns are wanted must be spared
+    by the condition ``unless``. Without one, the filter runs in the scan.
     """
-    return sku_rows.where(" OR ".join(f"{amount} != '0'" for amount in amounts))
+    return rows.where(" OR ".join([unless, *(f"{amount} != '0'" for amount in amounts)]))
 
 
 def with_amounts(rows: DataFrame, amounts: Collection[str]) -> DataFrame:

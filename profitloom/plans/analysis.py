@@ -1,14 +1,16 @@
 """The analysis of a set of runs: the SKU panel, the figures per run, and the flags that follow from the two."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from profitloom.layout import LOGISTICS_COSTS, RUN
-from profitloom.operators import anomalies, comparisons, metrics
+from profitloom.layout import HEADLINE_AMOUNTS, LENSES, LOGISTICS_COSTS, RUN
+from profitloom.operators import anomalies, comparisons, metrics, preflight
 from profitloom.operators.rules import TRAILING_RULES, close_rules
+from profitloom.operators.runs import TWIN
 from profitloom.plans.landing import Landing
 from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
@@ -20,27 +22,36 @@ RULE_AMOUNTS = ("ad_cost", *LOGISTICS_COSTS)
 
 @dataclass(frozen=True)
 class Analysis:
-    """Staged runs that carry their statements, and their staged SKU panel."""
+    """Runs that carry their statements, and their SKU panel.
+
+    Building the panel is the only pass over the SKU rows. It is staged because it is summed per run and then compared
+    with those sums.
+    """
 
     landing: Landing
     runs: DataFrame
     panel: DataFrame
 
     @classmethod
-    def of(
+    def of(cls, landing: Landing, amounts: Collection[str] = (), descriptive: Collection[str] = ()) -> Self:
+        """Analyse all runs, whatever their checks would say, with the named extra columns in the panel."""
+        runs = stage(landing.stated_runs(RULE_LINES))
+        return cls(landing, runs, stage(comparisons.sku_panel(landing.tables.sku_rows, runs, amounts, descriptive)))
+
+    @classmethod
+    def checked(
         cls,
         landing: Landing,
-        amounts: Collection[str] = (),
-        descriptive: Collection[str] = (),
-        runs: DataFrame | None = None,
-    ) -> "Analysis":
-        """Read the SKU rows of all runs, or of the given staged ones, into a panel with the named extra columns.
-
-        This is the only pass over the SKU rows. The panel is staged because it is summed per run and then compared
-        with those sums.
-        """
-        runs = stage(landing.stated_runs(RULE_LINES)) if runs is None else runs
-        return cls(landing, runs, stage(comparisons.sku_panel(landing.tables.sku_rows, runs, amounts, descriptive)))
+        runs: DataFrame,
+        amounts: Collection[str],
+        descriptive: Collection[str],
+        lenses: Sequence[str] = LENSES,
+    ) -> Self:
+        """Analyse staged inspected runs and give each its ``verdict``, from the same pass over the SKU rows."""
+        sides = (*preflight.ANCHOR_SIDES, *lenses)
+        panel = stage(comparisons.sku_panel(landing.tables.sku_rows, runs, amounts, descriptive, sides))
+        runs = stage(preflight.with_verdict(preflight.anchor_check(runs, panel, landing.policy)))
+        return cls(landing, runs, panel.drop(*(f"{TWIN}_{amount}" for amount in HEADLINE_AMOUNTS)))
 
     @cached_property
     def cut_points(self) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from profitloom.layout import HEADLINE_AMOUNTS, WORKBOOK
-from profitloom.operators import landing, preflight, summary
+from profitloom.operators import landing, summary
 from profitloom.operators.notes import note_figures, with_noted_figures
 from profitloom.operators.runs import pair_lenses, sides_of
 from profitloom.operators.sku_sheet import side_facts
@@ -73,19 +73,10 @@ class Landing:
         return pair_lenses(self.with_statements(self.workbooks, lines), carry=["statements"])
 
     def inspected_runs(self, lines: Collection[str], outcomes: DataFrame | None = None) -> DataFrame:
-        """All runs with the statements and the load outcomes of their files, which is what ``preflight`` needs."""
+        """All runs with the statements and the load outcomes of their files, which is what a verdict needs."""
         workbooks = self.with_statements(self.load_outcomes if outcomes is None else outcomes, lines)
         return pair_lenses(workbooks, carry=["statements", "outcome"])
 
-    def preflight(self, inspected_runs: DataFrame) -> DataFrame:
-        """Staged inspected runs with their verdict."""
-        anchors = preflight.anchor_check(inspected_runs, self.tables.sku_rows, self.policy)
-        return preflight.with_verdict(anchors).select(*inspected_runs.columns, "verdict", "failed_file", "load_outcome")
-
-    def checked_runs(self, lines: Collection[str] = ("gross", "profit")) -> DataFrame:
-        """All runs with their verdict."""
-        return self.preflight(stage(self.inspected_runs(lines)))
-
     def facts(
         self,
         sides: Sequence[str] = ("current",),

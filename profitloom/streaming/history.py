@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from profitloom.functions.sql import named
 from profitloom.layout import RUN
 from profitloom.operators.landing import read_file_names
+from profitloom.operators.metrics import METRIC_AMOUNTS
 from profitloom.plans import history
 from profitloom.plans.landing import Landing
 from profitloom.sources.scratch import stage
@@ -26,7 +27,8 @@ def follow_landings(landed_files: DataFrame, tables: Tables, store: Store, every
     def record_better_files(arrived: DataFrame, label: str) -> None:
         landing = Landing(Tables(tables.spark, tables.folder), files=arrived)
         winners = stage(_better_than_recorded(landing.load_outcomes, store.read(history.RUNS)))
-        history.record(landing, winners, store, BY_STREAM, label=label)
+        facts = landing.facts(amounts=METRIC_AMOUNTS, descriptive=["theme"], runs=winners)
+        history.record(landing, winners, facts, store, BY_STREAM, label=label)
 
     return apply_batches(landed_files.drop("note_text"), store, record_better_files, every)
 

@@ -177,6 +177,7 @@ def test_a_forced_rerun_replaces_only_its_month_and_duplicates_nothing(tables, t
     assert exit_code == 1, "most shops have no workbook for March"
     assert all(after[name] == before[name] for name in (history.SKUS, history.CHANNEL, "files"))
     assert [len(after[name]) for name in (history.RUNS, "manifest")] == [len(before[history.RUNS]), 4]
+    assert rows_of(books.history.read(history.RUNS).where("recorded_by = 'close'"), "period_start") == [(MARCH,)]
     assert [row[:2] for row in set(rows_of(books.packages.folders())) - folders] == [(SOUND, MARCH)]
 
 
