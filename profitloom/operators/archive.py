@@ -129,23 +129,33 @@ def read_components(files: DataFrame, table_fields: Sequence[str] = ALL_TABLE_FI
     return parsed.select("*", *named(entries=f"coalesce({sizes}, {characters})"))
 
 
+def _entries(components: DataFrame, column: str) -> DataFrame:
+    file = [*PACKAGE_PART, "component", "source_format"]
+    # The outer form keeps Catalyst from parsing each file again just to test that it has entries.
+    listed = components.selectExpr(*file, f"posexplode_outer({column}) AS (place, entry)").where("place IS NOT NULL")
+    return listed.selectExpr(*file, "place + 1 AS position", "entry.*")
+
+
 def table_records(components: DataFrame) -> DataFrame:
     """One row per record of the parsed table components, with its ``position`` in its file."""
-    file = [*PACKAGE_PART, "component", "source_format"]
-    # The outer form keeps Catalyst from parsing each file again just to test that it has records.
-    listed = components.selectExpr(*file, "posexplode_outer(records) AS (place, record)").where("place IS NOT NULL")
-    return listed.selectExpr(*file, "place + 1 AS position", "record.*")
+    return _entries(components, "records")
 
 
-def table_files(files: DataFrame, tables: Collection[str] = TABLE_FIELDS) -> DataFrame:
-    """The files that hold the given table components, in either format."""
-    names = [file for file, component in _COMPONENT_OF_FILE.items() if component in tables]
+def component_files(files: DataFrame, components: Collection[str]) -> DataFrame:
+    """The files that hold the given components, in any format."""
+    names = [file for file, component in _COMPONENT_OF_FILE.items() if component in components]
     return files.where(f"file_name IN ({quoted_list(names)})")
 
 
 def read_tables(files: DataFrame, tables: Collection[str], fields: Sequence[str]) -> DataFrame:
     """The records of some table components, reading only their files and only the given fields."""
-    return table_records(read_components(table_files(files, tables), fields))
+    return table_records(read_components(component_files(files, tables), fields))
+
+
+def read_list(files: DataFrame, component: str) -> DataFrame:
+    """The annotated entries of ``anomaly_flags`` or ``data_quality_warnings``, each with its ``position``."""
+    column = {"anomaly_flags": "flags", "data_quality_warnings": "warnings"}[component]
+    return _entries(read_components(component_files(files, [component]), ["sku"]), column)
 
 
 def broken_components(components: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def run_records(runs: DataFrame) -> DataFrame:
     )
 
 
-def sku_records(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def sku_records(facts: DataFrame, keep: tuple[str, ...] = ("shop_id",)) -> DataFrame:
     """The ``sku_period_metrics`` rows of current facts: whole units, cents, and the margin of the unrounded amounts."""
     figures = named(
         **_AS_STORED,
@@ -36,7 +36,7 @@ def sku_records(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         ad_cost=two_places("ad_cost"),
     )
     sold = facts.where("active").selectExpr("*", *_MONTH_BOUNDS)
-    return sold.select(*STORED_MONTH, "period_end", "sku", "theme", *figures, *keep)
+    return sold.select(*keep, "period_start", "period_end", "sku", "theme", *figures)
 
 
 def channel_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -24,27 +24,19 @@ class Landing:
     Args:
         tables: The input tables.
         policy: The thresholds to apply.
-        files: The landed files to consider, if not all of them.
         read_notes: Whether figures in the Summary's notes stand in for lines that the Summary lacks.
     """
 
-    def __init__(
-        self,
-        tables: Tables,
-        policy: Policy = DEFAULT_POLICY,
-        files: DataFrame | None = None,
-        read_notes: bool = False,
-    ):
+    def __init__(self, tables: Tables, policy: Policy = DEFAULT_POLICY, read_notes: bool = False):
         self.spark = tables.spark
         self.tables = tables
         self.policy = policy
-        self.files = tables.landed_files if files is None else files
         self.read_notes = read_notes
 
     @cached_property
     def workbooks(self) -> DataFrame:
         """Every landed file with its validation status."""
-        return landing.validate_workbooks(self.files, self.tables.sheet_rows)
+        return landing.validate_workbooks(self.tables.landed_files, self.tables.sheet_rows)
 
     @cached_property
     def load_outcomes(self) -> DataFrame:
@@ -54,7 +46,7 @@ class Landing:
     @cached_property
     def notes(self) -> DataFrame:
         """Each shop's operator note."""
-        return landing.operator_notes(self.files)
+        return landing.operator_notes(self.tables.landed_files)
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import HEADLINE_AMOUNTS
 from profitloom.operators import archive, charts, rankings
+from profitloom.package_format import TABLE_FIELDS
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
 from profitloom.queries.result import shaped
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def read_package_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all table components, from CSV or JSON. Broken files have none and are logged."""
-    files = archive.table_files(Tables(spark, data_dir).package_files)
+    files = archive.component_files(Tables(spark, data_dir).package_files, TABLE_FIELDS)
     fields = ("sku", "name", "theme", "units", "gross", "profit", "profit_delta")
     components = stage(archive.read_components(files, fields))
     if broken := archive.broken_components(components).count():
@@ -35,6 +36,22 @@ def broken_package_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return shaped(archive.broken_components(components), "shop_id BIGINT, period DATE, file_name STRING")
 
 
+def package_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived anomaly flag, and whether its evidence is ``structured``, mere ``text`` or ``none``."""
+    return shaped(
+        archive.read_list(Tables(spark, data_dir).package_files, "anomaly_flags"),
+        "shop_id BIGINT, period DATE, position BIGINT, sku STRING, kind STRING, severity STRING, evidence_kind STRING",
+    )
+
+
+def package_warning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived data quality warning, and whether the package format knows its code."""
+    return shaped(
+        archive.read_list(Tables(spark, data_dir).package_files, "data_quality_warnings"),
+        "shop_id BIGINT, period DATE, position BIGINT, code STRING, severity STRING, message STRING, known BOOLEAN",
+    )
+
+
 def package_loader_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each loadable package lacks or gets wrong: components, version, evidence, codes, consistency."""
     return shaped(

@@ -1,13 +1,13 @@
 """Queries that give the components of every run's analysis package as tables.
 
-The three SKU-level tables are exported to a new folder under ``spark.checkpoint.dir`` and returned as read back.
+Metrics, comparisons and flags are exported to a new folder under ``spark.checkpoint.dir`` and returned as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.layout import HEADLINE_AMOUNTS, RUN, SUMMARY_LABELS
-from profitloom.operators import metrics, package_content, package_text
+from profitloom.operators import metrics, package_content, package_text, trends
 from profitloom.operators.runs import pair_lenses
 from profitloom.plans.analysis import RULE_AMOUNTS
 from profitloom.queries.result import analysis_of, landing_of, shaped
@@ -78,3 +78,15 @@ def package_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, detail STRING, kind STRING, severity STRING,
         theme STRING, lenses STRING, suggested_context STRING, evidence STRING""",
     )
+
+
+def package_historical_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend table: each SKU that sold in the run's month, with that month and its five stored months before."""
+    landing = landing_of(spark, data_dir)
+    facts = landing.facts(amounts=metrics.METRIC_AMOUNTS, descriptive=["theme"])
+    return shaped(
+        trends.package_trends(facts, landing.tables.sku_period_metrics),
+        """shop_id BIGINT, period DATE, sku STRING, period_end DATE, theme STRING, period_label STRING, units BIGINT,
+        gross DOUBLE, profit DOUBLE, profit_margin_pct DOUBLE, trailing_3m_profit DOUBLE, trailing_6m_avg_units DOUBLE,
+        trend_direction STRING""",
+    )

@@ -11,7 +11,8 @@ WITH totals AS (
     WHERE m.lens = 'mom' AND y.lens = 'yoy'
 )
 SELECT shop_id, period,
-    CASE WHEN gap IS NULL THEN 'skipped' WHEN list_max([abs(g) FOR g IN gap]) > 0.01 THEN 'mismatch' ELSE 'ok' END AS status,
+    CASE WHEN gap IS NULL THEN 'skipped' WHEN list_max([abs(g) FOR g IN gap]) > 0.01 THEN 'mismatch'
+        ELSE 'ok' END AS status,
     gap[1]::DOUBLE AS catalog_gross_gap, gap[2]::DOUBLE AS catalog_profit_gap, gap[3]::DOUBLE AS active_gross_gap,
     gap[4]::DOUBLE AS active_profit_gap, gap[5]::DOUBLE AS active_units_gap
 FROM lens_pairing

@@ -1,7 +1,8 @@
 -- Every flag of the close and those against the trailing history, without their wording.
 SELECT * FROM anomaly_flags
 UNION
-SELECT shop_id, period, if(measure = 'margin', 'I1', 'I2'), sku, '', measure, 'medium', if(measure = 'margin', 'down', 'up')
+SELECT shop_id, period, if(measure = 'margin', 'I1', 'I2'), sku, '', measure, 'medium',
+    if(measure = 'margin', 'down', 'up')
 FROM flag_against_trailing
 UNION
 SELECT shop_id, period, 'H', sku, '', 'caution', 'low', NULL

@@ -1,7 +1,8 @@
 WITH recorded AS (
     SELECT r.* FROM run_files r SEMI JOIN run_history h ON h.shop_id = r.shop_id AND h.period_start = r.baseline_period
 ), sides AS (
-    SELECT r.shop_id, r.period, lens, sku, baseline_period, 1 AS side, trunc(units) AS u, cents(gross) AS g, cents(profit) AS p
+    SELECT r.shop_id, r.period, lens, sku, baseline_period, 1 AS side, trunc(units) AS u, cents(gross) AS g,
+        cents(profit) AS p
     FROM recorded r
     JOIN facts f ON f.shop_id = r.shop_id AND f.file_id = r.file_id AND f.period = r.baseline_period AND f.active
     UNION ALL

@@ -2,7 +2,8 @@ WITH fallen AS (
     SELECT m.shop_id, m.sku, m.period_start, m.profit, e.profit AS before,
         row_number() OVER (PARTITION BY m.shop_id, m.sku ORDER BY m.period_start) AS n
     FROM sku_period_metrics m
-    JOIN sku_period_metrics e ON e.shop_id = m.shop_id AND e.sku = m.sku AND e.period_start = months_after(m.period_start, -1)
+    JOIN sku_period_metrics e
+        ON e.shop_id = m.shop_id AND e.sku = m.sku AND e.period_start = months_after(m.period_start, -1)
     WHERE e.profit > m.profit
 )
 SELECT shop_id, sku, min(period_start) AS first_fall, max(period_start) AS last_fall, count(*) AS falls,

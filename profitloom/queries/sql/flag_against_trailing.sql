@@ -1,5 +1,6 @@
 WITH trail AS (
-    SELECT f.shop_id, f.period, f.sku, divided(100 * f.profit, f.gross) AS margin, divided(-100 * f.ad_cost, f.gross) AS ad,
+    SELECT f.shop_id, f.period, f.sku, divided(100 * f.profit, f.gross) AS margin,
+        divided(-100 * f.ad_cost, f.gross) AS ad,
         h.period_start, h.profit_margin_pct, if(h.gross > 0, divided(-100 * h.ad_cost, h.gross), NULL) AS stored_ad
     FROM current_facts f
     JOIN gates USING (shop_id, period)
@@ -12,7 +13,8 @@ WITH trail AS (
     FROM trail
     GROUP BY ALL
 )
-SELECT shop_id, period, sku, 'margin' AS measure, margin AS current_pct, divided(margin_sum, margins) AS trailing_pct, trail_rows
+SELECT shop_id, period, sku, 'margin' AS measure, margin AS current_pct, divided(margin_sum, margins) AS trailing_pct,
+    trail_rows
 FROM means
 WHERE margin < trailing_pct
 UNION ALL

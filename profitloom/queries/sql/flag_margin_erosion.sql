@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT shop_id, period, 'D1' AS rule, 'channel' AS sku, lens, profit_move, coalesce(sum(gross_delta), 0) AS gross_move
+    SELECT shop_id, period, 'D1' AS rule, 'channel' AS sku, lens, profit_move,
+        coalesce(sum(gross_delta), 0) AS gross_move
     FROM profit_changes
     LEFT JOIN lens_deltas USING (shop_id, period, lens)
     GROUP BY shop_id, period, lens, profit_move

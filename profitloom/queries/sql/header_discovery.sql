@@ -8,9 +8,9 @@ WITH headers AS (
     SELECT shop_id, file_id, header_row, names,
         ['Date Range', 'Marketplace SKU', 'Total Gross Sale', 'Total Profit', 'Total Sold Units'] AS required,
         (SELECT list(line_item) FROM additive_columns) || [
-            'Date Range', 'Marketplace SKU', 'Listing ID', 'Product ID', 'Stock ID', 'Product Name', 'Category', 'Theme',
-            'Package Type', 'Unit Price', 'Unit Fixed Cost', 'Unit Cogs', 'Unit Freight', 'Unit Customs', 'Unit Postage',
-            'Unit Max Profit', 'Unit Net Profit', 'Unit Profit Pct', 'Return Rate'
+            'Date Range', 'Marketplace SKU', 'Listing ID', 'Product ID', 'Stock ID', 'Product Name', 'Category',
+            'Theme', 'Package Type', 'Unit Price', 'Unit Fixed Cost', 'Unit Cogs', 'Unit Freight', 'Unit Customs',
+            'Unit Postage', 'Unit Max Profit', 'Unit Net Profit', 'Unit Profit Pct', 'Return Rate'
         ] AS known
     FROM landed_files
     LEFT JOIN headers USING (shop_id, file_id)

@@ -1,6 +1,7 @@
 -- Every additive Summary line of every run and lens, now and in the baseline.
 WITH wanted AS (
-    SELECT *, unnest((SELECT list({'line_no': line_no, 'line_item': line_item}) FROM additive_columns), recursive := true)
+    SELECT *, unnest((SELECT list({'line_no': line_no, 'line_item': line_item}) FROM additive_columns),
+        recursive := true)
     FROM run_files
 )
 SELECT w.shop_id, w.period, w.lens, w.baseline_period, w.line_no, w.line_item, c.amount AS after, b.amount AS before,

@@ -12,7 +12,8 @@ WITH snapshot AS (
     FROM current_lines
     GROUP BY ALL
 )
-SELECT shop_id, period, g::DOUBLE AS gross, p::DOUBLE AS profit, ads::DOUBLE AS ad_cost, commission::DOUBLE AS affiliate,
+SELECT shop_id, period, g::DOUBLE AS gross, p::DOUBLE AS profit, ads::DOUBLE AS ad_cost,
+    commission::DOUBLE AS affiliate,
     postage::DOUBLE AS shipping, goods::DOUBLE AS cogs, refunded::DOUBLE AS refund, units, sold_orders,
     rounded_ratio(100 * p, g, 100) AS profit_margin_pct,
     rounded_ratio(100 * ads, g, 100) AS ad_pct_of_gross,

@@ -1,8 +1,10 @@
 WITH sides AS (
     SELECT shop_id, period, lens,
-        max(after) FILTER (line_item = 'Total Gross Sale') AS g2, max(before) FILTER (line_item = 'Total Gross Sale') AS g1,
+        max(after) FILTER (line_item = 'Total Gross Sale') AS g2,
+        max(before) FILTER (line_item = 'Total Gross Sale') AS g1,
         max(after) FILTER (line_item = 'Total Profit') AS p2, max(before) FILTER (line_item = 'Total Profit') AS p1,
-        max(after) FILTER (line_item = 'Total Sold Units') AS u2, max(before) FILTER (line_item = 'Total Sold Units') AS u1
+        max(after) FILTER (line_item = 'Total Sold Units') AS u2,
+        max(before) FILTER (line_item = 'Total Sold Units') AS u1
     FROM line_changes
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT shop_id, period, max(baseline_period) FILTER (lens = 'mom') AS mom_start,
-        max(baseline_period) FILTER (lens = 'yoy') AS yoy_start, string_agg(file_name, ' + ' ORDER BY lens) AS source_file
+        max(baseline_period) FILTER (lens = 'yoy') AS yoy_start,
+        string_agg(file_name, ' + ' ORDER BY lens) AS source_file
     FROM run_files
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 WITH stated AS (
     SELECT shop_id, period, unnest(['gross', 'profit', 'units']) AS metric,
         unnest(json_extract_string(document, ['$.current.gross', '$.current.profit', '$.current.units'])) AS figure
-    FROM (SELECT *, if(json_valid(content), content, '{}') AS document FROM package_files WHERE file_name = 'channel_metrics.json')
+    FROM (SELECT *, if(json_valid(content), content, '{}') AS document FROM package_files
+        WHERE file_name = 'channel_metrics.json')
 ), witnesses AS (
     SELECT l.shop_id, l.period, first(l.file_id ORDER BY f.landed_at DESC, f.file_name DESC) AS file_id
     FROM lines l

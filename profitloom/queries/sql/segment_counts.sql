@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT shop_id, file_id, period, unnest(['PauseAds', 'Scale', 'TestMore', 'Fix', 'Deprioritize', 'Steady']) AS segment
+    SELECT shop_id, file_id, period,
+        unnest(['PauseAds', 'Scale', 'TestMore', 'Fix', 'Deprioritize', 'Steady']) AS segment
     FROM segment_thresholds
 )
 SELECT shop_id, file_id, period, segment, count(sku) AS skus,

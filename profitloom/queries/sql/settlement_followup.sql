@@ -1,7 +1,8 @@
 WITH listing AS (
     SELECT * FROM run_files WHERE list_contains(sheet_names, 'Orders Without Payout')
 ), unsettled AS (
-    SELECT shop_id, file_id, order_ref, trunc(as_number(period_no)) AS month_no, coalesce(as_number(amount), 0) AS figure
+    SELECT shop_id, file_id, order_ref, trunc(as_number(period_no)) AS month_no,
+        coalesce(as_number(amount), 0) AS figure
     FROM quality_rows
     WHERE sheet = 'Orders Without Payout' AND order_ref IS NOT NULL
 )

@@ -8,10 +8,12 @@ WITH expected AS (
     SELECT *, CASE
         WHEN list_contains(sheet_names, sheet) IS NOT TRUE THEN NULL
         WHEN sheet = 'Summary' THEN
-            (SELECT count(*) FROM sheet_rows r WHERE r.shop_id = e.shop_id AND r.file_id = e.file_id AND r.sheet = e.sheet)
+            (SELECT count(*) FROM sheet_rows r
+                WHERE r.shop_id = e.shop_id AND r.file_id = e.file_id AND r.sheet = e.sheet)
         WHEN sheet = 'Profit Margin' THEN
             (SELECT count(*) FROM sku_rows r WHERE r.shop_id = e.shop_id AND r.file_id = e.file_id)
-        ELSE (SELECT count(*) FROM quality_rows r WHERE r.shop_id = e.shop_id AND r.file_id = e.file_id AND r.sheet = e.sheet)
+        ELSE (SELECT count(*) FROM quality_rows r
+            WHERE r.shop_id = e.shop_id AND r.file_id = e.file_id AND r.sheet = e.sheet)
     END AS data_rows
     FROM expected e
 )

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT shop_id, file_id, row_idx, sku, period, sku IS NOT NULL AND period IS NOT NULL AS kept, [
-        gross, refund, platform_shipping, referral_fee, affiliate_commission, refund_admin_fee, affiliate_ads_commission,
+        gross, refund, platform_shipping, referral_fee, affiliate_commission, refund_admin_fee,
+        affiliate_ads_commission,
         promotion_fee, campaign_fee, ad_cost, order_postage, packing_supplies, return_shipping, other_expense, cogs,
         ocean_freight, customs, profit, units, sold_orders, other_income, discount, returned_units, returned_orders
     ] AS cells

@@ -1,5 +1,6 @@
 WITH streamed AS (
-    SELECT shop_id, period AS period_start, m.file_name AS source_file, true AS from_stream, sku_count, sku_profit, m.line_count
+    SELECT shop_id, period AS period_start, m.file_name AS source_file, true AS from_stream, sku_count, sku_profit,
+        m.line_count
     FROM recordable_months m
     JOIN ingest_workbooks USING (shop_id, file_id)
     WHERE outcome = 'loaded'

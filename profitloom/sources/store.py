@@ -43,6 +43,7 @@ class Store:
         key: Columns, present in every table, that name the unit of replacement.
         schemas: The DDL schema of each table.
         base: Rows that a table starts with. They are only read, so the store is a copy of them that costs nothing.
+        sort_by: Columns to order each written file by, so that a filter on them skips most of it.
     """
 
     def __init__(
@@ -52,10 +53,12 @@ class Store:
         key: Sequence[str],
         schemas: Mapping[str, str],
         base: Mapping[str, DataFrame] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root
         self.key = tuple(key)
+        self.sort_by = tuple(sort_by)
         self.base = dict(base or {})
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items()}
         any_table = next(iter(self.schemas.values()))
@@ -118,13 +121,14 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/batches")
         return reader.parquet(*(self._folder(commit.batch, table) for commit in commits))
 
+    def _write(self, batch: str, table: str, rows: DataFrame) -> None:
+        rows = rows.to(self._layouts[table])
+        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        ordered.write.parquet(self._folder(batch, table))
+
     def _commit(self, tables: Mapping[str, DataFrame], kind: str, label: str) -> None:
         if missing := self.schemas.keys() - tables.keys():
             raise ValueError(f"Every table of a store is written together; missing {sorted(missing)}.")
         batch = f"{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        writes = [
-            partial(rows.to(self._layouts[table]).write.parquet, self._folder(batch, table))
-            for table, rows in tables.items()
-        ]
-        together(self.spark, *writes)
+        together(self.spark, *(partial(self._write, batch, table, rows) for table, rows in tables.items()))
         hadoop.create_marker(self.spark, f"{self.root}/commits/{batch}.{kind}.{label or 'job'}")

@@ -27,7 +27,8 @@ SCHEMAS = {
     "season_calendar": "event_id BIGINT, event_name STRING, start_date DATE, end_date DATE, themes ARRAY<STRING>",
 }
 
-_FEW_SPLITS = 8
+_SMALL_TABLE_BYTES, _SMALL_TABLE_TASKS = 16 << 20, 8
+_MAX_LISTED_FILES = 1000
 
 
 class Tables:
@@ -57,6 +58,19 @@ class Tables:
         # The file source takes a single file only through a glob; this one matches a directory just as well.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def narrowed_to(self, files: DataFrame) -> "Tables":
+        """The tables opened anew, with ``files`` as the only landed ones. Pass a staged frame.
+
+        A few files are named in a filter on the sheets, so that the scans can skip everything else.
+        """
+        tables = Tables(self.spark, self.folder)
+        tables.landed_files = files
+        file_ids = [row.file_id for row in files.select("file_id").take(_MAX_LISTED_FILES + 1)]
+        if len(file_ids) <= _MAX_LISTED_FILES:
+            listed = f"file_id IN ({', '.join(map(str, file_ids)) or 'NULL'})"
+            tables.sheet_rows, tables.sku_rows = tables.sheet_rows.where(listed), tables.sku_rows.where(listed)
+        return tables
+
     @cached_property
     def landed_files(self) -> DataFrame:
         """The entries of each shop's landing folder."""
@@ -110,8 +124,8 @@ class Tables:
     def _read_on_all_cores(self, name: str, key: tuple[str, ...]) -> DataFrame:
         """Spread a table of a few megabytes, which one or two tasks would parse alone, by its usual grouping key.
 
-        A larger table already has a split for every core, and is left to be aggregated before any shuffle.
+        A larger table has enough splits of its own, and is left to be aggregated before any shuffle.
         """
         table = self.read(name)
-        tasks = min(self.spark.sparkContext.defaultParallelism, _FEW_SPLITS)
-        return table.repartition(tasks, *key) if table.rdd.getNumPartitions() < tasks else table
+        is_small = hadoop.is_small(self.spark, self.path(name), _SMALL_TABLE_TASKS - 1, _SMALL_TABLE_BYTES)
+        return table.repartition(_SMALL_TABLE_TASKS, *key) if is_small else table

@@ -86,6 +86,15 @@ class Package:
                 numbers = (number(record.get(field)) for field in ("units", "gross", "profit", "profit_delta"))
                 yield table, position, "json" if f"{table}.json" in self.files else "csv", *texts, *numbers
 
+    def package_flag_evidence(self) -> Iterator[tuple]:
+        for position, flag in enumerate(self.parts["anomaly_flags"], 1):
+            evidence_kind = {dict: "structured", str: "text"}.get(type(flag.get("evidence")), "none")
+            yield position, *map(flag.get, ("sku", "kind", "severity")), evidence_kind
+
+    def package_warning_codes(self) -> Iterator[tuple]:
+        for position, warning in enumerate(self.parts["data_quality_warnings"], 1):
+            yield position, *map(warning.get, ("code", "severity", "message")), warning.get("code") in KNOWN_CODES
+
     def package_consistency_check(self) -> Iterator[tuple]:
         for lens in ("mom", "yoy"):
             block = self.channel.get(lens, {})
