@@ -12,7 +12,7 @@ from profitloom.plans.landing import Landing
 from profitloom.queries.catalog import QUERIES
 from profitloom.session import build_session
 from profitloom.sources.folders import FolderStore
-from profitloom.sources.scratch import stage
+from profitloom.sources.scratch import stage, temporary_stages
 from profitloom.sources.tables import Tables
 from profitloom.streaming.arrivals import ArrivalBoard
 from profitloom.streaming.exposure import UnsettledExposure
@@ -181,4 +181,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    return getattr(Commands(options), options.command)() or 0
+    commands = Commands(options)
+    with temporary_stages(commands.spark):
+        return getattr(commands, options.command)() or 0

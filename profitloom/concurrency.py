@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,5 +12,5 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of all actions, in order. All of them finish before the first failure is raised."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_callers_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
     return [future.result() for future in futures]

@@ -100,7 +100,7 @@ def _verdict() -> str:
         WHEN {month} < 0 AND {year} >= 0 THEN 'A softer month, but profit is not behind last year.'
         WHEN ifnull({month}, {year}) >= 0 THEN 'Profit held or grew on every comparison.'
         WHEN ifnull({month}, {year}) < 0 THEN 'Profit fell on every comparison.'
-        ELSE 'There is no baseline to judge the month by.'
+        ELSE 'There is no baseline to compare the month with.'
     END"""
 
 

@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that it means the same on every machine."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_small(spark: SparkSession, location: str, max_files: int, max_bytes: int) -> bool:
     """Whether the location is a file, or a flat folder of files, within these limits."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     entries = file_system.listStatus(path)
     if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
         return False
@@ -31,7 +32,7 @@ def is_small(spark: SparkSession, location: str, max_files: int, max_bytes: int)
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -40,5 +41,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which either exists whole or not at all. Fails if it is already there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path, False).close()

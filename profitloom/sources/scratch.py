@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.sources import hadoop
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -35,4 +42,22 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    _temporary_stages.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` creates within this block when it ends, and nothing else.
+
+    No frame that was staged in the block may be used after it.
+    """
+    created: list[str] = []
+    token = _temporary_stages.set(created)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(token)
+        for folder in created:
+            file_system, path = hadoop.resolve(spark, folder)
+            file_system.delete(path, True)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from profitloom.sources.scratch import stage
+from profitloom.sources.scratch import stage, temporary_stages
 from profitloom.sources.store import Store
 
 
@@ -25,11 +25,12 @@ def apply_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch has to be computed, since that is what advances the stream's state.
-        rows = stage(batch)
         label = f"stream-{batch_id}"
-        if not store.has_applied(label):
-            apply(rows, label)
+        with temporary_stages(store.spark):
+            # Even a replayed batch has to be computed, since that is what advances the stream's state.
+            rows = stage(batch)
+            if not store.has_applied(label):
+                apply(rows, label)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return triggered(writer, f"{store.root}/checkpoint", every).start()

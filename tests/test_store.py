@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from profitloom.concurrency import together
 from profitloom.sources.folders import FolderStore
-from profitloom.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
+from profitloom.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage, temporary_stages
 from profitloom.sources.store import Store
 from tests.portfolio import APRIL, MARCH
 from tests.support import rows_of
@@ -90,6 +91,18 @@ def test_staged_tables_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_temporary_stages_remove_only_what_was_staged_within(spark):
+    def exists(frame) -> bool:
+        return Path(frame.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = stage(spark.range(1))
+    with temporary_stages(spark):
+        within = [stage(spark.range(1)), *together(spark, lambda: stage(spark.range(1)))]
+        assert all(map(exists, within))
+
+    assert exists(earlier) and not any(map(exists, within))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
