@@ -1,16 +1,20 @@
 """Which SKU codes are the same product: connected components over shared marketplace listings.
 
-The components come from alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014). A chain of any length takes a logarithmic number of steps, the links never grow in
-number, and a SKU's neighbours are only ever reduced to their minimum, never gathered.
+Few SKUs are ever renamed, so most shops have few links and are settled by a union-find in one task. A shop with more
+goes through alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014). There a chain of any length takes a logarithmic number of steps, the links never grow in number, and a
+SKU's neighbours are only ever reduced to their minimum, never gathered.
+
+Either way, links from a ``sku`` to a ``lower`` one are rewired until each SKU links only to its component's smallest.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from profitloom.functions.cells import is_filled
 from profitloom.functions.sql import named, only_if, rows_of
 from profitloom.layout import ITEM
-from profitloom.skew import lookup
+from profitloom.skew import by_group_size, lookup
 from profitloom.sources.scratch import stage
 
 _LISTING = ("shop_id", "listing")
@@ -23,7 +27,7 @@ def identity_groups(sku_rows: DataFrame) -> DataFrame:
     # A listing links its SKUs to the smallest of them, not to each other.
     first_skus = offers.where("listing IS NOT NULL").groupBy(*_LISTING).agg(*named(lower="min(sku)"))
     links = lookup(offers, first_skus, _LISTING).where("sku > lower").select(*ITEM, "lower").distinct()
-    roots = _stars(stage(links))
+    roots = by_group_size(stage(links), ["shop_id"], ordinary=_union_find, large=_stars)
 
     owned = first_skus.selectExpr("shop_id", "lower AS sku", "1 AS listings")
     members = stage(
@@ -38,8 +42,27 @@ def identity_groups(sku_rows: DataFrame) -> DataFrame:
     return lookup(members.drop("listings"), sizes, ["shop_id", "group_sku"])
 
 
+def _union_find(links: DataFrame) -> DataFrame:
+    def settle(shop: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(sku: str) -> str:
+            while sku in parents:
+                parents[sku] = parents.get(parents[sku], parents[sku])
+                sku = parents[sku]
+            return sku
+
+        for link in zip(shop["sku"].to_pylist(), shop["lower"].to_pylist()):
+            lower, higher = sorted(map(root, link))
+            if lower != higher:
+                parents[higher] = lower
+        shop_id = shop["shop_id"][0].as_py()
+        return pa.Table.from_pylist([{"shop_id": shop_id, "sku": sku, "lower": root(sku)} for sku in parents])
+
+    return links.groupBy("shop_id").applyInArrow(settle, "shop_id BIGINT, sku STRING, lower STRING")
+
+
 def _stars(links: DataFrame) -> DataFrame:
-    """Rewire links from a ``sku`` to a ``lower`` one until every SKU links only to the smallest of its component."""
     while not _are_stars(links):
         links = stage(_small_star(_large_star(links)))
     return links

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import HEADLINE_AMOUNTS
-from profitloom.operators import archive, charts, rankings
+from profitloom.operators import charts, package_checks, package_reader, rankings
+from profitloom.operators.package_reader import channel_metrics, read_tables
 from profitloom.package_format import TABLE_FIELDS
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
@@ -18,13 +19,13 @@ log = logging.getLogger(__name__)
 
 def read_package_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all table components, from CSV or JSON. Broken files have none and are logged."""
-    files = archive.component_files(Tables(spark, data_dir).package_files, TABLE_FIELDS)
+    files = package_reader.component_files(Tables(spark, data_dir).package_files, TABLE_FIELDS)
     fields = ("sku", "name", "theme", "units", "gross", "profit", "profit_delta")
-    components = stage(archive.read_components(files, fields))
-    if broken := archive.broken_components(components).count():
+    components = stage(package_reader.read_components(files, fields))
+    if broken := package_checks.broken_components(components).count():
         log.warning("%d table components do not parse; the query broken_package_components names them.", broken)
     return shaped(
-        archive.table_records(components),
+        package_reader.table_records(components),
         """shop_id BIGINT, period DATE, component STRING, position BIGINT, source_format STRING, sku STRING,
         name STRING, theme STRING, units DOUBLE, gross DOUBLE, profit DOUBLE, profit_delta DOUBLE""",
     )
@@ -32,14 +33,14 @@ def read_package_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_package_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of archived packages that are cut off or otherwise do not parse to their shape."""
-    components = archive.read_components(Tables(spark, data_dir).package_files, ["sku"])
-    return shaped(archive.broken_components(components), "shop_id BIGINT, period DATE, file_name STRING")
+    components = package_reader.read_components(Tables(spark, data_dir).package_files, ["sku"])
+    return shaped(package_checks.broken_components(components), "shop_id BIGINT, period DATE, file_name STRING")
 
 
 def package_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived anomaly flag, and whether its evidence is ``structured``, mere ``text`` or ``none``."""
     return shaped(
-        archive.read_list(Tables(spark, data_dir).package_files, "anomaly_flags"),
+        package_reader.read_list(Tables(spark, data_dir).package_files, "anomaly_flags"),
         "shop_id BIGINT, period DATE, position BIGINT, sku STRING, kind STRING, severity STRING, evidence_kind STRING",
     )
 
@@ -47,7 +48,7 @@ def package_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_warning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived data quality warning, and whether the package format knows its code."""
     return shaped(
-        archive.read_list(Tables(spark, data_dir).package_files, "data_quality_warnings"),
+        package_reader.read_list(Tables(spark, data_dir).package_files, "data_quality_warnings"),
         "shop_id BIGINT, period DATE, position BIGINT, code STRING, severity STRING, message STRING, known BOOLEAN",
     )
 
@@ -63,7 +64,7 @@ def package_loader_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each package's stated changes agree with its own current and baseline totals."""
     return shaped(
-        archive.consistency_checks(archive.channel_metrics(Tables(spark, data_dir).package_files)),
+        package_checks.consistency_checks(channel_metrics(Tables(spark, data_dir).package_files)),
         "shop_id BIGINT, period DATE, lens STRING, field STRING, stated DOUBLE, implied DOUBLE, consistent BOOLEAN",
     )
 
@@ -71,7 +72,7 @@ def package_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's eight biggest material winners and losers, per lens."""
     files = Tables(spark, data_dir).package_files
-    records = archive.read_tables(files, rankings.LENS_OF_TABLE, ("sku", "theme", "profit_delta", "materiality"))
+    records = read_tables(files, rankings.LENS_OF_TABLE, ("sku", "theme", "profit_delta", "materiality"))
     return shaped(
         rankings.top_movers(records),
         """shop_id BIGINT, period DATE, lens STRING, list_name STRING, list_rank BIGINT, sku STRING, theme STRING,
@@ -83,7 +84,7 @@ def top_profit_and_loss_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's ten most profitable SKUs and all of its loss makers."""
     files = Tables(spark, data_dir).package_files
     return shaped(
-        rankings.top_profit_and_losses(archive.read_tables(files, [rankings.METRICS_TABLE], ("sku", "name", "profit"))),
+        rankings.top_profit_and_losses(read_tables(files, [rankings.METRICS_TABLE], ("sku", "name", "profit"))),
         "shop_id BIGINT, period DATE, list_name STRING, list_rank BIGINT, sku STRING, name STRING, profit DOUBLE",
     )
 
@@ -91,7 +92,7 @@ def top_profit_and_loss_makers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_structural_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's eight largest yearly profit changes that the monthly change contradicts."""
     files = Tables(spark, data_dir).package_files
-    records = archive.read_tables(files, rankings.LENS_OF_TABLE, ("sku", "theme", "profit_delta"))
+    records = read_tables(files, rankings.LENS_OF_TABLE, ("sku", "theme", "profit_delta"))
     return shaped(
         rankings.contradicted_movers(records),
         "shop_id BIGINT, period DATE, list_rank BIGINT, sku STRING, theme STRING, mom_delta DOUBLE, yoy_delta DOUBLE",
@@ -100,7 +101,7 @@ def ranked_structural_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(tables: Tables) -> DataFrame:
     fields = ("sku", "theme", "period_label", "period_end", "profit")
-    return rankings.history_series(archive.read_tables(tables.package_files, [rankings.TRENDS_TABLE], fields))
+    return rankings.history_series(read_tables(tables.package_files, [rankings.TRENDS_TABLE], fields))
 
 
 def package_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def trend_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of each package's profit waterfall, per lens."""
     return shaped(
-        charts.waterfall_bars(archive.channel_metrics(Tables(spark, data_dir).package_files)),
+        charts.waterfall_bars(channel_metrics(Tables(spark, data_dir).package_files)),
         """shop_id BIGINT, period DATE, lens STRING, bar_no BIGINT, kind STRING, line STRING, delta DOUBLE,
         bottom DOUBLE, height DOUBLE, running_total DOUBLE""",
     )
@@ -136,7 +137,7 @@ def raw_vs_package_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(tables)
     workbooks = landing.with_statements(landing.workbooks, HEADLINE_AMOUNTS)
     return shaped(
-        archive.raw_conflicts(archive.channel_metrics(tables.package_files), workbooks),
+        package_checks.raw_conflicts(channel_metrics(tables.package_files), workbooks),
         """shop_id BIGINT, period DATE, metric STRING, file_id BIGINT, package_value DOUBLE, raw_value DOUBLE,
         conflict BOOLEAN""",
     )

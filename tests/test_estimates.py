@@ -169,7 +169,8 @@ def test_models_still_answer_without_training_data(spark, awkward_dir):
     assert set(rows_of(steady, "predicted_units")) == {(2,)}
 
 
-def test_a_long_chain_of_renames_is_one_group_after_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize("links_per_task", [1000, 10], ids=["small shop", "large shop"])
+def test_a_long_chain_of_renames_is_one_group_after_few_steps(spark, monkeypatch, links_per_task):
     skus = [f"S{number:03d}" for number in range(200)]
     Random(11).shuffle(skus)
     chain = [(1, sku, f"L{place + step}") for place, sku in enumerate(skus) for step in (0, 1)]
@@ -178,7 +179,9 @@ def test_a_long_chain_of_renames_is_one_group_after_few_steps(spark, monkeypatch
     staged = []
     monkeypatch.setattr(identity, "stage", lambda frame: staged.append(frame) or stage(frame))
 
-    groups = Counter(rows_of(identity.identity_groups(rows), "shop_id", "group_sku", "group_skus", "group_listings"))
+    with settings(spark, {LARGE_GROUP_SETTING: links_per_task}):
+        members = identity.identity_groups(rows)
+    groups = Counter(rows_of(members, "shop_id", "group_sku", "group_skus", "group_listings"))
 
     assert groups == {(1, "S000", 200, 201): 200, (2, "S150", 1, 1): 1, (1, "Z", 1, 0): 1}
     assert len(staged) < 15
