@@ -6,6 +6,7 @@ ranks, cut points and half-even rounding, so quotients are taken here.
 """
 
 TOTAL = "DECIMAL(28, 6)"
+_EXTRA_PLACES = 10
 
 
 def _millionths(amount: str) -> str:
@@ -26,14 +27,19 @@ def percent(part: str, whole: str) -> str:
     return ratio(part, whole, times=100)
 
 
-def decimal_ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a decimal with 16 places, for summing or storing; null at a zero divisor.
+def magnified(amount: str) -> str:
+    """An amount times 10^10. Spark's decimals always keep six places, so a quotient of this one keeps sixteen."""
+    return f"(({amount}) * {10**_EXTRA_PLACES})"
 
-    The nearest whole number is split off exactly, which leaves a double's full precision for the places.
-    """
-    whole = f"CAST(try_divide(double({numerator}), double({denominator})) AS DECIMAL(21, 0))"
-    rest = ratio(f"({numerator}) - {whole} * ({denominator})", denominator)
-    return f"({whole} + CAST({rest} AS DECIMAL(22, 16)))"
+
+def demagnified(value: str, places: int) -> str:
+    """A magnified value at its true size again, rounded half-even to at most six places."""
+    return f"CAST(bround({value}, {places - _EXTRA_PLACES}) * 1E-{_EXTRA_PLACES}BD AS DECIMAL(32, {places}))"
+
+
+def decimal_ratio(numerator: str, denominator: str, places: int) -> str:
+    """The quotient as a decimal of any size, rounded half-even; null at a zero divisor."""
+    return demagnified(f"try_divide({magnified(numerator)}, {denominator})", places)
 
 
 def share_of(amount: str, share: object) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.arithmetic import change, decimal_ratio, percent, two_places
+from profitloom.functions.arithmetic import change, demagnified, magnified, percent, two_places
 from profitloom.functions.sql import named, only_if, quoted_list, record
 from profitloom.layout import BRIDGE_HEADERS, RUN
 from profitloom.operators.runs import LENS_FLAGS, per_lens
@@ -45,11 +45,9 @@ def revenue_bridge(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_P
     """
     key = [*RUN, "lens"]
     continuing = "active AND baseline_units > 0"
-    # Units go in as whole millionths, so that multiplying them by gross loses no decimal places.
-    at_old_price = decimal_ratio("units * 1000000 * baseline_gross", "baseline_units * 1000000")
     parts = {
         "kept_before": only_if(continuing, "baseline_gross"),
-        "kept_at_old_prices": only_if(continuing, at_old_price),
+        "kept_at_old_prices": only_if(continuing, f"{magnified('units')} * baseline_gross / baseline_units"),
         "kept_now": only_if(continuing, "gross"),
         "new_effect": only_if("active AND baseline_units IS NULL", "gross"),
         "lapsed_effect": only_if("NOT active", "-baseline_gross"),
@@ -59,26 +57,17 @@ def revenue_bridge(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_P
         .groupBy(*key)
         .agg(*named(**{name: f"sum({part})" for name, part in parts.items()}))
     )
-    # Thirds that add up to a round figure miss it in the last places; 13 places restore it before the real rounding.
-    filled = {name: f"CAST(ifnull({name}, 0) AS DECIMAL(34, 13))" for name in parts}
-    return (
-        per_lens(runs.select(*RUN, *LENS_FLAGS))
-        .join(sums, key, "left")
-        .select(*key, "baseline_period", *named(**filled))
-        .select(
-            *key,
-            "baseline_period",
-            "new_effect",
-            "lapsed_effect",
-            *named(
-                total_change="CAST(kept_now - kept_before + new_effect + lapsed_effect AS DECIMAL(28, 6))",
-                volume_effect="bround(kept_at_old_prices - kept_before, 6)",
-                price_effect="bround(kept_now - kept_at_old_prices, 6)",
-                residual="total_change - volume_effect - price_effect - new_effect - lapsed_effect",
-                reconciles=f"abs(residual) <= {policy.tie_tolerance}",
-            ),
-        )
+    # Thirds that add up to an exact half miss it in their last places, so those are dropped before the real rounding.
+    pivot = "round(kept_at_old_prices, 3)"
+    effects = named(
+        total_change="kept_now - kept_before + new_effect + lapsed_effect",
+        volume_effect=demagnified(f"{pivot} - {magnified('kept_before')}", 6),
+        price_effect=demagnified(f"{magnified('kept_now')} - {pivot}", 6),
+        residual="total_change - volume_effect - price_effect - new_effect - lapsed_effect",
+        reconciles=f"abs(residual) <= {policy.tie_tolerance}",
     )
+    lenses = per_lens(runs.select(*RUN, *LENS_FLAGS)).join(sums, key, "left").fillna(0, list(parts))
+    return lenses.select(*key, "baseline_period", "new_effect", "lapsed_effect", *effects)
 
 
 def cost_bridge(runs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -32,7 +32,7 @@ def sku_records(facts: DataFrame, keep: tuple[str, ...] = ("shop_id",)) -> DataF
     """The ``sku_period_metrics`` rows of current facts: whole units, cents, and the margin of the unrounded amounts."""
     figures = named(
         **_AS_STORED,
-        profit_margin_pct=f"bround({decimal_ratio('100 * profit', 'gross')}, 4)",
+        profit_margin_pct=decimal_ratio("100 * profit", "gross", 4),
         ad_cost=two_places("ad_cost"),
     )
     sold = facts.where("active").selectExpr("*", *_MONTH_BOUNDS)

@@ -64,7 +64,7 @@ def test_quotients_match_exact_fractions(spark):
     assert sum((quotient * 10**4).denominator == 2 for quotient in exact) > 100, "the pairs must hold exact halves"
     assert computed(arithmetic.ratio("a", "b")) == [float(quotient) for quotient in exact]
     assert computed(arithmetic.two_places(arithmetic.percent("a", "b"))) == [float(round(100 * q, 2)) for q in exact]
-    assert computed(f"bround({arithmetic.decimal_ratio('a', 'b')}, 6)") == [round(quotient, 6) for quotient in exact]
+    assert computed(arithmetic.decimal_ratio("a", "b", 6)) == [round(quotient, 6) for quotient in exact]
 
 
 def test_a_ratio_is_null_at_a_zero_divisor_and_never_negative_zero(spark):
