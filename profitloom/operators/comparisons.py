@@ -13,10 +13,16 @@ from profitloom.functions.arithmetic import change, percent, ratio, share_of
 from profitloom.functions.sql import named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, LENSES, RUN
 from profitloom.operators.runs import LENS_FLAGS, SIDES, TWIN, per_lens, sides_of
-from profitloom.operators.sku_sheet import first_on_sheet, rows_of_sides, with_amounts, without_dormant
+from profitloom.operators.sku_sheet import (
+    facts_of_many_sides,
+    first_on_sheet,
+    rows_of_few_sides,
+    with_amounts,
+    without_dormant,
+)
 from profitloom.operators.summary import line, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
-from profitloom.skew import lookup
+from profitloom.skew import fits_broadcast, lookup
 
 
 def _on_side(side: str, value: str) -> str:
@@ -27,6 +33,20 @@ def _side_sum(side: str, amount: str) -> str:
     return f"sum({_on_side(side, amount)})"
 
 
+def _amounts_by_side(
+    sku_rows: DataFrame, sides: DataFrame, current_only: Collection[str], descriptive: Collection[str]
+) -> DataFrame:
+    """Typed rows that add up to each side's facts."""
+    amounts = [*HEADLINE_AMOUNTS, *current_only]
+    if not fits_broadcast(sides):
+        rows = sku_rows if descriptive else without_dormant(sku_rows, amounts)
+        return facts_of_many_sides(rows, sides, amounts, descriptive).withColumn("row_idx", F.lit(0))
+    rows = rows_of_few_sides(sku_rows, sides)
+    rows = without_dormant(rows, amounts, unless="side = 'current'" if descriptive else "false")
+    # Blanking the other sides' cells in the columns that only the current side needs saves parsing them.
+    return with_amounts(rows.withColumns({name: F.expr(_on_side("current", name)) for name in current_only}), amounts)
+
+
 def sku_panel(
     sku_rows: DataFrame,
     runs: DataFrame,
@@ -40,13 +60,12 @@ def sku_panel(
     ``descriptive`` columns if it is active. ``mom_units``, ``yoy_gross`` and so on are an active baseline fact's, and
     ``twin_units`` and so on the twin's, active or not. ``compared`` marks the SKUs that sold now or in a baseline.
     """
-    current = [*HEADLINE_AMOUNTS, *amounts]
     lenses = [lens for lens in LENSES if lens in sides]
     sold = {side: f"{_side_sum(side, 'units')} > 0" for side in SIDES}
     twin = {f"{TWIN}_{amount}": _side_sum(TWIN, amount) for amount in HEADLINE_AMOUNTS if TWIN in sides}
     figures = named(
         **{column: only_if(sold["current"], first_on_sheet(column, "side = 'current'")) for column in descriptive},
-        **{amount: _side_sum("current", amount) for amount in current},
+        **{amount: _side_sum("current", amount) for amount in (*HEADLINE_AMOUNTS, *amounts)},
         **{
             f"{lens}_{amount}": only_if(sold[lens], _side_sum(lens, amount))
             for lens in lenses
@@ -56,12 +75,9 @@ def sku_panel(
         active=f"ifnull({sold['current']}, false)",
         compared=f"ifnull({' OR '.join(sold[side] for side in ('current', *lenses))}, false)",
     )
-    rows = rows_of_sides(sku_rows, sides_of(runs, sides))
-    rows = without_dormant(rows, current, unless="side = 'current'" if descriptive else "false")
-    # The other sides' cells are blanked in the columns that only the current side needs, which saves parsing them.
-    rows = rows.withColumns({amount: F.expr(_on_side("current", amount)) for amount in amounts})
+    rows = _amounts_by_side(sku_rows, sides_of(runs, sides), amounts, descriptive)
     notable = " OR ".join(["compared", *(f"{amount} != 0" for amount in ("gross", "profit", *twin))])
-    return with_amounts(rows, current).groupBy(*RUN, *LENS_FLAGS, "sku").agg(*figures).where(notable)
+    return rows.groupBy(*RUN, *LENS_FLAGS, "sku").agg(*figures).where(notable)
 
 
 def with_deltas(panel: DataFrame) -> DataFrame:

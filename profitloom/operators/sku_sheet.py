@@ -3,6 +3,10 @@
 A *fact* is one SKU in one month of one workbook: amounts are summed over its rows, and each descriptive column is
 the first value found down the sheet. A fact is *active* when it sold units. Callers name the columns they need,
 because reading text as numbers is the dearest step of the whole analysis.
+
+Raw rows are never shuffled to meet their run. If the runs are few, they are broadcast, and rows that no run needs fall
+away before their cells are read. Otherwise the rows are first summed into facts, so that copies of a row combine
+where they lie.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,7 +19,7 @@ from profitloom.functions.periods import first_month_range, period_of_range
 from profitloom.functions.sql import evaluated_once, named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, RUN, WORKBOOK, WORKBOOK_MONTH
 from profitloom.operators.runs import LENS_FLAGS
-from profitloom.skew import lookup
+from profitloom.skew import fits_broadcast, lookup
 
 
 def with_period(sku_rows: DataFrame) -> DataFrame:
@@ -70,10 +74,18 @@ def active_facts(sku_rows: DataFrame, amounts: Collection[str] = HEADLINE_AMOUNT
     return workbook_facts(without_dormant(sku_rows, amounts), amounts).where("active").drop("source_rows")
 
 
-def rows_of_sides(sku_rows: DataFrame, sides: DataFrame) -> DataFrame:
-    """The sheet rows behind each side of a run. Rows that no run needs fall away before their cells are read."""
+def rows_of_few_sides(sku_rows: DataFrame, sides: DataFrame) -> DataFrame:
+    """The sheet rows behind each side of a run. The sides must have passed ``fits_broadcast``."""
     rows = usable_rows(sku_rows).withColumnRenamed("period", "about_period")
-    return lookup(rows, sides, [*WORKBOOK, "about_period"])
+    return rows.join(F.broadcast(sides), [*WORKBOOK, "about_period"])
+
+
+def facts_of_many_sides(
+    sku_rows: DataFrame, sides: DataFrame, amounts: Collection[str], descriptive: Collection[str]
+) -> DataFrame:
+    """The facts behind each side of a run, for any number of sides."""
+    facts = workbook_facts(sku_rows, amounts, descriptive).withColumnRenamed("period", "about_period")
+    return lookup(facts, sides, [*WORKBOOK, "about_period"])
 
 
 def side_facts(
@@ -83,8 +95,13 @@ def side_facts(
     descriptive: Collection[str] = (),
 ) -> DataFrame:
     """The facts of each run and side, dormant ones possibly left out. ``amounts`` must include ``units``."""
-    rows = rows_of_sides(sku_rows if descriptive else without_dormant(sku_rows, amounts), sides)
-    return _collapse(rows, [*RUN, *LENS_FLAGS, "side"], amounts, descriptive).drop("source_rows")
+    side = [*RUN, *LENS_FLAGS, "side"]
+    rows = sku_rows if descriptive else without_dormant(sku_rows, amounts)
+    if fits_broadcast(sides):
+        facts = _collapse(rows_of_few_sides(rows, sides), side, amounts, descriptive)
+    else:
+        facts = facts_of_many_sides(rows, sides, amounts, descriptive)
+    return facts.select(*side, "sku", *descriptive, *amounts, "active")
 
 
 def _collapse(

@@ -12,6 +12,7 @@ from profitloom.functions.sql import named
 from profitloom.sources.scratch import stage
 
 LARGE_GROUP_SETTING = "spark.profitloom.largeGroupRows"
+BROADCAST_SETTING = "spark.profitloom.broadcastRows"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return joined.drop("key_digest")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a staged table of narrow rows has few enough of them to be sent to every executor."""
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_SETTING, "500000"))
+
+
 def large_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(LARGE_GROUP_SETTING, "100000"))

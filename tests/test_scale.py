@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.operators import ordering
+from profitloom.operators.comparisons import sku_panel
+from profitloom.plans.landing import Landing
 from profitloom.queries.catalog import QUERIES
-from profitloom.skew import LARGE_GROUP_SETTING, lookup
+from profitloom.skew import BROADCAST_SETTING, LARGE_GROUP_SETTING, lookup
 from profitloom.sources.scratch import stage
+from profitloom.sources.tables import Tables
+from tests.portfolio import Portfolio, sale
 from tests.support import rows_of, settings
 
 
@@ -65,6 +69,20 @@ def test_a_hot_join_key_is_split_even_between_aggregations_on_that_key(spark, sk
         assert not is_split(skewed.join(totals, "shop")), "if Spark splits this too, lookup is no longer needed"
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few runs", "many runs"])
+def test_copies_of_a_sku_row_combine_before_they_are_shuffled(spark, tmp_path, capsys, broadcast_rows):
+    portfolio = Portfolio()
+    portfolio.workbook(1, now=[sale("CAP", 1, 10, 2)] * 500)
+    tables = Tables(spark, portfolio.save(tmp_path))
+
+    with settings(spark, {BROADCAST_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        panel = sku_panel(tables.read("sku_rows"), Landing(tables).runs)
+        above_the_scan = plan_of(panel, capsys).split("FileScan")[0]
+        assert rows_of(panel, "sku", "units", "profit") == [("CAP", 500, 1000)]
+    below_the_first_shuffle = above_the_scan.split("Exchange")[-1]
+    assert "partial_sum" in below_the_first_shuffle and "date_range" in below_the_first_shuffle
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
