@@ -45,12 +45,13 @@ def ingest(landing: Landing, store: Store) -> DataFrame:
     loaded = outcomes.where("outcome = 'loaded'")
 
     def of_loaded(rows: DataFrame) -> DataFrame:
-        return lookup(rows, loaded.select(*WORKBOOK), WORKBOOK, "left_semi")
+        # A semi join would be pushed below the aggregation, and shuffle rows before their copies have combined.
+        return lookup(rows, loaded.select(*WORKBOOK), WORKBOOK)
 
     store.reset(
         {
-            "facts": sku_sheet.workbook_facts(of_loaded(tables.sku_rows), ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS),
-            "lines": summary.summary_lines(of_loaded(tables.sheet_rows)),
+            "facts": of_loaded(sku_sheet.workbook_facts(tables.sku_rows, ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS)),
+            "lines": of_loaded(summary.summary_lines(tables.sheet_rows)),
             "quality": quality.typed_rows(of_loaded(tables.quality_rows)),
             "quarantine": outcomes.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason"),
             "notices": _notices(loaded, tables.sku_rows),

@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step leans on the join's
     partitioning. Here the table is often an aggregate on the same key, and the next step often groups by that key
     and a SKU, so one huge workbook would stay in one task. Joining on an extra column that is dropped afterwards
-    rules out both. Nothing is hinted: Spark broadcasts a side only when it finds it small.
+    rules out both. Spark may still broadcast a side that it finds small.
     """
     digest = named(key_digest=f"hash({', '.join(key)})")
     joined = rows.select("*", *digest).join(table.select("*", *digest), [*key, "key_digest"], how)
