@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,6 +46,15 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that ``build`` returns, and remove whatever else was staged on the way to it."""
+    with temporary_stages(spark):
+        result = stage(build())
+        path = _temporary_stages.get().pop()
+    _temporary_stages.get([]).append(path)
+    return result
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``stage`` creates within this block when it ends, and nothing else.
