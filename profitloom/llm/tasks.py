@@ -3,13 +3,24 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 2048
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it was given a batch size of its own.
+
+    A batch exists several times over, outside the JVM's heap and in the worker. At Spark's default size, texts would
+    take some hundred megabytes per core that way.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_BYTES * 3 // 4))
 
 
 def slices[Batch: (pa.RecordBatch, pa.Array)](batches: Iterable[Batch]) -> Iterator[Batch]:
@@ -43,7 +54,9 @@ def transform_batches(
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        _release_memory()
 
+    prefer_small_batches(frame.sparkSession)
     return frame.mapInArrow(run, schema)
 
 
@@ -59,5 +72,13 @@ def text_function(step: Callable[[list[str]], Iterable[tuple]], schema: str) ->
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(columns):
             yield pa.array(list(step([text or "" for text in texts.to_pylist()])), row_type)
+        _release_memory()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, schema)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would keep the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
