@@ -4,74 +4,126 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.cells import is_filled, number, trimmed
+from profitloom.functions.cells import AMOUNT, is_filled, number, trimmed
 from profitloom.functions.periods import MONTH_RANGE, first_month_range, period_of_range
-from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, switch
+from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, switch, translated
 from profitloom.layout import SUMMARY_LABELS, WORKBOOK, WORKBOOK_MONTH
-from profitloom.operators.summary import header_rows, labelled_rows, period_columns
+from profitloom.operators.summary import header_rows, labelled_rows, period_columns, summary_lines
 from profitloom.skew import lookup
 
 
 @dataclass(frozen=True)
 class NotedFigure:
-    """A figure that is read from the note beside the line ``beside``, if the note has one of the words in ``cues``."""
+    """A figure that the note beside the line ``beside`` may give.
+
+    Attributes:
+        beside: The line whose note is read.
+        is_cost: Whether the figure is made negative, since notes rarely bother with signs.
+        stated: The phrases that state the figure. ``{amount}`` is any number, for a phrase that leaves no doubt that
+            it is money; ``{money}`` needs a dollar sign, a minus or cents.
+        remainder: The phrases that state what is left of the line without the figure.
+    """
 
     beside: str
-    cues: str
     is_cost: bool
+    stated: tuple[str, ...]
+    remainder: tuple[str, ...] = ()
+
 
+_TRACED = r"(?:mapped|traced|attributed|assigned)"
+_SKUS = r"(?:skus?|items?|products?)"
+_ON_SKUS = rf"(?:{_TRACED}|on {_SKUS})"
+_IS = r"(?:(?:is|are|was|were) )?"
+_NAMES = r"(?: ?[:=] ?| (?:is|was|of) )(?:about |only )?"
+_OPEN = r"(?:unsettled|pending|outstanding)"
 
 NOTED_FIGURES = {
-    "ad_cost_mapped": NotedFigure("ad_cost", r"skus?|items?|mapped|traced", is_cost=True),
-    "unsettled_referral_fee": NotedFigure("referral_fee", r"unsettled|open orders?|to come|pending", is_cost=True),
-    "unallocated_credit": NotedFigure("other_expense", r"credit|goodwill|unallocated", is_cost=False),
+    "ad_cost_mapped": NotedFigure(
+        "ad_cost",
+        is_cost=True,
+        stated=(
+            rf"{{amount}} of (?:this|that|it) {_IS}{_ON_SKUS}",
+            rf"{{money}} {_IS}{_ON_SKUS}",
+            rf"\b{_SKUS} share{_NAMES}{{amount}}",
+            rf"\b{_TRACED}(?: to {_SKUS}| ad cost| ads)?(?:{_NAMES}| ){{money}}",
+        ),
+        remainder=(
+            rf"{{money}} (?:of (?:this|that|it) )?{_IS}(?:still )?(?:not (?:yet )?{_ON_SKUS}|un{_TRACED})",
+            rf"\b(?:not (?:yet )?|un){_TRACED}(?: to {_SKUS}| ad cost| ads)?(?:{_NAMES}| ){{money}}",
+        ),
+    ),
+    "unsettled_referral_fee": NotedFigure(
+        "referral_fee",
+        is_cost=True,
+        stated=(
+            rf"{{money}} (?:(?:in|of) fees )?{_IS}(?:still )?(?:to come|{_OPEN})(?! (?:orders?|gross|sales))",
+            r"\bopen orders (?:will )?add (?:about )?{amount}",
+            rf"\b{_OPEN}(?: referral)?(?: fees?)?{_NAMES}{{money}}",
+        ),
+    ),
+    "unallocated_credit": NotedFigure(
+        "other_expense",
+        is_cost=False,
+        stated=(
+            r"\b(?:goodwill|credit) of {amount}",
+            rf"\b(?:goodwill|credit|unallocated)(?:{_NAMES}| ){{money}}",
+            rf"{{money}} {_IS}(?:goodwill|credit|unallocated)\b(?! card)",
+        ),
+    ),
 }
 
-# A number that stands alone in a sentence: no part of a code or a date, and no percentage.
-_NUMBER_IN_PROSE = r"(?<![\w./-])-?\$?-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+(?![\w/-]|\s*%)"
+# A number that stands alone in a sentence: no part of a code or a date, no percentage and no count of things.
+_NUMBER = r"-?\$?-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
+_NO_AMOUNT = rf"[\w/-]|[.,][0-9]| ?%| (?:more |open )?(?:{_SKUS}|orders?|units?|lines?|days?|weeks?|percent)\b"
+_AMOUNT = rf"(?<![\w.,/#$-])({_NUMBER})(?!{_NO_AMOUNT})"
+_MONEY = rf"(?=[$-]|[0-9,]++\.[0-9]){_AMOUNT}"
+_NOT_DENIED = r"(?<!\bno )(?<!\bnot )(?<!\bnot yet )(?<!\bnever )(?<!n't )"
 
 
 def note_figures(sheet_rows: DataFrame) -> DataFrame:
     """The noted figures of every workbook, shaped like Summary lines and with the ``note`` each came from.
 
-    A note speaks of the month it names, or else of the workbook's latest month. Its figure is the first number that
-    looks like money, or else its first number. Notes rarely bother with signs, so costs are made negative.
+    A note speaks of the month it names, or else of the workbook's latest month. A number counts only inside one of the
+    phrases of ``NOTED_FIGURES``, and a note whose phrases disagree gives nothing.
     """
     note_place = f"int(array_position(transform(cells, c -> lower({trimmed('c')})), 'note')) - 1"
     latest = f"array_max({period_columns('cells')}.period)"
     headers = header_rows(sheet_rows).select(*WORKBOOK, *named(latest=latest, note_place=note_place))
-    figures = {SUMMARY_LABELS[name]: figure for name, figure in NOTED_FIGURES.items()}
-    figure_beside = {
-        SUMMARY_LABELS[figure.beside]: only_if(_mentions("note", figure.cues), quoted(label))
-        for label, figure in figures.items()
-    }
-    costs = quoted_list(label for label, figure in figures.items() if figure.is_cost)
-    numbers = f"regexp_extract_all(regexp_replace(note, {quoted(MONTH_RANGE)}, ' '), {quoted(_NUMBER_IN_PROSE)}, 0)"
-    best_number = "ifnull(get(filter(numbers, n -> n RLIKE '[$.]'), 0), get(numbers, 0))"
+    beside = {SUMMARY_LABELS[figure.beside]: figure for figure in NOTED_FIGURES.values()}
+    labels = {SUMMARY_LABELS[figure.beside]: SUMMARY_LABELS[name] for name, figure in NOTED_FIGURES.items()}
+    is_noted_line = f"line_item IN ({quoted_list(beside)})"
+    prose = rf"lower(regexp_replace(regexp_replace(note, {quoted(MONTH_RANGE)}, 'then'), r'\s+', ' '))"
+    reading = evaluated_once(
+        period=f"ifnull({period_of_range('month_range')}, latest)",
+        stated=switch("line_item", {label: _amounts_in(figure.stated) for label, figure in beside.items()}),
+        remainders=switch("line_item", {label: _amounts_in(figure.remainder) for label, figure in beside.items()}),
+    )
     notes = (
-        lookup(labelled_rows(sheet_rows).where(f"line_item IN ({quoted_list(figure_beside)})"), headers, WORKBOOK)
+        lookup(labelled_rows(sheet_rows).where(is_noted_line), headers, WORKBOOK)
         .select("*", *named(note="get(cells, note_place)"))
         .where(is_filled("note"))
+        .select("*", *named(month_range=first_month_range("note"), prose=prose))
+        .select(*WORKBOOK, "row_idx", "line_item", "note", reading)
     )
-    reading = evaluated_once(
-        figure=switch("line_item", figure_beside),
-        period=f"ifnull({period_of_range('month_range')}, latest)",
-        value=number("text"),
-    )
+    own_lines = summary_lines(sheet_rows).where(is_noted_line).select(*WORKBOOK_MONTH, "line_item", "amount")
+    implied = only_if("abs(rest) <= abs(amount)", f"CAST(abs(amount) - abs(rest) AS {AMOUNT})")
+    is_cost = f"line_item IN ({quoted_list(label for label, figure in beside.items() if figure.is_cost)})"
+    values = f"transform(concat(stated, transform(remainders, rest -> {implied})), v -> IF({is_cost}, -abs(v), v))"
     return (
-        notes.select("*", *named(month_range=first_month_range("note"), numbers=numbers))
-        .select("*", *named(text=f"translate({best_number}, '$,', '')"))
-        .select(*WORKBOOK, "row_idx", "note", reading)
-        .dropna()
-        .selectExpr("*", "figure AS line_item", f"IF(figure IN ({costs}), -abs(value), value) AS amount")
-        .groupBy(*WORKBOOK_MONTH, "line_item")
-        .agg(*named(amount="max_by(amount, row_idx)", note="max_by(note, row_idx)"))
+        notes.join(own_lines, [*WORKBOOK_MONTH, "line_item"], "left")
+        .select("*", evaluated_once(readings=f"array_distinct({values})"))
+        .where("period IS NOT NULL AND size(readings) = 1 AND get(readings, 0) IS NOT NULL")
+        .groupBy(*WORKBOOK_MONTH, *named(line_item=translated("line_item", labels)))
+        .agg(*named(amount="max_by(readings[0], row_idx)", note="max_by(note, row_idx)"))
     )
 
 
-def _mentions(text: str, words: str) -> str:
-    pattern = rf"(?i)\b(?:{words})\b"
-    return f"{text} RLIKE {quoted(pattern)}"
+def _amounts_in(phrases: tuple[str, ...]) -> str:
+    """An array of the number in every place where the ``prose`` has one of the phrases."""
+    patterns = [_NOT_DENIED + phrase.replace("{amount}", _AMOUNT).replace("{money}", _MONEY) for phrase in phrases]
+    found = [f"regexp_extract_all(prose, {quoted(pattern)}, 1)" for pattern in patterns]
+    texts = f"transform(concat({', '.join(['CAST(array() AS ARRAY<STRING>)', *found])}), t -> translate(t, '$,', ''))"
+    return f"transform({texts}, t -> {number('t')})"
 
 
 def with_noted_figures(statements: DataFrame, figures: DataFrame) -> DataFrame:
