@@ -25,8 +25,6 @@ _FEATURES = {
     "regularity": "recent_rows / (months_between(period_start, recent_since) + 1)",
     "novelty": "1 / recent_rows",
 }
-# With fewer examples of either outcome than this, the model is just the overall lapse rate.
-_MIN_PER_OUTCOME = 10
 
 
 def lapse_examples(sku_history: DataFrame, run_history: DataFrame) -> DataFrame:
@@ -58,11 +56,12 @@ class LapseModel:
     def train(cls, examples: DataFrame, before: date) -> "LapseModel":
         """Fit to the examples whose outcome was known before ``before``. Pass staged examples.
 
+        If only one outcome ever occurs, no feature can tell the two apart, and the model is its smoothed rate.
         Weights are rounded, so that the order in which tasks add up their sums does not show in the scores.
         """
         training = examples.where(F.col("next_month") < before).selectExpr(*_FEATURES, "double(lapsed) AS label")
         lapsed, kept = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        if min(lapsed, kept) < _MIN_PER_OUTCOME:
+        if not (lapsed and kept):
             return cls(math.log((lapsed + 1) / (kept + 1)))
         vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
         fit = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(vectors)
