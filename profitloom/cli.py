@@ -81,7 +81,7 @@ class Commands:
         if table == "arrivals":
             await_all(ArrivalBoard(self.spark, root).follow(tables.stream("landed_files"), every))
         elif table == "totals":
-            await_all(*ControlTotals(self.spark, root).follow(tables.stream("sku_rows"), tables.sheet_rows, every))
+            await_all(*ControlTotals(self.spark, root).follow(tables.stream("sku_rows"), tables, every))
         elif table == "exposure":
             await_all(UnsettledExposure(self.spark, root).follow(tables.stream("quality_rows"), Landing(tables), every))
         else:

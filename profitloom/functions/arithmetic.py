@@ -38,8 +38,21 @@ def demagnified(value: str, places: int) -> str:
 
 
 def decimal_ratio(numerator: str, denominator: str, places: int) -> str:
-    """The quotient as a decimal of any size, rounded half-even; null at a zero divisor."""
-    return demagnified(f"try_divide({magnified(numerator)}, {denominator})", places)
+    """The exact quotient as a decimal, rounded half-even to at most six places; null at a zero divisor.
+
+    Counted in its last place, the quotient is an even number and a rest below two. The rest is only compared, never
+    divided, so no digit is lost before the rounding.
+    """
+    scaled, divisor = f"(({numerator}) * {10**places}BD)", f"({denominator})"
+    rest = f"try_mod({scaled}, 2 * {divisor})"
+    steps = f"int(2 * abs({rest}) > abs({divisor})) + int(2 * abs({rest}) >= 3 * abs({divisor}))"
+    units = f"try_divide({scaled} - {rest}, {divisor}) + IF(({rest} < 0) = ({divisor} < 0), 1, -1) * ({steps})"
+    return f"CAST(CAST({units} AS DECIMAL(32, 0)) * 1E-{places}BD AS DECIMAL(32, {places}))"
+
+
+def rounded_percent(part: str, whole: str) -> str:
+    """``part`` as a percentage of ``whole``, exactly rounded half-even to hundredths."""
+    return decimal_ratio(f"100 * ({part})", whole, 2)
 
 
 def share_of(amount: str, share: object) -> str:

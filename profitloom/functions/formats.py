@@ -24,12 +24,18 @@ _NEXT_NON_FINITE = rf'\G((?:[^"NI-]++|-(?!I)|{_JSON_STRING})*+)(?:NaN|-?Infinity
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
-def csv_records(text: str, fields: Sequence[str]) -> str:
-    """An array with a struct of texts per record, by the file's own header. Empty cells and absent fields are null."""
+def csv_records(text: str, fields: Sequence[str], members: bool = False) -> str:
+    """An array with a struct of texts per record, by the file's own header. Empty cells and absent fields are null.
+
+    With ``members``, the struct also lists all cells by their header as ``key`` and ``value``.
+    """
     places = f"transform(array({quoted_list(fields)}), f -> size(header) - int(array_position(reverse(header), f)))"
     cell = "IF(places[{0}] < size(header) AND get(cells, places[{0}]) != '', get(cells, places[{0}]), NULL)"
-    row = record(**{field: cell.format(number) for number, field in enumerate(fields)})
-    rows = f"transform(slice(lines, 2, size(lines)), line -> {let('cells', _csv_cells('line'), row)})"
+    columns = {field: cell.format(number) for number, field in enumerate(fields)}
+    if members:
+        member = record(key="name", value="IF(get(cells, n) != '', get(cells, n), NULL)")
+        columns["members"] = f"transform(header, (name, n) -> {member})"
+    rows = f"transform(slice(lines, 2, size(lines)), line -> {let('cells', _csv_cells('line'), record(**columns))})"
     with_header = let("header", _csv_cells("get(lines, 0)"), let("places", places, rows))
     return let("lines", f"regexp_extract_all({text}, {quoted(_CSV_RECORD)}, 0)", with_header)
 
@@ -65,12 +71,28 @@ def numbers_as_written(json: str) -> str:
 def json_as(text: str, data_type: str) -> str:
     """The JSON text as a value of exactly this shape; null if it is cut off, trails on, or is shaped otherwise.
 
-    On its own ``from_json`` accepts an object for a list and ignores what follows the first value. Inside an envelope
-    with a closing field, it can do neither.
+    On its own ``from_json`` accepts an object for a list and ignores what follows the first value. So the text is put
+    in an envelope, which must come back with just its own two members. They are named by the text's hash, which the
+    text cannot forge.
     """
-    envelope = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
-    parsed = f"from_json({envelope}, {quoted(f'value {data_type}, closed BOOLEAN, damage STRING')}, {_STRICT_JSON})"
-    return let("parsed", parsed, only_if("parsed.closed AND parsed.damage IS NULL", "parsed.value"))
+    envelope = """concat('{"envelope":{"', seal, '":', json, ',"end', seal, '":null}}')"""
+    schema = quoted(f"envelope MAP<STRING, {data_type}>, damage STRING")
+    intact = "parsed.damage IS NULL AND map_keys(parsed.envelope) = array(seal, concat('end', seal))"
+    value = only_if(intact, "map_values(parsed.envelope)[0]")
+    opened = let("parsed", f"from_json({envelope}, {schema}, {_STRICT_JSON})", value)
+    return let("json", text, let("seal", "hex(xxhash64(json))", opened))
+
+
+def json_string(text: str) -> str:
+    """A text, or null, written as JSON."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def json_with(json_object: str, fields: str) -> str:
+    """A compact JSON object with the fields of a struct added at its end."""
+    added = f"to_json({fields})"
+    joined = f"concat(left({json_object}, length({json_object}) - 1), ',', substr({added}, 2))"
+    return f"IF({json_object} = '{{}}', {added}, {joined})"
 
 
 def objects_only(array: str) -> str:

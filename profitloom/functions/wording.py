@@ -16,6 +16,7 @@ _STYLES = {
     "+points": "concat(IF({0} < 0, '', '+'), format_number({0}, 2), ' points')",
     "share": "concat(format_number(100 * {0}, 1), '%')",
     "count": "format_number({0}, '#,##0.##')",
+    "exact": "format_number({0}, '0.######')",
     "month": "date_format({0}, 'MMMM yyyy')",
     "lens": "IF({0} = 'mom', 'the month before', 'a year before')",
     "words": "regexp_replace({0}, '[^A-Za-z0-9]+', ' ')",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.arithmetic import change, demagnified, magnified, percent, two_places
+from profitloom.functions.arithmetic import change, demagnified, magnified, rounded_percent, two_places
 from profitloom.functions.sql import named, only_if, quoted_list, record
 from profitloom.layout import BRIDGE_HEADERS, RUN
 from profitloom.operators.runs import LENS_FLAGS, per_lens
@@ -32,7 +32,7 @@ def cost_residual(baseline: str) -> str:
 def bridge_steps(baseline: str, lens: str) -> str:
     """An array of how far each money line moved profit, in cents; on the ``mom`` lens also as a share of the move."""
     step = change("current[label]", f"{baseline}[label]")
-    share = only_if(f"{lens} = 'mom'", two_places(percent(step, line_change("profit", baseline))))
+    share = only_if(f"{lens} = 'mom'", rounded_percent(step, line_change("profit", baseline)))
     entry = record(line="label", delta=two_places(step), pct_of_profit_delta=share)
     return f"transform({_BRIDGE_LABELS}, label -> {entry})"
 
@@ -42,28 +42,48 @@ def revenue_bridge(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_P
 
     For SKUs that sold on both sides, the pivot is this month's units at the baseline's prices: volume is the way
     from baseline gross to that figure, and price is the rest of the way to current gross.
+
+    The pivot is summed as a whole part and a fraction, so that it stays exact up to 10^26 and more. Beyond what a
+    decimal holds, the two effects are as near as a double gets; no figure of one shop can fail the job.
     """
     key = [*RUN, "lens"]
     continuing = "active AND baseline_units > 0"
+    product, divisor = "try_multiply(units * 1000000, baseline_gross)", "(baseline_units * 1000000)"
+    pivot = named(
+        rest=only_if(continuing, f"{product} % {divisor}"), whole=f"try_divide({product} - rest, {divisor})"
+    )
     parts = {
         "kept_before": only_if(continuing, "baseline_gross"),
-        "kept_at_old_prices": only_if(continuing, f"{magnified('units')} * baseline_gross / baseline_units"),
+        "pivot_whole": "whole",
+        "pivot_fraction": f"{magnified('rest')} / {divisor}",
+        "rough_pivot": only_if(continuing, "double(units) * double(baseline_gross) / double(baseline_units)"),
         "kept_now": only_if(continuing, "gross"),
         "new_effect": only_if("active AND baseline_units IS NULL", "gross"),
         "lapsed_effect": only_if("NOT active", "-baseline_gross"),
     }
     sums = (
         per_lens(panel, baseline_units="{lens}_units", baseline_gross="{lens}_gross")
+        .select("*", *pivot)
         .groupBy(*key)
-        .agg(*named(**{name: f"sum({part})" for name, part in parts.items()}))
+        .agg(
+            *named(**{name: f"try_sum({part})" for name, part in parts.items()}),
+            *named(overflows=f"count_if({continuing}) > IF(try_sum(whole) IS NULL, 0, count(whole))"),
+        )
     )
-    # Thirds that add up to an exact half miss it in their last places, so those are dropped before the real rounding.
-    pivot = "round(kept_at_old_prices, 3)"
+
+    def beyond(amount: str) -> tuple[str, str]:
+        """The pivot less an amount, and the part of that which their fractions make up."""
+        # Thirds that add up to an exact half miss it in their last places, so those go before the real rounding.
+        fraction = demagnified(f"round(pivot_fraction, 3) - {magnified(f'{amount} % 1')}", 6)
+        exact = only_if("overflows IS NOT TRUE", f"try_add(pivot_whole, {amount} % 1 - {amount} + {fraction})")
+        return f"ifnull(double({exact}), rough_pivot - double({amount}))", fraction
+
+    (volume, volume_fraction), (above_now, price_fraction) = beyond("kept_before"), beyond("kept_now")
     effects = named(
         total_change="kept_now - kept_before + new_effect + lapsed_effect",
-        volume_effect=demagnified(f"{pivot} - {magnified('kept_before')}", 6),
-        price_effect=demagnified(f"{magnified('kept_now')} - {pivot}", 6),
-        residual="total_change - volume_effect - price_effect - new_effect - lapsed_effect",
+        volume_effect=volume,
+        price_effect=f"0D - {above_now}",
+        residual=f"kept_now % 1 - kept_before % 1 - {volume_fraction} + {price_fraction}",
         reconciles=f"abs(residual) <= {policy.tie_tolerance}",
     )
     lenses = per_lens(runs.select(*RUN, *LENS_FLAGS)).join(sums, key, "left").fillna(0, list(parts))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.arithmetic import change, percent, ratio, share_of
-from profitloom.functions.sql import named, only_if, total
+from profitloom.functions.sql import named, only_if, quoted_list, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, LENSES, RUN
-from profitloom.operators.runs import LENS_FLAGS, SIDES, TWIN, per_lens, sides_of
+from profitloom.operators.runs import LENS_FLAGS, SIDES, TWIN, UNDATED, per_lens, sides_of
 from profitloom.operators.sku_sheet import (
     facts_of_many_sides,
     first_on_sheet,
@@ -34,15 +34,15 @@ def _side_sum(side: str, amount: str) -> str:
 
 
 def _amounts_by_side(
-    sku_rows: DataFrame, sides: DataFrame, current_only: Collection[str], descriptive: Collection[str]
+    sku_rows: DataFrame, sides: DataFrame, current_only: Collection[str], descriptive: Collection[str], whole: list[str]
 ) -> DataFrame:
-    """Typed rows that add up to each side's facts."""
+    """Typed rows that add up to each side's facts. The sides in ``whole`` keep even their dormant rows."""
     amounts = [*HEADLINE_AMOUNTS, *current_only]
     if not fits_broadcast(sides):
-        rows = sku_rows if descriptive else without_dormant(sku_rows, amounts)
+        rows = sku_rows if whole else without_dormant(sku_rows, amounts)
         return facts_of_many_sides(rows, sides, amounts, descriptive).withColumn("row_idx", F.lit(0))
     rows = rows_of_few_sides(sku_rows, sides)
-    rows = without_dormant(rows, amounts, unless="side = 'current'" if descriptive else "false")
+    rows = without_dormant(rows, amounts, unless=f"side IN ({quoted_list(whole)})" if whole else "false")
     # Blanking the other sides' cells in the columns that only the current side needs saves parsing them.
     return with_amounts(rows.withColumns({name: F.expr(_on_side("current", name)) for name in current_only}), amounts)
 
@@ -59,11 +59,14 @@ def sku_panel(
     ``units``, ``gross``, ``profit``, ``active`` and the requested ``amounts`` are the current fact's, and so are the
     ``descriptive`` columns if it is active. ``mom_units``, ``yoy_gross`` and so on are an active baseline fact's, and
     ``twin_units`` and so on the twin's, active or not. ``compared`` marks the SKUs that sold now or in a baseline.
+    An ``UNDATED`` side gives a column of its name, which says whether the SKU has such a row.
     """
     lenses = [lens for lens in LENSES if lens in sides]
     sold = {side: f"{_side_sum(side, 'units')} > 0" for side in SIDES}
     twin = {f"{TWIN}_{amount}": _side_sum(TWIN, amount) for amount in HEADLINE_AMOUNTS if TWIN in sides}
+    undated = {side: f"bool_or(side = '{side}')" for side in UNDATED if side in sides}
     figures = named(
+        **undated,
         **{column: only_if(sold["current"], first_on_sheet(column, "side = 'current'")) for column in descriptive},
         **{amount: _side_sum("current", amount) for amount in (*HEADLINE_AMOUNTS, *amounts)},
         **{
@@ -75,8 +78,9 @@ def sku_panel(
         active=f"ifnull({sold['current']}, false)",
         compared=f"ifnull({' OR '.join(sold[side] for side in ('current', *lenses))}, false)",
     )
-    rows = _amounts_by_side(sku_rows, sides_of(runs, sides), amounts, descriptive)
-    notable = " OR ".join(["compared", *(f"{amount} != 0" for amount in ("gross", "profit", *twin))])
+    whole = [*undated, "current"] if descriptive else list(undated)
+    rows = _amounts_by_side(sku_rows, sides_of(runs, sides), amounts, descriptive, whole)
+    notable = " OR ".join(["compared", *undated, *(f"{amount} != 0" for amount in ("gross", "profit", *twin))])
     return rows.groupBy(*RUN, *LENS_FLAGS, "sku").agg(*figures).where(notable)
 
 
@@ -102,7 +106,7 @@ def run_totals(facts: DataFrame) -> DataFrame:
     baselines = {f"{lens}_{amount}" for lens in LENSES for amount in HEADLINE_AMOUNTS}
     sums = {f"total_{name}": total(name, "active") for name in facts.columns if name in ADDITIVE_HEADERS}
     sums |= {f"total_{name}": total(name) for name in facts.columns if name in baselines}
-    return facts.groupBy(*RUN).agg(*named(total_skus="count(*)", **sums))
+    return facts.groupBy(*RUN).agg(*named(**sums))
 
 
 def with_gate(runs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

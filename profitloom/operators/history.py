@@ -70,7 +70,15 @@ def _last_months(rows: DataFrame, series: tuple[str, ...], before: date, months:
 
 
 def sku_history_before(sku_history: DataFrame, before: date, months: int) -> DataFrame:
-    """Each SKU's last stored rows before a month. The window counts the SKU's own rows, so it skips idle months."""
+    """Each SKU's last stored rows before a month. The window counts the SKU's own rows, so it skips idle months.
+
+    Of several rows for one month, only the one with the greatest ``row_id`` counts.
+    """
+    if "row_id" in sku_history.columns:
+        key = (*ITEM, "period_start")
+        figures = ", ".join(column for column in sku_history.columns if column not in key)
+        latest = sku_history.groupBy(*key).agg(*named(latest=f"max_by(struct({figures}), row_id)"))
+        sku_history = latest.select(*key, "latest.*")
     return _last_months(sku_history, ITEM, before, months, "point_no")
 
 

@@ -139,20 +139,29 @@ def sheet_presence(files: DataFrame, sheet_rows: DataFrame, sku_rows: DataFrame,
     )
 
 
-def with_load_outcome(workbooks: DataFrame, sku_rows: DataFrame) -> DataFrame:
-    """Add each validated file's ``outcome``: ``loaded``, or the first fault that a reader would run into."""
-    undated = sku_rows.where(f"sku IS NOT NULL AND NOT {has_month_range('date_range')}")
+def with_sheet_outcome(workbooks: DataFrame) -> DataFrame:
+    """Add each validated file's ``outcome`` as far as it shows without its SKU rows; see ``considering_dates``."""
     outcome = f"""CASE
         WHEN status != 'valid' THEN status
         WHEN NOT {lists_sheet(quoted(SKU_SHEET))} THEN 'missing_sheet'
         WHEN header_row IS NULL THEN 'no_header'
         WHEN size(missing_required) > 0 THEN 'missing_column'
-        WHEN undated_rows > 0 THEN 'bad_date_range'
         WHEN NOT has_summary_header THEN 'no_summary_header'
         ELSE 'loaded'
     END"""
-    inspected = workbooks.join(undated.groupBy(*WORKBOOK).agg(*named(undated_rows="count(*)")), list(WORKBOOK), "left")
-    return inspected.select(*workbooks.columns, *named(outcome=outcome))
+    return workbooks.select("*", *named(outcome=outcome))
+
+
+def considering_dates(outcome: str, has_undated_rows: str) -> str:
+    """An outcome once it is known whether a SKU row names no month, which a reader meets before the Summary."""
+    return f"IF({has_undated_rows} AND {outcome} IN ('loaded', 'no_summary_header'), 'bad_date_range', {outcome})"
+
+
+def with_load_outcome(workbooks: DataFrame, sku_rows: DataFrame) -> DataFrame:
+    """Add each validated file's ``outcome``: ``loaded``, or the first fault that a reader would run into."""
+    undated = sku_rows.where(f"sku IS NOT NULL AND NOT {has_month_range('date_range')}").groupBy(*WORKBOOK).count()
+    inspected = with_sheet_outcome(workbooks).join(undated, list(WORKBOOK), "left")
+    return inspected.select(*workbooks.columns, *named(outcome=considering_dates("outcome", "count > 0")))
 
 
 def operator_notes(files: DataFrame) -> DataFrame:

@@ -1,70 +1,45 @@
-"""A shop's monthly report in Markdown, written from its slim document by fixed rules.
+"""A shop's monthly report in Markdown, written from its package by fixed rules.
 
-The document is the only source of figures, so the same package always gives the same report and nothing in it can be
-made up. What the package lacks is said, not filled in.
+The package is the only source of figures, so it always gives the same report and nothing in that can be made up. What
+the package lacks is said, never taken for a clean result, and a list that is cut says how long it is.
 """
 
 from pyspark.sql import DataFrame
 
 from profitloom.functions.cells import trimmed
-from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, record, switch, translated
+from profitloom.functions.formats import standard_json
+from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, translated
 from profitloom.functions.wording import each, sentence
 from profitloom.layout import LENSES, RUN
-from profitloom.operators.rules import SEVERITIES
-from profitloom.package_format import PACKAGE_PART
+from profitloom.operators.findings import MOST_URGENT_FIRST, stacked
 
-MAX_ACTIONS = 8
 _LIST_ROWS = 10
+_WATCHLIST_ROWS = 20
 
 _TOTALS = """STRUCT<gross DOUBLE, profit DOUBLE, units DOUBLE, profit_margin_pct DOUBLE, ad_cost DOUBLE,
     ad_pct_of_gross DOUBLE, affiliate_pct_of_gross DOUBLE, refund_rate_pct DOUBLE>"""
 _CHANGES = f"STRUCT<gross_pct DOUBLE, units_pct DOUBLE, margin_pts DOUBLE, baseline {_TOTALS}>"
 _BRIDGE = "ARRAY<STRUCT<delta DOUBLE, line STRING>>"
-_SKUS = """ARRAY<STRUCT<profit DOUBLE, sku STRING, name STRING, theme STRING, profit_delta DOUBLE, mom_delta DOUBLE,
-    yoy_delta DOUBLE>>"""
-_DOCUMENT = f"""
-    schema_version STRING,
-    meta STRUCT<source_file STRING, generated_at STRING>,
-    channel STRUCT<current {_TOTALS}, mom {_CHANGES}, yoy {_CHANGES}, bridge_mom {_BRIDGE}, bridge_yoy {_BRIDGE}>,
-    anomalies ARRAY<STRUCT<sku STRING, kind STRING, severity STRING, reason STRING, evidence STRING>>,
-    pipeline_warnings ARRAY<STRUCT<code STRING, severity STRING, message STRING, affects STRING, phrasing_hint STRING>>,
-    loader_flags ARRAY<STRUCT<code STRING, subject STRING, severity STRING>>,
-    context_md STRING,
-    historical STRUCT<n_periods INT, by_sku ARRAY<STRUCT<points ARRAY<STRUCT<profit DOUBLE>>>>>,
-    ranked STRUCT<mom_winners {_SKUS}, mom_losers {_SKUS}, yoy_winners {_SKUS}, yoy_losers {_SKUS},
-        top_profit_current {_SKUS}, loss_makers_current {_SKUS}, structural_movers {_SKUS}>"""
+_CHANNEL = f"current {_TOTALS}, mom {_CHANGES}, yoy {_CHANGES}, bridge_mom {_BRIDGE}, bridge_yoy {_BRIDGE}"
 
 _BASELINES = {"mom": "the month before", "yoy": "a year before"}
 _PROFIT_COLUMNS = {"SKU": "{r.sku:cell}", "Name": "{r.name:cell}", "Profit": "{r.profit:money}"}
-
-# What a flag saw: its own sentence, or else its evidence with the JSON punctuation taken out.
-_FINDING = """coalesce(
-    r.reason,
-    IF(startswith(r.evidence, '{'),
-        concat('Seen: ', replace(translate(r.evidence, '_:{}"', '  '), ',', ', '), '.'),
-        r.evidence),
-    'The package gives no evidence.')"""
-
-# Who should look into each kind of flag, and how.
-_NEXT_STEPS = {
-    "both_lenses_down": "Merchandising: check stock, price and listing, then decide between a relaunch and an exit.",
-    "quiet_yoy_decline": "Merchandising: find out what it had last year that it lacks now.",
-    "lens_divergence": "Merchandising: hold the month against the season before changing anything.",
-    "profit_margin_drop": "Finance: find the cost or fee line that grew, and reprice if it will last.",
-    "ad_efficiency": "Marketing: cut or pause the ads until they clear their break-even return.",
-    "high_gross_low_margin": "Pricing: raise the price or renegotiate the cost; the volume is there.",
-    "cost_setup_error": "Operations: correct the unit cost, or the error returns every month.",
-    "margin_below_trailing": "Finance: compare its cost lines with those of its last months.",
-    "ad_share_above_trailing": "Marketing: check whether the extra ad money brought extra sales.",
+# The section that lists each kind of flag; declines are on the watchlist.
+_FLAG_TOPICS = {
+    "ad_efficiency": "ads",
+    "profit_margin_drop": "costs",
+    "high_gross_low_margin": "costs",
+    "cost_setup_error": "costs",
+    "below_historical_avg": "costs",
 }
-_LOADER_FINDINGS = {
-    "missing_component": "A component is missing or empty, so its section is short",
-    "schema_version_missing": "The package states no format version",
-    "schema_version_unsupported": "The package is in a format version that may be read wrongly",
-    "anomaly_evidence_text": "A flag gives its evidence as prose that cannot be traced",
-    "unknown_dq_code": "A warning has a code that this format does not explain",
-    "internal_inconsistency": "A stated change disagrees with the package's own totals",
+_COMPONENT_NAMES = {
+    "sku_metrics_current": "current SKU table",
+    "sku_comparisons_mom": "monthly SKU comparison",
+    "sku_comparisons_yoy": "yearly SKU comparison",
+    "anomaly_flags": "flag file",
+    "data_quality_warnings": "warning file",
 }
+_SKU_TABLES = tuple(name for name in _COMPONENT_NAMES if name.startswith("sku_"))
 
 
 def _paragraphs(*texts: str) -> str:
@@ -112,30 +87,34 @@ def _comparison(lens: str) -> str:
         change=_profit_change(lens),
     )
     bridge = _chart(f"bridge_{lens}", f"From the profit of {_BASELINES[lens]} to this month's")
-    return _paragraphs(only_if(f"channel.{lens} IS NOT NULL", text), bridge)
+    return _paragraphs(f"IF(channel.{lens} IS NULL, 'The package has no such comparison.', {text})", bridge)
 
 
-def _movers(side: str, test: str) -> list[str]:
-    columns = {"SKU": "{r.sku:cell}", "Theme": "{r.theme:cell}", "Profit change": "{r.profit_delta:+money}"}
-    return [
-        _table(f"Against {baseline}:", f"filter(ranked.{lens}_{side}, m -> m.profit_delta {test})", columns)
-        for lens, baseline in _BASELINES.items()
-    ]
+def _with_gaps(text: str, none_found: str, *components: str) -> str:
+    """The text and which of the components it rests on are missing. Only if none is can it say ``none_found``."""
+    missing = f"array_except(array({quoted_list(components)}), supplied)"
+    names = each(missing, "c", translated("c", _COMPONENT_NAMES), " and no ")
+    gaps = sentence("The package has no {names}, so findings may be missing here.", names=names)
+    return f"ifnull({_paragraphs(text, only_if(f'size({missing}) > 0', gaps))}, {quoted(none_found)})"
 
 
-def _flags(*kinds: str) -> str:
-    """The most severe flags of some kinds, and how many there are in all."""
-    flags = f"filter(flags, f -> f.kind IN ({quoted_list(kinds)}))"
-    lead = sentence("Flags raised: {raised:count}.\n\n", raised=" + ".join(f"{kind}_flags" for kind in kinds))
-    listed = _bullets(f"slice({flags}, 1, {_LIST_ROWS})", "{r.sku:cell}: {seen:cell}", seen=_FINDING)
-    return f"concat({lead}, {listed})"
+def _flags(topic: str) -> str:
+    """The most urgent flags on a topic, and how many there are in all."""
+    flags = f"filter(flags, f -> f.topic = '{topic}')"
+    lead = sentence(
+        "Flags raised: {raised:count}; shown by severity and money at stake: {shown:count}.\n\n",
+        raised=f"{topic}_flags",
+        shown=f"size({flags})",
+    )
+    return f"concat({lead}, {_bullets(flags, '{r.sku:cell}: {r.saw:cell}')})"
 
 
 def _summary() -> str:
     headline = sentence(
         "The shop sold {channel.current.units:count} units for {channel.current.gross:money} and kept "
         "{channel.current.profit:money}, a margin of {channel.current.profit_margin_pct:pct}. "
-        "Flags: {flag_count:count}. Caveats: {caveats:count}."
+        "Flags: {raised:count}. Caveats: {size(disclosures):count}.",
+        raised=only_if("array_contains(supplied, 'anomaly_flags')", "ifnull(flag_count, 0)"),
     )
     return _paragraphs("concat('**', verdict, '**')", headline)
 
@@ -150,7 +129,8 @@ def _snapshot() -> str:
         "Affiliates": "{r.affiliate_pct_of_gross:pct}",
         "Refunds": "{r.refund_rate_pct:pct}",
     }
-    return _table("Rates are shares of gross.", "array_compact(array(channel.current))", columns)
+    table = _table("Rates are shares of gross.", "array_compact(array(channel.current))", columns)
+    return f"ifnull({table}, 'The package gives no totals.')"
 
 
 def _trend() -> str:
@@ -158,27 +138,37 @@ def _trend() -> str:
         "Over up to {months:count} stored months, profit ended higher than it began for {risen:count} SKUs and lower "
         "for {fallen:count}."
     )
-    return _paragraphs(only_if("months > 1", text), _chart("trend", "Monthly profit of the top SKUs"))
+    reading = f"IF(months > 1, {text}, 'There is too little history to show a trend.')"
+    return _paragraphs(reading, _chart("trend", "Monthly profit of the top SKUs"))
 
 
 def _winners() -> str:
-    best = _table("The most profitable:", "ranked.top_profit_current", _PROFIT_COLUMNS)
-    return _paragraphs(*_movers("winners", "> 0"), best)
+    columns = {"SKU": "{r.sku:cell}", "Theme": "{r.theme:cell}", "Profit change": "{r.profit_delta:+money}"}
+    gains = [
+        _table(f"Against {baseline}:", f"filter(winners, w -> w.lens = '{lens}')", columns)
+        for lens, baseline in _BASELINES.items()
+    ]
+    text = _paragraphs(*gains, _table("The most profitable:", "best", _PROFIT_COLUMNS))
+    return _with_gaps(text, "No SKU gained materially.", *_SKU_TABLES)
 
 
 def _watchlist() -> str:
-    both_deltas = {"SKU": "{r.sku:cell}", "On the month": "{r.mom_delta:+money}", "On the year": "{r.yoy_delta:+money}"}
-    return _paragraphs(
-        *_movers("losers", "< 0"),
-        _table("Where the month and the year disagree:", "ranked.structural_movers", both_deltas),
-        only_if("loss_count > 0", sentence("SKUs that lost money: {loss_count:count}.")),
-        _table("The largest losses:", "losses", _PROFIT_COLUMNS),
-    )
+    columns = _PROFIT_COLUMNS | {
+        "On the month": "{r.mom_delta:+money}",
+        "On the year": "{r.yoy_delta:+money}",
+        "Pattern": "{r.pattern:words}",
+        "Why": "{r.why}",
+    }
+    count = sentence("SKUs to watch: {watched:count}; shown by largest fall or loss: {size(watch):count}.")
+    table = _table("A soft month is down only on the month; a lasting decline on the year too.", "watch", columns)
+    text = _paragraphs(only_if("watched > 0", count), table)
+    return _with_gaps(text, "No SKU fell materially or lost money.", *_SKU_TABLES, "anomaly_flags")
 
 
 def _advertising() -> str:
     text = sentence("Ads cost {channel.current.ad_cost:money}, or {channel.current.ad_pct_of_gross:pct} of gross.")
-    return _paragraphs(only_if("channel.current.ad_cost IS NOT NULL", text), _flags("ad_efficiency"))
+    cost = f"IF(channel.current.ad_cost IS NULL, 'The package gives no ad cost.', {text})"
+    return _paragraphs(cost, _with_gaps(_flags("ads"), "No ad spending was flagged.", "anomaly_flags"))
 
 
 def _costs() -> str:
@@ -191,22 +181,27 @@ def _costs() -> str:
         )
         for lens, baseline in _BASELINES.items()
     ]
-    return _paragraphs(*tables, _flags("profit_margin_drop", "high_gross_low_margin", "cost_setup_error"))
+    has_bridge = " OR ".join(f"array_size(channel.bridge_{lens}) > 0" for lens in LENSES)
+    nothing = f"IF({has_bridge}, 'No cost line grew.', 'The package has no bridge of its cost lines.')"
+    flagged = _with_gaps(_flags("costs"), "No margin was flagged.", "anomaly_flags")
+    return _paragraphs(f"ifnull({_paragraphs(*tables)}, {nothing})", flagged)
 
 
 def _caveats() -> str:
-    warnings = _bullets(
-        "pipeline_warnings",
-        "**{r.code:words}** ({r.severity:cell}): {text:cell} It affects {r.affects:cell}.",
-        text="concat_ws(' ', r.message, r.phrasing_hint)",
-    )
-    finding = f"concat_ws(': ', {translated('r.code', _LOADER_FINDINGS)}, nullif(r.subject, ''))"
-    return _paragraphs(warnings, _bullets("loader_flags", "{text:cell} ({r.severity}).", text=finding))
+    severity = "ifnull(concat(' (', r.severity, ')'), '')"
+    affects = "ifnull(concat(' It affects ', r.affects, '.'), '')"
+    caveat = "**{r.code:words}**{severity:cell}: {r.message:cell}{affects:cell}"
+    listed = _bullets("disclosures", caveat, severity=severity, affects=affects)
+    return _with_gaps(listed, "None.", "data_quality_warnings")
 
 
 def _action_plan() -> str:
-    action = "**[{upper(r.severity):cell}] {r.sku:cell}: {r.kind:words}.** {seen:cell}\n  - {step}"
-    return _bullets("planned", action, seen=_FINDING, step=translated("r.kind", _NEXT_STEPS))
+    action = (
+        "**[{upper(r.severity):cell}] {r.sku:cell}: {r.kind:words}.** {r.what_we_saw:cell}\n"
+        "  - {r.owner_hint}: {r.do_this}\n  - {r.expected_impact}"
+    )
+    rest = only_if("not_shown > 0", sentence("Further flags that are not shown: {not_shown:count}."))
+    return _with_gaps(_paragraphs(_bullets("planned", action), rest), "No flag calls for action.", "anomaly_flags")
 
 
 def _notes() -> str:
@@ -219,82 +214,94 @@ def _notes() -> str:
     return _paragraphs(source, only_if("context != ''", note))
 
 
-def _sections() -> dict[str, tuple[str, str]]:
-    """Each section's heading, its text, and what it says when the package has nothing for it."""
+def _sections() -> dict[str, str]:
     return {
-        "Summary": (_summary(), ""),
-        "This month": (_snapshot(), "The package gives no totals."),
-        "Against the month before": (_comparison("mom"), "The package has no monthly comparison."),
-        "Against a year before": (_comparison("yoy"), "The package has no yearly comparison."),
-        "Trend": (_trend(), "There is too little history to show a trend."),
-        "Winners": (_winners(), "No SKU gained materially."),
-        "Watchlist": (_watchlist(), "No SKU fell materially or lost money."),
-        "Advertising": (_advertising(), "The package gives no ad cost."),
-        "Margins and costs": (_costs(), "No cost line grew and no margin was flagged."),
-        "Caveats": (_caveats(), "None."),
-        "Action plan": (_action_plan(), "No flag calls for action."),
-        "Notes": (_notes(), ""),
+        "Summary": _summary(),
+        "This month": _snapshot(),
+        "Against the month before": _comparison("mom"),
+        "Against a year before": _comparison("yoy"),
+        "Trend": _trend(),
+        "Winners": _winners(),
+        "Watchlist": _watchlist(),
+        "Advertising": _advertising(),
+        "Margins and costs": _costs(),
+        "Caveats": _caveats(),
+        "Action plan": _action_plan(),
+        "Notes": _notes(),
     }
 
 
-def _across_parts(parts: DataFrame) -> DataFrame:
-    """Per package, counts of its unlimited lists, its worst ``losses`` and its most severe ``flags`` of each kind.
-
-    The flags are ordered by severity, and one of each kind before a second of any.
-    """
-
-    def count(entries: str, test: str = "true") -> str:
-        return f"sum(size(filter({entries}, e -> {test})))"
-
-    def leading(rows: DataFrame, within: str, order: str) -> DataFrame:
-        turn = f"row_number() OVER (PARTITION BY {', '.join(RUN)}{within} ORDER BY {order})"
-        return rows.select("*", *named(turn=turn)).where(f"turn <= {_LIST_ROWS}")
-
-    move = "try_element_at(e.points, -1).profit - get(e.points, 0).profit"
-    counts = parts.groupBy(*RUN).agg(
-        *named(
-            flag_count=count("anomalies"),
-            **{f"{kind}_flags": count("anomalies", f"e.kind = '{kind}'") for kind in _NEXT_STEPS},
-            loss_count=count("ranked.loss_makers_current"),
-            risen=count("historical.by_sku", f"{move} > 0"),
-            fallen=count("historical.by_sku", f"{move} < 0"),
-            months="max(historical.n_periods)",
-        )
-    )
-    urgency = switch("severity", {level: str(place) for place, level in enumerate(SEVERITIES)}, str(len(SEVERITIES)))
-    flags = parts.selectExpr(*RUN, "inline(anomalies)").where(f"kind IN ({quoted_list(_NEXT_STEPS)})")
-    flags = leading(flags.select("*", *named(urgency=urgency)), ", kind", "urgency, sku, reason, evidence, severity")
-    losses = leading(parts.selectExpr(*RUN, "inline(ranked.loss_makers_current)"), "", "profit, sku, name")
-    flag = record("urgency", "turn", "kind", "sku", "severity", "reason", "evidence")
-    lists = (
-        flags.select(*RUN, *named(flag=flag))
-        .unionByName(losses.select(*RUN, *named(loss=record("profit", "sku", "name"))), allowMissingColumns=True)
-        .groupBy(*RUN)
-        .agg(*named(flags="sort_array(collect_list(flag))", losses="sort_array(collect_list(loss))"))
+def _leading(rows: DataFrame, order: str, count: int, *within: str) -> DataFrame:
+    turn = f"row_number() OVER (PARTITION BY {', '.join([*RUN, *within])} ORDER BY {order})"
+    return rows.select("*", *named(turn=turn)).where(f"turn <= {count}")
+
+
+def contents(
+    *,
+    movers: DataFrame,
+    profits: DataFrame,
+    series: DataFrame,
+    flags: DataFrame,
+    watchlist: DataFrame,
+    actions: DataFrame,
+    caveats: DataFrame,
+    charts: DataFrame,
+) -> DataFrame:
+    """One row per package with the short lists and the counts that its report shows."""
+    flags = flags.select("*", *named(topic=translated("kind", _FLAG_TOPICS)))
+    why = "concat(replace(replace(reasons, ',', ', '), '_', ' '), IF(low_volume, '; low volume', '')) AS why"
+    winners = movers.where("list_name = 'winners' AND profit_delta > 0")
+    urgent = _leading(flags.dropna(subset="topic"), MOST_URGENT_FIRST, _LIST_ROWS, "topic")
+    lists = {
+        "winners": (winners, "list_rank, lens, sku, theme, profit_delta"),
+        "best": (profits.where("list_name = 'top_profit'"), "list_rank, sku, name, profit"),
+        "flags": (urgent, "turn, topic, sku, saw"),
+        "watch": (
+            _leading(watchlist, "least(profit, mom_delta, yoy_delta, -stake) NULLS LAST, sku", _WATCHLIST_ROWS),
+            f"turn, sku, name, profit, mom_delta, yoy_delta, pattern, {why}",
+        ),
+        "planned": (
+            actions.where("action_no > 0"),
+            "action_no, sku, kind, severity, what_we_saw, do_this, owner_hint, expected_impact",
+        ),
+        "disclosures": (caveats, "source != 'package' AS derived, code, subject, severity, affects, message"),
+        "drawn": (charts, "chart"),
+    }
+    entries = [rows.select(*RUN, *named(**{name: f"struct({fields})"})) for name, (rows, fields) in lists.items()]
+    move = "max_by(profit, point_no) - min_by(profit, point_no)"
+    counted = [
+        series.groupBy(*RUN, "sku").agg(*named(move=move, points="count(*)")).drop("sku"),
+        flags.selectExpr(*RUN, "topic", "true AS is_flag"),
+        watchlist.selectExpr(*RUN, "true AS is_watched"),
+        actions.select(*RUN, "not_shown"),
+    ]
+    figures = named(
+        **{name: f"sort_array(collect_list({name}))" for name in lists},
+        **{f"{topic}_flags": f"count_if(topic = '{topic}')" for topic in _FLAG_TOPICS.values()},
+        flag_count="count(is_flag)",
+        watched="count(is_watched)",
+        not_shown="max(not_shown)",
+        risen="count_if(move > 0)",
+        fallen="count_if(move < 0)",
+        months="max(points)",
     )
-    return counts.join(lists, list(RUN), "left")
+    return stacked(entries + counted).groupBy(*RUN).agg(*figures)
 
 
-def write_reports(documents: DataFrame, drawings: DataFrame) -> DataFrame:
-    """One ``report`` per package from the ``slim_json`` of its parts. ``drawings`` lists each package's ``charts``."""
-    parsed = evaluated_once(document=f"from_json(slim_json, {quoted(_DOCUMENT)})")
-    parts = documents.select(*PACKAGE_PART, parsed).select(*PACKAGE_PART, "document.*")
-    sections = [
-        f"concat({quoted(f'## {heading}')}, '\\n\\n', ifnull({text}, {quoted(fallback)}))"
-        for heading, (text, fallback) in _sections().items()
-    ]
-    outline = evaluated_once(
-        title=sentence("Shop {shop_id}: {period:month}"),
-        verdict=_verdict(),
-        caveats="size(pipeline_warnings) + size(loader_flags)",
-        planned=f"slice(ifnull(flags, array()), 1, {MAX_ACTIONS})",
-        context=trimmed("context_md"),
+def write_reports(headers: DataFrame, listed: DataFrame) -> DataFrame:
+    """One ``report`` per package of the inventory ``headers``, from its ``contents``."""
+    parsed = evaluated_once(
+        channel=f"from_json({standard_json('channel')}, {quoted(_CHANNEL)})",
+        meta=f"from_json({standard_json('meta')}, 'source_file STRING, generated_at STRING')",
+        context=trimmed("context"),
     )
-    report = named(actions="size(planned)", report=f"concat('# ', {_paragraphs('title', *sections)}, '\\n')")
+    outline = evaluated_once(title=sentence("Shop {shop_id}: {period:month}"), verdict=_verdict(), charts="drawn.chart")
+    sections = [f"concat({quoted(f'## {heading}')}, '\\n\\n', {text})" for heading, text in _sections().items()]
+    report = f"concat('# ', concat_ws('\\n\\n', title, {', '.join(sections)}), '\\n')"
+    sizes = {"caveats": "size(disclosures)", "actions": "size(planned)"}
     return (
-        parts.where("part = 0")
-        .join(_across_parts(parts), list(RUN), "left")
-        .join(drawings, list(RUN), "left")
+        headers.select(*RUN, "schema_version", "supplied", parsed)
+        .join(listed, list(RUN))
         .select("*", outline)
-        .select(*RUN, "title", "verdict", "caveats", "charts", *report)
+        .select(*RUN, "title", "verdict", "charts", *named(**sizes, report=report))
     )

@@ -11,7 +11,7 @@ from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quo
 from profitloom.layout import HEADLINE_AMOUNTS, LENSES, RUN, WORKBOOK
 from profitloom.operators.package_reader import channel_metrics
 from profitloom.operators.summary import line
-from profitloom.package_format import OPTIONAL_COMPONENTS, PACKAGE_PART, SUPPORTED_VERSIONS
+from profitloom.package_format import OPTIONAL_COMPONENTS, SUPPORTED_VERSIONS
 from profitloom.policy import DEFAULT_POLICY, Policy
 
 # A stated percentage, or a change in margin points, may be this far from what its own totals imply.
@@ -20,11 +20,14 @@ STATED_TOLERANCE = "0.1"
 
 def broken_components(components: DataFrame) -> DataFrame:
     """The files that do not parse to their shape."""
-    return components.where("component IS NOT NULL AND entries IS NULL").select(*PACKAGE_PART, "file_name")
+    return components.where("component IS NOT NULL AND entries IS NULL").select(*RUN, "file_name")
 
 
 def inventory(components: DataFrame) -> DataFrame:
-    """One row per package: whether it loads, which components are ``present``, and how much each holds."""
+    """One row per package: whether it loads, which components are ``supplied`` and not empty, and their sizes.
+
+    The three components that are no lists come along as the texts ``meta``, ``channel`` and ``context``.
+    """
     counted = {
         "sku_count": "sku_metrics_current",
         "mom_count": "sku_comparisons_mom",
@@ -32,9 +35,12 @@ def inventory(components: DataFrame) -> DataFrame:
         "anomalies": "anomaly_flags",
         "warnings": "data_quality_warnings",
     }
+    texts = {"meta": "run_metadata", "channel": "channel_metrics", "context": "report_context"}
     packages = components.groupBy(*RUN).agg(
         *named(
+            **{name: f"max(content) FILTER (WHERE component = '{component}')" for name, component in texts.items()},
             has_channel="bool_or(component <=> 'channel_metrics')",
+            supplied="sort_array(collect_set(component))",
             broken="sort_array(collect_set(component) FILTER (WHERE entries IS NULL))",
             present="sort_array(collect_set(component) FILTER (WHERE entries > 0 AND component != 'channel_metrics'))",
             schema_version="max(fields['package_schema_version']) FILTER (WHERE component = 'run_metadata')",

@@ -1,6 +1,6 @@
 """Parsing the files of analysis packages.
 
-The input has one row per file: ``shop_id``, ``period``, ``part``, ``file_name`` and ``content``.
+The input has one row per file: ``shop_id``, ``period``, ``file_name`` and ``content``.
 """
 
 from collections.abc import Collection, Sequence
@@ -8,37 +8,37 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from profitloom.functions.cells import number
-from profitloom.functions.formats import csv_records, json_as, numbers_as_written, objects_only, standard_json
-from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, record, translated
+from profitloom.functions.formats import (
+    csv_records,
+    json_as,
+    json_string,
+    json_with,
+    numbers_as_written,
+    objects_only,
+    standard_json,
+)
+from profitloom.functions.sql import evaluated_once, let, named, only_if, quoted, quoted_list, record, translated
 from profitloom.layout import LENSES, RUN
-from profitloom.package_format import COMPONENT_FILES, KNOWN_WARNING_CODES, PACKAGE_PART, TABLE_FIELDS, TEXT_FIELDS
+from profitloom.package_format import COMPONENT_FILES, KNOWN_WARNING_CODES, TABLE_FIELDS, TEXT_FIELDS
 
-ALL_TABLE_FIELDS = tuple(dict.fromkeys(field for fields in TABLE_FIELDS.values() for field in fields))
+WHOLE = "whole"
+"""Stands for a record as a JSON object with all its fields, those unknown to the format too."""
 
 _COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.items()} | {
     f"{table}.json": table for table in TABLE_FIELDS
 }
 _OPENS_AN_OBJECT = r"^\s*\{"
-_FLAG_FIELDS = {
-    "sku": "STRING",
-    "theme": "STRING",
-    "kind": "STRING",
-    "pipeline_rule_id": "STRING",
-    "detail": "STRING",
-    "severity": "STRING",
-    "reason": "STRING",
-    "evidence": "VARIANT",
-    "lenses": "VARIANT",
-    "suggested_context": "STRING",
-}
-_WARNING_FIELDS = dict.fromkeys(("code", "severity", "message", "affects"), "STRING")
+_MAY_BE_JSON_VALUE = r"^(?:[-0-9{\[]|true$|false$)"
+_NUMBER_FIELDS = sorted({field for fields in TABLE_FIELDS.values() for field in fields} - TEXT_FIELDS)
+_FLAG_FIELDS = ("sku", "kind", "severity", "reason", "evidence")
+_WARNING_FIELDS = ("code", "severity", "message", "affects")
 _TOTALS = "STRUCT<gross STRING, profit STRING, units STRING, profit_margin_pct STRING>"
 _LENS_BLOCK = f"STRUCT<gross_pct STRING, profit_pct STRING, margin_pts STRING, baseline {_TOTALS}>"
 _BRIDGE = "ARRAY<STRUCT<line STRING, delta STRING>>"
 
 
-def _list_of(fields: dict[str, str]) -> str:
-    return f"ARRAY<STRUCT<{', '.join(f'{name} {data_type}' for name, data_type in fields.items())}>>"
+def _list_of(fields: Sequence[str]) -> str:
+    return f"ARRAY<STRUCT<{', '.join(f'{name} STRING' for name in fields)}>>"
 
 
 def _object_fields(content: str) -> str:
@@ -46,48 +46,78 @@ def _object_fields(content: str) -> str:
     return json_as(numbers_as_written(standard_json(content)), "MAP<STRING, STRING>")
 
 
-def _table_records(fields: Sequence[str]) -> str:
-    shape = _list_of(dict.fromkeys(fields, "STRING"))
-    json = numbers_as_written(standard_json("content"))
+def _json_rows(json: str, shape: str) -> str:
     under_rows, as_list = json_as(json, f"STRUCT<rows {shape}>"), json_as(json, shape)
-    from_json = f"IF(content RLIKE {quoted(_OPENS_AN_OBJECT)}, {under_rows}.rows, {as_list})"
-    texts = f"IF(source_format = 'csv', {csv_records('content', fields)}, {objects_only(from_json)})"
+    return f"IF(content RLIKE {quoted(_OPENS_AN_OBJECT)}, {under_rows}.rows, {as_list})"
+
+
+def _whole_record(members: str) -> str:
+    """The format's texts stay texts and its numbers become numbers. Any other field is what its text spells."""
+    unknown = f"m.key NOT IN ({quoted_list(sorted(TEXT_FIELDS))}) AND m.value RLIKE {quoted(_MAY_BE_JSON_VALUE)}"
+    value = f"""CASE
+        WHEN m.key IN ({quoted_list(_NUMBER_FIELDS)}) THEN string(double({number("m.value")}))
+        WHEN {unknown} AND {json_as("m.value", "STRING")} IS NOT NULL THEN m.value
+    END"""
+    member = f"concat({json_string('m.key')}, ':', coalesce({value}, {json_string('m.value')}))"
+    return f"concat('{{', array_join(transform({members}, m -> {member}), ','), '}}')"
+
+
+def _table_records(wanted: Sequence[str]) -> str:
+    fields = [field for field in wanted if field != WHOLE]
+    from_json = objects_only(_json_rows(numbers_as_written(standard_json("content")), _list_of(fields)))
     typed = {field: f"r.{field}" if field in TEXT_FIELDS else f"double({number(f'r.{field}')})" for field in fields}
+    if WHOLE in wanted:
+        both = record(**{field: f"known.{field}" for field in fields}, members="map_entries(every)")
+        objects = _json_rows(standard_json("content"), "ARRAY<MAP<STRING, STRING>>")
+        from_json = f"zip_with({from_json}, {objects}, (known, every) -> {both})"
+        typed[WHOLE] = _whole_record("r.members")
+    texts = f"IF(source_format = 'csv', {csv_records('content', fields, members=WHOLE in wanted)}, {from_json})"
     return f"transform({texts}, r -> {record(**typed)})"
 
 
+def _annotated(fields: Sequence[str], **notes: str) -> str:
+    """A JSON list's entries: their ``fields``, ``notes`` on each ``entry`` or its ``raw`` text, and the whole."""
+    json = standard_json("content")
+    entry = record(
+        **{field: f"entry.{field}" for field in fields},
+        **{name: f"notes.{name}" for name in notes},
+        **{WHOLE: json_with("raw", "notes")},
+    )
+    entries, raw_texts = objects_only(json_as(json, _list_of(fields))), json_as(json, "ARRAY<STRING>")
+    return f"zip_with({entries}, {raw_texts}, (entry, raw) -> {let('notes', record(**notes), entry)})"
+
+
 def _flags() -> str:
-    kind = """CASE left(to_json(f.evidence), 1) WHEN '{' THEN 'structured' WHEN '"' THEN 'text' ELSE 'none' END"""
-    flag = record(**{field: f"f.{field}" for field in _FLAG_FIELDS}, evidence_kind=kind)
-    return f"transform({objects_only(json_as(standard_json('content'), _list_of(_FLAG_FIELDS)))}, f -> {flag})"
+    kind = """CASE
+        WHEN from_json(raw, 'evidence MAP<STRING, STRING>').evidence IS NOT NULL THEN 'structured'
+        WHEN schema_of_variant(from_json(raw, 'evidence VARIANT').evidence) = 'STRING' THEN 'text'
+        ELSE 'none'
+    END"""
+    return _annotated(_FLAG_FIELDS, evidence_kind=kind)
 
 
 def _warnings() -> str:
-    warning = record(
-        **{field: f"w.{field}" for field in _WARNING_FIELDS},
-        known=f"ifnull(w.code IN ({quoted_list(KNOWN_WARNING_CODES)}), false)",
-        phrasing_hint=translated("w.code", KNOWN_WARNING_CODES),
-    )
-    return f"transform({objects_only(json_as(standard_json('content'), _list_of(_WARNING_FIELDS)))}, w -> {warning})"
+    known = f"ifnull(entry.code IN ({quoted_list(KNOWN_WARNING_CODES)}), false)"
+    return _annotated(_WARNING_FIELDS, known=known, phrasing_hint=translated("entry.code", KNOWN_WARNING_CODES))
 
 
-def read_components(files: DataFrame, table_fields: Sequence[str] = ALL_TABLE_FIELDS) -> DataFrame:
+def read_components(files: DataFrame, table_fields: Sequence[str]) -> DataFrame:
     """Parse every file into the column for its kind: ``records``, ``flags``, ``warnings``, ``fields`` or ``content``.
 
     ``entries`` counts what the component holds, and is null exactly if it is broken. A table's JSON file hides its
     CSV twin even then. Stray files leave one row with a null ``component``, so that their package is still seen.
     """
     component = translated("file_name", _COMPONENT_OF_FILE)
-    json_first = f"PARTITION BY {', '.join(PACKAGE_PART)}, component ORDER BY file_name DESC"
+    json_first = f"PARTITION BY {', '.join(RUN)}, component ORDER BY file_name DESC"
     is_table = f"component IN ({quoted_list(TABLE_FIELDS)})"
     recognised = named(component=component, content=only_if("component IS NOT NULL", "content"))
     chosen = (
-        files.select(*PACKAGE_PART, "file_name", *recognised)
+        files.select(*RUN, "file_name", *recognised)
         .select("*", *named(choice=f"row_number() OVER ({json_first})"))
         .where("choice = 1")
     )
     parsed = chosen.selectExpr("*", "substring_index(file_name, '.', -1) AS source_format").select(
-        *PACKAGE_PART,
+        *RUN,
         "file_name",
         "component",
         "source_format",
@@ -104,8 +134,9 @@ def read_components(files: DataFrame, table_fields: Sequence[str] = ALL_TABLE_FI
     return parsed.select("*", *named(entries=f"coalesce({sizes}, {characters})"))
 
 
-def _entries(components: DataFrame, column: str) -> DataFrame:
-    file = [*PACKAGE_PART, "component", "source_format"]
+def entries_of(components: DataFrame, column: str) -> DataFrame:
+    """One row per entry of the parsed ``records``, ``flags`` or ``warnings``, with its ``position`` in its file."""
+    file = [*RUN, "component", "source_format"]
     # The outer form keeps Catalyst from parsing each file again just to test that it has entries.
     listed = components.selectExpr(*file, f"posexplode_outer({column}) AS (place, entry)").where("place IS NOT NULL")
     return listed.selectExpr(*file, "place + 1 AS position", "entry.*")
@@ -113,7 +144,7 @@ def _entries(components: DataFrame, column: str) -> DataFrame:
 
 def table_records(components: DataFrame) -> DataFrame:
     """One row per record of the parsed table components, with its ``position`` in its file."""
-    return _entries(components, "records")
+    return entries_of(components, "records")
 
 
 def component_files(files: DataFrame, components: Collection[str]) -> DataFrame:
@@ -130,7 +161,7 @@ def read_tables(files: DataFrame, tables: Collection[str], fields: Sequence[str]
 def read_list(files: DataFrame, component: str) -> DataFrame:
     """The annotated entries of ``anomaly_flags`` or ``data_quality_warnings``, each with its ``position``."""
     column = {"anomaly_flags": "flags", "data_quality_warnings": "warnings"}[component]
-    return _entries(read_components(component_files(files, [component]), ["sku"]), column)
+    return entries_of(read_components(component_files(files, [component]), ["sku"]), column)
 
 
 def channel_metrics(files: DataFrame) -> DataFrame:

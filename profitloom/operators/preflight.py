@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named, only_if, total
 from profitloom.layout import RUN
-from profitloom.operators.runs import TWIN
+from profitloom.operators.landing import considering_dates
+from profitloom.operators.runs import TWIN, UNDATED
 from profitloom.operators.summary import has_headline, with_side_statements
 from profitloom.policy import DEFAULT_POLICY, Policy
 
@@ -21,7 +22,8 @@ def anchor_check(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_POL
     """Check that a run's two workbooks report the same totals for the month they share.
 
     Adds the gaps, each the ``yoy`` file's total less the ``mom`` file's, and the ``anchor`` status. A run with one
-    workbook is ``skipped``. The panel must have the sides in ``ANCHOR_SIDES``.
+    workbook is ``skipped``. The panel must have the sides in ``ANCHOR_SIDES``. If it has the ``UNDATED`` sides too,
+    they complete the load outcomes of the runs' files on the way.
     """
     gaps = {f"catalog_{amount}_gap": f"{total(f'twin_{amount}')} - {total(amount)}" for amount in ("gross", "profit")}
     for amount in ("gross", "profit", "units"):
@@ -31,9 +33,12 @@ def anchor_check(runs: DataFrame, panel: DataFrame, policy: Policy = DEFAULT_POL
         WHEN greatest({", ".join(f"abs({name})" for name in gaps)}) > {policy.tie_tolerance} THEN 'mismatch'
         ELSE 'ok'
     END"""
-    measured = panel.groupBy(*RUN).agg(*named(**gaps))
+    undated = {side: f"{lens}_outcome" for side, lens in UNDATED.items() if side in panel.columns}
+    measured = panel.groupBy(*RUN).agg(*named(**gaps, **{side: f"bool_or({side})" for side in undated}))
+    outcomes = {outcome: considering_dates(outcome, side) for side, outcome in undated.items()}
     reported = {name: only_if("has_mom AND has_yoy", f"ifnull({name}, 0)") for name in gaps}
-    return runs.join(measured, list(RUN), "left").select(*runs.columns, *named(anchor=status, **reported))
+    unchanged = [column for column in runs.columns if column not in outcomes]
+    return runs.join(measured, list(RUN), "left").select(*unchanged, *named(anchor=status, **reported, **outcomes))
 
 
 def with_verdict(runs: DataFrame) -> DataFrame:

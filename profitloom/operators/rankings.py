@@ -1,24 +1,23 @@
 """The short lists that a report is written from. They order a package's own records and compute nothing new.
 
-A top-k list is cut to k rows per task before it is shuffled. A list without a limit is numbered within one file of
-the package, so no window here is larger than a file.
+Every list is numbered within one package, so no window here is larger than the file that it was parsed from.
 """
 
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named, only_if, quoted_list, rows_of, translated
 from profitloom.layout import LENSES, RUN
-from profitloom.package_format import PACKAGE_PART
 
 METRICS_TABLE = "sku_metrics_current"
 TRENDS_TABLE = "sku_historical_trends"
 LENS_OF_TABLE = {f"sku_comparisons_{lens}": lens for lens in LENSES}
+# The fields of the table components that lists, charts and reports are made from.
+FIELDS = ("sku", "name", "theme", "units", "profit", "profit_delta", "materiality", "period_label", "period_end")
 
 # How packages spell "this change is material".
 _MATERIAL = ("material", "true", "1")
 
 _PACKAGE = f"PARTITION BY {', '.join(RUN)}"
-_FILE = f"PARTITION BY {', '.join(PACKAGE_PART)}"
 
 
 def _top(records: DataFrame, partition: str, order: str, count: int) -> DataFrame:
@@ -39,38 +38,35 @@ def top_movers(records: DataFrame, count: int = 8) -> DataFrame:
     candidates = (
         _comparisons(records)
         .where(f"profit_delta IS NOT NULL AND ifnull(lower(materiality) IN ({quoted_list(_MATERIAL)}), true)")
-        .select(*PACKAGE_PART, "lens", "position", "sku", "theme", "profit_delta", lists)
+        .select("*", lists)
     )
-    ranked = _top(candidates, f"{_PACKAGE}, lens, list_name", "sort_key, part, position", count)
-    return ranked.select(*RUN, "lens", "list_name", "list_rank", "sku", "theme", "profit_delta")
-
-
-def _profits(records: DataFrame) -> DataFrame:
-    profits = records.where(f"component = '{METRICS_TABLE}' AND profit IS NOT NULL")
-    return profits.select(*PACKAGE_PART, "position", "sku", "name", "profit")
+    return _top(candidates, f"{_PACKAGE}, component, list_name", "sort_key, position", count).drop("sort_key")
 
 
 def top_profit_and_losses(records: DataFrame, count: int = 10) -> DataFrame:
-    """Each package's most profitable records, listed with part 0, and all loss makers of each part in file order."""
-    best = _top(_profits(records), _PACKAGE, "profit DESC, part, position", count)
-    losses = _profits(records).where("profit < 0")
-    losses = losses.select("*", *named(list_rank=f"row_number() OVER ({_FILE} ORDER BY position)"))
-    entry = ("list_rank", "sku", "name", "profit")
-    return best.selectExpr(*RUN, "0 AS part", "'top_profit' AS list_name", *entry).union(
-        losses.selectExpr(*PACKAGE_PART, "'loss_makers'", *entry)
+    """Each package's most profitable records, and all its loss makers in file order."""
+    lists = rows_of(
+        {"list_name": "'top_profit'", "sort_key": "-profit"}, {"list_name": "'loss_makers'", "sort_key": "0D"}
+    )
+    rank = f"row_number() OVER ({_PACKAGE}, component, list_name ORDER BY sort_key, position)"
+    return (
+        records.where(f"component = '{METRICS_TABLE}' AND profit IS NOT NULL")
+        .select("*", lists)
+        .where("list_name = 'top_profit' OR profit < 0")
+        .select(*records.columns, "list_name", *named(list_rank=rank))
+        .where(f"list_name = 'loss_makers' OR list_rank <= {count}")
     )
 
 
 def contradicted_movers(records: DataFrame, count: int = 8) -> DataFrame:
     """Each package's largest yearly profit changes that the monthly change points away from, material or not."""
-    place = "struct(part, position)"
     last_records = {
-        lens: f"max_by(struct(theme, profit_delta), {only_if(f'lens = {lens!r}', place)})" for lens in LENSES
+        lens: f"max_by(struct(theme, profit_delta), {only_if(f'lens = {lens!r}', 'position')})" for lens in LENSES
     }
     disagreeing = (
         _comparisons(records)
         .groupBy(*RUN, "sku")
-        .agg(*named(**last_records, first_seen=f"min({place}) FILTER (WHERE lens = 'mom')"))
+        .agg(*named(**last_records, first_seen="min(position) FILTER (WHERE lens = 'mom')"))
         .select(
             *RUN,
             "sku",
@@ -87,12 +83,12 @@ def history_series(records: DataFrame) -> DataFrame:
     """Order each package's trend records into one series per SKU, with its length and that of the longest."""
     when = "coalesce(nullif(period_end, ''), period_label, '')"
     # One shuffle by file serves the windows per SKU as well as the one per file.
-    by_file = records.where(f"component = '{TRENDS_TABLE}'").repartition(*PACKAGE_PART)
+    by_file = records.where(f"component = '{TRENDS_TABLE}'").repartition(*RUN)
     series = by_file.select(
         "*",
         *named(
-            point_no=f"row_number() OVER ({_FILE}, sku ORDER BY {when}, position)",
-            series_length=f"count(*) OVER ({_FILE}, sku)",
+            point_no=f"row_number() OVER ({_PACKAGE}, sku ORDER BY {when}, position)",
+            series_length=f"count(*) OVER ({_PACKAGE}, sku)",
         ),
     )
-    return series.select("*", *named(n_periods=f"max(series_length) OVER ({_FILE})"))
+    return series.select("*", *named(n_periods=f"max(series_length) OVER ({_PACKAGE})"))

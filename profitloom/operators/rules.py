@@ -194,7 +194,7 @@ _MEAN_NOISE = "1e-14"
 
 TRAILING_RULES = {
     "I1": Rule(
-        kind="margin_below_trailing",
+        kind="below_historical_avg",
         category="margin",
         severity="'medium'",
         direction="down",
@@ -208,7 +208,7 @@ TRAILING_RULES = {
         reason="The margin of {current_pct:pct} is under its own recent average of {trailing_pct:pct}.",
     ),
     "I2": Rule(
-        kind="ad_share_above_trailing",
+        kind="below_historical_avg",
         category="ad",
         severity="'medium'",
         direction="up",

@@ -3,7 +3,8 @@
 The *main* file is the ``mom`` workbook, or the ``yoy`` one when there is no other. A run has up to three *sides*:
 ``current`` is the run's own month as the main file reports it, and ``mom`` and ``yoy`` are the baseline months as
 each lens's own file reports them. With both lenses there is also a ``twin``: the run's own month once more, as the
-``yoy`` file reports it. It serves only to check that the two files agree.
+``yoy`` file reports it. It serves only to check that the two files agree. The ``UNDATED`` sides are the rows of each
+file that name no month, any one of which fails its load.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,9 @@ from profitloom.layout import LENS_MONTHS, LENSES, RUN
 
 SIDES = ("current", *LENSES)
 TWIN = "twin"
+UNDATED = {f"{lens}_undated": lens for lens in LENSES}
+# Stands for the month of an undated row in a join. No real month begins on a second.
+NO_MONTH = "DATE '1970-01-02'"
 LENS_FLAGS = tuple(f"has_{lens}" for lens in LENSES)
 IS_PENDING = "old_status IS DISTINCT FROM 'complete'"
 
@@ -72,13 +76,14 @@ def paired_files(runs: DataFrame) -> DataFrame:
 def sides_of(runs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """One row per run and side that it has, naming the ``file_id`` and the ``about_period`` to read."""
     places = {
-        "current": ("main_file_id", 0),
-        **{lens: (f"{lens}_file_id", back) for lens, back in LENS_MONTHS.items()},
-        TWIN: ("IF(has_mom, yoy_file_id, NULL)", 0),
+        "current": ("main_file_id", "period"),
+        **{lens: (f"{lens}_file_id", f"add_months(period, {-back})") for lens, back in LENS_MONTHS.items()},
+        TWIN: ("IF(has_mom, yoy_file_id, NULL)", "period"),
+        **{side: (f"{lens}_file_id", NO_MONTH) for side, lens in UNDATED.items()},
     }
     rows = [
-        {"side": quoted(side), "file_id": file_id, "about_period": f"add_months(period, {-back})"}
-        for side, (file_id, back) in places.items()
+        {"side": quoted(side), "file_id": file_id, "about_period": month}
+        for side, (file_id, month) in places.items()
         if side in sides
     ]
     return runs.select(*RUN, *LENS_FLAGS, rows_of(*rows)).where("file_id IS NOT NULL")

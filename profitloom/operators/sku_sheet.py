@@ -18,7 +18,7 @@ from profitloom.functions.cells import is_filled, is_number, number_or_zero
 from profitloom.functions.periods import first_month_range, period_of_range
 from profitloom.functions.sql import evaluated_once, named, only_if, total
 from profitloom.layout import ADDITIVE_HEADERS, HEADLINE_AMOUNTS, RUN, WORKBOOK, WORKBOOK_MONTH
-from profitloom.operators.runs import LENS_FLAGS
+from profitloom.operators.runs import LENS_FLAGS, NO_MONTH
 from profitloom.skew import fits_broadcast, lookup
 
 
@@ -74,17 +74,22 @@ def active_facts(sku_rows: DataFrame, amounts: Collection[str] = HEADLINE_AMOUNT
     return workbook_facts(without_dormant(sku_rows, amounts), amounts).where("active").drop("source_rows")
 
 
+def _keyed_rows(sku_rows: DataFrame) -> DataFrame:
+    """The rows that have a SKU, with the ``about_period`` by which they find their sides."""
+    dated = with_period(sku_rows.where("sku IS NOT NULL"))
+    return dated.select("*", *named(about_period=f"ifnull(period, {NO_MONTH})")).drop("period")
+
+
 def rows_of_few_sides(sku_rows: DataFrame, sides: DataFrame) -> DataFrame:
     """The sheet rows behind each side of a run. The sides must have passed ``fits_broadcast``."""
-    rows = usable_rows(sku_rows).withColumnRenamed("period", "about_period")
-    return rows.join(F.broadcast(sides), [*WORKBOOK, "about_period"])
+    return _keyed_rows(sku_rows).join(F.broadcast(sides), [*WORKBOOK, "about_period"])
 
 
 def facts_of_many_sides(
     sku_rows: DataFrame, sides: DataFrame, amounts: Collection[str], descriptive: Collection[str]
 ) -> DataFrame:
     """The facts behind each side of a run, for any number of sides."""
-    facts = workbook_facts(sku_rows, amounts, descriptive).withColumnRenamed("period", "about_period")
+    facts = _collapse(_keyed_rows(sku_rows), [*WORKBOOK, "about_period"], amounts, descriptive)
     return lookup(facts, sides, [*WORKBOOK, "about_period"])
 
 

@@ -6,9 +6,6 @@ SCHEMA_VERSION = "1.0.0"
 SUPPORTED_VERSIONS = (SCHEMA_VERSION,)
 CURRENCY = "USD"
 
-# A package that would be too large for one task is split by SKU into parts; most packages have only part 0.
-PACKAGE_PART = ("shop_id", "period", "part")
-
 # The table components and their fields, in file order.
 _COMPARISON_FIELDS = (
     "sku",

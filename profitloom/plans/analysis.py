@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from profitloom.layout import HEADLINE_AMOUNTS, LENSES, LOGISTICS_COSTS, RUN
 from profitloom.operators import anomalies, comparisons, metrics, preflight
 from profitloom.operators.rules import TRAILING_RULES, close_rules
-from profitloom.operators.runs import TWIN
+from profitloom.operators.runs import TWIN, UNDATED, paired_files
 from profitloom.plans.landing import Landing
 from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
@@ -47,11 +47,12 @@ class Analysis:
         descriptive: Collection[str],
         lenses: Sequence[str] = LENSES,
     ) -> Self:
-        """Analyse staged inspected runs and give each its ``verdict``, from the same pass over the SKU rows."""
-        sides = (*preflight.ANCHOR_SIDES, *lenses)
+        """Analyse staged inspected runs and give each its ``verdict``, in one pass over their own SKU rows."""
+        landing = landing.narrowed_to(paired_files(runs))
+        sides = (*preflight.ANCHOR_SIDES, *lenses, *UNDATED)
         panel = stage(comparisons.sku_panel(landing.tables.sku_rows, runs, amounts, descriptive, sides))
         runs = stage(preflight.with_verdict(preflight.anchor_check(runs, panel, landing.policy)))
-        return cls(landing, runs, panel.drop(*(f"{TWIN}_{amount}" for amount in HEADLINE_AMOUNTS)))
+        return cls(landing, runs, panel.drop(*UNDATED, *(f"{TWIN}_{amount}" for amount in HEADLINE_AMOUNTS)))
 
     @cached_property
     def cut_points(self) -> DataFrame:

@@ -64,10 +64,16 @@ class Landing:
         """All runs with the statements of their files."""
         return pair_lenses(self.with_statements(self.workbooks, lines), carry=["statements"])
 
-    def inspected_runs(self, lines: Collection[str], outcomes: DataFrame | None = None) -> DataFrame:
-        """All runs with the statements and the load outcomes of their files, which is what a verdict needs."""
-        workbooks = self.with_statements(self.load_outcomes if outcomes is None else outcomes, lines)
-        return pair_lenses(workbooks, carry=["statements", "outcome"])
+    def inspected_runs(self, lines: Collection[str], workbooks: DataFrame | None = None) -> DataFrame:
+        """All runs with the statements of their files, and with their outcomes as far as they show without SKU rows."""
+        inspected = landing.with_sheet_outcome(self.workbooks if workbooks is None else workbooks)
+        return pair_lenses(self.with_statements(inspected, lines), carry=["statements", "outcome"])
+
+    def narrowed_to(self, files: DataFrame) -> "Landing":
+        """The same landing for work on only the workbooks of a staged frame, so that scans can skip the others."""
+        narrowed = Landing(self.tables.narrowed_to(files), self.policy, self.read_notes)
+        narrowed.notes = self.notes
+        return narrowed
 
     def facts(
         self,

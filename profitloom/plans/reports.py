@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.sql import named
+from profitloom.concurrency import together
 from profitloom.layout import RUN
-from profitloom.operators import drawing, narrative
+from profitloom.operators import drawing, narrative, rankings
 from profitloom.plans.loader import LoadedPackages
 from profitloom.sources.folders import FolderStore
 from profitloom.sources.scratch import stage
@@ -14,13 +14,23 @@ REPORT_FILE = "report.md"
 
 def write_reports(files: DataFrame, output: FolderStore) -> DataFrame:
     """Write a Markdown report and its SVG charts for every package that loads; returns the reports."""
-    packages = LoadedPackages(files)
-    documents, charts = packages.report_inputs()
-    drawn = charts.groupBy(*RUN).agg(*named(charts="sort_array(collect_set(chart))"))
-    reports = stage(narrative.write_reports(documents, drawn))
+    packages = LoadedPackages(files, rankings.FIELDS)
+    movers, profits, _ = packages.rankings
+    charts, actions = together(files.sparkSession, lambda: stage(packages.charts), lambda: packages.action_plan)
+    listed = narrative.contents(
+        movers=movers,
+        profits=profits,
+        series=packages.series,
+        flags=packages.anomalies,
+        watchlist=packages.watchlist,
+        actions=actions,
+        caveats=packages.caveats,
+        charts=charts,
+    )
+    reports = stage(narrative.write_reports(packages.loaded, stage(listed)))
     output.publish(
-        reports.selectExpr(*RUN, "0 AS part", f"'{REPORT_FILE}' AS file_name", "report AS content")
-        .union(drawing.draw(charts).selectExpr(*RUN, "0", "concat(chart, '.svg')", "svg"))
+        reports.selectExpr(*RUN, f"'{REPORT_FILE}' AS file_name", "report AS content")
+        .union(drawing.draw(charts).selectExpr(*RUN, "concat(chart, '.svg')", "svg"))
         .unionByName(packages.quarantine_notes)
     )
     return reports

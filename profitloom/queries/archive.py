@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.layout import HEADLINE_AMOUNTS
-from profitloom.operators import charts, package_checks, package_reader, rankings
+from profitloom.layout import HEADLINE_AMOUNTS, RUN
+from profitloom.operators import charts, findings, package_checks, package_reader, rankings
 from profitloom.operators.package_reader import channel_metrics, read_tables
 from profitloom.package_format import TABLE_FIELDS
 from profitloom.plans.landing import Landing
@@ -141,3 +141,35 @@ def raw_vs_package_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         """shop_id BIGINT, period DATE, metric STRING, file_id BIGINT, package_value DOUBLE, raw_value DOUBLE,
         conflict BOOLEAN""",
     )
+
+
+def report_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU that a report should watch, with why, whether its decline lasts, and whether it sold only a few."""
+    return shaped(
+        LoadedPackages(Tables(spark, data_dir).package_files, rankings.FIELDS).watchlist,
+        """shop_id BIGINT, period DATE, sku STRING, reasons STRING, name STRING, units DOUBLE, profit DOUBLE,
+        mom_delta DOUBLE, yoy_delta DOUBLE, pattern STRING, low_volume BOOLEAN""",
+    )
+
+
+def report_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's eight actions, chosen by severity and money at stake, and how many flags are left out."""
+    return shaped(
+        LoadedPackages(Tables(spark, data_dir).package_files, rankings.FIELDS).action_plan,
+        """shop_id BIGINT, period DATE, action_no BIGINT, basis STRING, sku STRING, kind STRING, severity STRING,
+        stake DOUBLE, low_volume BOOLEAN, not_shown BIGINT, what_we_saw STRING, do_this STRING, owner_hint STRING,
+        expected_impact STRING""",
+    )
+
+
+def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a report must disclose: warnings, loader findings, conflicts, small samples and a thin history."""
+    landing = Landing(Tables(spark, data_dir))
+    packages = LoadedPackages(landing.tables.package_files, rankings.FIELDS)
+    channel = channel_metrics(packages.components).join(packages.loaded, list(RUN), "left_semi")
+    conflicts = package_checks.raw_conflicts(channel, landing.with_statements(landing.workbooks, HEADLINE_AMOUNTS))
+    return shaped(
+        findings.stacked([packages.caveats, findings.conflict_caveats(conflicts)]),
+        """shop_id BIGINT, period DATE, source STRING, code STRING, subject STRING, severity STRING, affects STRING,
+        message STRING""",
+    )

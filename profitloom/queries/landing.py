@@ -7,7 +7,7 @@ from profitloom.functions.sql import named, quoted
 from profitloom.layout import SKU_SHEET
 from profitloom.operators import landing, preflight
 from profitloom.operators.comparisons import sku_panel
-from profitloom.operators.runs import IS_PENDING, mark_latest, pair_lenses, with_manifest_status
+from profitloom.operators.runs import IS_PENDING, UNDATED, mark_latest, pair_lenses, with_manifest_status
 from profitloom.plans.landing import Landing
 from profitloom.queries.result import landing_of, shaped
 from profitloom.sources.scratch import stage
@@ -65,15 +65,12 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _anchored(runs: DataFrame, tables: Tables) -> DataFrame:
-    return preflight.anchor_check(runs, sku_panel(tables.sku_rows, runs, sides=preflight.ANCHOR_SIDES))
-
-
 def anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a month's two workbooks agree on that month's totals, and by how much they differ."""
-    tables = Tables(spark, data_dir)
+    landed = landing_of(spark, data_dir)
+    panel = sku_panel(landed.tables.sku_rows, landed.runs, sides=preflight.ANCHOR_SIDES)
     return shaped(
-        _anchored(Landing(tables).runs, tables).withColumnRenamed("anchor", "status"),
+        preflight.anchor_check(landed.runs, panel).withColumnRenamed("anchor", "status"),
         """shop_id BIGINT, period DATE, status STRING, catalog_gross_gap DOUBLE, catalog_profit_gap DOUBLE,
         active_gross_gap DOUBLE, active_profit_gap DOUBLE, active_units_gap DOUBLE""",
     )
@@ -83,7 +80,8 @@ def run_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the close: which shop-months are ready, and what stops each of the others."""
     tables = Tables(spark, data_dir)
     runs = stage(Landing(tables).inspected_runs(preflight.VERDICT_LINES))
+    panel = sku_panel(tables.sku_rows, runs, sides=(*preflight.ANCHOR_SIDES, *UNDATED))
     return shaped(
-        preflight.with_verdict(_anchored(runs, tables)),
+        preflight.with_verdict(preflight.anchor_check(runs, panel)),
         "shop_id BIGINT, period DATE, verdict STRING, failed_file STRING, load_outcome STRING",
     )

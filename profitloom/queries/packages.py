@@ -71,10 +71,10 @@ def package_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly flags with their package kind, theme, lenses, context pointer and evidence."""
     analysis = analysis_of(spark, data_dir, RULE_AMOUNTS, descriptive=["theme"])
     flags = package_content.with_suggested_context(analysis.flags(), analysis.landing.notes)
-    exported = export_json(package_text.flag_records(flags, RUN), new_folder(spark, "anomaly-flags"))
+    exported = export_json(package_text.flag_records(flags, (*RUN, "rule")), new_folder(spark, "anomaly-flags"))
     as_text = {"lenses": F.array_join("lenses", ","), "evidence": F.to_json("evidence")}
     return shaped(
-        exported.withColumnRenamed("pipeline_rule_id", "rule").withColumns(as_text),
+        exported.withColumns(as_text),
         """shop_id BIGINT, period DATE, rule STRING, sku STRING, detail STRING, kind STRING, severity STRING,
         theme STRING, lenses STRING, suggested_context STRING, evidence STRING""",
     )

@@ -56,6 +56,16 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def data_quality_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind every warning of the data quality report, one per row."""
+    tables = Tables(spark, data_dir)
+    report = quality.quality_report(stage(Landing(tables).stated_runs(SUMMARY_LABELS)), tables.quality_rows)
+    return shaped(
+        report.selectExpr("*", "explode(evidence) AS (figure, value)"),
+        "shop_id BIGINT, period DATE, code STRING, about_period DATE, figure STRING, value DOUBLE",
+    )
+
+
 def settlement_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the orders that were unsettled at one close were still unsettled at the next."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,7 @@
 """What all queries share: how they open their input and how they hand over their result."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from profitloom.functions.sql import named
 from profitloom.plans.analysis import Analysis
 from profitloom.plans.landing import Landing
+from profitloom.sources.scratch import stage_alone
 from profitloom.sources.tables import Tables
 
 
@@ -23,6 +25,16 @@ def analysis_of(
     return Analysis.of(landing_of(spark, data_dir), amounts, descriptive)
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job's query stage its report and remove all the other tables that it staged."""
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        return stage_alone(spark, lambda: job(spark, data_dir, **options))
+
+    return run
+
+
 def shaped(frame: DataFrame, schema: str) -> DataFrame:
     """The frame's columns in the order and types of a DDL schema. This is where exact decimals become doubles."""
     casts = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in StructType.fromDDL(schema)}

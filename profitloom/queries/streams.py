@@ -34,7 +34,7 @@ def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the SKU rows per workbook and month, with the gap to the Summary."""
     tables = Tables(spark, data_dir)
     totals = ControlTotals(spark, new_folder(spark, "totals"))
-    await_all(*totals.follow(tables.stream("sku_rows"), tables.sheet_rows))
+    await_all(*totals.follow(tables.stream("sku_rows"), tables))
     return shaped(
         totals.read(),
         """shop_id BIGINT, file_id BIGINT, period DATE, row_count BIGINT, units DOUBLE, gross DOUBLE, profit DOUBLE,

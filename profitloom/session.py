@@ -1,4 +1,4 @@
-"""A session with the settings that the jobs are meant to run under. The library itself changes no session setting."""
+"""A session with the settings that the jobs are meant to run under."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A close generates several hundred classes; with the default of 100, every wave would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Cells are text that compresses well and is dear to parse, so a task is worth starting for far less than usual.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.session.timeZone": "UTC",
     # The streams keep a row of state per workbook for good, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,15 +21,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_small(spark: SparkSession, location: str, max_files: int, max_bytes: int) -> bool:
-    """Whether the location is a file, or a flat folder of files, within these limits."""
-    file_system, path = resolve(spark, location)
-    entries = file_system.listStatus(path)
-    if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
-        return False
-    return sum(entry.getLen() for entry in entries) <= max_bytes
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if it does not exist."""
     file_system, path = resolve(spark, folder)

@@ -6,9 +6,11 @@ folder and takes effect when one empty marker file is created::
 
     <root>/batches/batch=<number>-<id>/<table>/   the new rows
     <root>/batches/batch=<number>-<id>/keys/      the keys they replace
-    <root>/commits/<number>-<id>.<kind>.<label>   the marker
+    <root>/commits/<number>-<id>.<kind>.<label>   the marker, up to the first reset
+    <root>/eras/<number>/<marker>                 the markers from a reset up to the next
 
-A batch without a marker is never read, and nothing is ever deleted. One job at a time may write to a store.
+A batch without a marker is never read, and nothing is ever deleted. The writer folds the batches into one whenever
+there are ``max_batches``, so a read lists and opens a bounded number. One job at a time may write to a store.
 """
 
 import uuid
@@ -26,6 +28,7 @@ from profitloom.sources import hadoop
 
 _KEYS = "keys"
 _REPLACE, _RESET = "replace", "reset"
+_UNLABELLED = "job"
 
 
 class _Commit(NamedTuple):
@@ -44,6 +47,7 @@ class Store:
         schemas: The DDL schema of each table.
         base: Rows that a table starts with. They are only read, so the store is a copy of them that costs nothing.
         sort_by: Columns to order each written file by, so that a filter on them skips most of it.
+        max_batches: How many batches may pile up. Folding them rewrites all rows, so raise it for a large store.
     """
 
     def __init__(
@@ -54,11 +58,13 @@ class Store:
         schemas: Mapping[str, str],
         base: Mapping[str, DataFrame] | None = None,
         sort_by: Sequence[str] = (),
+        max_batches: int = 32,
     ):
         self.spark = spark
         self.root = root
         self.key = tuple(key)
         self.sort_by = tuple(sort_by)
+        self.max_batches = max_batches
         self.base = dict(base or {})
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items()}
         any_table = next(iter(self.schemas.values()))
@@ -83,11 +89,14 @@ class Store:
 
     def replace(self, keys: DataFrame, tables: Mapping[str, DataFrame], label: str = "") -> None:
         """Replace all rows of the given keys in every table, also by none. ``tables`` hold rows of those keys only."""
+        if len(self._live_commits()) >= self.max_batches:
+            self.compact()
         self._commit({**tables, _KEYS: keys}, _REPLACE, label)
 
     def reset(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the whole content of every table."""
-        self._commit(tables, _RESET, "")
+        """Replace the whole content of every table. The latest label is handed on, for a stream that replays it."""
+        labels = [commit.label for commit in self._commits() if commit.label != _UNLABELLED]
+        self._commit(tables, _RESET, labels[-1] if labels else "")
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label took effect. A stream asks this to skip a replayed batch."""
@@ -104,8 +113,16 @@ class Store:
         folder = f"{self.root}/batches"
         return [f"{folder}/{name}" for name in hadoop.list_names(self.spark, folder) if name not in live]
 
+    def _markers(self) -> tuple[str, list[str]]:
+        """The folder that holds the latest marker, and the markers in it."""
+        eras = [f"eras/{name}" for name in reversed(hadoop.list_names(self.spark, f"{self.root}/eras"))]
+        for folder in [*eras, "commits"]:
+            if names := hadoop.list_names(self.spark, f"{self.root}/{folder}"):
+                break
+        return folder, names
+
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 2)) for name in hadoop.list_names(self.spark, f"{self.root}/commits")]
+        return [_Commit(*name.split(".", 2)) for name in self._markers()[1]]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -129,6 +146,9 @@ class Store:
     def _commit(self, tables: Mapping[str, DataFrame], kind: str, label: str) -> None:
         if missing := self.schemas.keys() - tables.keys():
             raise ValueError(f"Every table of a store is written together; missing {sorted(missing)}.")
-        batch = f"{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder, markers = self._markers()
+        number = f"{int(markers[-1].partition('-')[0]) + 1 if markers else 1:08d}"
+        batch = f"{number}-{uuid.uuid4().hex[:12]}"
         together(self.spark, *(partial(self._write, batch, table, rows) for table, rows in tables.items()))
-        hadoop.create_marker(self.spark, f"{self.root}/commits/{batch}.{kind}.{label or 'job'}")
+        folder = f"eras/{number}" if kind == _RESET else folder
+        hadoop.create_marker(self.spark, f"{self.root}/{folder}/{batch}.{kind}.{label or _UNLABELLED}")

@@ -3,8 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from profitloom.layout import ITEM, RUN, SKU_SHEET_HEADERS, WORKBOOK
+from profitloom.layout import SKU_SHEET_HEADERS
 from profitloom.sources import hadoop
 
 SCHEMAS = {
@@ -20,15 +21,15 @@ SCHEMAS = {
     "run_history": """shop_id BIGINT, period_start DATE, period_end DATE, source_file STRING,
         ingested_at TIMESTAMP_NTZ, schema_version STRING""",
     "sku_period_metrics": """shop_id BIGINT, period_start DATE, period_end DATE, sku STRING, theme STRING, units INT,
-        gross DECIMAL(12, 2), profit DECIMAL(12, 2), profit_margin_pct DECIMAL(12, 4), ad_cost DECIMAL(12, 2)""",
+        gross DECIMAL(12, 2), profit DECIMAL(12, 2), profit_margin_pct DECIMAL(12, 4), ad_cost DECIMAL(12, 2),
+        row_id BIGINT""",
     "channel_period_metrics": """shop_id BIGINT, period_start DATE, period_end DATE, line_item STRING,
         amount DECIMAL(14, 2)""",
     "package_files": "shop_id BIGINT, period DATE, file_name STRING, content STRING",
     "season_calendar": "event_id BIGINT, event_name STRING, start_date DATE, end_date DATE, themes ARRAY<STRING>",
 }
 
-_SMALL_TABLE_BYTES, _SMALL_TABLE_TASKS = 16 << 20, 8
-_MAX_LISTED_FILES = 1000
+_MAX_LISTED_FILES, _MAX_FILE_RANGES = 1000, 50
 
 
 class Tables:
@@ -59,16 +60,13 @@ class Tables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def narrowed_to(self, files: DataFrame) -> "Tables":
-        """The tables opened anew, with ``files`` as the only landed ones. Pass a staged frame.
+        """The tables opened anew, for work on only the workbooks whose ``file_id`` the staged frame holds.
 
-        A few files are named in a filter on the sheets, so that the scans can skip everything else.
+        Their ids become a filter in the scans: a list if they are few, and otherwise ranges.
         """
-        tables = Tables(self.spark, self.folder)
-        tables.landed_files = files
-        file_ids = [row.file_id for row in files.select("file_id").take(_MAX_LISTED_FILES + 1)]
-        if len(file_ids) <= _MAX_LISTED_FILES:
-            listed = f"file_id IN ({', '.join(map(str, file_ids)) or 'NULL'})"
-            tables.sheet_rows, tables.sku_rows = tables.sheet_rows.where(listed), tables.sku_rows.where(listed)
+        tables, wanted = Tables(self.spark, self.folder), _covering(files)
+        for name in ("landed_files", "sheet_rows", "sku_rows", "quality_rows"):
+            setattr(tables, name, tables.read(name).where(wanted))
         return tables
 
     @cached_property
@@ -79,12 +77,12 @@ class Tables:
     @cached_property
     def sheet_rows(self) -> DataFrame:
         """Raw grid rows: the whole Summary, and the title and header rows of the SKU sheet."""
-        return self._read_on_all_cores("sheet_rows", WORKBOOK)
+        return self.read("sheet_rows")
 
     @cached_property
     def sku_rows(self) -> DataFrame:
         """Data rows of the SKU sheet, every cell as text."""
-        return self._read_on_all_cores("sku_rows", ITEM)
+        return self.read("sku_rows")
 
     @cached_property
     def quality_rows(self) -> DataFrame:
@@ -104,7 +102,7 @@ class Tables:
     @cached_property
     def sku_period_metrics(self) -> DataFrame:
         """One row per shop, recorded month and SKU that sold."""
-        return self._read_on_all_cores("sku_period_metrics", ITEM)
+        return self.read("sku_period_metrics")
 
     @cached_property
     def channel_period_metrics(self) -> DataFrame:
@@ -114,18 +112,20 @@ class Tables:
     @cached_property
     def package_files(self) -> DataFrame:
         """The files of archived analysis packages. Archived packages are never split, so each has only part 0."""
-        return self._read_on_all_cores("package_files", RUN).selectExpr("*", "0 AS part")
+        return self.read("package_files")
 
     @cached_property
     def season_calendar(self) -> DataFrame:
         """Events that move demand for some themes."""
         return self.read("season_calendar")
 
-    def _read_on_all_cores(self, name: str, key: tuple[str, ...]) -> DataFrame:
-        """Spread a table of a few megabytes, which one or two tasks would parse alone, by its usual grouping key.
 
-        A larger table has enough splits of its own, and is left to be aggregated before any shuffle.
-        """
-        table = self.read(name)
-        is_small = hadoop.is_small(self.spark, self.path(name), _SMALL_TABLE_TASKS - 1, _SMALL_TABLE_BYTES)
-        return table.repartition(_SMALL_TABLE_TASKS, *key) if is_small else table
+def _covering(files: DataFrame) -> str:
+    """A condition that scans can use and that holds for every ``file_id`` of the staged frame, and perhaps others."""
+    ids = files.select("file_id").dropna()
+    listed = ids.orderBy("file_id").take(_MAX_LISTED_FILES + 1)
+    if len(listed) <= _MAX_LISTED_FILES:
+        return f"file_id IN ({', '.join(dict.fromkeys(str(row.file_id) for row in listed)) or 'NULL'})"
+    width = (ids.selectExpr("max(file_id)").first()[0] - listed[0].file_id) // _MAX_FILE_RANGES + 1
+    ranges = ids.groupBy(F.expr(f"file_id DIV {width}")).agg(F.min("file_id"), F.max("file_id")).collect()
+    return " OR ".join(f"file_id BETWEEN {low} AND {high}" for _, low, high in sorted(ranges))

@@ -10,11 +10,11 @@ from profitloom.operators import quality
 from profitloom.operators.landing import lists_sheet
 from profitloom.operators.summary import reported_gross
 from profitloom.plans.landing import Landing
-from profitloom.sources.scratch import stage
 from profitloom.sources.store import Store
-from profitloom.streaming.sink import apply_batches
+from profitloom.streaming.sink import keep_completed
 
 _TABLE = "exposure"
+_WITHOUT_WORKBOOK = "about_period IS NULL"
 _KEY = [*WORKBOOK, "period_no"]
 _SCHEMA = f"""shop_id BIGINT, file_id BIGINT, period_no BIGINT, about_period DATE, row_count BIGINT, amount {TOTAL},
     share_of_gross DOUBLE, severity STRING"""
@@ -27,8 +27,10 @@ class UnsettledExposure:
         self.store = Store(spark, root, _KEY, {_TABLE: _SCHEMA})
 
     def follow(self, quality_rows: DataFrame, landing: Landing, every: str | None = None) -> StreamingQuery:
-        """Start updating the table from a stream of quality rows. Only their sums are joined to the workbooks."""
-        months = stage(_numbered_months(landing))
+        """Start updating the table from a stream of quality rows. Only their sums are joined to the workbooks.
+
+        The workbooks are read anew for every batch, and sums whose workbook has not landed yet wait for it.
+        """
         sums = (
             quality.typed_rows(quality_rows.where(f"sheet = '{UNSETTLED_SHEET}'"))
             .where(f"period_no IN ({quality.EARLIER_MONTH}, {quality.LATER_MONTH})")
@@ -36,15 +38,15 @@ class UnsettledExposure:
             .agg(*named(row_count="count(*)", amount="sum(amount)"))
         )
 
-        def assess(changed: DataFrame, label: str) -> None:
-            exposure = quality.with_exposure(changed.join(months, _KEY), "reported_gross", landing.policy)
-            self.store.replace(changed, {_TABLE: exposure}, label)
+        def assess(due: DataFrame) -> DataFrame:
+            months = _numbered_months(landing.narrowed_to(due))
+            return quality.with_exposure(due.join(months, _KEY, "left"), "reported_gross", landing.policy)
 
-        return apply_batches(sums, self.store, assess, every)
+        return keep_completed(sums, self.store, _TABLE, assess, _WITHOUT_WORKBOOK, every)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.store.read(_TABLE)
+        return self.store.read(_TABLE).where(f"NOT ({_WITHOUT_WORKBOOK})")
 
 
 def _numbered_months(landing: Landing) -> DataFrame:

@@ -25,7 +25,9 @@ def follow_landings(landed_files: DataFrame, tables: Tables, store: Store, every
     """
 
     def record_better_files(arrived: DataFrame, label: str) -> None:
-        landing = Landing(tables.narrowed_to(arrived))
+        narrowed = tables.narrowed_to(arrived)
+        narrowed.landed_files = arrived
+        landing = Landing(narrowed)
         winners = stage(_better_than_recorded(landing.load_outcomes, store.read(history.RUNS)))
         facts = landing.facts(amounts=METRIC_AMOUNTS, descriptive=["theme"], runs=winners)
         history.record(landing, winners, facts, store, BY_STREAM, label=label)

@@ -49,3 +49,30 @@ def await_all(*queries: StreamingQuery) -> None:
 def keep_current(aggregates: DataFrame, store: Store, table: str, every: str | None = None) -> StreamingQuery:
     """Mirror a streaming aggregation in a store's only table. Each batch writes just the rows that changed."""
     return apply_batches(aggregates, store, lambda rows, label: store.replace(rows, {table: rows}, label), every)
+
+
+def keep_completed(
+    aggregates: DataFrame,
+    store: Store,
+    table: str,
+    complete: Callable[[DataFrame], DataFrame],
+    is_waiting: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Mirror a streaming aggregation whose rows ``complete`` fills in from tables that may lag behind the stream.
+
+    A row that meets the condition ``is_waiting`` afterwards is stored all the same, and is tried again with every
+    later batch and at every start.
+    """
+
+    def write(changed: DataFrame, label: str) -> None:
+        waiting = store.read(table).where(is_waiting).join(changed, list(store.key), "left_anti")
+        due = changed.selectExpr("*", "true AS changed").union(waiting.selectExpr(*changed.columns, "false"))
+        rows = stage(complete(stage(due)).where(f"changed OR NOT ({is_waiting})"))
+        if label or not rows.isEmpty():
+            store.replace(rows, {table: rows}, label)
+
+    if not store.read(table).where(is_waiting).isEmpty():
+        with temporary_stages(store.spark):
+            write(store.empty(table).select(*aggregates.columns), "")
+    return apply_batches(aggregates, store, write, every)

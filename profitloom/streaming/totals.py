@@ -8,10 +8,9 @@ from profitloom.functions.sql import named
 from profitloom.layout import HEADLINE_AMOUNTS, WORKBOOK_MONTH
 from profitloom.operators import sku_sheet
 from profitloom.operators.summary import reported_gross
-from profitloom.sources.scratch import stage
 from profitloom.sources.store import Store
-from profitloom.sources.tables import SCHEMAS
-from profitloom.streaming.sink import apply_batches, triggered
+from profitloom.sources.tables import SCHEMAS, Tables
+from profitloom.streaming.sink import keep_completed, triggered
 
 _TABLE = "totals"
 _SCHEMA = f"""shop_id BIGINT, file_id BIGINT, period DATE, row_count BIGINT, units {TOTAL}, gross {TOTAL},
@@ -26,22 +25,24 @@ class ControlTotals:
         self.store = Store(spark, f"{root}/totals", WORKBOOK_MONTH, {_TABLE: _SCHEMA})
         self.quarantine_root = f"{root}/quarantine"
 
-    def follow(self, sku_rows: DataFrame, sheet_rows: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start filling both from a stream of SKU rows, tying gross out against the Summaries in ``sheet_rows``."""
-        summaries = stage(reported_gross(sheet_rows))
+    def follow(self, sku_rows: DataFrame, tables: Tables, every: str | None = None) -> list[StreamingQuery]:
+        """Start filling both from a stream of SKU rows, tying gross out against the Summaries in ``tables``.
+
+        Those are read anew for every batch, and a total whose Summary comes later gets its gap then.
+        """
         sums = (
             sku_sheet.with_amounts(sku_sheet.usable_rows(sku_rows), HEADLINE_AMOUNTS)
             .groupBy(*WORKBOOK_MONTH)
             .agg(*named(row_count="count(*)", **{amount: f"sum({amount})" for amount in HEADLINE_AMOUNTS}))
         )
 
-        def tie_out(changed: DataFrame, label: str) -> None:
-            tied = changed.join(summaries, list(WORKBOOK_MONTH), "left")
-            self.store.replace(changed, {_TABLE: tied.select("*", *named(gross_gap="reported_gross - gross"))}, label)
+        def tie_out(due: DataFrame) -> DataFrame:
+            tied = due.join(reported_gross(tables.narrowed_to(due).sheet_rows), list(WORKBOOK_MONTH), "left")
+            return tied.select("*", *named(gross_gap="reported_gross - gross"))
 
         set_aside = sku_sheet.unusable_rows(sku_rows).writeStream.format("parquet")
         return [
-            apply_batches(sums, self.store, tie_out, every),
+            keep_completed(sums, self.store, _TABLE, tie_out, "gross_gap IS NULL", every),
             triggered(set_aside, f"{self.quarantine_root}/checkpoint", every).start(f"{self.quarantine_root}/rows"),
         ]
 

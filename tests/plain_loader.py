@@ -204,6 +204,62 @@ class Package:
                 level += delta
             yield lens, len(steps) + 1, "end", None, None, 0, closing, closing
 
+    def _last(self, table: str, sku: str) -> dict:
+        return {record.get("sku"): record for record in self.parts[table]}.get(sku, {})
+
+    def _flagged(self, kind: str) -> set:
+        return {flag.get("sku") for flag in self.parts["anomaly_flags"] if flag.get("kind") == kind}
+
+    def _sold_little(self, sku: str | None) -> bool:
+        units = number(self._last(TABLES[0], sku).get("units")) or 0
+        return sku is not None and (sku in self._flagged("low_volume_caution") or 0 < units < 10)
+
+    def report_watchlist(self) -> Iterator[tuple]:
+        if self.outcome != "loaded":
+            return
+        losers = [mover for mover in self.top_movers() if mover[1] == "losers" and mover[-1] < 0]
+        listed = {f"{lens}_loser": {mover[3] for mover in losers if mover[0] == lens} for lens in ("mom", "yoy")}
+        listed["loss_maker"] = {row[2] for row in self.top_profit_and_loss_makers() if row[0] == "loss_makers"}
+        listed["structural_decliner"] = {mover[1] for mover in self.ranked_structural_movers() if mover[-1] < 0}
+        listed |= {kind: self._flagged(kind) for kind in ("both_lenses_down", "lens_divergence", "quiet_yoy_decline")}
+        patterns = {(1, 1): "lasting_decline", (1, 0): "soft_month", (0, 1): "yearly_decline", (0, 0): "no_decline"}
+        for sku in set().union(*listed.values()) - {None}:
+            now = self._last(TABLES[0], sku)
+            deltas = [number(self._last(table, sku).get("profit_delta")) for table in TABLES[1:3]]
+            pattern = "unknown" if None in deltas else patterns[deltas[0] < 0, deltas[1] < 0]
+            reasons = ",".join(reason for reason, skus in listed.items() if sku in skus)
+            figures = now.get("name"), number(now.get("units")), number(now.get("profit"))
+            yield sku, reasons, *figures, *deltas, pattern, self._sold_little(sku)
+
+    def report_action_plan(self) -> Iterator[tuple]:
+        if self.outcome != "loaded":
+            return
+        fields = "profit_delta_mom profit_delta_yoy profit_delta profit_change profit ad_cost_delta ad_spend cost"
+        candidates = []
+        for flag in self.parts["anomaly_flags"]:
+            evidence = flag["evidence"] if isinstance(flag.get("evidence"), dict) else {}
+            amounts = [abs(amount) for name in fields.split() if (amount := number(evidence.get(name))) is not None]
+            if flag.get("kind") != "low_volume_caution":
+                candidates.append((*map(flag.get, ("sku", "kind", "severity")), max(amounts, default=None)))
+        urgency = {"high": 0, "medium": 1, "low": 2}
+        candidates.sort(key=lambda flag: (urgency.get(flag[2], 3), 1 if flag[3] is None else -flag[3]))
+        for place, flag in enumerate(candidates[:8], 1):
+            yield place, "flag", *flag, self._sold_little(flag[0]), len(candidates[8:])
+        if not candidates:
+            yield 0, "no_candidates" if "anomaly_flags.json" in self.files else "flags_absent", *[None] * 5, 0
+
+    def report_caveats(self) -> Iterator[tuple]:
+        """All but the conflicts with workbooks."""
+        if self.outcome != "loaded":
+            return
+        for position, warning in enumerate(self.parts["data_quality_warnings"], 1):
+            yield "package", warning.get("code") or "", str(position), warning.get("severity"), warning.get("affects")
+        yield from (("loader", *finding[:3], None) for finding in self.package_loader_flags())
+        cited = {row[0] for row in self.report_watchlist()} | {row[2] for row in self.report_action_plan()}
+        yield from (("report", "low_volume", sku, None, None) for sku in cited if self._sold_little(sku))
+        if len({record.get("period_end") for record in self.parts[TABLES[3]]} - {None}) < 2:
+            yield "report", "missing_history", "", None, None
+
     def prepare_report_inputs(self) -> Iterator[tuple]:
         if self.outcome == "loaded":
             lists = (self.top_movers(), self.top_profit_and_loss_makers(), self.ranked_structural_movers())

@@ -156,7 +156,9 @@ class Portfolio:
     def append(cls, folder: Path, name: str, rows: list[dict]) -> None:
         """Add a file of rows to a table that is a directory, as a stream's source does."""
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(cls._table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        unfinished = folder / f"{name}.parquet" / ".unfinished"
+        pq.write_table(cls._table(name, rows), unfinished)
+        unfinished.rename(unfinished.with_name(f"{uuid.uuid4().hex}.parquet"))
 
     @staticmethod
     def _table(name: str, rows: list[dict]) -> pa.Table:

@@ -4,16 +4,21 @@ import csv
 import io
 import json
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from profitloom.cli import main
 from profitloom.plans import close, history, ingest, packages
 from profitloom.plans.landing import Landing
 from profitloom.plans.manifest import Manifest
+from profitloom.queries import jobs
 from profitloom.skew import LARGE_GROUP_SETTING
 from profitloom.sources.folders import FolderStore
+from profitloom.sources.scratch import shared_folder
 from profitloom.sources.tables import Tables
 from tests.portfolio import APRIL, MARCH, Portfolio, months_after, sale
 from tests.support import rows_of, settings
@@ -105,8 +110,8 @@ def test_a_package_is_a_folder_that_any_program_can_read(backfilled):
     ratios = {"profit_margin_pct": 30, "ad_pct_of_gross": 1}
     assert channel["current"] == {"gross": 1000, "profit": 300, "ad_cost": 10} | ratios
     assert (mug["sku"], mug["name"], mug["gross"], cap["break_even_roas"]) == ("007", NAME, "100.12", "")
-    assert flags["D2"]["evidence"] == {"profit_change": -205, "gross_change": 0, "gate": 100}
-    assert (flags["D2"]["lenses"], flags["D2"]["suggested_context"]) == (["mom"], "see report_context.md")
+    assert flags["D"]["evidence"] == {"profit_change": -205, "gross_change": 0, "gate": 100}
+    assert (flags["D"]["lenses"], flags["D"]["suggested_context"]) == (["mom"], "see report_context.md")
 
 
 def test_components_without_records_are_still_written(backfilled):
@@ -132,19 +137,24 @@ def test_a_stopped_backfill_resumes_and_ends_like_an_unbroken_one(tables, backfi
     assert finished[0] in rows_of(books.manifest.entries(), "period", "package_dir")
 
 
-def test_a_backfill_does_not_call_a_month_complete_without_its_history(tables, tmp_path, monkeypatch):
+def test_a_failed_history_write_blocks_nothing_and_is_made_up_at_the_next_start(tables, backfilled, tmp_path):
+    failing = new_books(tables, tmp_path)
+    failing.history.replace = failing.report_inputs.publish = fail
+    close.backfill(Landing(tables), failing)
+    entries = rows_of(failing.manifest.entries().drop("history_owed"))
+    assert failing.manifest.entries().where("status = 'complete' AND history_owed").count() == 3
+
     books = new_books(tables, tmp_path)
-    monkeypatch.setattr(books.history, "replace", fail)
-    monkeypatch.setattr(close, "prepare_report_inputs", fail)
-    with pytest.raises(OSError):
-        close.backfill(Landing(tables), books)
-    assert rows_of(books.manifest.entries(), "status") == [("redo",)]
+    close.backfill(Landing(tables), books)
+
+    assert contents(books) == contents(backfilled)
+    assert rows_of(books.manifest.entries().drop("history_owed")) == entries
 
 
 def test_a_close_survives_its_optional_steps_and_skips_finished_shops_next_time(tables, tmp_path, monkeypatch):
     books = new_books(tables, tmp_path)
     monkeypatch.setattr(books.history, "replace", fail)
-    monkeypatch.setattr(close, "prepare_report_inputs", fail)
+    monkeypatch.setattr(close, "write_report_inputs", fail)
     failures = {MISMATCHED: "anchor_mismatch", NO_TOTALS: "channel_missing", UNLOADABLE: "load_failed"}
 
     first = close.monthly_close(Landing(tables), books)
@@ -195,6 +205,26 @@ def test_an_unreadable_or_absent_manifest_counts_as_empty(spark, tmp_path):
     (tmp_path / "run_manifest.parquet").write_text("not a Parquet file")
     manifest = Manifest(spark, str(tmp_path / "second"), Tables(spark, tmp_path))
     assert manifest.load().isEmpty() and manifest.entries().isEmpty()
+    assert not (tmp_path / "second").exists()
+    complete_april(manifest, SOUND)
+    assert Manifest(spark, str(tmp_path / "second"), Tables(spark, tmp_path)).load().count() == 1
+
+
+def complete_april(manifest: Manifest, shop: int) -> None:
+    files = (f"'' AS {name}" for name in ("package_dir", "mom_file", "yoy_file"))
+    run = manifest.store.spark.range(shop, shop + 1).selectExpr("id AS shop_id", f"DATE '{APRIL}' AS period", *files)
+    manifest.mark_complete(run, datetime.now(UTC), close.BY_CLOSE, history_owed=False)
+
+
+def test_a_passing_read_fault_leaves_the_manifest_intact(spark, tables, tmp_path, monkeypatch):
+    def time_out(_frame):
+        raise PySparkException("[FAILED_READ_FILE.NO_HINT] made-up timeout")
+
+    manifest = Manifest(spark, str(tmp_path), tables)
+    monkeypatch.setattr("profitloom.plans.manifest.stage", time_out)
+    assert manifest.load().isEmpty()
+    complete_april(manifest, SOUND)
+    assert rows_of(manifest.entries(), "shop_id", "status") == [(SOUND, "complete"), (MISMATCHED, "redo")]
 
 
 def test_upserting_twice_changes_nothing_and_a_rebuild_forgets_the_rest(spark, tables, tmp_path):
@@ -226,25 +256,68 @@ def test_ingesting_quarantines_bad_files_whole_and_can_be_repeated(spark, tables
     assert {("rows_without_sku", "", 1), ("absent_sheet", "Unmapped Ads", 1)} <= {row[2:] for row in once["notices"]}
 
 
-def test_a_large_package_is_split_by_sku_and_can_carry_its_history(spark, tables, tmp_path):
+def test_a_package_can_carry_its_history(spark, tables, tmp_path):
     folders = FolderStore(spark, str(tmp_path))
-    extras = packages.Extras("One note for all.", tables.sku_period_metrics)
-    with settings(spark, {LARGE_GROUP_SETTING: 1}):
-        packages.write_packages(Landing(tables), folders, extras)
-    files = folders.files_of(SOUND, APRIL).collect()
-
-    def records(name: str) -> list[dict]:
-        texts = [file.content for file in files if file.file_name == name]
-        parse = json.loads if name.endswith(".json") else lambda text: csv.DictReader(io.StringIO(text, newline=""))
-        return [record for text in texts for record in parse(text)]
-
-    assert {file.part for file in files} == {0, 1}
-    assert sorted(row["sku"] for row in records("sku_metrics_current.csv")) == ["007", "CAP"]
-    assert [file.content for file in files if file.file_name == "report_context.md"] == ["One note for all."]
-    assert "margin_below_trailing" in {flag["kind"] for flag in records("anomaly_flags.json")}
+    packages.write_packages(Landing(tables), folders, packages.Extras("One note for all.", tables.sku_period_metrics))
+    files = dict(rows_of(folders.files_of(SOUND, APRIL), "file_name", "content"))
+
+    assert files["report_context.md"] == "One note for all."
+    kinds = {flag["pipeline_rule_id"]: flag["kind"] for flag in json.loads(files["anomaly_flags.json"])}
+    assert kinds["I"] == "below_historical_avg"
     trend = ("sku", "period_end", "trailing_3m_profit", "trend_direction")
-    assert sorted(tuple(row[field] for field in trend) for row in records("sku_historical_trends.csv")) == [
+    points = csv.DictReader(io.StringIO(files["sku_historical_trends.csv"], newline=""))
+    assert sorted(tuple(row[field] for field in trend) for row in points) == [
         ("007", "2025-04-30", "30.00", "flat"),
         ("CAP", "2025-02-28", "50.00", "flat"),
         ("CAP", "2025-04-30", "45.00", "declining"),
     ]
+
+
+@pytest.fixture(scope="module")
+def large_shop(spark, tmp_path_factory) -> Tables:
+    """File 1 closes April with thirty loss makers; March is not due."""
+    portfolio = Portfolio()
+    portfolio.workbook(1, now=[sale(f"S{size}", 2, 100, -size, ad_cost=-50) for size in range(1, 31)])
+    portfolio.workbook(1, period=MARCH, now=[sale("S1", 2, 100, 5)])
+    return Tables(spark, portfolio.save(tmp_path_factory.mktemp("large")))
+
+
+def test_a_shop_gets_the_same_whole_files_however_many_tasks_write_them(spark, large_shop, tmp_path):
+    def closed(name: str) -> dict[str, str]:
+        close.monthly_close(Landing(large_shop), new_books(large_shop, tmp_path / name))
+        files = list((tmp_path / name).glob("*/1/2025-04/*/*"))
+        return {file.name: re.sub(r"[\d-]+T[\d:]+Z", "", file.read_text()) for file in files}
+
+    usual = closed("usual")
+    with settings(spark, {LARGE_GROUP_SETTING: 10, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert closed("split") == usual
+    assert usual["sku_metrics_current.csv"].count("\n") == 31 and len(json.loads(usual["anomaly_flags.json"])) == 68
+    assert len(json.loads(usual["package.json"])["sku_current"]) == 30
+    assert len(json.loads(usual["package_slim.json"])["ranked"]["loss_makers_current"]) == 30
+
+
+def test_a_close_scans_only_its_own_sku_rows_once_and_none_when_all_is_done(large_shop, tmp_path, monkeypatch, capsys):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting_the_plan(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df)
+        write(writer, path)
+
+    def sku_scans() -> list[str]:
+        close.monthly_close(Landing(large_shop), new_books(large_shop, tmp_path))
+        while plans:
+            plans.pop().explain("formatted")
+        return re.findall("PushedFilters: (.*)\nReadSchema: .*date_range", capsys.readouterr().out)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    monkeypatch.setattr(close, "write_report_inputs", fail)
+    (filters,) = sku_scans()
+    assert "EqualTo(file_id,1)" in filters
+    assert sku_scans() == []
+
+
+def test_a_job_leaves_only_the_staged_table_that_it_returns(spark, large_shop):
+    folder = Path(shared_folder(spark), "profitloom")
+    before = set(folder.glob("stage-*"))
+    assert jobs.history_rebuild(spark, large_shop.folder).count() == 2
+    assert len(set(folder.glob("stage-*")) - before) == 1

@@ -109,3 +109,18 @@ def test_filters_reach_the_scan(spark, sample_dir, capsys):
 @pytest.mark.parametrize("name", ["top_movers", "ranked_structural_movers", "trend_top_skus"])
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir, capsys, name):
     assert "WindowGroupLimit" in plan_of(QUERIES[name](spark, sample_dir), capsys)
+
+
+def test_archived_files_are_scanned_once_and_shuffled_at_most_once_after_parsing(spark, sample_dir, capsys):
+    for name, shuffles in (("package_history_series", 1), ("top_profit_and_loss_makers", 0), ("top_movers", 0)):
+        plan = plan_of(QUERIES[name](spark, sample_dir), capsys)
+        assert plan.count("FileScan") == 1
+        assert plan.split("Generate posexplode")[0].count("Exchange") == shuffles
+
+
+def test_many_workbooks_narrow_a_scan_by_ranges(spark, sample_dir, capsys):
+    tables = Tables(spark, sample_dir)
+    wanted = tables.sku_rows.selectExpr("max(file_id) AS file_id")
+    narrowed = tables.narrowed_to(stage(wanted.union(spark.range(-2000, 0)))).sku_rows
+    assert "GreaterThanOrEqual(file_id,-2000)" in plan_of(narrowed, capsys, "formatted")
+    assert rows_of(narrowed.select("file_id").distinct()) == rows_of(wanted)

@@ -71,15 +71,34 @@ def test_compacting_keeps_the_rows_and_a_reset_forgets_them(store, rows):
     assert values(store) == [["4d", "5c"], []]
 
 
+def test_a_read_opens_few_folders_however_many_batches_were_written(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path), ["key"], {"only": SCHEMA}, max_batches=4)
+    for batch in range(20):
+        changed = rows(f"{batch % 10}-{batch}")
+        store.replace(changed, {"only": changed}, f"stream-{batch}")
+        assert len({file.split("batch=")[1][:8] for file in store.read("only").inputFiles()}) <= 4
+    store.compact()
+
+    assert rows_of(store.read("only"), "value") == [(f"{key}-1{key}",) for key in range(10)]
+    assert store.has_applied("stream-19") and not store.has_applied("stream-20")
+    assert max(len(list(era.glob("[0-9]*"))) for era in (tmp_path / "eras").iterdir()) == 4
+
+
+def test_a_folder_that_executors_cannot_address_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("profitloom.sources.hadoop.qualified", lambda _, location: location)
+    with pytest.raises(ValueError, match="viewfs:/books"):
+        FolderStore(spark, "viewfs:/books")
+
+
 def test_a_published_folder_replaces_the_earlier_one_whole(spark, tmp_path):
     def files(*rows):
-        return spark.createDataFrame(rows, "shop_id BIGINT, period DATE, part INT, file_name STRING, content STRING")
+        return spark.createDataFrame(rows, "shop_id BIGINT, period DATE, file_name STRING, content STRING")
 
     folders = FolderStore(spark, str(tmp_path / "with space"))
-    folders.publish(files((1, MARCH, 0, "a.csv", ""), (1, APRIL, 0, "a.csv", "old"), (1, APRIL, 1, "b.csv", "old")))
-    folders.publish(files((1, APRIL, 0, "a.csv", "桜\r\n")))
+    folders.publish(files((1, MARCH, "a.csv", ""), (1, APRIL, "a.csv", "old"), (1, APRIL, "b.csv", "old")))
+    folders.publish(files((1, APRIL, "a.csv", "桜\r\n")))
 
-    assert rows_of(folders.files()) == [(1, MARCH, 0, "a.csv", ""), (1, APRIL, 0, "a.csv", "桜\r\n")]
+    assert rows_of(folders.files()) == [(1, MARCH, "a.csv", ""), (1, APRIL, "a.csv", "桜\r\n")]
     april = Path(folders.folders().where("month(period) = 4").first().folder.removeprefix("file:"))
     assert april.parent == tmp_path / "with space" / "1" / "2025-04"
     assert [(file.name, file.read_bytes()) for file in april.iterdir()] == [("a.csv", "桜\r\n".encode())]

@@ -18,7 +18,7 @@ from profitloom.streaming.exposure import UnsettledExposure
 from profitloom.streaming.history import BY_STREAM, follow_landings
 from profitloom.streaming.sink import await_all
 from profitloom.streaming.totals import ControlTotals
-from tests.portfolio import Portfolio
+from tests.portfolio import Portfolio, sale
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows
 
 
@@ -66,7 +66,7 @@ def test_arrivals(spark, awkward_dir, tmp_path):
 def test_control_totals_and_their_quarantine(spark, awkward_dir, tmp_path):
     feed = Feed(spark, awkward_dir, tmp_path / "input", "sku_rows")
     totals = ControlTotals(spark, str(tmp_path / "totals"))
-    feed.play(totals.store, lambda stream: totals.follow(stream, feed.tables.sheet_rows))
+    feed.play(totals.store, lambda stream: totals.follow(stream, feed.tables))
 
     feed.assert_result("stream_period_totals", totals.read())
     keyless = sum(row["sku"] is None for row in feed.rows)
@@ -86,3 +86,43 @@ def test_history_ends_with_the_best_file_of_each_month(spark, awkward_dir, tmp_p
     feed.play(store, lambda stream: [follow_landings(stream, feed.tables, store)])
     months = month_summaries(store).selectExpr("*", f"recorded_by <=> '{BY_STREAM}' AS from_stream")
     feed.assert_result("stream_history_upsert", months)
+
+
+def test_rows_wait_for_a_workbook_that_lands_after_them(spark, tmp_path):
+    portfolio = Portfolio()
+    for shop in (1, 2, 3):
+        portfolio.workbook(shop, now=[sale("A", 1, 900, 1)], quality={"Orders Without Payout": [(2, "a", 500)]})
+    tables = Tables(spark, tmp_path / "input")
+    exposure, totals = UnsettledExposure(spark, str(tmp_path / "open")), ControlTotals(spark, str(tmp_path / "totals"))
+
+    def land(names: tuple[str, str], *shops: int) -> None:
+        for name in names:
+            Portfolio.append(tmp_path / "input", name, [row for row in portfolio.rows[name] if row["shop_id"] in shops])
+
+    def follow(every: str | None) -> list:
+        unsettled = exposure.follow(tables.stream("quality_rows"), Landing(tables), every)
+        return [unsettled, *totals.follow(tables.stream("sku_rows"), tables, every)]
+
+    def assert_known(*shops: int) -> None:
+        assert rows_of(exposure.read(), "shop_id", "severity") == [(shop, "caution") for shop in shops]
+        assert rows_of(totals.read(), "shop_id", "gross_gap") == [(n, 100 if n in shops else None) for n in (1, 2, 3)]
+
+    workbooks, streamed = ("landed_files", "sheet_rows"), ("sku_rows", "quality_rows")
+    land(workbooks)
+    land(streamed, 1, 3)
+    running = follow("200 milliseconds")
+    try:
+        for query in running:
+            query.processAllAvailable()
+        land(workbooks, 1, 2)
+        land(streamed, 2)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_known(1, 2)
+
+    land(workbooks, 3)
+    await_all(*follow(None))
+    assert_known(1, 2, 3)
