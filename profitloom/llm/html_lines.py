@@ -46,8 +46,12 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies search share sidebar social sponsor sponsored subscribe""".split()
 )
+# Whole classes, ids and roles by which they name the article or the column that holds it.
+_CONTENT_NAMES = dict.fromkeys("content main main-content".split(), MAIN) | dict.fromkeys(
+    "article article-body article-content entry-content post post-body post-content story story-body".split(), ZONE
+)
 # Classes such as "has-sidebar" describe an element's surroundings or subject, not the element.
-_DESCRIBING = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_DESCRIBING = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 
 
 def visible_lines(page: str) -> tuple[list[str], bytes]:
@@ -135,10 +139,10 @@ def _attribute_marks(attributes: str) -> int:
                 marks |= FURNITURE
             elif "header" in words:
                 marks |= HEADER
-            elif name == "role" and value in ("main", "article"):
-                marks |= _TAG_MARKS[value]
+            else:
+                marks |= max((_CONTENT_NAMES.get(token, 0) for token in value.split()), default=0)
         elif name == "itemprop" and value == "articlebody":
-            marks |= _TAG_MARKS["article"]
+            marks |= ZONE
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             marks |= HIDDEN
     return marks

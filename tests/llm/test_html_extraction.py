@@ -80,7 +80,8 @@ def test_a_copy_at_the_next_url_does_not_wipe_the_article(spark):
 def test_markup_overrules_the_differencing(spark):
     def page(number: int) -> str:
         return f"""<body class="has-sidebar"><header><h1>The site</h1></header>
-            <nav><ul><li>menu {number}<li>b</ul></nav><div class="top-ad">advert {number}</div><div>teaser {number}</div>
+            <nav><ul><li>menu {number}<li>b</ul></nav><div class="top-ad">advert {number}</div>
+            <div>teaser {number}</div>
             <article><header><h1>Title {number}</h1>by someone {number}</header><p>A common saying.<p>Story {number}
             <div>Tell a friend</div><section id="comments"><p>reply {number}</p></section></article>
             <aside><article><p>elsewhere {number}</article></aside><footer>© {number}</footer>"""
@@ -91,6 +92,12 @@ def test_markup_overrules_the_differencing(spark):
     assert "advert 1" in differenced and "A common saying." not in differenced
 
 
+def test_classes_can_name_the_article(spark):
+    page = '<div class="page-with-sidebar"><div class="post"><p>A saying.<p>Story {0}</div><div>teaser {0}</div></div>'
+    pages = documents(spark, [(number, f"//site.example/{number}", page.format(number)) for number in (1, 2)], PAGES)
+    assert rows_of(extract_main_text(pages), "text") == [(f"A saying.\nStory {number}",) for number in (1, 2)]
+
+
 def test_odd_rows(spark):
     long_page = "<p>top" + "".join(f"<p>{line}" for line in LONG_TEXT.split("\n"))
     cases = [
