@@ -44,6 +44,7 @@ NOTED_FIGURES = {
         stated=(
             rf"{{amount}} of (?:this|that|it) {_IS}{_ON_SKUS}",
             rf"{{money}} {_IS}{_ON_SKUS}",
+            rf"(?:^|[,;] )on (?:[0-9]+ )?{_SKUS}: {{money}}",
             rf"\b{_SKUS} share{_NAMES}{{amount}}",
             rf"\b{_TRACED}(?: to {_SKUS}| ad cost| ads)?(?:{_NAMES}| ){{money}}",
         ),
