@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 _END = b"\xff"
-_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 500_000, 64
+_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 200_000, 64
 
 # What a byte is known to be or to begin. From _VISIBLE on it is certainly no white space, from _ASCII on one byte long.
 _UNKNOWN, _SPACE, _NEWLINE, _VISIBLE, _ASCII, _STOP, _LETTER = range(7)
