@@ -109,7 +109,8 @@ def _sample(docs: DataFrame, size: int, max_languages: int, seed: int) -> list[t
     draw = f"xxhash64({seed}, text)"
     start = f"1 + pmod(shiftright({draw}, 32), greatest(length(text) - {_EXCERPT_CHARACTERS} + 1, 1))"
     turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * {rows_of_language}"
-    early = labelled.where(f"{turn} < {size}").where(F.col("text").rlike(r"\p{L}"))
+    # A little more than each language's share goes on, to make up for the rows without a letter.
+    early = labelled.where(f"{turn} < {1.25 * size / len(counts)}").where(F.col("text").rlike(r"\p{L}"))
     excerpts = early.select("lang", *named(turn=turn, text=f"substring(text, int({start}), {_EXCERPT_CHARACTERS})"))
     return [(row.lang, row.text) for row in excerpts.distinct().orderBy("turn", "lang", "text").take(size)]
 
