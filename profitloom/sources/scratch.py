@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,32 +40,34 @@ def stage(frame: DataFrame) -> DataFrame:
     This is for results that several later steps read. Beyond cutting the lineage, it lets each of them scan only its
     own columns, and gives the optimizer the true size to decide on a broadcast.
     """
+    return _written(frame, _temporary_stages.get([]))
+
+
+def _written(frame: DataFrame, created: list[str]) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    _temporary_stages.get([]).append(path)
+    created.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the frame that ``build`` returns, and remove whatever else was staged on the way to it."""
-    with temporary_stages(spark):
-        result = stage(build())
-        path = _temporary_stages.get().pop()
-    _temporary_stages.get([]).append(path)
-    return result
+    with temporary_stages(spark) as stage_to_keep:
+        return stage_to_keep(build())
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the folders that ``stage`` creates within this block when it ends, and nothing else.
 
-    No frame that was staged in the block may be used after it.
+    No frame that was staged in the block may be used after it, except those staged by the function that it yields.
     """
+    stage_to_keep = partial(_written, created=_temporary_stages.get([]))
     created: list[str] = []
     token = _temporary_stages.set(created)
     try:
-        yield
+        yield stage_to_keep
     finally:
         _temporary_stages.reset(token)
         for folder in created:
