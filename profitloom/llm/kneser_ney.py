@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named
-from profitloom.llm.tasks import rows_in, slices
+from profitloom.llm.tasks import rows_in, slices, transform_rows
 from profitloom.llm.words import words_of
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 
 ORDER = 7
@@ -65,7 +66,7 @@ def grams_of(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def class_probabilities(labelled: DataFrame) -> DataFrame:
-    """For each n-gram of all rows of ``text`` and ``toxic``: its ``frequency``, and its probability in either class.
+    """For each ``gram`` of all rows of ``text`` and ``toxic``, its probability in either class.
 
     A word counts once per text, so that no single text can make it typical.
     """
@@ -73,23 +74,38 @@ def class_probabilities(labelled: DataFrame) -> DataFrame:
     counts = labelled.select("text", "toxic").mapInArrow(_count_grams, "gram BIGINT, ordinary BIGINT, toxic BIGINT")
     pooled = _with_pooled_probability(stage(counts.groupBy("gram").agg(*sums)), ORDER)
     by_class = {name: _interpolated(name, "pooled", STRENGTH) for name in _CLASSES}
-    return pooled.select("gram", "frequency", *named(**by_class))
-
-
-def likelihood_ratios(models: DataFrame, max_grams: int) -> LikelihoodRatios:
-    """From staged ``class_probabilities``. Beyond ``max_grams``, the rarest n-grams are left to their contexts."""
-    magnitudes = models.groupBy(*named(magnitude="floor(log2(frequency))")).count().collect()
-    listed, least = 0, 0
-    for magnitude, count in sorted(magnitudes, reverse=True):
-        if (listed := listed + count) > max_grams:
-            least = magnitude + 1
-            break
-    table = models.where(f"log2(frequency) >= {least}").select("gram", *_CLASSES).toArrow().sort_by("gram")
-    grams, ordinary, toxic = (column.to_numpy() for column in table.columns)
-    contexts, owners = np.unique(grams >> 8, return_inverse=True)
-    rest_ordinary, rest_toxic = (np.maximum(1 - np.bincount(owners, mass), 1e-12) for mass in (ordinary, toxic))
-    ratios = np.log(toxic / ordinary), np.log(rest_toxic / rest_ordinary)
-    return LikelihoodRatios(grams, ratios[0].astype(np.float32), contexts, ratios[1].astype(np.float32))
+    return pooled.select("gram", *named(**by_class))
+
+
+def ratio_table(models: DataFrame) -> DataFrame:
+    """From ``class_probabilities``: the log ``ratio`` of each ``gram``, and that of the ``rest`` after its context."""
+    rest_ordinary, rest_toxic = (f"greatest(1 - sum({name}) {_BY_CONTEXT}, 1e-12)" for name in _CLASSES)
+    ratios = named(ratio="float(ln(toxic / ordinary))", rest=f"float(ln({rest_toxic} / {rest_ordinary}))")
+    return models.select("gram", *ratios)
+
+
+def likelihood_ratios(table: DataFrame) -> LikelihoodRatios:
+    """A whole ``ratio_table`` in the application's memory. Count its rows first."""
+    grams, ratios, rests = (column.to_numpy() for column in table.toArrow().sort_by("gram").columns)
+    contexts, firsts = np.unique(grams >> 8, return_index=True)
+    return LikelihoodRatios(grams, ratios, contexts, rests[firsts])
+
+
+def word_ratios(words: DataFrame, table: DataFrame) -> DataFrame:
+    """``LikelihoodRatios.of_words`` as joins, for a staged ``ratio_table`` of any size.
+
+    Takes one row per ``word_key`` with its ``word``, and returns the ``word_key`` with its ``ratio``.
+    """
+
+    def spelled(word_key: bytes, word: bytes) -> Iterator[tuple]:
+        yield word_key, grams_of([word])[0].tolist()
+
+    grams = transform_rows(words.select("word_key", "word"), spelled, "word_key BINARY, grams ARRAY<BIGINT>")
+    grams = grams.select("word_key", *named(gram="explode(grams)"))
+    context = named(context="shiftright(gram, 8)")
+    listed = lookup(grams, table.drop("rest"), ["gram"], "left").select("*", *context)
+    backed = lookup(listed, table.groupBy(*context).agg(*named(rest="min(rest)")), ["context"], "left")
+    return backed.groupBy("word_key").agg(*named(ratio="sum(coalesce(ratio, rest, 0))"))
 
 
 def _mask(order: int) -> int:

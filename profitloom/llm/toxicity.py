@@ -1,59 +1,59 @@
 """Toxicity scores from the likelihoods of a text under a toxic and an ordinary Kneser-Ney model."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.sql import named
 from profitloom.llm.bloom import thinned
-from profitloom.llm.kneser_ney import LikelihoodRatios, class_probabilities, likelihood_ratios
+from profitloom.llm.kneser_ney import LikelihoodRatios, class_probabilities, likelihood_ratios, ratio_table, word_ratios
 from profitloom.llm.rows import columns_of, texts
-from profitloom.llm.tasks import text_function
-from profitloom.llm.words import folded
+from profitloom.llm.tasks import text_function, transform_rows
+from profitloom.llm.words import folded, words_of
 from profitloom.skew import lookup
 from profitloom.sources.scratch import stage, temporary_stages
 
 # Neutral words that are added to the length of every text, so that one odd word does not condemn a very short one.
 _NEUTRAL_WORDS = 20
 _CALIBRATION_SHARE = 5
+_KEY = "ifnull(substring(unhex(sha2({}, 256)), 1, 16), X'')"
 _PRIOR_SLOPE, _PRIOR_INTERCEPT, _PRIOR_PRECISION = 5.0, -4.0, 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models as broadcast ``LikelihoodRatios``, and the curve from their verdict to a score."""
+    """The two language models, and the curve from their verdict to a score.
 
-    ratios: Broadcast
+    Attributes:
+        table: Their staged ``ratio_table``, with every n-gram that was counted.
+        ratios: The same as broadcast ``LikelihoodRatios``, or None if it is too large for that.
+        toxic_share: The share of a toxic text's words that is drawn from the toxic model.
+    """
+
+    table: DataFrame
+    ratios: Broadcast | None
     toxic_share: float
     slope: float = _PRIOR_SLOPE
     intercept: float = _PRIOR_INTERCEPT
 
-    def log_ratios(self, batch: Sequence[str]) -> np.ndarray:
-        """The toxic less the ordinary log-likelihood of each text, per word."""
-        split = pc.ascii_split_whitespace(pa.array([folded(text.lower()) for text in batch], pa.large_string()))
-        is_word = pc.not_equal(split.flatten(), "")
-        words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
-        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        ratios = LikelihoodRatios(*self.ratios.value).of_words(words.dictionary.to_numpy(zero_copy_only=False))
-        mixed = np.logaddexp(np.log(self.toxic_share) + ratios, np.log1p(-self.toxic_share))
-        lengths = np.bincount(owners, minlength=len(batch))
-        return np.bincount(owners, mixed[words.indices.to_numpy()], len(batch)) / (lengths + _NEUTRAL_WORDS)
-
-    def verdict(self, text: Column) -> Column:
-        """A struct of the text's ``log_ratio``, the same on a compressed scale as ``evidence``, and its ``score``."""
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add the ``log_ratio`` of each ``text``, the same on a compressed scale as ``evidence``, and the ``score``.
 
-        def verdicts(batch: list[str]) -> zip:
-            ratios = self.log_ratios(batch)
-            evidence = np.arcsinh(ratios / self.toxic_share)
-            return zip(ratios.tolist(), evidence.tolist(), _sigmoid(self.slope * evidence + self.intercept).tolist())
-
-        return text_function(verdicts, "log_ratio DOUBLE, evidence DOUBLE, score DOUBLE")(text)
+        The ratio is the toxic less the ordinary log-likelihood, per word.
+        """
+        if self.ratios is None:
+            rated = _rated_by_joins(rows, self.table, self.toxic_share)
+        else:
+            rated = _rated_in_place(rows, self.ratios, self.toxic_share)
+        weighed = rated.select("*", *named(evidence=f"asinh(log_ratio / {self.toxic_share}D)"))
+        return weighed.select("*", *named(score=f"1 / (1 + exp(-({self.slope}D * evidence + {self.intercept}D)))"))
 
 
 def fit_toxicity_model(
@@ -67,17 +67,18 @@ def fit_toxicity_model(
             Without any, every text gets the same low score.
         toxic_share: Most words of a toxic text are ordinary, so its likelihood draws only this share of them from
             the toxic model. That keeps a language or topic that is common among toxic rows from looking toxic.
-        max_grams: The most n-grams in the broadcast model, at up to 24 bytes each.
+        max_grams: The most n-grams that are broadcast, at up to 24 bytes each. A larger model stays a table and is
+            joined to the words of the texts, which costs a shuffle of those words and gives the same scores.
     """
     spark = docs.sparkSession
-    with temporary_stages(spark):
+    with temporary_stages(spark) as stage_to_keep:
         labelled = stage(_labelled(docs, labels))
         calibrates = F.expr(f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0")
-        ratios = likelihood_ratios(stage(class_probabilities(labelled.where(~calibrates))), max_grams)
-        model = ToxicityModel(spark.sparkContext.broadcast(tuple(ratios)), toxic_share)
-        verdicts = labelled.where(calibrates).select("toxic", model.verdict(F.col("text")).alias("verdict"))
+        table = stage_to_keep(ratio_table(class_probabilities(labelled.where(~calibrates))))
+        ratios = spark.sparkContext.broadcast(tuple(likelihood_ratios(table))) if table.count() <= max_grams else None
+        model = ToxicityModel(table, ratios, toxic_share)
         # Rounded, the evidence takes a few thousand values at most.
-        histogram = verdicts.groupBy(F.round("verdict.evidence", 2), "toxic").count().collect()
+        histogram = model.judge(labelled.where(calibrates)).groupBy(F.round("evidence", 2), "toxic").count().collect()
     slope, intercept = _logistic_fit(*np.array(sorted(histogram), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept) if slope > 0 else model
 
@@ -89,8 +90,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     equal scores, repeated rows each get their row, and ``doc_id`` may be null. Other columns are ignored, and an empty
     table gives no rows.
     """
-    scored = texts(docs).select("doc_id", model.verdict(F.col("text")).alias("verdict"))
-    return scored.select("doc_id", "verdict.log_ratio", "verdict.score")
+    return model.judge(texts(docs).select("doc_id", "text")).select("doc_id", "log_ratio", "score")
+
+
+def _rated_in_place(rows: DataFrame, shared: Broadcast, toxic_share: float) -> DataFrame:
+    def log_ratios(batch: Sequence[str]) -> Iterator[tuple]:
+        split = pc.ascii_split_whitespace(pa.array([folded(text.lower()) for text in batch], pa.large_string()))
+        is_word = pc.not_equal(split.flatten(), "")
+        words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
+        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
+        ratios = LikelihoodRatios(*shared.value).of_words(words.dictionary.to_numpy(zero_copy_only=False))
+        mixed = np.logaddexp(np.log(toxic_share) + ratios, np.log1p(-toxic_share))
+        lengths = np.bincount(owners, minlength=len(batch)) + _NEUTRAL_WORDS
+        return zip((np.bincount(owners, mixed[words.indices.to_numpy()], len(batch)) / lengths).tolist())
+
+    return rows.withColumn("log_ratio", text_function(log_ratios, "log_ratio DOUBLE")(F.col("text")).log_ratio)
+
+
+def _rated_by_joins(rows: DataFrame, table: DataFrame, toxic_share: float) -> DataFrame:
+    def counted(text_key: bytes, text: str) -> Iterator[tuple]:
+        words = words_of(text.lower())
+        for word, times in Counter(words).items():
+            yield text_key, len(words), word, times
+
+    keyed = rows.select("*", *named(text_key=_KEY.format("text")))
+    schema = "text_key BINARY, length BIGINT, word BINARY, times BIGINT"
+    uses = transform_rows(keyed.select("text_key", "text"), counted, schema)
+    uses = uses.select("*", *named(word_key=_KEY.format("word")))
+    vocabulary = word_ratios(uses.select("word_key", "word").distinct(), table)
+    toxic, ordinary = f"(ln({toxic_share}D) + ratio)", f"log1p(-{toxic_share}D)"
+    mixed = f"greatest({toxic}, {ordinary}) + log1p(exp(-abs({toxic} - {ordinary})))"
+    rated = lookup(uses.drop("word"), vocabulary.select("word_key", *named(mixed=mixed)), ["word_key"])
+    # Taking the mean first makes the number of copies of a text cancel out.
+    per_word = f"sum(times * mixed) / sum(times) * max(length) / (max(length) + {_NEUTRAL_WORDS})"
+    by_text = rated.groupBy("text_key").agg(*named(log_ratio=per_word))
+    return lookup(keyed, by_text, ["text_key"], "left").select(*rows.columns, *named(log_ratio="ifnull(log_ratio, 0)"))
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:

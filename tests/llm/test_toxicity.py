@@ -5,11 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from profitloom.llm.kneser_ney import DISCOUNT, ORDER, STRENGTH, class_probabilities, likelihood_ratios
+from profitloom.llm.kneser_ney import DISCOUNT, ORDER, STRENGTH, class_probabilities, likelihood_ratios, ratio_table
 from profitloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from profitloom.sources.scratch import stage
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -43,23 +43,38 @@ def plain_log_ratio(rows: list[tuple[str, int]], word: str) -> float:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled_posts(spark):
     """German is far more common among the toxic rows than among the others."""
     ordinary = [post(seed, "de" if seed % 5 == 0 else "en") for seed in range(300)]
     toxic = [post(seed, "de" if seed % 2 else "en", "blorgwit", f"zumpf{seed % 7}") for seed in range(300, 360)]
     labels = [(100 + place, int(place >= 300)) for place in range(360)]
     labels += [(400, 0), (400, None), (None, 1), (1, 0), (2, 0), (5, 0), (5, 0), (12345, 1)]
-    docs = documents(spark, [*enumerate(ordinary + toxic, 100), *ODD_ROWS])
-    return fit_toxicity_model(docs, documents(spark, labels, LABELS))
+    return documents(spark, [*enumerate(ordinary + toxic, 100), *ODD_ROWS]), documents(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(labelled_posts):
+    return fit_toxicity_model(*labelled_posts)
 
 
 def test_likelihood_ratios_equal_plain_kneser_ney(spark):
     rows = [("a bad bad banana", 1), ("bad barn", 1), ("a banana band", 0), ("bandana bärn a", 0), ("", 0)]
     models = stage(class_probabilities(spark.createDataFrame(rows, "text STRING, toxic INT")))
     words = ["bad", "banana", "band", "badana", "bärn", "unseen"]
-    ratios = likelihood_ratios(models, max_grams=1000).of_words([word.encode() for word in words])
+    ratios = likelihood_ratios(ratio_table(models)).of_words([word.encode() for word in words])
     assert ratios == pytest.approx([plain_log_ratio(rows, word) for word in words], abs=1e-5)
-    assert 0 < len(likelihood_ratios(models, max_grams=5).grams) <= 5
+
+
+def test_a_model_too_large_to_broadcast_stays_whole_and_scores_alike(spark, labelled_posts, model):
+    posts = [(seed, post(seed, "de", *["Blorgwit"] * (seed % 3))) for seed in range(1000, 1012)]
+    docs = documents(spark, [*posts, *ODD_ROWS])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        large = fit_toxicity_model(*labelled_posts, max_grams=5)
+        joined = rows_of(score_toxicity(docs, large))
+        assert score_toxicity(documents(spark, []), large).count() == 0
+    assert large.ratios is None
+    assert large.table.count() == model.table.count() > 5
+    assert joined == [pytest.approx(row, abs=1e-6) for row in rows_of(score_toxicity(docs, model))]
 
 
 def test_unseen_posts_are_told_apart_by_their_insults_not_their_language(spark, model):
