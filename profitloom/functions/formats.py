@@ -27,13 +27,13 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '
 def csv_records(text: str, fields: Sequence[str], members: bool = False) -> str:
     """An array with a struct of texts per record, by the file's own header. Empty cells and absent fields are null.
 
-    With ``members``, the struct also lists all cells by their header as ``key`` and ``value``.
+    With ``members``, the struct also lists all cells by their header as ``key`` and ``value``, never ``nested``.
     """
     places = f"transform(array({quoted_list(fields)}), f -> size(header) - int(array_position(reverse(header), f)))"
     cell = "IF(places[{0}] < size(header) AND get(cells, places[{0}]) != '', get(cells, places[{0}]), NULL)"
     columns = {field: cell.format(number) for number, field in enumerate(fields)}
     if members:
-        member = record(key="name", value="IF(get(cells, n) != '', get(cells, n), NULL)")
+        member = record(key="name", value="IF(get(cells, n) != '', get(cells, n), NULL)", nested="false")
         columns["members"] = f"transform(header, (name, n) -> {member})"
     rows = f"transform(slice(lines, 2, size(lines)), line -> {let('cells', _csv_cells('line'), record(**columns))})"
     with_header = let("header", _csv_cells("get(lines, 0)"), let("places", places, rows))

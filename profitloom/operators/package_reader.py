@@ -28,7 +28,9 @@ _COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.ite
     f"{table}.json": table for table in TABLE_FIELDS
 }
 _OPENS_AN_OBJECT = r"^\s*\{"
-_MAY_BE_JSON_VALUE = r"^(?:[-0-9{\[]|true$|false$)"
+_MAY_BE_JSON_VALUE = r"^(?:[-0-9]|(?:true|false)\z)"
+_SPELLS_A_NUMBER = r"^-?[0-9][0-9.eE+-]*+\z"
+_QUOTE_BEFORE_BRACKET = r'"(?=[{\[])'
 _NUMBER_FIELDS = sorted({field for fields in TABLE_FIELDS.values() for field in fields} - TEXT_FIELDS)
 _FLAG_FIELDS = ("sku", "kind", "severity", "reason", "evidence")
 _WARNING_FIELDS = ("code", "severity", "message", "affects")
@@ -52,9 +54,10 @@ def _json_rows(json: str, shape: str) -> str:
 
 
 def _whole_record(members: str) -> str:
-    """The format's texts stay texts and its numbers become numbers. Any other field is what its text spells."""
+    """Nested values and the format's texts stay, and its numbers become numbers. Any other field is what it spells."""
     unknown = f"m.key NOT IN ({quoted_list(sorted(TEXT_FIELDS))}) AND m.value RLIKE {quoted(_MAY_BE_JSON_VALUE)}"
     value = f"""CASE
+        WHEN m.nested THEN m.value
         WHEN m.key IN ({quoted_list(_NUMBER_FIELDS)}) THEN string(double({number("m.value")}))
         WHEN {unknown} AND {json_as("m.value", "STRING")} IS NOT NULL THEN m.value
     END"""
@@ -62,14 +65,27 @@ def _whole_record(members: str) -> str:
     return f"concat('{{', array_join(transform({members}, m -> {member}), ','), '}}')"
 
 
+def _json_members() -> str:
+    """For each record of a JSON table, its members: ``key``, ``value`` as text, and whether that is ``nested`` JSON.
+
+    Read as text, a list looks like a string that spells one, and a number loses its spelling. A second reading tells
+    both, with numbers quoted and a mark put into every string that opens with a bracket.
+    """
+    json, shape = standard_json("content"), "ARRAY<MAP<STRING, STRING>>"
+    marked = f"""regexp_replace({numbers_as_written(json)}, {quoted(_QUOTE_BEFORE_BRACKET)}, '"_')"""
+    value = f"IF(probe RLIKE {quoted(_SPELLS_A_NUMBER)}, probe, m.value)"
+    member = record(key="m.key", value=value, nested="left(probe, 1) IN ('{', '[')")
+    members = f"zip_with(map_entries(plain), map_values(probes), (m, probe) -> {member})"
+    return f"zip_with({_json_rows(json, shape)}, {_json_rows(marked, shape)}, (plain, probes) -> {members})"
+
+
 def _table_records(wanted: Sequence[str]) -> str:
     fields = [field for field in wanted if field != WHOLE]
     from_json = objects_only(_json_rows(numbers_as_written(standard_json("content")), _list_of(fields)))
     typed = {field: f"r.{field}" if field in TEXT_FIELDS else f"double({number(f'r.{field}')})" for field in fields}
     if WHOLE in wanted:
-        both = record(**{field: f"known.{field}" for field in fields}, members="map_entries(every)")
-        objects = _json_rows(standard_json("content"), "ARRAY<MAP<STRING, STRING>>")
-        from_json = f"zip_with({from_json}, {objects}, (known, every) -> {both})"
+        both = record(**{field: f"known.{field}" for field in fields}, members="members")
+        from_json = f"zip_with({from_json}, {_json_members()}, (known, members) -> {both})"
         typed[WHOLE] = _whole_record("r.members")
     texts = f"IF(source_format = 'csv', {csv_records('content', fields, members=WHOLE in wanted)}, {from_json})"
     return f"transform({texts}, r -> {record(**typed)})"
