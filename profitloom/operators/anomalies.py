@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.arithmetic import change, percent
 from profitloom.functions.periods import month_number
-from profitloom.functions.sql import named, only_if, quoted, quoted_list, record, switch, translated
+from profitloom.functions.sql import named, only_if, quoted, quoted_list, record, rows_of, switch, translated
 from profitloom.functions.wording import sentence
 from profitloom.layout import ITEM, LENSES, RUN
 from profitloom.operators.bridges import line_change
@@ -142,6 +142,39 @@ def by_category(runs: DataFrame, flags: DataFrame) -> DataFrame:
     return categories.join(flags.groupBy(*key).agg(*named(**counts)), key, "left").fillna(0, list(counts))
 
 
+def follow_up(runs: DataFrame, flags: DataFrame) -> DataFrame:
+    """Follow each finding from one of a shop's runs to the next, as ``new``, ``persisting`` or ``ended``.
+
+    A finding is a rule's letter on a SKU or on the whole shop; the low-volume caution is none. A month without a run
+    does not break a streak. Every window holds at most one row per month.
+    """
+    of_shop = "OVER (PARTITION BY shop_id ORDER BY period)"
+    neighbours = named(
+        run_no=f"row_number() {of_shop}", run_before=f"lag(period) {of_shop}", run_after=f"lead(period) {of_shop}"
+    )
+    findings = (
+        flags.where(f"rule != '{LOW_VOLUME}'")
+        .groupBy(*RUN, "sku", "kind", *named(scope="IF(is_shop, 'channel', 'sku')", pipeline_rule_id="left(rule, 1)"))
+        .agg(*named(flags="count(*)"))
+    )
+    finding = ["shop_id", "scope", "sku", "pipeline_rule_id"]
+    of_finding = f"OVER (PARTITION BY {', '.join(finding)} ORDER BY run_no)"
+    edges = named(
+        begins=f"lag(run_no) {of_finding} IS DISTINCT FROM run_no - 1",
+        ends=f"lead(run_no) {of_finding} IS DISTINCT FROM run_no + 1",
+    )
+    streak = named(
+        runs_flagged=f"run_no + 1 - max({only_if('begins', 'run_no')}) {of_finding}",
+        first_period=f"max({only_if('begins', 'period')}) {of_finding}",
+    )
+    status = "IF(begins, 'new', 'persisting')"
+    flagged = {"period": "period", "previous_period": "run_before", "status": status, "flag_count": "flags"}
+    gone = {"period": "IF(ends, run_after, NULL)", "previous_period": "period", "status": "'ended'", "flag_count": "0L"}
+    streaks = lookup(findings, runs.select(*RUN, *neighbours), RUN).select("*", *edges).select("*", *streak)
+    followed = streaks.select(*finding, "kind", "runs_flagged", "first_period", rows_of(flagged, gone))
+    return followed.where("period IS NOT NULL")
+
+
 def calendar_context(flags: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per flagged SKU, the calendar events that touch its theme in that month.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.arithmetic import change, demagnified, magnified, rounded_percent, two_places
+from profitloom.functions.arithmetic import change, demagnified, magnified, percent, rounded_percent, two_places
 from profitloom.functions.sql import named, only_if, quoted_list, record
 from profitloom.layout import BRIDGE_HEADERS, RUN
 from profitloom.operators.runs import LENS_FLAGS, per_lens
@@ -110,3 +110,39 @@ def cost_bridge_lines(runs: DataFrame) -> DataFrame:
     numbered = f"posexplode({bridge_steps('baseline', 'lens')}) AS (n, step)"
     steps = lens_statements(runs).selectExpr(*RUN, "lens", numbered)
     return steps.selectExpr(*RUN, "lens", "n + 1 AS line_no", "step.*").withColumnRenamed("line", "line_item")
+
+
+def margin_drivers(facts: DataFrame) -> DataFrame:
+    """Split each continuing SKU's change in margin into the points that each cost and fee line caused, per lens.
+
+    A line's effect is the change in its share of gross, so one that merely grew with sales has none. What the lines
+    leave of profit is the component ``residual``. Pass the staged side facts that sold and have gross.
+    """
+    costs = [column for column in BRIDGE_HEADERS if column != "gross"]
+    amounts = named(amounts=f"array({', '.join(costs)}, profit - {' - '.join(BRIDGE_HEADERS)})")
+    key = [*RUN, "sku"]
+    sides = facts.select(*key, "side", "gross", "profit", *amounts)
+    baselines = sides.where("side != 'current'").toDF(*key, "lens", "old_gross", "old_profit", "old_amounts")
+    continuing = sides.where("side = 'current'").join(baselines, key)
+
+    def points(current: str, baseline: str) -> str:
+        now, before = (magnified(f"100 * {amount}") for amount in (current, baseline))
+        return demagnified(f"try_subtract(try_divide({now}, gross), try_divide({before}, old_gross))", 6)
+
+    components = f"arrays_zip(array({quoted_list([*costs, 'residual'])}), amounts, old_amounts)"
+    return (
+        continuing.select("*", *named(margin_pts=points("profit", "old_profit")))
+        .selectExpr("*", f"inline({components}) AS (component, amount, old_amount)")
+        .where("amount != 0 OR old_amount != 0")
+        .select(
+            *key,
+            "lens",
+            "component",
+            "margin_pts",
+            *named(
+                current_pct=percent("amount", "gross"),
+                baseline_pct=percent("old_amount", "old_gross"),
+                effect_pts=points("amount", "old_amount"),
+            ),
+        )
+    )

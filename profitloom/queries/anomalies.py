@@ -126,6 +126,16 @@ def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flag_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which anomalies are new at each close, which persist and for how long, and which have ended."""
+    analysis = analysis_of(spark, data_dir, RULE_AMOUNTS)
+    return shaped(
+        anomalies.follow_up(analysis.runs, analysis.flags(sku_history=analysis.landing.tables.sku_period_metrics)),
+        """shop_id BIGINT, period DATE, scope STRING, sku STRING, pipeline_rule_id STRING, kind STRING,
+        previous_period DATE, status STRING, flag_count BIGINT, runs_flagged BIGINT, first_period DATE""",
+    )
+
+
 def flag_calendar_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged SKU, whether a calendar event for its theme could explain the month."""
     analysis = analysis_of(spark, data_dir, RULE_AMOUNTS, descriptive=["theme"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.layout import RUN, SUMMARY_LABELS
+from profitloom.layout import BRIDGE_HEADERS, RUN, SUMMARY_LABELS
 from profitloom.operators import anomalies, bridges, comparisons, metrics, summary
 from profitloom.operators.runs import SIDES
 from profitloom.queries.result import analysis_of, landing_of, shaped
@@ -70,6 +70,16 @@ def cost_bridge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sku_margin_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each continuing SKU's margin moved: the points that each cost and fee line added or took."""
+    facts = landing_of(spark, data_dir).facts(SIDES, ["units", "profit", *BRIDGE_HEADERS])
+    return shaped(
+        bridges.margin_drivers(stage(facts.where("active AND gross > 0"))),
+        """shop_id BIGINT, period DATE, lens STRING, sku STRING, component STRING, current_pct DOUBLE,
+        baseline_pct DOUBLE, effect_pts DOUBLE, margin_pts DOUBLE""",
+    )
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How SKUs and their profit moved between action segments since each baseline."""
     facts = stage(landing_of(spark, data_dir).facts(SIDES, metrics.METRIC_AMOUNTS).where("active"))
