@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import HEADLINE_AMOUNTS, RUN
-from profitloom.operators import charts, findings, package_checks, package_reader, rankings
+from profitloom.operators import audit, charts, findings, package_checks, package_reader, rankings
 from profitloom.operators.package_reader import channel_metrics, read_tables
 from profitloom.package_format import TABLE_FIELDS
 from profitloom.plans.landing import Landing
@@ -173,3 +173,22 @@ def report_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
         """shop_id BIGINT, period DATE, source STRING, code STRING, subject STRING, severity STRING, affects STRING,
         message STRING""",
     )
+
+
+def close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where manifest, history, archive and landed workbooks disagree about a month, so that it can be repaired."""
+    tables = Tables(spark, data_dir)
+    packages = LoadedPackages(tables.package_files, ["sku", *HEADLINE_AMOUNTS])
+    months = audit.audited_months(
+        audit.manifest_entries(tables.run_manifest, Landing(tables).runs),
+        tables.run_history,
+        packages.inventory,
+        audit.total_gaps(channel_metrics(packages.components), tables.read("channel_period_metrics", "row_id BIGINT")),
+        audit.sku_differences(packages.records, tables.sku_period_metrics),
+    )
+    return shaped(
+        months,
+        """shop_id BIGINT, period DATE, complete BOOLEAN, recorded BOOLEAN, package_outcome STRING, superseded BOOLEAN,
+        gross_gap DOUBLE, profit_gap DOUBLE, package_only_skus BIGINT, history_only_skus BIGINT,
+        differing_skus BIGINT""",
+    )

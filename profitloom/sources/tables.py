@@ -47,9 +47,9 @@ class Tables:
         """Whether the table is there. A portfolio that has never been closed has no history and no manifest."""
         return hadoop.exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+    def read(self, name: str, *further_columns: str) -> DataFrame:
+        """The table as it stands, with any further columns given by name and type."""
+        return self.spark.read.schema(", ".join([SCHEMAS[name], *further_columns])).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it."""

@@ -32,7 +32,7 @@ def number(value: object) -> Fraction | None:
     return round(Fraction(value), 6) if spelled and abs(float(value)) < 1e12 else None
 
 
-def _is_material(value: object) -> bool:
+def is_material(value: object) -> bool:
     return value is None or text(value).lower() in ("material", "true", "1")
 
 
@@ -143,7 +143,7 @@ class Package:
                 (record.get("sku"), record.get("theme"), number(record.get("profit_delta")))
                 for record in self.parts[f"sku_comparisons_{lens}"]
                 if number(record.get("profit_delta")) is not None
-                and _is_material(record.get("materiality"))
+                and is_material(record.get("materiality"))
             ]
             for name in ("winners", "losers"):
                 ordered = sorted(material, key=lambda mover: mover[2], reverse=name == "winners")
