@@ -11,7 +11,7 @@ WITH RECURSIVE closes AS (
     FROM raised
     GROUP BY ALL
 ), chains AS (
-    SELECT shop_id, period, scope, sku, pipeline_rule_id, 1 AS runs, period AS since FROM noticed
+    SELECT shop_id, period, scope, sku, pipeline_rule_id, 1::BIGINT AS runs, period AS since FROM noticed
     UNION ALL
     SELECT n.shop_id, n.period, n.scope, n.sku, n.pipeline_rule_id, c.runs + 1, c.since
     FROM chains c
