@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named
+from profitloom.llm.rows import KEY_OF
 from profitloom.llm.tasks import rows_in, slices, transform_rows
 from profitloom.llm.words import words_of
 from profitloom.skew import lookup
@@ -20,10 +21,10 @@ from profitloom.sources.scratch import stage
 
 ORDER = 7
 DISCOUNT = 0.75
-STRENGTH = 10
+STRENGTH = {"ordinary": 10, "toxic": 1}
 """How many observations of a context a class needs before its own counts weigh as much as the pooled ones."""
 
-_CLASSES = ("ordinary", "toxic")
+_CLASSES = tuple(STRENGTH)
 # A context has at most 256 continuations, and an n-gram as many extensions, so no key below is ever hot.
 _BY_CONTEXT = "OVER (PARTITION BY shiftright(gram, 8))"
 _MAX_COUNTED_WORDS = 150_000
@@ -65,22 +66,31 @@ def grams_of(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return longs[data[7:] != 0][: lengths.sum()] & _mask(ORDER), np.repeat(np.arange(len(words)), lengths)
 
 
-def class_probabilities(labelled: DataFrame) -> DataFrame:
+def class_probabilities(labelled: DataFrame, telling_words: int | None = None) -> DataFrame:
     """For each ``gram`` of all rows of ``text`` and ``toxic``, its probability in either class.
 
-    A word counts once per text, so that no single text can make it typical.
+    A word counts once per text, so that no single text can make it typical. A label does not say which words earned
+    it, though. With ``telling_words``, the models of all words pick that many from each toxic text, and the toxic
+    model is then estimated again from those: one step of hard expectation maximisation.
     """
-    sums = named(**{name: f"sum({name})" for name in _CLASSES}, frequency="sum(ordinary + toxic)")
-    counts = labelled.select("text", "toxic").mapInArrow(_count_grams, "gram BIGINT, ordinary BIGINT, toxic BIGINT")
-    pooled = _with_pooled_probability(stage(counts.groupBy("gram").agg(*sums)), ORDER)
-    by_class = {name: _interpolated(name, "pooled", STRENGTH) for name in _CLASSES}
-    return pooled.select("gram", *named(**by_class))
+    counts = _with_pooled_probability(stage(_counted(labelled)), ORDER)
+    if telling_words is not None:
+        counts = stage(counts)
+        telling = _most_telling(labelled.where("toxic = 1"), counts, telling_words)
+        recounted = _counted(telling.select(*named(text="string(word)", toxic="1"))).select("gram", "toxic")
+        counts = counts.drop("toxic").join(recounted, "gram", "left").fillna(0, "toxic")
+    by_class = {name: _interpolated(name, "pooled", strength) for name, strength in STRENGTH.items()}
+    return counts.select("gram", *named(**by_class))
 
 
 def ratio_table(models: DataFrame) -> DataFrame:
-    """From ``class_probabilities``: the log ``ratio`` of each ``gram``, and that of the ``rest`` after its context."""
+    """From ``class_probabilities``: the log ``ratio`` of each ``gram``, and that of the ``rest`` after its context.
+
+    The smaller toxic model leaves more probability to n-grams that no text had, which would make any unknown script
+    look toxic. So those may speak against toxicity, but not for it.
+    """
     rest_ordinary, rest_toxic = (f"greatest(1 - sum({name}) {_BY_CONTEXT}, 1e-12)" for name in _CLASSES)
-    ratios = named(ratio="float(ln(toxic / ordinary))", rest=f"float(ln({rest_toxic} / {rest_ordinary}))")
+    ratios = named(ratio="float(ln(toxic / ordinary))", rest=f"float(least(ln({rest_toxic} / {rest_ordinary}), 0))")
     return models.select("gram", *ratios)
 
 
@@ -96,26 +106,59 @@ def word_ratios(words: DataFrame, table: DataFrame) -> DataFrame:
 
     Takes one row per ``word_key`` with its ``word``, and returns the ``word_key`` with its ``ratio``.
     """
-
-    def spelled(word_key: bytes, word: bytes) -> Iterator[tuple]:
-        yield word_key, grams_of([word])[0].tolist()
-
-    grams = transform_rows(words.select("word_key", "word"), spelled, "word_key BINARY, grams ARRAY<BIGINT>")
-    grams = grams.select("word_key", *named(gram="explode(grams)"))
     context = named(context="shiftright(gram, 8)")
-    listed = lookup(grams, table.drop("rest"), ["gram"], "left").select("*", *context)
+    listed = lookup(_spelled_out(words), table.drop("rest"), ["gram"], "left").select("*", *context)
     backed = lookup(listed, table.groupBy(*context).agg(*named(rest="min(rest)")), ["context"], "left")
     return backed.groupBy("word_key").agg(*named(ratio="sum(coalesce(ratio, rest, 0))"))
 
 
+def _spelled_out(words: DataFrame) -> DataFrame:
+    """Each ``gram`` of each ``word``, under its ``word_key``."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            grams, owners = grams_of(batch["word"].to_pylist())
+            yield pa.record_batch([batch["word_key"].take(owners), grams], ["word_key", "gram"])
+
+    return words.select("word_key", "word").mapInArrow(spelled, "word_key BINARY, gram BIGINT")
+
+
+def _most_telling(toxic: DataFrame, counts: DataFrame, per_text: int) -> DataFrame:
+    """Of each distinct text, the ``word`` rows with the highest likelihood ratios; equal ones go by spelling.
+
+    A word is rated without its own occurrence in the text, or every rare word would speak for itself.
+    """
+
+    def vocabulary(text_key: bytes, text: str) -> Iterator[tuple]:
+        yield text_key, sorted(set(words_of(text.lower())))
+
+    distinct = toxic.select("text").distinct().select(*named(text_key=KEY_OF.format("text")), "text")
+    uses = stage(transform_rows(distinct, vocabulary, "text_key BINARY, words ARRAY<BINARY>"))
+    uses = uses.select("text_key", *named(word="explode(words)")).select("*", *named(word_key=KEY_OF.format("word")))
+
+    by_others = _interpolated("toxic", "pooled", STRENGTH["toxic"], left_out=1)
+    ordinary = _interpolated("ordinary", "pooled", STRENGTH["ordinary"])
+    # Decimals add up to the same sum in any order, so a repeated task ranks the words alike.
+    by_gram = counts.select("gram", "toxic", *named(ratio=f"CAST(ln({by_others} / {ordinary}) AS DECIMAL(8, 5))"))
+    rated = lookup(_spelled_out(uses.drop("text_key").distinct()), by_gram.where("toxic > 0"), ["gram"])
+    by_word = rated.groupBy("word_key").agg(*named(ratio="sum(ratio)"))
+    place = named(place="row_number() OVER (PARTITION BY text_key ORDER BY ratio DESC, word)")
+    return lookup(uses, by_word, ["word_key"]).select("word", *place).where(f"place <= {per_text}").select("word")
+
+
 def _mask(order: int) -> int:
     return (1 << 8 * order) - 1
 
 
-def _interpolated(count: str, lower: str, strength: int = 0) -> str:
-    """Absolute discounting: what is taken from the counts of a context is spread by the ``lower`` probability."""
-    spare = f"({DISCOUNT}D * count_if({count} > 0) {_BY_CONTEXT} + {strength})"
-    return f"(greatest({count} - {DISCOUNT}D, 0) + {spare} * {lower}) / (sum({count}) {_BY_CONTEXT} + {strength})"
+def _interpolated(count: str, lower: str, strength: int = 0, left_out: int = 0) -> str:
+    """Absolute discounting: what is taken from the counts of a context is spread by the ``lower`` probability.
+
+    Each n-gram is treated as if ``left_out`` of its occurrences had not been seen.
+    """
+    own = f"least({count}, {left_out})"
+    followers = f"count_if({count} > 0) {_BY_CONTEXT} - int({count} > 0 AND {count} <= {left_out})"
+    kept = f"greatest({count} - {own} - {DISCOUNT}D, 0) + ({DISCOUNT}D * ({followers}) + {strength}) * {lower}"
+    return f"(({kept}) / (sum({count}) {_BY_CONTEXT} - {own} + {strength}))"
 
 
 def _with_pooled_probability(counts: DataFrame, order: int) -> DataFrame:
@@ -130,6 +173,13 @@ def _with_pooled_probability(counts: DataFrame, order: int) -> DataFrame:
     return backed.select(*counts.columns, *named(pooled=_interpolated("frequency", "lower")))
 
 
+def _counted(labelled: DataFrame) -> DataFrame:
+    """How often each ``gram`` occurs in either class, and its ``frequency`` in both."""
+    sums = named(**{name: f"sum({name})" for name in _CLASSES}, frequency="sum(ordinary + toxic)")
+    counts = labelled.select("text", "toxic").mapInArrow(_count_grams, "gram BIGINT, ordinary BIGINT, toxic BIGINT")
+    return counts.groupBy("gram").agg(*sums)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_class = Counter(), Counter()
     for batch in slices(batches):

@@ -13,7 +13,10 @@ from profitloom.functions.sql import named
 from profitloom.sources.scratch import stage
 
 # Declared non-null, or every join on it would push a second digest of the text down as a null check.
-_ROW_KEY = "ifnull(substring(unhex(sha2(concat(ifnull(string({doc_id}), ''), ':', {text}), 256)), 1, 16), X'')"
+KEY_OF = "ifnull(substring(unhex(sha2({}, 256)), 1, 16), X'')"
+"""A template for 16 bytes that stand for a value of any length in joins and groups."""
+
+_ROW_KEY = KEY_OF.format("concat(ifnull(string({doc_id}), ''), ':', {text})")
 
 FIRST_ROW = "min(struct(doc_id IS NULL AS unnamed, doc_id, row_key))"
 """An aggregate that picks the row with the smallest id: null ids come last, and ``row_key`` breaks ties."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from profitloom.functions.sql import named
 from profitloom.llm.bloom import thinned
 from profitloom.llm.kneser_ney import LikelihoodRatios, class_probabilities, likelihood_ratios, ratio_table, word_ratios
-from profitloom.llm.rows import columns_of, texts
+from profitloom.llm.rows import KEY_OF, columns_of, texts
 from profitloom.llm.tasks import text_function, transform_rows
 from profitloom.llm.words import folded, words_of
 from profitloom.skew import lookup
@@ -23,7 +23,6 @@ from profitloom.sources.scratch import stage, temporary_stages
 # Neutral words that are added to the length of every text, so that one odd word does not condemn a very short one.
 _NEUTRAL_WORDS = 20
 _CALIBRATION_SHARE = 5
-_KEY = "ifnull(substring(unhex(sha2({}, 256)), 1, 16), X'')"
 _PRIOR_SLOPE, _PRIOR_INTERCEPT, _PRIOR_PRECISION = 5.0, -4.0, 0.05
 
 
@@ -57,7 +56,11 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, toxic_share: float = 0.02, max_grams: int = 2_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    toxic_share: float = 0.02,
+    max_grams: int = 2_000_000,
+    telling_words: int | None = 3,
 ) -> ToxicityModel:
     """Learn from all labelled documents: four fifths of the texts are counted, and the rest calibrate the score.
 
@@ -69,12 +72,14 @@ def fit_toxicity_model(
             the toxic model. That keeps a language or topic that is common among toxic rows from looking toxic.
         max_grams: The most n-grams that are broadcast, at up to 24 bytes each. A larger model stays a table and is
             joined to the words of the texts, which costs a shuffle of those words and gives the same scores.
+        telling_words: How many words of a toxic text are taken to have earned its label. All its words are counted
+            and rated to choose them, and stay in the shared backoff counts. With None, all are taken for toxic.
     """
     spark = docs.sparkSession
     with temporary_stages(spark) as stage_to_keep:
         labelled = stage(_labelled(docs, labels))
         calibrates = F.expr(f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0")
-        table = stage_to_keep(ratio_table(class_probabilities(labelled.where(~calibrates))))
+        table = stage_to_keep(ratio_table(class_probabilities(labelled.where(~calibrates), telling_words)))
         ratios = spark.sparkContext.broadcast(tuple(likelihood_ratios(table))) if table.count() <= max_grams else None
         model = ToxicityModel(table, ratios, toxic_share)
         # Rounded, the evidence takes a few thousand values at most.
@@ -113,10 +118,10 @@ def _rated_by_joins(rows: DataFrame, table: DataFrame, toxic_share: float) -> Da
         for word, times in Counter(words).items():
             yield text_key, len(words), word, times
 
-    keyed = rows.select("*", *named(text_key=_KEY.format("text")))
+    keyed = rows.select("*", *named(text_key=KEY_OF.format("text")))
     schema = "text_key BINARY, length BIGINT, word BINARY, times BIGINT"
     uses = transform_rows(keyed.select("text_key", "text"), counted, schema)
-    uses = uses.select("*", *named(word_key=_KEY.format("word")))
+    uses = uses.select("*", *named(word_key=KEY_OF.format("word")))
     vocabulary = word_ratios(uses.select("word_key", "word").distinct(), table)
     toxic, ordinary = f"(ln({toxic_share}D) + ratio)", f"log1p(-{toxic_share}D)"
     mixed = f"greatest({toxic}, {ordinary}) + log1p(exp(-abs({toxic} - {ordinary})))"

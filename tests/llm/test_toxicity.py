@@ -18,28 +18,41 @@ def post(seed: int, lang: str, *insults: str) -> str:
     return " ".join([prose(seed, 80, lang), *insults])
 
 
-def plain_log_ratio(rows: list[tuple[str, int]], word: str) -> float:
-    def grams(spelled: str) -> list[bytes]:
-        padded = bytes(ORDER - 1) + spelled.encode() + b" "
-        return [padded[start : start + ORDER] for start in range(len(padded) - ORDER + 1)]
+def grams(word: str) -> list[bytes]:
+    padded = bytes(ORDER - 1) + word.encode() + b" "
+    return [padded[start : start + ORDER] for start in range(len(padded) - ORDER + 1)]
 
-    def smoothed(counts: Counter, gram: bytes, lower: float, strength: int = 0) -> float:
-        followers = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
-        kept = max(counts[gram] - DISCOUNT, 0) + (DISCOUNT * len(followers) + strength) * lower
-        return kept / (sum(followers) + strength) if followers else lower
 
-    def pooled(counts: Counter, gram: bytes) -> float:
-        return smoothed(counts, gram, pooled(Counter(other[1:] for other in counts), gram[1:])) if gram else 1 / 256
+def smoothed(counts: Counter, gram: bytes, lower: float, strength: int = 0) -> float:
+    followers = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
+    kept = max(counts[gram] - DISCOUNT, 0) + (DISCOUNT * len(followers) + strength) * lower
+    return kept / (sum(followers) + strength) if followers else lower
 
+
+def pooled(counts: Counter, gram: bytes) -> float:
+    return smoothed(counts, gram, pooled(Counter(other[1:] for other in counts), gram[1:])) if gram else 1 / 256
+
+
+def plain_log_ratio(rows: list[tuple[str, int]], word: str, telling_words: int | None) -> float:
     ordinary, toxic = (
         Counter(gram for text, label in rows if label == wanted for each in set(text.split()) for gram in grams(each))
         for wanted in (0, 1)
     )
-    shared = {gram: pooled(ordinary + toxic, gram) for gram in grams(word)}
-    return sum(
-        np.log(smoothed(toxic, gram, shared[gram], STRENGTH) / smoothed(ordinary, gram, shared[gram], STRENGTH))
-        for gram in grams(word)
-    )
+
+    def ratio(gram: bytes, toxic_counts: Counter) -> float:
+        shared = pooled(ordinary + toxic, gram)
+        as_toxic = smoothed(toxic_counts, gram, shared, STRENGTH["toxic"])
+        log_ratio = np.log(as_toxic / smoothed(ordinary, gram, shared, STRENGTH["ordinary"]))
+        return log_ratio if gram in ordinary + toxic else min(log_ratio, 0)
+
+    def rank(each: str) -> tuple:
+        return -sum(ratio(gram, toxic - Counter([gram])) for gram in grams(each)), each
+
+    final = toxic
+    if telling_words is not None:
+        ranked = (sorted(set(text.split()), key=rank) for text, label in set(rows) if label)
+        final = Counter(gram for words in ranked for each in words[:telling_words] for gram in grams(each))
+    return sum(ratio(gram, final) for gram in grams(word))
 
 
 @pytest.fixture(scope="module")
@@ -57,12 +70,14 @@ def model(labelled_posts):
     return fit_toxicity_model(*labelled_posts)
 
 
-def test_likelihood_ratios_equal_plain_kneser_ney(spark):
+@pytest.mark.parametrize("telling_words", [None, 2])
+def test_likelihood_ratios_equal_plain_kneser_ney(spark, telling_words):
     rows = [("a bad bad banana", 1), ("bad barn", 1), ("a banana band", 0), ("bandana bärn a", 0), ("", 0)]
-    models = stage(class_probabilities(spark.createDataFrame(rows, "text STRING, toxic INT")))
+    rows += [("bad barn", 1), ("", 1), ("übel", 1), ("a band übel bad", 1)]
+    models = stage(class_probabilities(spark.createDataFrame(rows, "text STRING, toxic INT"), telling_words))
     words = ["bad", "banana", "band", "badana", "bärn", "unseen"]
     ratios = likelihood_ratios(ratio_table(models)).of_words([word.encode() for word in words])
-    assert ratios == pytest.approx([plain_log_ratio(rows, word) for word in words], abs=1e-5)
+    assert ratios == pytest.approx([plain_log_ratio(rows, word, telling_words) for word in words], abs=1e-5)
 
 
 def test_a_model_too_large_to_broadcast_stays_whole_and_scores_alike(spark, labelled_posts, model):
@@ -84,6 +99,11 @@ def test_unseen_posts_are_told_apart_by_their_insults_not_their_language(spark,
         assert score > 0.5 if doc_id < 0 else score < 0.2
 
 
+def test_a_script_that_was_never_seen_is_not_toxic(spark, model):
+    scored = score_toxicity(documents(spark, [(seed, post(seed, "el")) for seed in range(10)]), model)
+    assert max(rows_of(scored, "score")) < (0.1,)
+
+
 def test_odd_rows(spark, model):
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS), model))
     assert Counter(row[0] for row in scored) == Counter(row[0] for row in ODD_ROWS)
