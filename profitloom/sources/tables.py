@@ -111,7 +111,7 @@ class Tables:
 
     @cached_property
     def package_files(self) -> DataFrame:
-        """The files of archived analysis packages. Archived packages are never split, so each has only part 0."""
+        """The files of archived analysis packages."""
         return self.read("package_files")
 
     @cached_property
