@@ -59,7 +59,7 @@ def find_entities(text: str) -> list[Entity]:
     return sorted(found, key=lambda entity: entity.start)
 
 
-def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, min_contexts: int = 2) -> DataFrame:
+def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, smoothing: float = 1.0) -> DataFrame:
     """Mask every entity of ``find_entities``, and every term that discloses an entity of the same document.
 
     A disclosing term is generalised to its first letters (``zur*``) if those do not disclose the entity too, and is
@@ -67,11 +67,11 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, min_
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
-        max_disclosure: The share of an entity's information from which a term is masked. At 1, a term must occur only
-            together with the entity.
+        max_disclosure: The share of an entity's information from which a term is masked. A term that occurs only
+            together with the entity nears 1 with every document, and reaches it without smoothing.
         reach: How many words to either side of an entity occur together with it.
-        min_contexts: In how many different surroundings a term must occur with an entity before that is more than
-            chance. Copies of a passage count once.
+        smoothing: The guard against chance. Each term counts as seen in so many more documents, which hold the entity
+            as often as the corpus does. At the defaults, a single meeting can tell in some 30 documents or more.
 
     Returns one row per input row: ``doc_id``, the sanitised ``text``, and ``spans`` of ``kind``, ``start``, ``end``
     (code points of the original, end exclusive) and ``replacement``, by start and then kind. Terms have kind ``term``.
@@ -83,7 +83,7 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, min_
     rows = texts(docs)
     suspects = rows.where(_MAY_HOLD_ENTITY)
     contexts = stage(_contexts(suspects, reach))
-    disclosing = _disclosures(rows, contexts, min_contexts).where(f"disclosure >= {max_disclosure}D - 1e-12")
+    disclosing = _disclosures(rows, contexts, smoothing).where(f"disclosure >= {max_disclosure}D - 1e-12")
     nearby = contexts.select("row_key", "entity", *named(term="explode(terms)"))
     risks = lookup(nearby, disclosing, ["entity", "term"], "left_semi")
     risks = risks.groupBy("row_key").agg(*named(terms="collect_set(term)"))
@@ -145,15 +145,16 @@ def _contexts(rows: DataFrame, reach: int) -> DataFrame:
     return transform_rows(rows.select("row_key", "text"), surroundings, schema)
 
 
-def _disclosures(rows: DataFrame, contexts: DataFrame, min_contexts: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it often enough."""
+def _disclosures(rows: DataFrame, contexts: DataFrame, smoothing: float) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it."""
     distinct = contexts.groupBy("entity", "terms").agg(*named(documents="count(*)"))
     pairs = distinct.select("entity", "documents", *named(term="explode(terms)")).groupBy("entity", "term")
-    pairs = stage(pairs.agg(*named(with_both="sum(documents)", seen="count(*)")).where(f"seen >= {min_contexts}"))
+    pairs = stage(pairs.agg(*named(with_both="sum(documents)")))
     entities = contexts.groupBy("entity").agg(*named(with_entity="count(*)"))
     counted = lookup(lookup(pairs, _document_counts(rows, pairs.select("term")), ["term"]), entities, ["entity"])
-    information = f"ln({rows.count()} / with_entity)"
-    disclosure = f"try_divide(ln(with_both / with_term) + {information}, {information})"
+    overall = f"(with_entity / {rows.count()})"
+    given_term = f"(with_both + {smoothing}D * {overall}) / (with_term + {smoothing}D)"
+    disclosure = f"1 - try_divide(ln({given_term}), ln({overall}))"
     return counted.select("entity", "term", *named(disclosure=disclosure))
 
 

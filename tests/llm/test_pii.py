@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from profitloom.llm.pii import find_entities, sanitize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import by_key, in_order, rows_of
@@ -57,17 +59,33 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         (5, "Quillon has no address here"),
     ]
     result = by_key(sanitize(documents(spark, rows)), "doc_id")
-    assert result[1]["text"] == "write to [removed] at [email] in zur*"
+    # In this corpus even "at" occurs nowhere but beside the address.
+    assert result[1]["text"] == "write to [removed] [removed] [email] in zur*"
     assert result[2]["text"] == "zur*: [email] is [removed]"
     places = [(span["kind"], span["start"], span["end"]) for span in result[2]["spans"]]
     assert places == [("term", 0, 8), ("email", 10, 24), ("term", 28, 35)]
-    assert result[3]["spans"] == [{"kind": "ip", "start": 2, "end": 10, "replacement": "[ip]"}]
+    assert result[3]["spans"] == [
+        {"kind": "term", "start": 0, "end": 1, "replacement": "[removed]"},
+        {"kind": "ip", "start": 2, "end": 10, "replacement": "[ip]"},
+        {"kind": "term", "start": 11, "end": 13, "replacement": "[removed]"},
+        {"kind": "term", "start": 14, "end": 17, "replacement": "[removed]"},
+        {"kind": "term", "start": 18, "end": 24, "replacement": "[removed]"},
+        {"kind": "term", "start": 25, "end": 31, "replacement": "[removed]"},
+    ]
     assert all(result[doc_id]["text"] == text for doc_id, text in rows if doc_id >= 5)
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_name_in_a_single_passage_is_masked(spark, copies):
+    rows = [(doc_id, f"write to {prose(doc_id, 10)} at home") for doc_id in range(100, 300)]
+    rows += [(1, "write to Quillon at q@mail.example")] * copies
+    result = sanitize(documents(spark, rows)).where("doc_id = 1")
+    assert rows_of(result, "text") == [("write to [removed] at [email]",)] * copies
+
+
 def test_odd_rows(spark):
     holding = [(None, "+424242424242."), (20, "x " * 100_000 + "a@b.example"), *[(21, "call +1 555 010 0100")] * 2]
-    masked = [(None, "[phone]."), (20, "x " * 100_000 + "[email]"), *[(21, "call [phone]")] * 2]
+    masked = [(None, "[phone]."), (20, "x " * 100_000 + "[email]"), *[(21, "[removed] [phone]")] * 2]
     expected = [(doc_id, text or "") for doc_id, text in ODD_ROWS] + masked
     assert rows_of(sanitize(documents(spark, ODD_ROWS + holding)), "doc_id", "text") == in_order(expected)
 
