@@ -5,8 +5,6 @@ Masking an address is of little use if a rare name beside it occurs nowhere else
 pointwise mutual information, taken as a share of the entity's own information content and estimated from the corpus.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import compress
 from typing import NamedTuple
@@ -16,8 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named
-from profitloom.llm.bloom import BloomFilter
-from profitloom.llm.rows import texts
+from profitloom.llm.bloom import BloomFilter, thinned
+from profitloom.llm.rows import KEY_OF, texts
 from profitloom.llm.tasks import rows_in, transform_batches, transform_rows
 from profitloom.llm.words import WORD, hashes_of, replaced, tallies, words_of
 from profitloom.skew import lookup
@@ -59,17 +57,17 @@ def find_entities(text: str) -> list[Entity]:
     return sorted(found, key=lambda entity: entity.start)
 
 
-def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, smoothing: float = 1.0) -> DataFrame:
+def sanitize(docs: DataFrame, max_disclosure: float = 0.8, smoothing: float = 1.0) -> DataFrame:
     """Mask every entity of ``find_entities``, and every term that discloses an entity of the same document.
 
-    A disclosing term is generalised to its first letters (``zur*``) if those do not disclose the entity too, and is
-    removed otherwise. Documents without an entity stay as they are.
+    A term and an entity occur together if a document holds both, however far apart. A disclosing term is generalised
+    to its first letters (``zur*``) if those do not disclose the entity too, and is removed otherwise, anywhere in the
+    text. Documents without an entity stay as they are.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         max_disclosure: The share of an entity's information from which a term is masked. A term that occurs only
             together with the entity nears 1 with every document, and reaches it without smoothing.
-        reach: How many words to either side of an entity occur together with it.
         smoothing: The guard against chance. Each term counts as seen in so many more documents, which hold the entity
             as often as the corpus does. At the defaults, a single meeting can tell in some 30 documents or more.
 
@@ -81,13 +79,9 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, reach: int = 20, smoo
     passed on and may be null. Other columns are ignored, and an empty table gives no rows.
     """
     rows = texts(docs)
-    suspects = rows.where(_MAY_HOLD_ENTITY)
-    contexts = stage(_contexts(suspects, reach))
-    disclosing = _disclosures(rows, contexts, smoothing).where(f"disclosure >= {max_disclosure}D - 1e-12")
-    nearby = contexts.select("row_key", "entity", *named(term="explode(terms)"))
-    risks = lookup(nearby, disclosing, ["entity", "term"], "left_semi")
-    risks = risks.groupBy("row_key").agg(*named(terms="collect_set(term)"))
-    at_risk = lookup(suspects, risks, ["row_key"], "left").select("doc_id", "text", "terms")
+    suspects = rows.where(_MAY_HOLD_ENTITY).select("doc_id", "text", *named(text_key=KEY_OF.format("text")))
+    risks = _disclosing_terms(rows, stage(_holders(suspects)), max_disclosure, smoothing)
+    at_risk = lookup(suspects, risks, ["text_key"], "left").select("doc_id", "text", "terms")
     clean = rows.where(f"NOT ({_MAY_HOLD_ENTITY})").select("doc_id", "text", *named(spans=f"CAST(array() AS {_SPANS})"))
     return transform_rows(at_risk, _masked, f"doc_id BIGINT, text STRING, spans {_SPANS}").unionByName(clean)
 
@@ -128,34 +122,51 @@ def _terms_outside(text: str, entities: list[Entity]) -> list[tuple[int, int, by
     return [word for word in words if covered.find(0, word[0], word[1]) >= 0]
 
 
-def _contexts(rows: DataFrame, reach: int) -> DataFrame:
-    """One row per document and entity, with the terms around its mentions and their stems."""
+def _holders(rows: DataFrame) -> DataFrame:
+    """One row per distinct text with an entity: its ``entities``, all its ``terms`` and stems, and its ``copies``."""
 
-    def surroundings(row_key: bytes, text: str) -> Iterator[tuple]:
-        entities = find_entities(text)
-        words = _terms_outside(text, entities) if entities else []
-        nearby = defaultdict(set)
-        for entity in entities:
-            place = bisect_left(words, (entity.start,))
-            nearby[entity.value].update(term for *_, term in words[max(place - reach, 0) : place + reach])
-        for value, terms in nearby.items():
-            yield row_key, value, sorted(_with_stems(terms))
+    def contents(text_key: bytes, text: str) -> Iterator[tuple]:
+        if values := {entity.value for entity in find_entities(text)}:
+            yield text_key, sorted(values), sorted(_with_stems(set(words_of(text))))
 
-    schema = "row_key BINARY, entity STRING, terms ARRAY<BINARY>"
-    return transform_rows(rows.select("row_key", "text"), surroundings, schema)
+    schema = "text_key BINARY, entities ARRAY<STRING>, terms ARRAY<BINARY>"
+    found = transform_rows(rows.select("text_key", "text"), contents, schema)
+    return found.groupBy("text_key", "entities", "terms").agg(*named(copies="count(*)"))
 
 
-def _disclosures(rows: DataFrame, contexts: DataFrame, smoothing: float) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it."""
-    distinct = contexts.groupBy("entity", "terms").agg(*named(documents="count(*)"))
-    pairs = distinct.select("entity", "documents", *named(term="explode(terms)")).groupBy("entity", "term")
-    pairs = stage(pairs.agg(*named(with_both="sum(documents)")))
-    entities = contexts.groupBy("entity").agg(*named(with_entity="count(*)"))
-    counted = lookup(lookup(pairs, _document_counts(rows, pairs.select("term")), ["term"]), entities, ["entity"])
+def _mentions(holders: DataFrame) -> DataFrame:
+    """One row per ``text_key`` and ``entity``, with the number of documents that hold the entity.
+
+    Entities of exactly the same texts are disclosed by the same terms, so one stands for them all. Otherwise a
+    directory would pair each of its addresses with each of its words.
+    """
+    mentions = holders.select("text_key", "copies", *named(entity="explode(entities)"))
+    digest = "struct(bit_xor(xxhash64(0, text_key)), bit_xor(xxhash64(1, text_key)))"
+    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts=digest))
+    standing = entities.groupBy("texts", "with_entity").agg(*named(entity="min(entity)"))
+    return lookup(mentions, standing, ["entity"]).select("text_key", "entity", "with_entity")
+
+
+def _disclosing_terms(rows: DataFrame, holders: DataFrame, max_disclosure: float, smoothing: float) -> DataFrame:
+    """For each ``text_key``, the ``terms`` and stems that disclose one of its entities. All counts are of documents."""
     overall = f"(with_entity / {rows.count()})"
-    given_term = f"(with_both + {smoothing}D * {overall}) / (with_term + {smoothing}D)"
-    disclosure = f"1 - try_divide(ln({given_term}), ln({overall}))"
-    return counted.select("entity", "term", *named(disclosure=disclosure))
+
+    def discloses(with_both: str) -> str:
+        given_term = f"({with_both} + {smoothing}D * {overall}) / (with_term + {smoothing}D)"
+        return f"1 - try_divide(ln({given_term}), ln({overall})) >= {max_disclosure}D - 1e-12"
+
+    # Two meet at most as often as the rarer occurs, so a pair that falls short even then need not be counted.
+    may_disclose = discloses("least(with_entity, with_term)")
+    mentions = stage(_mentions(holders))
+    sizes = ", ".join(f"{size}L" for (size,) in sorted(mentions.select("with_entity").distinct().collect()))
+    terms = holders.select("text_key", "copies", *named(term="explode(terms)"))
+    counts = _document_counts(rows, stage(terms.select("term").distinct()))
+    counts = stage(counts.where(f"exists(CAST(array({sizes}) AS ARRAY<BIGINT>), with_entity -> {may_disclose})"))
+    counted = lookup(thinned(terms, counts, "term"), counts, ["term"])
+    meetings = stage(lookup(counted, mentions, ["text_key"]).where(may_disclose))
+    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(*named(with_both="sum(copies)"))
+    risks = lookup(meetings, pairs.where(discloses("with_both")), ["entity", "term"], "left_semi")
+    return risks.groupBy("text_key").agg(*named(terms="collect_set(term)"))
 
 
 def _document_counts(rows: DataFrame, terms: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sanitising personal data. Every name, address and number here is made up for the tests."""
 
+import math
 import random
 import re
 
@@ -83,6 +84,35 @@ def test_a_name_in_a_single_passage_is_masked(spark, copies):
     assert rows_of(result, "text") == [("write to [removed] at [email]",)] * copies
 
 
+def test_a_name_is_masked_however_far_from_the_address(spark):
+    filler = prose(0, 60)
+    rows = [(doc_id, f"by {filler}") for doc_id in range(100, 300)]
+    rows += [(doc_id, f"by Quillon {filler} q@mail.example") for doc_id in (1, 2)]
+    rows += [(3, "by Zurbaran z@mail.example"), (4, "z@mail.example Zurbaran")]
+    rows += [(5, f"z@mail.example {filler} Zurbaran")]
+    result = by_key(sanitize(documents(spark, rows)), "doc_id")
+    assert result[1]["text"] == result[2]["text"] == f"by [removed] {filler} [email]"
+    assert result[5]["text"] == f"[email] {filler} [removed]"
+
+
+def test_masked_terms_are_those_of_a_plain_count(spark):
+    chance = random.Random(0)
+    addresses = [[], [], ["10.0.0.1"], *([f"10.0.{n}.1", f"10.0.{n}.2"] for n in range(1, 40))]
+    contents = [(prose(seed, 40).split(), sum(chance.sample(addresses, seed % 3), [])) for seed in range(120)]
+    contents += contents[:12] * 3
+
+    def disclosure(word: str, address: str) -> float:
+        overall = sum(address in held for _, held in contents) / len(contents)
+        meetings = [address in held for words, held in contents if word in words]
+        return math.log((sum(meetings) + overall) / (len(meetings) + 1) / overall) / -math.log(overall)
+
+    rows = [(doc_id, ", ".join(words + held)) for doc_id, (words, held) in enumerate(contents)]
+    result = by_key(sanitize(documents(spark, rows)), "doc_id")
+    for (doc_id, text), (words, held) in zip(rows, contents):
+        masked = [text[span["start"] : span["end"]] for span in result[doc_id]["spans"] if span["kind"] == "term"]
+        assert masked == [word for word in words if any(disclosure(word, address) >= 0.8 for address in held)]
+
+
 def test_odd_rows(spark):
     holding = [(None, "+424242424242."), (20, "x " * 100_000 + "a@b.example"), *[(21, "call +1 555 010 0100")] * 2]
     masked = [(None, "[phone]."), (20, "x " * 100_000 + "[email]"), *[(21, "[removed] [phone]")] * 2]
