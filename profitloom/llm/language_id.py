@@ -60,8 +60,8 @@ def fit_language_model(
 
     Args:
         docs: The labelled rows. Those with a null ``lang`` or without a letter are left out.
-        sample_size: The most rows that are learned from, shared evenly among the languages. Each gives an excerpt
-            of 512 characters from anywhere in its text.
+        sample_size: The most texts that are learned from, shared evenly among the languages. Each gives an excerpt
+            of 512 characters from anywhere in it. Copies of a text count once.
         max_languages: Only so many languages are learned, the most frequent ones.
         hidden: The units in each direction. Eight tell a handful of languages apart; more need more.
         steps: The training steps.
@@ -100,17 +100,19 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _sample(docs: DataFrame, size: int, max_languages: int, seed: int) -> list[tuple[str, str]]:
+    draw = f"xxhash64({seed}, text)"
     labelled = columns_of(docs, lang="STRING", text="STRING").where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").agg(*named(texts=f"count(DISTINCT {draw})"))
+    counts = counts.orderBy(F.desc("texts"), "lang").take(max_languages)
     if not counts:
         return []
-    # A row's turn is its expected place in a shuffle of its own language, so the first turns are evenly shared.
-    rows_of_language = switch("lang", {lang: f"{count}D" for lang, count in counts})
-    draw = f"xxhash64({seed}, text)"
+    # Copies share a draw, so a text's turn is its expected place in a shuffle of the distinct texts of its language.
+    texts_of_language = switch("lang", {lang: f"{count}D" for lang, count in counts})
     start = f"1 + pmod(shiftright({draw}, 32), greatest(length(text) - {_EXCERPT_CHARACTERS} + 1, 1))"
-    turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * {rows_of_language}"
-    # A little more than each language's share goes on, to make up for the rows without a letter.
-    early = labelled.where(f"{turn} < {1.25 * size / len(counts)}").where(F.col("text").rlike(r"\p{L}"))
+    turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * {texts_of_language}"
+    # A little more than each language's share goes on, to make up for the luck of the draw.
+    early = labelled.where(f"{turn} < {1.25 * size / len(counts)}")
     excerpts = early.select("lang", *named(turn=turn, text=f"substring(text, int({start}), {_EXCERPT_CHARACTERS})"))
     return [(row.lang, row.text) for row in excerpts.distinct().orderBy("turn", "lang", "text").take(size)]
 
