@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.sql import named, switch
+from profitloom.functions.sql import named
 from profitloom.llm.gru import PADDING, ByteGru
 from profitloom.llm.rows import columns_of, texts, where_text
 from profitloom.llm.tasks import text_function
@@ -18,6 +18,7 @@ _WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOWS = 96
 _EXCERPT_CHARACTERS = 512
+_SPARE_TURNS = 30
 _PREDICTION = "lang STRING, score DOUBLE"
 
 
@@ -51,7 +52,6 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     sample_size: int = 8000,
-    max_languages: int = 200,
     hidden: int = 8,
     steps: int = 300,
     seed: int = 0,
@@ -62,12 +62,13 @@ def fit_language_model(
         docs: The labelled rows. Those with a null ``lang`` or without a letter are left out.
         sample_size: The most texts that are learned from, shared evenly among the languages. Each gives an excerpt
             of 512 characters from anywhere in it. Copies of a text count once.
-        max_languages: Only so many languages are learned, the most frequent ones.
         hidden: The units in each direction. Eight tell a handful of languages apart; more need more.
         steps: The training steps.
         seed: Chooses the sample, the first weights and the batches.
+
+    Every language is learned. More languages than ``sample_size`` raise a ``ValueError``.
     """
-    sample = _sample(docs, sample_size, max_languages, seed)
+    sample = _sample(docs, sample_size, seed)
     languages = tuple(sorted({lang for lang, _ in sample}))
     random = np.random.default_rng(seed)
     network = ByteGru.untrained(len(languages), hidden, random)
@@ -99,22 +100,25 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return where_text(docs, lambda text: text_function(model.predict, _PREDICTION)(text).score > min_score)
 
 
-def _sample(docs: DataFrame, size: int, max_languages: int, seed: int) -> list[tuple[str, str]]:
+def _sample(docs: DataFrame, size: int, seed: int) -> list[tuple[str, str]]:
     draw = f"xxhash64({seed}, text)"
     labelled = columns_of(docs, lang="STRING", text="STRING").where("lang IS NOT NULL")
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").agg(*named(texts=f"count(DISTINCT {draw})"))
-    counts = counts.orderBy(F.desc("texts"), "lang").take(max_languages)
-    if not counts:
+    counts = counts.limit(size + 1).toArrow()
+    if len(counts) > size:
+        raise ValueError(f"There are more languages than a sample of {size} texts can hold; raise sample_size.")
+    if not len(counts):
         return []
     # Copies share a draw, so a text's turn is its expected place in a shuffle of the distinct texts of its language.
-    texts_of_language = switch("lang", {lang: f"{count}D" for lang, count in counts})
     start = f"1 + pmod(shiftright({draw}, 32), greatest(length(text) - {_EXCERPT_CHARACTERS} + 1, 1))"
-    turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * {texts_of_language}"
-    # A little more than each language's share goes on, to make up for the luck of the draw.
-    early = labelled.where(f"{turn} < {1.25 * size / len(counts)}")
+    turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * texts"
+    # More than each language's share goes on, to make up for the luck of the draw, which weighs most on a small share.
+    counted = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
+    early = counted.where(f"{turn} < {1.25 * size / len(counts) + _SPARE_TURNS}")
     excerpts = early.select("lang", *named(turn=turn, text=f"substring(text, int({start}), {_EXCERPT_CHARACTERS})"))
-    return [(row.lang, row.text) for row in excerpts.distinct().orderBy("turn", "lang", "text").take(size)]
+    placed = excerpts.distinct().select("*", *named(place="row_number() OVER (PARTITION BY lang ORDER BY turn, text)"))
+    return [(row.lang, row.text) for row in placed.orderBy("place", "lang").take(size)]
 
 
 def _windows(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
