@@ -48,7 +48,7 @@ def transform_batches(
         rows, size = [], 0
         for row in step(batches):
             rows.append(row)
-            size += sum(len(value) for value in row if isinstance(value, str | bytes | list))
+            size += _size(row)
             if size >= _SLICE_BYTES or len(rows) == _SLICE_ROWS:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                 rows, size = [], 0
@@ -78,6 +78,17 @@ def text_function(step: Callable[[list[str]], Iterable[tuple]], schema: str) ->
     return F.arrow_udf(run, schema)
 
 
+def _size(values: Iterable) -> int:
+    """Roughly the bytes in a row: its texts, its lists, and the texts in its lists of tuples."""
+    size = 0
+    for value in values:
+        if isinstance(value, str | bytes | list):
+            size += len(value)
+            if value and isinstance(value[0], tuple):
+                size += sum(map(_size, value))
+    return size
+
+
 def _release_memory() -> None:
     """Workers are reused, and their allocators would keep the peak of every earlier task."""
     pa.default_memory_pool().release_unused()
