@@ -14,16 +14,21 @@ from profitloom.llm.line_dedup import drop_repeated_lines
 from profitloom.llm.near_dedup import mark_near_duplicates
 from profitloom.llm.packing import pack_documents
 from profitloom.llm.pii import ENTITY_KINDS, sanitize
+from profitloom.llm.quality import fit_quality_model, score_quality
 from profitloom.llm.rows import columns_of
 from profitloom.llm.secret_scan import GENERIC_RULES, Ledger, scan_history
+from profitloom.llm.source_divergence import audit_sources
 from profitloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from profitloom.sources.scratch import new_folder
 
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
 
-# The quarter of the documents that no model learns from, so that its accuracy can be measured on them.
+# The quarter of the documents that the language and toxicity models do not learn from, to measure their accuracy on.
 _HELD_OUT = "(crc32(string(doc_id)) % 4 <=> 2)"
+# The third that is set aside likewise for the quality model.
+_HELD_OUT_THIRD = "(crc32(string(doc_id)) % 3 <=> 1)"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,6 +104,20 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, *named(contaminated="n_hit > 0"))
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, how far it lies from each other source, and the terms that it overuses."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a vote in which the held-out third has no say."""
+    docs = table(spark, data_dir, "documents")
+    labels = columns_of(table(spark, data_dir, "labels"), doc_id="BIGINT", quality="INT")
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(f"NOT {_HELD_OUT_THIRD}")))
+    verdict = named(held_out=_HELD_OUT_THIRD, score="score", predicted=f"int(score >= {GOOD_FROM}D)")
+    return scored.select("doc_id", *verdict)
+
+
 def _span_report(base_kinds: Sequence[str]) -> list[Column]:
     """A count of the spans of each base kind, a digest of those spans, and all spans as text."""
 
