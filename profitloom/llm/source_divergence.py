@@ -49,16 +49,13 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, smoothing: int = 1, t
     rows = columns_of(docs, lang="STRING", source="STRING", text="STRING").fillna("")
     terms = stage(_vocabulary(rows, min_documents))
     groups = stage(_groups(rows, terms, smoothing))
-    pairs = _ranked(_pair_divergences(level_bitmaps(terms), groups, smoothing), "pair")
+    pairs = _ranked(_pair_divergences(level_bitmaps(_numbered(terms)), groups, smoothing), "pair")
     overused = _ranked(_overused_terms(terms, groups, smoothing), "term").where(f"rank <= {top_terms}")
     return pairs.union(overused)
 
 
 def _vocabulary(rows: DataFrame, min_documents: int) -> DataFrame:
-    """The kept terms with a ``term_id`` and their ``uses``, a count for each source that has them.
-
-    Ids are dense within a task's share of a language, which is all that bitsets need. They are fixed by staging.
-    """
+    """The kept terms with their ``uses``, a count for each source that has them, and their place in a task's output."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for tally in _tallies(rows_in(batches)):
@@ -76,10 +73,18 @@ def _vocabulary(rows: DataFrame, min_documents: int) -> DataFrame:
         .agg(*named(uses="collect_list(struct(source, count))"), *sums)
         .where(f"documents >= {min_documents}")
         .sortWithinPartitions("lang")
-        .selectExpr("lang", "term", "monotonically_increasing_id() AS term_id", "count AS lang_count", "uses")
+        .selectExpr("lang", "term", "count AS lang_count", "uses")
+        .select("*", *named(slice="spark_partition_id()", serial="monotonically_increasing_id()"))
     )
 
 
+def _numbered(terms: DataFrame) -> DataFrame:
+    """Add a ``term_id`` without gaps in each language of the staged vocabulary, so that the bitsets are full."""
+    slices = terms.groupBy("lang", "slice").agg(*named(size="count(*)", first="min(serial)"))
+    shift = named(shift="sum(size) OVER (PARTITION BY lang ORDER BY slice) - size - first")
+    return terms.join(slices.select("*", *shift), ["lang", "slice"]).select("*", *named(term_id="serial + shift"))
+
+
 def _tallies(rows: Iterator[tuple[str, str, str]]) -> Iterator[dict[tuple[str, str], tuple[Counter, Counter]]]:
     """Per group, each term's occurrences and documents in one order, handed over before they outgrow a task."""
     tally, keys = defaultdict(lambda: (Counter(), Counter())), 0
@@ -98,7 +103,7 @@ def _tallies(rows: Iterator[tuple[str, str, str]]) -> Iterator[dict[tuple[str, s
 
 
 def _uses(terms: DataFrame) -> DataFrame:
-    return terms.selectExpr("lang", "term", "term_id", "lang_count", "inline(uses)")
+    return terms.selectExpr("lang", "term", "lang_count", "inline(uses)")
 
 
 def _groups(rows: DataFrame, terms: DataFrame, smoothing: int) -> DataFrame:
