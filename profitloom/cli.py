@@ -114,7 +114,7 @@ class Commands:
         return Landing(self.tables, read_notes=self.options.read_notes)
 
     def _package_files(self) -> DataFrame:
-        return self.tables.package_files if self.options.archived else self._books().packages.files()
+        return self.tables.package_files if self.options.archived else self._books().packages.chunks()
 
     def _extras(self) -> "packages.Extras":
         path = self.options.context

@@ -21,6 +21,7 @@ _NEXT_JSON_NUMBER = (
     rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)'
 )
 _NEXT_NON_FINITE = rf'\G((?:[^"NI-]++|-(?!I)|{_JSON_STRING})*+)(?:NaN|-?Infinity)'
+_OBJECT_OPENING = r"^\s*\{"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
@@ -40,6 +41,11 @@ def csv_records(text: str, fields: Sequence[str], members: bool = False) -> str:
     return let("lines", f"regexp_extract_all({text}, {quoted(_CSV_RECORD)}, 0)", with_header)
 
 
+def first_csv_record(text: str) -> str:
+    """The text's first record as it is written; empty text if it has none."""
+    return f"regexp_extract({text}, {quoted(_CSV_RECORD)}, 0)"
+
+
 def _csv_cells(line: str) -> str:
     unquoted = f"""replace(regexp_replace(raw, {quoted(_ENCLOSING_QUOTES)}, '$1'), '""', '"')"""
     raw_cells = f"regexp_extract_all(concat(',', {line}), {quoted(f',({_CSV_FIELD})')}, 1)"
@@ -57,6 +63,11 @@ def csv_line(cells: Sequence[str]) -> str:
     return f"array_join(array({', '.join(cells)}), ',', '')"
 
 
+def opens_an_object(json: str) -> str:
+    """Whether the JSON text begins as an object does."""
+    return f"{json} RLIKE {quoted(_OBJECT_OPENING)}"
+
+
 def standard_json(text: str) -> str:
     """JSON with null in place of the bare ``NaN`` and ``Infinity`` that some writers emit."""
     replaced = f"regexp_replace({text}, {quoted(_NEXT_NON_FINITE)}, '$1null')"

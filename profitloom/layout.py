@@ -9,6 +9,7 @@ WORKBOOK_MONTH = ("shop_id", "file_id", "period")
 RUN = ("shop_id", "period")
 STORED_MONTH = ("shop_id", "period_start")
 ITEM = ("shop_id", "sku")
+PACKAGE_FILE = ("shop_id", "period", "file_name")
 
 # How many months each lens looks back, the preferred lens first.
 LENS_MONTHS = {"mom": 1, "yoy": 12}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.functions.sql import named, only_if
-from profitloom.skew import by_group_size, lookup
+from profitloom.skew import by_group_size, large_group_rows, lookup
 from profitloom.sources.scratch import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -30,6 +30,16 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     )
 
 
+def with_dense_numbers(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by a ``position`` that is unique but has gaps, a stretch of positions at a time."""
+    keys, stretch = ", ".join(group), [*group, "stretch"]
+    cut = rows.select("*", *named(stretch=f"{position} DIV {large_group_rows(rows.sparkSession)}"))
+    before = named(before=f"sum(count) OVER (PARTITION BY {keys} ORDER BY stretch) - count")
+    within = cut.select("*", *named(within=f"row_number() OVER (PARTITION BY {keys}, stretch ORDER BY {position})"))
+    numbered = within.join(cut.groupBy(*stretch).count().select(*stretch, *before), stretch)
+    return numbered.select(*rows.columns, *named(**{name: "before + within"}))
+
+
 def with_ranks(rows: DataFrame, group: Sequence[str], member: str, ranks: Mapping[str, str]) -> DataFrame:
     """Add a rank per ``{name: column}``: 1 plus the group's rows with a greater value, null for a null value.
 

@@ -9,7 +9,7 @@ from profitloom.functions.arithmetic import percent
 from profitloom.functions.cells import number
 from profitloom.functions.sql import evaluated_once, named, only_if, quoted, quoted_list, record, rows_of, total
 from profitloom.layout import HEADLINE_AMOUNTS, LENSES, RUN, WORKBOOK
-from profitloom.operators.package_reader import channel_metrics
+from profitloom.operators.package_reader import IS_FILE_ROW, channel_metrics, entries_of
 from profitloom.operators.summary import line
 from profitloom.package_format import OPTIONAL_COMPONENTS, SUPPORTED_VERSIONS
 from profitloom.policy import DEFAULT_POLICY, Policy
@@ -20,7 +20,7 @@ STATED_TOLERANCE = "0.1"
 
 def broken_components(components: DataFrame) -> DataFrame:
     """The files that do not parse to their shape."""
-    return components.where("component IS NOT NULL AND entries IS NULL").select(*RUN, "file_name")
+    return components.where(f"{IS_FILE_ROW} AND component IS NOT NULL AND entries IS NULL").select(*RUN, "file_name")
 
 
 def inventory(components: DataFrame) -> DataFrame:
@@ -36,16 +36,17 @@ def inventory(components: DataFrame) -> DataFrame:
         "warnings": "data_quality_warnings",
     }
     texts = {"meta": "run_metadata", "channel": "channel_metrics", "context": "report_context"}
-    packages = components.groupBy(*RUN).agg(
+    telling = components.where(f"{IS_FILE_ROW} OR flag.evidence_kind = 'structured'")
+    packages = telling.groupBy(*RUN).agg(
         *named(
             **{name: f"max(content) FILTER (WHERE component = '{component}')" for name, component in texts.items()},
             has_channel="bool_or(component <=> 'channel_metrics')",
             supplied="sort_array(collect_set(component))",
-            broken="sort_array(collect_set(component) FILTER (WHERE entries IS NULL))",
+            broken=f"sort_array(collect_set(component) FILTER (WHERE {IS_FILE_ROW} AND entries IS NULL))",
             present="sort_array(collect_set(component) FILTER (WHERE entries > 0 AND component != 'channel_metrics'))",
             schema_version="max(fields['package_schema_version']) FILTER (WHERE component = 'run_metadata')",
             **{name: total("entries", f"component = '{component}'") for name, component in counted.items()},
-            structured_anomalies=total("array_size(filter(flags.evidence_kind, kind -> kind = 'structured'))"),
+            structured_anomalies=f"count_if(NOT {IS_FILE_ROW})",
         )
     )
     outcome = """CASE
@@ -109,15 +110,14 @@ def loader_flags(components: DataFrame, packages: DataFrame) -> DataFrame:
         schema_version_missing=only_if(f"{version} = ''", "array('')"),
         schema_version_unsupported=f"array_except(array({version}), array('', {quoted_list(SUPPORTED_VERSIONS)}))",
     )
-    of_entries = findings(
-        anomaly_evidence_text="filter(flags, f -> f.evidence_kind = 'text').sku",
-        unknown_dq_code="filter(warnings, w -> NOT w.known).code",
-    )
+    untraceable = entries_of(components, "flag").where("evidence_kind = 'text'")
+    unexplained = entries_of(components, "warning").where("NOT known")
     contradictions = consistency_checks(channel_metrics(components)).where("NOT consistent")
     serious = quoted_list(["schema_version_missing", "schema_version_unsupported", "internal_inconsistency"])
     return (
         packages.selectExpr(*RUN, of_package)
-        .union(components.selectExpr(*RUN, of_entries))
+        .union(untraceable.selectExpr(*RUN, "'anomaly_evidence_text'", "sku"))
+        .union(unexplained.selectExpr(*RUN, "'unknown_dq_code'", "code"))
         .union(contradictions.selectExpr(*RUN, "'internal_inconsistency'", "concat(lens, '.', field)"))
         .fillna("", "subject")
         .groupBy(*RUN, "code", "subject")

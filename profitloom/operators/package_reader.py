@@ -1,13 +1,14 @@
 """Parsing the files of analysis packages.
 
-The input has one row per file: ``shop_id``, ``period``, ``file_name`` and ``content``.
+The input has ``shop_id``, ``period``, ``file_name`` and ``content``: one row per file or, if it has a column ``chunk``,
+per chunk of a long one. Either way a long file is parsed by many tasks, none of which sees more than a block of it.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.cells import number
+from profitloom.functions.cells import is_number, number
 from profitloom.functions.formats import (
     csv_records,
     json_as,
@@ -15,25 +16,42 @@ from profitloom.functions.formats import (
     json_with,
     numbers_as_written,
     objects_only,
+    opens_an_object,
     standard_json,
 )
 from profitloom.functions.sql import evaluated_once, let, named, only_if, quoted, quoted_list, record, translated
-from profitloom.layout import LENSES, RUN
-from profitloom.package_format import COMPONENT_FILES, KNOWN_WARNING_CODES, TABLE_FIELDS, TEXT_FIELDS
+from profitloom.layout import LENSES, PACKAGE_FILE, RUN
+from profitloom.operators.record_blocks import IN_FILE, record_blocks
+from profitloom.package_format import (
+    COMPONENT_FILES,
+    COMPONENT_OF_FILE,
+    KNOWN_WARNING_CODES,
+    LIST_FIELDS,
+    TABLE_FIELDS,
+    TEXT_FIELDS,
+)
+from profitloom.skew import lookup
+from profitloom.sources.chunks import FORMAT_OF_FILE, in_chunks
+from profitloom.sources.scratch import stage
 
 WHOLE = "whole"
 """Stands for a record as a JSON object with all its fields, those unknown to the format too."""
+FIELD_NAMES = "field_names"
+"""Stands for the names of all of a record's fields."""
+NON_NUMBERS = "non_numbers"
+"""Stands for the names of the format's number fields in which a record holds something else."""
+
+IS_FILE_ROW = "position = 0"
 
-_COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.items()} | {
-    f"{table}.json": table for table in TABLE_FIELDS
-}
-_OPENS_AN_OBJECT = r"^\s*\{"
+# The kinds of entries, and the components that list them.
+_COMPONENTS_OF = {"record": tuple(TABLE_FIELDS), "flag": ("anomaly_flags",), "warning": ("data_quality_warnings",)}
+_FILE = (*PACKAGE_FILE, "component", "source_format")
+_COMPONENT = translated("file_name", COMPONENT_OF_FILE)
 _MAY_BE_JSON_VALUE = r"^(?:[-0-9]|(?:true|false)\z)"
 _SPELLS_A_NUMBER = r"^-?[0-9][0-9.eE+-]*+\z"
 _QUOTE_BEFORE_BRACKET = r'"(?=[{\[])'
 _NUMBER_FIELDS = sorted({field for fields in TABLE_FIELDS.values() for field in fields} - TEXT_FIELDS)
 _FLAG_FIELDS = ("sku", "kind", "severity", "reason", "evidence")
-_WARNING_FIELDS = ("code", "severity", "message", "affects")
 _TOTALS = "STRUCT<gross STRING, profit STRING, units STRING, profit_margin_pct STRING>"
 _LENS_BLOCK = f"STRUCT<gross_pct STRING, profit_pct STRING, margin_pts STRING, baseline {_TOTALS}>"
 _BRIDGE = "ARRAY<STRUCT<line STRING, delta STRING>>"
@@ -50,7 +68,7 @@ def _object_fields(content: str) -> str:
 
 def _json_rows(json: str, shape: str) -> str:
     under_rows, as_list = json_as(json, f"STRUCT<rows {shape}>"), json_as(json, shape)
-    return f"IF(content RLIKE {quoted(_OPENS_AN_OBJECT)}, {under_rows}.rows, {as_list})"
+    return f"IF({opens_an_object('content')}, {under_rows}.rows, {as_list})"
 
 
 def _whole_record(members: str) -> str:
@@ -80,21 +98,30 @@ def _json_members() -> str:
 
 
 def _table_records(wanted: Sequence[str]) -> str:
-    fields = [field for field in wanted if field != WHOLE]
-    from_json = objects_only(_json_rows(numbers_as_written(standard_json("content")), _list_of(fields)))
+    misfits = (only_if(f"r.{name} IS NOT NULL AND NOT {is_number(f'r.{name}')}", quoted(name)) for name in _NUMBER_FIELDS)
+    derived = {
+        WHOLE: _whole_record("r.members"),
+        FIELD_NAMES: "r.members.key",
+        NON_NUMBERS: f"array_compact(array({', '.join(misfits)}))",
+    }
+    fields = [field for field in wanted if field not in derived]
     typed = {field: f"r.{field}" if field in TEXT_FIELDS else f"double({number(f'r.{field}')})" for field in fields}
-    if WHOLE in wanted:
+    typed |= {field: derived[field] for field in wanted if field in derived}
+    if NON_NUMBERS in wanted:
+        fields = sorted({*fields, *_NUMBER_FIELDS})
+    from_json = objects_only(_json_rows(numbers_as_written(standard_json("content")), _list_of(fields)))
+    if members := WHOLE in wanted or FIELD_NAMES in wanted:
         both = record(**{field: f"known.{field}" for field in fields}, members="members")
         from_json = f"zip_with({from_json}, {_json_members()}, (known, members) -> {both})"
-        typed[WHOLE] = _whole_record("r.members")
-    texts = f"IF(source_format = 'csv', {csv_records('content', fields, members=WHOLE in wanted)}, {from_json})"
+    texts = f"IF(source_format = 'csv', {csv_records('content', fields, members)}, {from_json})"
     return f"transform({texts}, r -> {record(**typed)})"
 
 
 def _annotated(fields: Sequence[str], **notes: str) -> str:
-    """A JSON list's entries: their ``fields``, ``notes`` on each ``entry`` or its ``raw`` text, and the whole."""
+    """A JSON list's entries: their ``fields``, their ``raw`` text, ``notes`` on each ``entry``, and the whole."""
     json = standard_json("content")
     entry = record(
+        "raw",
         **{field: f"entry.{field}" for field in fields},
         **{name: f"notes.{name}" for name in notes},
         **{WHOLE: json_with("raw", "notes")},
@@ -114,70 +141,109 @@ def _flags() -> str:
 
 def _warnings() -> str:
     known = f"ifnull(entry.code IN ({quoted_list(KNOWN_WARNING_CODES)}), false)"
-    return _annotated(_WARNING_FIELDS, known=known, phrasing_hint=translated("entry.code", KNOWN_WARNING_CODES))
+    hint = translated("entry.code", KNOWN_WARNING_CODES)
+    return _annotated(LIST_FIELDS["data_quality_warnings"], known=known, phrasing_hint=hint)
 
 
-def read_components(files: DataFrame, table_fields: Sequence[str]) -> DataFrame:
-    """Parse every file into the column for its kind: ``records``, ``flags``, ``warnings``, ``fields`` or ``content``.
+def read_components(files: DataFrame, table_fields: Sequence[str], only: Collection[str] | None = None) -> DataFrame:
+    """Parse all files, or ``only`` those of some components, into a row for each file and one for each of its entries.
 
-    ``entries`` counts what the component holds, and is null exactly if it is broken. A table's JSON file hides its
-    CSV twin even then. Stray files leave one row with a null ``component``, so that their package is still seen.
+    An entry has its ``position`` in the file, from 1, and is a ``record``, a ``flag`` or a ``warning``. The file's own
+    row has position 0, the ``content`` and ``fields`` of a component that is no list, and ``entries``, which counts
+    what the component holds and is null exactly if it is broken. A table's JSON file hides its CSV twin even then.
+    Stray files leave one row with a null ``component``, so that their package is still seen.
     """
-    component = translated("file_name", _COMPONENT_OF_FILE)
+    lists = {"record": _table_records(table_fields), "flag": _flags(), "warning": _warnings()}
+    if only is not None:
+        names = [file for file, component in COMPONENT_OF_FILE.items() if component in only]
+        files = files.where(f"file_name IN ({quoted_list(names)})")
+        lists = {kind: parser for kind, parser in lists.items() if set(_COMPONENTS_OF[kind]) & set(only)}
+    if "chunk" not in files.columns:
+        files = in_chunks(files)
+    whole, chunks = files.where("chunk IS NULL"), files.where("chunk IS NOT NULL")
+    if chunks.isEmpty():
+        return _parsed(_without_twins(whole), lists)
+    chunks = stage(chunks, wide=True)
+    chosen = stage(_without_twins(whole.union(chunks.where("chunk = 0"))), wide=True)
+    blocks = record_blocks(lookup(chunks, chosen.where("chunk = 0").select(*PACKAGE_FILE), PACKAGE_FILE, "left_semi"))
+    long = _joined_up(stage(_parsed(blocks, lists, "block")))
+    return _parsed(chosen.where("chunk IS NULL"), lists).unionByName(long, allowMissingColumns=True)
+
+
+def _without_twins(files: DataFrame) -> DataFrame:
     json_first = f"PARTITION BY {', '.join(RUN)}, component ORDER BY file_name DESC"
-    is_table = f"component IN ({quoted_list(TABLE_FIELDS)})"
-    recognised = named(component=component, content=only_if("component IS NOT NULL", "content"))
-    chosen = (
-        files.select(*RUN, "file_name", *recognised)
-        .select("*", *named(choice=f"row_number() OVER ({json_first})"))
+    recognised = named(component=_COMPONENT, content=only_if("component IS NOT NULL", "content"))
+    return (
+        files.select(*PACKAGE_FILE, "chunk", *recognised)
+        .select(*PACKAGE_FILE, "chunk", "content", *named(choice=f"row_number() OVER ({json_first})"))
         .where("choice = 1")
     )
-    parsed = chosen.selectExpr("*", "substring_index(file_name, '.', -1) AS source_format").select(
-        *RUN,
-        "file_name",
-        "component",
-        "source_format",
+
+
+def _parsed(texts: DataFrame, lists: Mapping[str, str], *kept: str) -> DataFrame:
+    """The rows of each text as if it were a whole file. ``lists`` has the parser for each kind of entry."""
+    parsed = texts.select("*", *named(component=_COMPONENT, source_format=FORMAT_OF_FILE)).select(
+        *_FILE,
+        *kept,
         *named(
-            records=only_if(is_table, _table_records(table_fields)),
-            flags=only_if("component = 'anomaly_flags'", _flags()),
-            warnings=only_if("component = 'data_quality_warnings'", _warnings()),
+            **{kind: only_if(_lists_a(kind), parser) for kind, parser in lists.items()},
             fields=only_if("component IN ('run_metadata', 'channel_metrics')", _object_fields("content")),
-            content=only_if(f"NOT {is_table}", "content"),
+            content=only_if(f"component NOT IN ({quoted_list(TABLE_FIELDS | LIST_FIELDS)})", "content"),
         ),
     )
-    sizes = ", ".join(f"array_size({entries})" for entries in ("records", "flags", "warnings", "map_keys(fields)"))
+    sizes = ", ".join(f"array_size({entries})" for entries in (*lists, "map_keys(fields)"))
     characters = only_if("component = 'report_context'", "length(content)")
-    return parsed.select("*", *named(entries=f"coalesce({sizes}, {characters})"))
+    entries = ", ".join(f"ifnull({kind}, array())" for kind in lists)
+    return (
+        parsed.select("*", *named(size=f"bigint(coalesce({sizes}, {characters}))"))
+        .selectExpr("*", f"posexplode_outer(array_prepend(arrays_zip({entries}), NULL)) AS (place, entry)")
+        .select(
+            *_FILE,
+            *kept,
+            "fields",
+            "content",
+            *named(position="bigint(place)", entries=only_if("place = 0", "size")),
+            *named(**{kind: f"entry.`{slot}`" for slot, kind in enumerate(lists)}),
+        )
+    )
 
 
-def entries_of(components: DataFrame, column: str) -> DataFrame:
-    """One row per entry of the parsed ``records``, ``flags`` or ``warnings``, with its ``position`` in its file."""
-    file = [*RUN, "component", "source_format"]
-    # The outer form keeps Catalyst from parsing each file again just to test that it has entries.
-    listed = components.selectExpr(*file, f"posexplode_outer({column}) AS (place, entry)").where("place IS NOT NULL")
-    return listed.selectExpr(*file, "place + 1 AS position", "entry.*")
+def _joined_up(blocks: DataFrame) -> DataFrame:
+    """The staged rows of parsed blocks as those of their files: positions run on, and one broken block breaks all."""
+    is_sound = f"entries > 0 OR (entries = 0 AND (source_format = 'csv' OR count(*) OVER ({IN_FILE}) = 1))"
+    counts = blocks.where(IS_FILE_ROW).select(*_FILE, "block", *named(size=only_if(is_sound, "entries")))
+    counts = counts.select(
+        *_FILE,
+        "block",
+        *named(
+            before=f"sum(size) OVER ({IN_FILE} ORDER BY block) - size",
+            entries=only_if(f"bool_and(size IS NOT NULL) OVER ({IN_FILE})", f"sum(size) OVER ({IN_FILE})"),
+        ),
+    )
+    offsets = counts.where("entries IS NOT NULL").select(*PACKAGE_FILE, "block", "before")
+    entries = blocks.where(f"NOT {IS_FILE_ROW}").join(offsets, [*PACKAGE_FILE, "block"])
+    placed = entries.withColumn("position", entries.position + entries.before)
+    return placed.unionByName(counts.where("block = 0"), allowMissingColumns=True).drop("block", "before")
 
 
-def table_records(components: DataFrame) -> DataFrame:
-    """One row per record of the parsed table components, with its ``position`` in its file."""
-    return entries_of(components, "records")
+def _lists_a(kind: str) -> str:
+    return f"component IN ({quoted_list(_COMPONENTS_OF[kind])})"
 
 
-def component_files(files: DataFrame, components: Collection[str]) -> DataFrame:
-    """The files that hold the given components, in any format."""
-    names = [file for file, component in _COMPONENT_OF_FILE.items() if component in components]
-    return files.where(f"file_name IN ({quoted_list(names)})")
+def entries_of(components: DataFrame, kind: str) -> DataFrame:
+    """Every ``record``, every ``flag`` or every ``warning`` of parsed components, with its fields as columns."""
+    entries = components.where(f"{_lists_a(kind)} AND NOT {IS_FILE_ROW}")
+    return entries.select(*RUN, "component", "source_format", "position", f"{kind}.*")
 
 
 def read_tables(files: DataFrame, tables: Collection[str], fields: Sequence[str]) -> DataFrame:
     """The records of some table components, reading only their files and only the given fields."""
-    return table_records(read_components(component_files(files, tables), fields))
+    return entries_of(read_components(files, fields, only=tables), "record")
 
 
-def read_list(files: DataFrame, component: str) -> DataFrame:
-    """The annotated entries of ``anomaly_flags`` or ``data_quality_warnings``, each with its ``position``."""
-    column = {"anomaly_flags": "flags", "data_quality_warnings": "warnings"}[component]
-    return entries_of(read_components(component_files(files, [component]), ["sku"]), column)
+def read_list(files: DataFrame, kind: str) -> DataFrame:
+    """Every annotated ``flag`` or every ``warning``, reading only their files."""
+    return entries_of(read_components(files, ["sku"], only=_COMPONENTS_OF[kind]), kind)
 
 
 def channel_metrics(files: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The short lists that a report is written from. They order a package's own records and compute nothing new.
 
-Every list is numbered within one package, so no window here is larger than the file that it was parsed from.
+No package is gathered: a top list is cut in every task before the shuffle, and a full list is numbered in stretches.
 """
 
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named, only_if, quoted_list, rows_of, translated
 from profitloom.layout import LENSES, RUN
+from profitloom.operators.ordering import with_dense_numbers
 
 METRICS_TABLE = "sku_metrics_current"
 TRENDS_TABLE = "sku_historical_trends"
@@ -44,18 +45,11 @@ def top_movers(records: DataFrame, count: int = 8) -> DataFrame:
 
 
 def top_profit_and_losses(records: DataFrame, count: int = 10) -> DataFrame:
-    """Each package's most profitable records, and all its loss makers in file order."""
-    lists = rows_of(
-        {"list_name": "'top_profit'", "sort_key": "-profit"}, {"list_name": "'loss_makers'", "sort_key": "0D"}
-    )
-    rank = f"row_number() OVER ({_PACKAGE}, component, list_name ORDER BY sort_key, position)"
-    return (
-        records.where(f"component = '{METRICS_TABLE}' AND profit IS NOT NULL")
-        .select("*", lists)
-        .where("list_name = 'top_profit' OR profit < 0")
-        .select(*records.columns, "list_name", *named(list_rank=rank))
-        .where(f"list_name = 'loss_makers' OR list_rank <= {count}")
-    )
+    """Each package's most profitable records, and all its loss makers in file order. Pass staged records."""
+    stated = records.where(f"component = '{METRICS_TABLE}' AND profit IS NOT NULL")
+    best = _top(stated, _PACKAGE, "profit DESC, position", count).select("*", *named(list_name="'top_profit'"))
+    losing = with_dense_numbers(stated.where("profit < 0"), RUN, "position", "list_rank")
+    return best.unionByName(losing.select("*", *named(list_name="'loss_makers'")))
 
 
 def contradicted_movers(records: DataFrame, count: int = 8) -> DataFrame:
@@ -80,15 +74,13 @@ def contradicted_movers(records: DataFrame, count: int = 8) -> DataFrame:
 
 
 def history_series(records: DataFrame) -> DataFrame:
-    """Order each package's trend records into one series per SKU, with its length and that of the longest."""
+    """Order each package's trend records into one series per SKU, with its length and its ``first_position``."""
     when = "coalesce(nullif(period_end, ''), period_label, '')"
-    # One shuffle by file serves the windows per SKU as well as the one per file.
-    by_file = records.where(f"component = '{TRENDS_TABLE}'").repartition(*RUN)
-    series = by_file.select(
+    return records.where(f"component = '{TRENDS_TABLE}'").select(
         "*",
         *named(
             point_no=f"row_number() OVER ({_PACKAGE}, sku ORDER BY {when}, position)",
             series_length=f"count(*) OVER ({_PACKAGE}, sku)",
+            first_position=f"min(position) OVER ({_PACKAGE}, sku)",
         ),
     )
-    return series.select("*", *named(n_periods=f"max(series_length) OVER ({_PACKAGE})"))

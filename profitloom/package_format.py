@@ -47,6 +47,14 @@ TABLE_FIELDS = {
         "trend_direction",
     ),
 }
+# The components that are JSON lists, and the fields of their entries.
+LIST_FIELDS = {
+    "anomaly_flags": ("sku", "theme", "kind", "severity", "evidence", "lenses", "pipeline_rule_id", "suggested_context"),
+    "data_quality_warnings": ("code", "severity", "message", "affects"),
+}
+OPTIONAL_FIELDS = frozenset(
+    {"trailing_3m_profit", "trailing_6m_avg_units", "trend_direction", "pipeline_rule_id", "suggested_context"}
+)
 TEXT_FIELDS = frozenset(
     {"sku", "name", "theme", "segment", "materiality", "period_label", "period_end", "trend_direction"}
 )
@@ -60,6 +68,9 @@ COMPONENT_FILES = {
     "data_quality_warnings": "data_quality_warnings.json",
     "report_context": CONTEXT_FILE,
 }
+COMPONENT_OF_FILE = {file: component for component, file in COMPONENT_FILES.items()} | {
+    f"{table}.json": table for table in TABLE_FIELDS
+}
 OPTIONAL_COMPONENTS = tuple(component for component in COMPONENT_FILES if component != "channel_metrics")
 
 # The warning codes that readers of this version know, with what each means for someone reading the figures.

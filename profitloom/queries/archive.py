@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import HEADLINE_AMOUNTS, RUN
-from profitloom.operators import audit, charts, findings, package_checks, package_reader, rankings
+from profitloom.operators import audit, charts, findings, package_checks, package_reader, rankings, schema_drift
+from profitloom.operators.documents import longest_series
 from profitloom.operators.package_reader import channel_metrics, read_tables
-from profitloom.package_format import TABLE_FIELDS
+from profitloom.package_format import LIST_FIELDS, TABLE_FIELDS
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
 from profitloom.queries.result import shaped
+from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
@@ -19,13 +21,12 @@ log = logging.getLogger(__name__)
 
 def read_package_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all table components, from CSV or JSON. Broken files have none and are logged."""
-    files = package_reader.component_files(Tables(spark, data_dir).package_files, TABLE_FIELDS)
     fields = ("sku", "name", "theme", "units", "gross", "profit", "profit_delta")
-    components = stage(package_reader.read_components(files, fields))
+    components = stage(package_reader.read_components(Tables(spark, data_dir).package_files, fields, TABLE_FIELDS))
     if broken := package_checks.broken_components(components).count():
         log.warning("%d table components do not parse; the query broken_package_components names them.", broken)
     return shaped(
-        package_reader.table_records(components),
+        package_reader.entries_of(components, "record"),
         """shop_id BIGINT, period DATE, component STRING, position BIGINT, source_format STRING, sku STRING,
         name STRING, theme STRING, units DOUBLE, gross DOUBLE, profit DOUBLE, profit_delta DOUBLE""",
     )
@@ -40,7 +41,7 @@ def broken_package_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived anomaly flag, and whether its evidence is ``structured``, mere ``text`` or ``none``."""
     return shaped(
-        package_reader.read_list(Tables(spark, data_dir).package_files, "anomaly_flags"),
+        package_reader.read_list(Tables(spark, data_dir).package_files, "flag"),
         "shop_id BIGINT, period DATE, position BIGINT, sku STRING, kind STRING, severity STRING, evidence_kind STRING",
     )
 
@@ -48,7 +49,7 @@ def package_flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_warning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived data quality warning, and whether the package format knows its code."""
     return shaped(
-        package_reader.read_list(Tables(spark, data_dir).package_files, "data_quality_warnings"),
+        package_reader.read_list(Tables(spark, data_dir).package_files, "warning"),
         "shop_id BIGINT, period DATE, position BIGINT, code STRING, severity STRING, message STRING, known BOOLEAN",
     )
 
@@ -61,6 +62,17 @@ def package_loader_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def package_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where archived records depart from the format: unknown or absent fields, non-numbers, null or repeated SKUs."""
+    files = Tables(spark, data_dir).package_files
+    components = stage(package_reader.read_components(files, schema_drift.FIELDS, only=TABLE_FIELDS | LIST_FIELDS))
+    return shaped(
+        schema_drift.drift(components),
+        """shop_id BIGINT, period DATE, component STRING, field STRING, finding STRING, records BIGINT,
+        first_position BIGINT""",
+    )
+
+
 def package_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each package's stated changes agree with its own current and baseline totals."""
     return shaped(
@@ -83,8 +95,9 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_profit_and_loss_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's ten most profitable SKUs and all of its loss makers."""
     files = Tables(spark, data_dir).package_files
+    records = stage(read_tables(files, [rankings.METRICS_TABLE], ("sku", "name", "profit")))
     return shaped(
-        rankings.top_profit_and_losses(read_tables(files, [rankings.METRICS_TABLE], ("sku", "name", "profit"))),
+        rankings.top_profit_and_losses(records),
         "shop_id BIGINT, period DATE, list_name STRING, list_rank BIGINT, sku STRING, name STRING, profit DOUBLE",
     )
 
@@ -106,8 +119,9 @@ def _series(tables: Tables) -> DataFrame:
 
 def package_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's trend records as one time series per SKU."""
+    series = stage(_series(Tables(spark, data_dir)))
     return shaped(
-        _series(Tables(spark, data_dir)),
+        lookup(series, longest_series(series), RUN),
         """shop_id BIGINT, period DATE, position BIGINT, sku STRING, point_no BIGINT, period_label STRING,
         profit DOUBLE, series_length BIGINT, n_periods BIGINT""",
     )

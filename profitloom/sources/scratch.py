@@ -14,6 +14,7 @@ from profitloom.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 2}
 _temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
 
 
@@ -34,19 +35,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/profitloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, wide: bool = False) -> DataFrame:
     """Compute the frame now, write it as Parquet and return it read back.
 
     This is for results that several later steps read. Beyond cutting the lineage, it lets each of them scan only its
-    own columns, and gives the optimizer the true size to decide on a broadcast.
+    own columns, and gives the optimizer the true size to decide on a broadcast. Say that the rows are ``wide`` if they
+    may hold some hundred kilobytes each, and a reader will get a few at a time instead of thousands.
     """
-    return _written(frame, _temporary_stages.get([]))
+    return _written(frame, _temporary_stages.get([]), wide)
 
 
-def _written(frame: DataFrame, created: list[str]) -> DataFrame:
+def _written(frame: DataFrame, created: list[str], wide: bool = False) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.options(**(_SMALL_ROW_GROUPS if wide else {})).parquet(path)
     created.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 

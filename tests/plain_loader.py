@@ -17,6 +17,23 @@ KNOWN_CODES = (
     "unsettled_payouts unmapped_ads canceled_shipping unallocated_credit missing_history low_volume "
     "raw_vs_package_conflict ad_cost_mapping_gap yoy_bridge_residual"
 ).split()
+COMPARED = "sku theme profit_current profit_baseline profit_delta profit_delta_pct units_delta materiality", ""
+# The fields that each component must have, and those that it may have.
+FIELDS = {
+    "sku_metrics_current": (
+        "sku name theme units gross profit profit_margin_pct ad_cost profit_before_ads break_even_roas segment",
+        "",
+    ),
+    "sku_comparisons_mom": COMPARED,
+    "sku_comparisons_yoy": COMPARED,
+    "sku_historical_trends": (
+        "sku theme period_label period_end units gross profit profit_margin_pct",
+        "trailing_3m_profit trailing_6m_avg_units trend_direction",
+    ),
+    "anomaly_flags": ("sku theme kind severity evidence lenses", "pipeline_rule_id suggested_context"),
+    "data_quality_warnings": ("code severity message affects", ""),
+}
+TEXTS = "sku name theme segment materiality period_label period_end".split()
 
 
 class NumberText(str):
@@ -124,6 +141,25 @@ class Package:
         for finding, times in Counter((code, subject or "", severity) for code, subject, severity in found).items():
             yield *finding, times
 
+    def package_schema_drift(self) -> Iterator[tuple]:
+        found = defaultdict(list)
+        for name in (*TABLES, *LISTS):
+            expected, also_allowed = (fields.split() for fields in FIELDS[name])
+            seen = set()
+            for position, record in enumerate(self.parts[name], 1):
+                findings = [(field, "unknown") for field in record if field not in expected + also_allowed]
+                findings += [(field, "absent") for field in expected if field not in record]
+                if name in TABLES:
+                    stated = [field for field in expected if field not in TEXTS and record.get(field) is not None]
+                    findings += [(field, "not_a_number") for field in stated if number(record[field]) is None]
+                    key = text(record.get("sku")), text(record.get("period_end")) if name == TABLES[3] else ""
+                    findings += [("sku", "null_key")] * (key[0] is None)
+                    findings += [("sku", "repeated_key")] * (None not in key and key in seen)
+                    seen.add(key)
+                for finding in findings:
+                    found[name, *finding].append(position)
+        return ((*finding, len(positions), positions[0]) for finding, positions in found.items())
+
     def load_analysis_packages(self) -> Iterator[tuple]:
         flags = self.parts["anomaly_flags"]
         figures = [
