@@ -211,10 +211,11 @@ def _parsed(texts: DataFrame, lists: Mapping[str, str], *kept: str) -> DataFrame
 def _joined_up(blocks: DataFrame) -> DataFrame:
     """The staged rows of parsed blocks as those of their files: positions run on, and one broken block breaks all."""
     is_sound = f"entries > 0 OR (entries = 0 AND (source_format = 'csv' OR count(*) OVER ({IN_FILE}) = 1))"
-    counts = blocks.where(IS_FILE_ROW).select(*_FILE, "block", *named(size=only_if(is_sound, "entries")))
-    counts = counts.select(
+    sizes = blocks.where(IS_FILE_ROW).select("*", *named(size=only_if(is_sound, "entries")))
+    counts = sizes.select(
         *_FILE,
         "block",
+        "position",
         *named(
             before=f"sum(size) OVER ({IN_FILE} ORDER BY block) - size",
             entries=only_if(f"bool_and(size IS NOT NULL) OVER ({IN_FILE})", f"sum(size) OVER ({IN_FILE})"),

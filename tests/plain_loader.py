@@ -66,7 +66,7 @@ def _objects(value: object) -> list[dict] | None:
 
 def _csv(content: str) -> list[dict]:
     header, *rows = [row for row in csv.reader(io.StringIO(content, newline="")) if row] or [[]]
-    return [{field: cell or None for field, cell in zip(header, row)} for row in rows]
+    return [{field: cell or None for field, cell in zip(header, row + [""] * len(header))} for row in rows]
 
 
 class Package:
