@@ -82,13 +82,18 @@ def sku_history_before(sku_history: DataFrame, before: date, months: int) -> Dat
     return _last_months(sku_history, ITEM, before, months, "point_no")
 
 
+def last_recorded_months(run_history: DataFrame, before: date, months: int) -> DataFrame:
+    """Each shop's last recorded months before a month, numbered oldest first in ``month_no``. Gaps are skipped."""
+    return _last_months(run_history.select(*STORED_MONTH).distinct(), ("shop_id",), before, months, "month_no")
+
+
 def channel_history_before(
     run_history: DataFrame, channel_history: DataFrame, before: date, months: int, line_item: str | None = None
 ) -> DataFrame:
     """Each shop's lines, or just one of them, over its last recorded months before a month, with each line's mean."""
     if line_item is not None:
         channel_history = channel_history.where(F.col("line_item") == line_item)
-    window = _last_months(run_history.select(*STORED_MONTH).distinct(), ("shop_id",), before, months, "month_no")
+    window = last_recorded_months(run_history, before, months)
     mean = windowed_mean("amount", "PARTITION BY shop_id, line_item")
     return lookup(channel_history, window, STORED_MONTH).select("*", *named(trailing_mean=mean))
 

@@ -1,5 +1,8 @@
 """The few file system calls that the DataFrame API lacks, made through the session's own Hadoop configuration."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,7 +33,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which either exists whole or not at all. Fails if it is already there."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. Fails if it is already there."""
+    file_system, path = resolve(spark, location)
+    _, unfinished = resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(f"Another job has written {location}.")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The whole of a small file."""
     file_system, path = resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()

@@ -2,19 +2,21 @@
 
 Overwriting partitions in place cannot do what a close needs: it is not atomic across tables, it cannot replace a
 month by nothing, and a job that dies halfway has already destroyed the old rows. So every write goes to a new batch
-folder and takes effect when one empty marker file is created::
+folder, and takes effect when a small file appears that lists the folders now in use::
 
-    <root>/batches/batch=<number>-<id>/<table>/   the new rows
-    <root>/batches/batch=<number>-<id>/keys/      the keys they replace
-    <root>/commits/<number>-<id>.<kind>.<label>   the marker, up to the first reset
-    <root>/eras/<number>/<marker>                 the markers from a reset up to the next
+    <root>/batches/batch=<number>-<id>/table=<table>/<column>=<month>/   the new rows
+    <root>/batches/batch=<number>-<id>/table=keys/<column>=<month>/      the keys they replace
+    <root>/eras/<number>/<number>.json                                   the list
 
-A batch without a marker is never read, and nothing is ever deleted. The writer folds the batches into one whenever
-there are ``max_batches``, so a read lists and opens a bounded number. One job at a time may write to a store.
+Months are ordinary Spark partitions, so a filter on the month prunes them. A write adds folders to the months it
+changes only, and a month that has ``max_batches`` of them is folded into one, again without touching any other. A
+folder that is not listed is never read, and nothing is ever deleted. One job at a time may write to a store.
 """
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,14 +29,30 @@ from profitloom.skew import lookup
 from profitloom.sources import hadoop
 
 _KEYS = "keys"
-_REPLACE, _RESET = "replace", "reset"
-_UNLABELLED = "job"
 
 
-class _Commit(NamedTuple):
+class _Folder(NamedTuple):
+    """The rows of one write to one table and month. The month is empty in a store that is not partitioned."""
+
     batch: str
-    kind: str
-    label: str
+    table: str
+    month: str
+
+
+class _Contents(NamedTuple):
+    """What a store consists of after its write ``number``. The base counts until a reset, outside ``folded`` months."""
+
+    number: int = 0
+    label: str = ""
+    was_reset: bool = False
+    folded: Sequence[str] = ()
+    folders: Sequence[_Folder] = ()
+
+    def batches_by_month(self) -> dict[str, set[str]]:
+        batches = defaultdict(set)
+        for folder in self.folders:
+            batches[folder.month].add(folder.batch)
+        return batches
 
 
 class Store:
@@ -43,11 +61,11 @@ class Store:
     Args:
         spark: The session.
         root: The store's folder. It need not exist.
-        key: Columns, present in every table, that name the unit of replacement.
+        key: Columns, present in every table and never null, that name the unit of replacement.
         schemas: The DDL schema of each table.
         base: Rows that a table starts with. They are only read, so the store is a copy of them that costs nothing.
-        sort_by: Columns to order each written file by, so that a filter on them skips most of it.
-        max_batches: How many batches may pile up. Folding them rewrites all rows, so raise it for a large store.
+        month: The date column of the key by which the tables are partitioned. Without one they are folded whole.
+        max_batches: How many batches may pile up in one month.
     """
 
     def __init__(
@@ -57,13 +75,13 @@ class Store:
         key: Sequence[str],
         schemas: Mapping[str, str],
         base: Mapping[str, DataFrame] | None = None,
-        sort_by: Sequence[str] = (),
+        month: str | None = None,
         max_batches: int = 32,
     ):
         self.spark = spark
         self.root = root
         self.key = tuple(key)
-        self.sort_by = tuple(sort_by)
+        self.month = month
         self.max_batches = max_batches
         self.base = dict(base or {})
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items()}
@@ -72,14 +90,20 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The table as of now. Later writes do not change the returned frame."""
-        commits = self._live_commits()
-        rows = self._read_batches(table, commits)
-        has_base = table in self.base and not any(commit.kind == _RESET for commit in commits)
+        contents = self._contents()
+        rows = self._scan(table, contents.folders)
+        has_base = table in self.base and self._base_counts(contents, "")
         if has_base:
-            rows = rows.union(self.base[table].to(self.schemas[table]).selectExpr("*", "'' AS batch"))
-        replacing = commits if has_base else commits[1:]
+            base = self.base[table].to(self.schemas[table]).selectExpr("*", "'' AS batch")
+            rows = rows.unionByName(base.where(f"NOT {self._in_months(contents.folded)}") if contents.folded else base)
+        oldest = {month: min(batches) for month, batches in contents.batches_by_month().items()}
+        replacing = [
+            folder
+            for folder in contents.folders
+            if folder.batch > oldest[folder.month] or (has_base and self._base_counts(contents, folder.month))
+        ]
         if replacing:
-            owners = self._read_batches(_KEYS, replacing).groupBy(*self.key).agg(*named(owner="max(batch)"))
+            owners = self._scan(_KEYS, replacing).groupBy(*self.key).agg(*named(owner="max(batch)"))
             rows = lookup(rows, owners, self.key, "left").where("owner IS NULL OR owner = batch")
         return rows.select(*self.schemas[table].names)
 
@@ -89,66 +113,99 @@ class Store:
 
     def replace(self, keys: DataFrame, tables: Mapping[str, DataFrame], label: str = "") -> None:
         """Replace all rows of the given keys in every table, also by none. ``tables`` hold rows of those keys only."""
-        if len(self._live_commits()) >= self.max_batches:
-            self.compact()
-        self._commit({**tables, _KEYS: keys}, _REPLACE, label)
+        piles = self._contents().batches_by_month()
+        self._fold([month for month, batches in piles.items() if len(batches) >= self.max_batches])
+        contents = self._contents()
+        self._commit({**tables, _KEYS: keys}, contents._replace(label=label or contents.label))
 
     def reset(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the whole content of every table. The latest label is handed on, for a stream that replays it."""
-        labels = [commit.label for commit in self._commits() if commit.label != _UNLABELLED]
-        self._commit(tables, _RESET, labels[-1] if labels else "")
+        """Replace the whole content of every table."""
+        self._commit(tables, self._contents()._replace(was_reset=True, folded=(), folders=()))
 
     def has_applied(self, label: str) -> bool:
-        """Whether a write with this label took effect. A stream asks this to skip a replayed batch."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether the last write with a label had this one. A stream asks this to skip a replayed batch."""
+        return self._contents().label == label
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that reading them needs no join."""
-        if len(self._live_commits()) + bool(self.base) > 1:
-            self.reset({table: self.read(table) for table in self.schemas})
+        """Fold every month whose rows lie in several places, so that reading them needs no join."""
+        contents = self._contents()
+        piles = contents.batches_by_month()
+        self._fold([month for month, batches in piles.items() if len(batches) + self._base_counts(contents, month) > 1])
 
     def unused_folders(self) -> list[str]:
-        """Batches that are no longer read or were never committed, for a retention job to remove while none writes."""
-        live = {f"batch={commit.batch}" for commit in self._live_commits()}
-        folder = f"{self.root}/batches"
-        return [f"{folder}/{name}" for name in hadoop.list_names(self.spark, folder) if name not in live]
-
-    def _markers(self) -> tuple[str, list[str]]:
-        """The folder that holds the latest marker, and the markers in it."""
-        eras = [f"eras/{name}" for name in reversed(hadoop.list_names(self.spark, f"{self.root}/eras"))]
-        for folder in [*eras, "commits"]:
-            if names := hadoop.list_names(self.spark, f"{self.root}/{folder}"):
-                break
-        return folder, names
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 2)) for name in self._markers()[1]]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _RESET), default=0) :]
-
-    def _folder(self, batch: str, table: str) -> str:
-        return f"{self.root}/batches/batch={batch}/{table}"
-
-    def _read_batches(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+        """Folders that are no longer read or were never committed, for a retention job to remove while none writes."""
+        live, unused = set(self._contents().folders), []
+        live_batches = {folder.batch for folder in live}
+        for name in hadoop.list_names(self.spark, f"{self.root}/batches"):
+            if (batch := name.removeprefix("batch=")) in live_batches:
+                unused += [self._path(folder) for folder in self._folders_of(batch) if folder not in live]
+            else:
+                unused.append(f"{self.root}/batches/{name}")
+        return unused
+
+    def _base_counts(self, contents: _Contents, month: str) -> bool:
+        return bool(self.base) and not contents.was_reset and month not in contents.folded
+
+    def _in_months(self, months: Collection[str]) -> str:
+        return f"{self.month} IN ({', '.join(f'DATE {month!r}' for month in months)})" if self.month else "true"
+
+    def _fold(self, months: Collection[str]) -> None:
+        if not months:
+            return
+        contents = self._contents()
+        others = [folder for folder in contents.folders if folder.month not in months]
+        rows = {table: self.read(table).where(self._in_months(months)) for table in self.schemas}
+        if self.month:
+            rows = {table: frame.hint("rebalance", self.month) for table, frame in rows.items()}
+        self._commit(rows, contents._replace(folded=sorted({*contents.folded, *months}), folders=others))
+
+    def _path(self, folder: _Folder) -> str:
+        table = f"{self.root}/batches/batch={folder.batch}/table={folder.table}"
+        return f"{table}/{self.month}={folder.month}" if folder.month else table
+
+    def _folders_of(self, batch: str) -> list[_Folder]:
+        def values_in(path: str) -> list[str]:
+            return [name.partition("=")[2] for name in hadoop.list_names(self.spark, path)]
+
+        tables = [_Folder(batch, table, "") for table in values_in(f"{self.root}/batches/batch={batch}")]
+        if not self.month:
+            return tables
+        return [table._replace(month=month) for table in tables for month in values_in(self._path(table))]
+
+    def _scan(self, table: str, folders: Sequence[_Folder]) -> DataFrame:
+        paths = [self._path(folder) for folder in folders if folder.table == table]
+        if not paths:
             return self.empty(table).selectExpr("*", "'' AS batch")
         schema = StructType(list(self._layouts[table])).add("batch", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/batches")
-        return reader.parquet(*(self._folder(commit.batch, table) for commit in commits))
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/batches").parquet(*paths).drop("table")
 
     def _write(self, batch: str, table: str, rows: DataFrame) -> None:
         rows = rows.to(self._layouts[table])
-        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        ordered.write.parquet(self._folder(batch, table))
-
-    def _commit(self, tables: Mapping[str, DataFrame], kind: str, label: str) -> None:
+        writer = rows.write
+        if self.month:
+            # Sorted by key within a month, a file lets a filter on the shop skip most of it.
+            writer = rows.sortWithinPartitions(*dict.fromkeys([self.month, *self.key])).write.partitionBy(self.month)
+        writer.parquet(self._path(_Folder(batch, table, "")))
+
+    def _lists(self) -> list[str]:
+        """The lists of the latest era, oldest first. Eras keep that folder short however many writes there were."""
+        for era in reversed(hadoop.list_names(self.spark, f"{self.root}/eras")):
+            if names := hadoop.list_names(self.spark, f"{self.root}/eras/{era}"):
+                return [f"{self.root}/eras/{era}/{name}" for name in names]
+        return []
+
+    def _contents(self) -> _Contents:
+        if not (lists := self._lists()):
+            return _Contents()
+        contents = _Contents(**json.loads(hadoop.read_text(self.spark, lists[-1])))
+        return contents._replace(folders=[_Folder(*folder) for folder in contents.folders])
+
+    def _commit(self, tables: Mapping[str, DataFrame], kept: _Contents) -> None:
         if missing := self.schemas.keys() - tables.keys():
             raise ValueError(f"Every table of a store is written together; missing {sorted(missing)}.")
-        folder, markers = self._markers()
-        number = f"{int(markers[-1].partition('-')[0]) + 1 if markers else 1:08d}"
-        batch = f"{number}-{uuid.uuid4().hex[:12]}"
+        number, lists = kept.number + 1, self._lists()
+        batch = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         together(self.spark, *(partial(self._write, batch, table, rows) for table, rows in tables.items()))
-        folder = f"eras/{number}" if kind == _RESET else folder
-        hadoop.create_marker(self.spark, f"{self.root}/{folder}/{batch}.{kind}.{label or _UNLABELLED}")
+        contents = kept._replace(number=number, folders=[*kept.folders, *self._folders_of(batch)])
+        era = lists[-1].rpartition("/")[0] if 0 < len(lists) < self.max_batches else f"{self.root}/eras/{number:08d}"
+        hadoop.write_text(self.spark, f"{era}/{number:08d}.json", json.dumps(contents._asdict()))

@@ -21,7 +21,7 @@ class ArrivalBoard:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, RUN, {_TABLE: _SCHEMA})
+        self.store = Store(spark, root, RUN, {_TABLE: _SCHEMA}, month="period")
 
     def follow(self, landed_files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table from a stream of landed files."""

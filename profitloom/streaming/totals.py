@@ -22,7 +22,7 @@ class ControlTotals:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = Store(spark, f"{root}/totals", WORKBOOK_MONTH, {_TABLE: _SCHEMA})
+        self.store = Store(spark, f"{root}/totals", WORKBOOK_MONTH, {_TABLE: _SCHEMA}, month="period")
         self.quarantine_root = f"{root}/quarantine"
 
     def follow(self, sku_rows: DataFrame, tables: Tables, every: str | None = None) -> list[StreamingQuery]:
