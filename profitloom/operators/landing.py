@@ -159,7 +159,8 @@ def considering_dates(outcome: str, has_undated_rows: str) -> str:
 
 def with_load_outcome(workbooks: DataFrame, sku_rows: DataFrame) -> DataFrame:
     """Add each validated file's ``outcome``: ``loaded``, or the first fault that a reader would run into."""
-    undated = sku_rows.where(f"sku IS NOT NULL AND NOT {has_month_range('date_range')}").groupBy(*WORKBOOK).count()
+    keyed = sku_rows.where("sku IS NOT NULL").select(*WORKBOOK, evaluated_once(is_dated=has_month_range("date_range")))
+    undated = keyed.where("NOT is_dated").groupBy(*WORKBOOK).count()
     inspected = with_sheet_outcome(workbooks).join(undated, list(WORKBOOK), "left")
     return inspected.select(*workbooks.columns, *named(outcome=considering_dates("outcome", "count > 0")))
 

@@ -3,10 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from profitloom.concurrency import together
 from profitloom.layout import SKU_SHEET_HEADERS
 from profitloom.sources import hadoop
+from profitloom.sources.sieve import Sieve, covering_ranges
 
 SCHEMAS = {
     "landed_files": """file_id BIGINT, shop_id BIGINT, file_name STRING, is_file BOOLEAN, size_bytes BIGINT,
@@ -29,8 +30,6 @@ SCHEMAS = {
     "season_calendar": "event_id BIGINT, event_name STRING, start_date DATE, end_date DATE, themes ARRAY<STRING>",
 }
 
-_MAX_LISTED_FILES, _MAX_FILE_RANGES = 1000, 50
-
 
 class Tables:
     """The Parquet tables ``<folder>/<name>.parquet``, each a file or a directory and opened on first use."""
@@ -62,11 +61,13 @@ class Tables:
     def narrowed_to(self, files: DataFrame) -> "Tables":
         """The tables opened anew, for work on only the workbooks whose ``file_id`` the staged frame holds.
 
-        Their ids become a filter in the scans: a list if they are few, and otherwise ranges.
+        Ranges of their ids let the scans skip files, and a Bloom filter drops the other rows before a cell is looked
+        at. The plan is the same for any number of workbooks.
         """
-        tables, wanted = Tables(self.spark, self.folder), _covering(files)
+        sieve, ranges = together(self.spark, lambda: Sieve(files, ["file_id"]), lambda: covering_ranges(files, "file_id"))
+        tables = Tables(self.spark, self.folder)
         for name in ("landed_files", "sheet_rows", "sku_rows", "quality_rows"):
-            setattr(tables, name, tables.read(name).where(wanted))
+            setattr(tables, name, sieve.sift(tables.read(name).where(ranges)))
         return tables
 
     @cached_property
@@ -118,14 +119,3 @@ class Tables:
     def season_calendar(self) -> DataFrame:
         """Events that move demand for some themes."""
         return self.read("season_calendar")
-
-
-def _covering(files: DataFrame) -> str:
-    """A condition that scans can use and that holds for every ``file_id`` of the staged frame, and perhaps others."""
-    ids = files.select("file_id").dropna()
-    listed = ids.orderBy("file_id").take(_MAX_LISTED_FILES + 1)
-    if len(listed) <= _MAX_LISTED_FILES:
-        return f"file_id IN ({', '.join(dict.fromkeys(str(row.file_id) for row in listed)) or 'NULL'})"
-    width = (ids.selectExpr("max(file_id)").first()[0] - listed[0].file_id) // _MAX_FILE_RANGES + 1
-    ranges = ids.groupBy(F.expr(f"file_id DIV {width}")).agg(F.min("file_id"), F.max("file_id")).collect()
-    return " OR ".join(f"file_id BETWEEN {low} AND {high}" for _, low, high in sorted(ranges))

@@ -1,19 +1,23 @@
 """What must hold for the plans to work on a cluster, where one workbook may have a third of all rows."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.operators import ordering
+from profitloom.operators import ordering, rankings
 from profitloom.operators.comparisons import sku_panel
+from profitloom.operators.sku_sheet import with_period
 from profitloom.plans.landing import Landing
+from profitloom.plans.loader import LoadedPackages
 from profitloom.queries.catalog import QUERIES
 from profitloom.skew import BROADCAST_SETTING, LARGE_GROUP_SETTING, lookup
 from profitloom.sources.scratch import stage
+from profitloom.sources.sieve import SIEVE_SETTING, Sieve
 from profitloom.sources.tables import Tables
-from tests.portfolio import Portfolio, sale
+from tests.portfolio import APRIL, Portfolio, month_range, sale
 from tests.support import rows_of, settings
 
 
@@ -111,16 +115,46 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir, capsys, n
     assert "WindowGroupLimit" in plan_of(QUERIES[name](spark, sample_dir), capsys)
 
 
-def test_archived_files_are_scanned_once_and_shuffled_at_most_once_after_parsing(spark, sample_dir, capsys):
-    for name, shuffles in (("package_history_series", 1), ("top_profit_and_loss_makers", 0), ("top_movers", 0)):
-        plan = plan_of(QUERIES[name](spark, sample_dir), capsys)
-        assert plan.count("FileScan") == 1
-        assert plan.split("Generate posexplode")[0].count("Exchange") == shuffles
+def test_no_list_gathers_a_whole_package(spark, sample_dir, capsys):
+    def windows(frame: DataFrame) -> set[str]:
+        specifications = re.findall(r"row_number\(\) windowspecdefinition\((.*?) (?:ASC|DESC)", plan_of(frame, capsys))
+        return {re.sub(r"#\w+", "", specification) for specification in specifications}
 
+    records = LoadedPackages(Tables(spark, sample_dir).package_files, rankings.FIELDS).records
+    assert all(window.startswith("shop_id, period, sku,") for window in windows(rankings.history_series(records)))
+    profits = rankings.top_profit_and_losses(records)
+    assert windows(profits) == {"shop_id, period, stretch, position", "shop_id, period, profit"}
+    assert "row_number(), 10, Partial" in plan_of(profits, capsys)
+    assert plan_of(QUERIES["top_movers"](spark, sample_dir), capsys).count("FileScan") == 1
 
-def test_many_workbooks_narrow_a_scan_by_ranges(spark, sample_dir, capsys):
-    tables = Tables(spark, sample_dir)
-    wanted = tables.sku_rows.selectExpr("max(file_id) AS file_id")
-    narrowed = tables.narrowed_to(stage(wanted.union(spark.range(-2000, 0)))).sku_rows
-    assert "GreaterThanOrEqual(file_id,-2000)" in plan_of(narrowed, capsys, "formatted")
-    assert rows_of(narrowed.select("file_id").distinct()) == rows_of(wanted)
+
+@pytest.fixture(scope="module")
+def many_workbooks(spark, tmp_path_factory) -> Tables:
+    """Two SKU rows in each of 100,000 workbooks."""
+    folder = tmp_path_factory.mktemp("many")
+    cells = "id DIV 2 AS file_id", "file_id AS shop_id", "string(id) AS sku", f"'{month_range(APRIL)}' AS date_range"
+    spark.range(200_000).selectExpr(*cells).write.parquet(str(folder / "sku_rows.parquet"))
+    for name in ("landed_files", "sheet_rows", "quality_rows"):
+        Portfolio.append(folder, name, [])
+    return Tables(spark, folder)
+
+
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_only_the_rows_of_scattered_workbooks_reach_the_date_pattern(spark, many_workbooks, capsys, count):
+    ids = sorted(Random(count).sample(range(100_000), count))
+    narrowed = many_workbooks.narrowed_to(stage(spark.createDataFrame([(n,) for n in ids], "file_id BIGINT")))
+    dated = with_period(narrowed.sku_rows).select("file_id", "period")
+
+    assert rows_of(dated) == [(file_id, APRIL) for file_id in ids for _ in range(2)]
+    if count:
+        steps = re.findall("regexp_extract|LeftSemi|Exchange hashpartitioning", plan_of(dated, capsys))
+        assert steps == ["regexp_extract", "LeftSemi"]
+        assert f"(file_id,{ids[0]})" in plan_of(dated, capsys, "formatted")
+
+
+def test_an_overfull_sieve_stays_bounded_and_loses_no_row(spark):
+    rows = spark.range(100_000)
+    with settings(spark, {SIEVE_SETTING: 1000}):
+        sifted = Sieve(rows.where("id % 25 = 0"), ["id"]).sift(rows)
+    assert sifted.where("id % 25 = 0").count() == 4000
+    assert 0 < sifted.where("id % 25 != 0").count() < 960
