@@ -1,4 +1,6 @@
-"""Months. A period is a month, held as the date of its first day."""
+"""Months and clock times. A period is a month, held as the date of its first day."""
+
+from datetime import timedelta
 
 from profitloom.functions.sql import quoted, switch
 from profitloom.layout import LENS_MONTHS
@@ -6,6 +8,8 @@ from profitloom.layout import LENS_MONTHS
 # How a workbook names a month: MM/DD/YYYY - MM/DD/YYYY. Only the month of the start counts.
 MONTH_RANGE = r"(?:0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4}\s*-\s*[0-9]{2}/[0-9]{2}/[0-9]{4}"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def has_month_range(text: str) -> str:
     """Whether the text holds a month range anywhere; never null."""
@@ -46,3 +50,23 @@ def month_label(period: str) -> str:
 def month_key(period: str) -> str:
     """Like ``2025-03``."""
     return f"substr(string({period}), 1, 7)"
+
+
+def microseconds(duration: timedelta) -> int:
+    """A duration in the unit in which clock times are compared."""
+    return duration // timedelta(microseconds=1)
+
+
+def microseconds_between(start: str, end: str) -> str:
+    """The time from one clock time to another, whatever the session's time zone."""
+    return f"bigint(CAST({end} - {start} AS DECIMAL(19, 6)) * 1000000)"
+
+
+def since_epoch(moment: str) -> str:
+    """A clock time as microseconds since the start of 1970."""
+    return microseconds_between(_EPOCH, moment)
+
+
+def clock_time(count: str) -> str:
+    """The reverse of ``since_epoch``."""
+    return f"({_EPOCH} + {count} * INTERVAL '0.000001' SECOND)"

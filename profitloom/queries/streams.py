@@ -13,8 +13,10 @@ from profitloom.queries.result import shaped
 from profitloom.sources.scratch import new_folder
 from profitloom.sources.tables import Tables
 from profitloom.streaming.arrivals import ArrivalBoard
+from profitloom.streaming.delays import DelayMonitor
 from profitloom.streaming.exposure import UnsettledExposure
 from profitloom.streaming.history import BY_STREAM, follow_landings
+from profitloom.streaming.overdue import OverdueAlerts
 from profitloom.streaming.sink import await_all
 from profitloom.streaming.totals import ControlTotals
 
@@ -30,6 +32,28 @@ def stream_workbook_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after month end workbooks landed, per week and lens, and how many took more than ten days."""
+    monitor = DelayMonitor(spark, new_folder(spark, "delays"))
+    await_all(monitor.follow(Tables(spark, data_dir).stream("landed_files")))
+    return shaped(
+        monitor.read(),
+        """week_start DATE, lens STRING, files BIGINT, mean_delay_days DOUBLE, max_delay_days DOUBLE,
+        overdue_files BIGINT""",
+    )
+
+
+def stream_overdue_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose second workbook had not landed ten days after the first, and whether it has by now."""
+    alerts = OverdueAlerts(spark, new_folder(spark, "overdue"))
+    await_all(alerts.follow(Tables(spark, data_dir).stream("landed_files")))
+    return shaped(
+        alerts.read(),
+        """shop_id BIGINT, period DATE, missing_lens STRING, first_landed_at TIMESTAMP_NTZ, due_at TIMESTAMP_NTZ,
+        status STRING, cleared_at TIMESTAMP_NTZ, cleared_by STRING""",
+    )
+
+
 def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the SKU rows per workbook and month, with the gap to the Summary."""
     tables = Tables(spark, data_dir)
