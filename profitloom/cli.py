@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from profitloom.plans import close, history, ingest, loader, packages, reports
+from profitloom.plans import close, history, ingest, loader, migration, packages, reports
 from profitloom.plans.landing import Landing
 from profitloom.queries.catalog import QUERIES
 from profitloom.session import build_session
@@ -15,14 +15,17 @@ from profitloom.sources.folders import FolderStore
 from profitloom.sources.scratch import stage, temporary_stages
 from profitloom.sources.tables import Tables
 from profitloom.streaming.arrivals import ArrivalBoard
+from profitloom.streaming.delays import DelayMonitor
 from profitloom.streaming.exposure import UnsettledExposure
 from profitloom.streaming.history import follow_landings
+from profitloom.streaming.overdue import OverdueAlerts
 from profitloom.streaming.sink import await_all
 from profitloom.streaming.totals import ControlTotals
 
 log = logging.getLogger(__name__)
 
-_STREAMED_TABLES = {"arrivals": ArrivalBoard, "totals": ControlTotals, "exposure": UnsettledExposure}
+_FOLLOWING_LANDINGS = {"arrivals": ArrivalBoard, "delays": DelayMonitor, "overdue": OverdueAlerts}
+_STREAMED_TABLES = _FOLLOWING_LANDINGS | {"totals": ControlTotals, "exposure": UnsettledExposure}
 
 
 class Commands:
@@ -60,6 +63,11 @@ class Commands:
         job = history.rebuild if self.options.rebuild else history.upsert
         job(Landing(self.tables), self._books().history)
 
+    def migrate(self) -> None:
+        """Move the history tables into a portable store by month, and quarantine the months that do not fit."""
+        target = migration.PortableHistory(self.spark, self._folder("portable"))
+        _show_counts(migration.migrate(self.tables, target), "outcome")
+
     def packages(self) -> None:
         """Write the package of every month that passes its checks, without touching history or manifest."""
         packages.write_packages(self._landing(), self._books().packages, self._extras())
@@ -78,8 +86,8 @@ class Commands:
         """Follow the input as a stream and keep a table current."""
         tables, table, every = self.tables, self.options.table, self.options.every
         root = self._folder(table)
-        if table == "arrivals":
-            await_all(ArrivalBoard(self.spark, root).follow(tables.stream("landed_files"), every))
+        if table in _FOLLOWING_LANDINGS:
+            await_all(_FOLLOWING_LANDINGS[table](self.spark, root).follow(tables.stream("landed_files"), every))
         elif table == "totals":
             await_all(*ControlTotals(self.spark, root).follow(tables.stream("sku_rows"), tables, every))
         elif table == "exposure":
@@ -88,9 +96,10 @@ class Commands:
             await_all(follow_landings(tables.stream("landed_files"), tables, self._books().history, every))
 
     def compact(self) -> None:
-        """Fold the batches of every table into one, and print the folders that are no longer needed."""
+        """Fold each changed month of every table into one batch, and print the folders that are no longer needed."""
         books = self._books()
         streamed = [table(self.spark, self._folder(name)).store for name, table in _STREAMED_TABLES.items()]
+        streamed.append(DelayMonitor(self.spark, self._folder("delays")).late)
         for store in (books.history, books.manifest.store, books.packages.index, books.report_inputs.index, *streamed):
             store.compact()
             for folder in store.unused_folders():
@@ -164,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     backfilling.add_argument("--months-per-wave", type=int, default=12, help="months between manifest updates")
     packaging("packages")
     command("ingest")
+    command("migrate")
     command("history").add_argument("--rebuild", action="store_true", help="start from an empty history")
     for name in ("load", "report"):
         command(name).add_argument("--archived", action="store_true", help="read package_files instead of the books")
