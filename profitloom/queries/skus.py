@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import WORKBOOK_MONTH
-from profitloom.operators import metrics
+from profitloom.operators import metrics, statement
 from profitloom.operators.sku_sheet import active_facts, control_totals, workbook_facts
-from profitloom.queries.result import shaped
+from profitloom.queries.result import landing_of, shaped
 from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
@@ -68,3 +68,16 @@ def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, price_per_unit DOUBLE, cogs_per_unit DOUBLE,
         freight_per_unit DOUBLE, customs_per_unit DOUBLE, profit_per_unit DOUBLE, return_rate DOUBLE""",
     )
+
+
+def category_theme_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's profit and loss by shop, category and theme, with subtotals and the portfolio's total."""
+    facts = landing_of(spark, data_dir).facts(amounts=statement.AMOUNTS, descriptive=statement.DESCRIPTIVE)
+    return shaped(
+        statement.statement(facts),
+        """period DATE, level STRING, shop_id BIGINT, category STRING, theme STRING, skus BIGINT, active_skus BIGINT,
+        units DOUBLE, gross DOUBLE, refund DOUBLE, platform_shipping DOUBLE, referral_fee DOUBLE,
+        affiliate_commission DOUBLE, refund_admin_fee DOUBLE, affiliate_ads_commission DOUBLE, promotion_fee DOUBLE,
+        campaign_fee DOUBLE, ad_cost DOUBLE, order_postage DOUBLE, packing_supplies DOUBLE, return_shipping DOUBLE,
+        other_expense DOUBLE, cogs DOUBLE, ocean_freight DOUBLE, customs DOUBLE, profit DOUBLE, margin_pct DOUBLE""",
+    )
