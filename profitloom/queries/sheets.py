@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.layout import ADDITIVE_HEADERS, DESCRIPTIVE_HEADERS
-from profitloom.operators import notes, sku_sheet, summary
+from profitloom.operators import notes, revisions, sku_sheet, summary
 from profitloom.queries.result import landing_of, shaped
+from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
 
@@ -75,3 +76,37 @@ def summary_note_figures(spark: SparkSession, data_dir: str) -> DataFrame:
         notes.note_figures(Tables(spark, data_dir).sheet_rows),
         "shop_id BIGINT, file_id BIGINT, period DATE, line_item STRING, amount DOUBLE, note STRING",
     )
+
+
+def _pairs_and_their_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    landing = landing_of(spark, data_dir)
+    pairs = stage(revisions.file_pairs(landing.workbooks))
+    return pairs, landing.tables.narrowed_to(revisions.compared_files(pairs)).sku_rows
+
+
+def workbook_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKU sheet rows that a re-export added or removed, and those on which a month's two workbooks disagree."""
+    pairs, sku_rows = _pairs_and_their_rows(spark, data_dir)
+    return shaped(
+        revisions.changed_rows(revisions.tally(pairs, sku_rows), sku_rows),
+        """shop_id BIGINT, period DATE, pairing STRING, old_file_id BIGINT, new_file_id BIGINT, change STRING,
+        row_idx BIGINT, copies BIGINT, date_range STRING, sku STRING, listing_ref STRING, product_ref STRING,
+        stock_ref STRING, product_name STRING, category STRING, theme STRING, package_type STRING, profit STRING,
+        gross STRING, units STRING, sold_orders STRING, other_income STRING, refund STRING, returned_units STRING,
+        returned_orders STRING, discount STRING, platform_shipping STRING, referral_fee STRING,
+        affiliate_commission STRING, refund_admin_fee STRING, affiliate_ads_commission STRING, promotion_fee STRING,
+        campaign_fee STRING, ad_cost STRING, order_postage STRING, packing_supplies STRING, return_shipping STRING,
+        other_expense STRING, cogs STRING, ocean_freight STRING, customs STRING, unit_price STRING,
+        unit_fixed_cost STRING, unit_cogs STRING, unit_freight STRING, unit_customs STRING, unit_postage STRING,
+        unit_max_profit STRING, unit_net_profit STRING, unit_profit_pct STRING, return_rate STRING""",
+    )
+
+
+def workbook_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every such pair of workbooks, how many rows they share and how many were added and removed."""
+    pairs, sku_rows = _pairs_and_their_rows(spark, data_dir)
+    return shaped(
+        revisions.change_counts(pairs, revisions.tally(pairs, sku_rows)),
+        """shop_id BIGINT, period DATE, pairing STRING, old_file_id BIGINT, new_file_id BIGINT, shared_rows BIGINT,
+        added_rows BIGINT, removed_rows BIGINT""",
+    )
