@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.periods import baseline_of
 from profitloom.functions.sql import named
 from profitloom.layout import LENSES
-from profitloom.operators import history, trends
+from profitloom.operators import history, intervals, trends
 from profitloom.operators.runs import sides_of
 from profitloom.operators.sku_sheet import side_facts
 from profitloom.plans.landing import Landing
@@ -111,3 +111,13 @@ def portfolio_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         """period_start DATE, line_item STRING, shops BIGINT, total DOUBLE, mom_shops BIGINT, mom_change DOUBLE,
         yoy_shops BIGINT, yoy_change DOUBLE""",
     )
+
+
+def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of each month on which the calendar covers a theme, overlaps counted once, beside its sales."""
+    tables = Tables(spark, data_dir)
+    return shaped(
+        intervals.season_coverage(tables.season_calendar, tables.sku_period_metrics),
+        """theme STRING, period DATE, covered_days BIGINT, covered_share DOUBLE, longest_stretch BIGINT,
+        event_count BIGINT, units BIGINT, gross DOUBLE, profit DOUBLE""",
+    )
