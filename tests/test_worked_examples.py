@@ -69,6 +69,22 @@ EXAMPLES = {
         "header_row missing_required unknown_columns",
         [(2, "", ""), (5, "Total Profit|Total Sold Units", "Total Profit ")],
     ),
+    "sku_metrics": (
+        f"{MONTHLY_FILE} AND {IN_APRIL}",
+        "sku ad_spend profit_before_ads profit_margin_pct contribution_margin breakeven_roas",
+        [("MUG", 300, 500, 20, 0.5, 2), ("CAP", 100, 420, 40, 0.525, 800 / 420), ("PEN", 100, 80, -10, 0.4, 2.5)],
+    ),
+    "quality_sheet_totals": (
+        MONTHLY_FILE,
+        "sheet about_period row_count amount empty_sheet",
+        [(UNSETTLED, APRIL, 2, 200, False), (UNSETTLED, MARCH, 1, 30, False), ("Unmapped Ads", APRIL, 0, 0, True)],
+    ),
+    "package_sku_comparisons": (
+        "shop_id = 1 AND lens = 'mom'",
+        "sku theme profit_current profit_baseline profit_delta_pct units_delta materiality",
+        [("MUG", "Home", 200, 500, -60, 0, "material"), ("CAP", "Wear", 320, 100, 220, 20, "material")]
+        + [("PEN", None, -20, 0, None, 4, "noise"), ("OLD", None, 0, 20, -100, -5, "noise")],
+    ),
     "lens_pairing": (
         "main_file_id = mom_file_id",
         "shop_id period unused_files is_latest",
