@@ -32,8 +32,15 @@ class Sieve:
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """All rows with one of the keys, and hardly any others. Their key columns must have the same types."""
+        return self._joined(rows, "left_semi")
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``sift`` leaves out, none of which has one of the keys."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         passes = F.expr(f"{self._word} = sieve_word AND (({self._bits}) & ~sieve_bits) = 0")
-        return rows.join(F.broadcast(self._words), passes, "left_semi")
+        return rows.join(F.broadcast(self._words), passes, how)
 
 
 def covering_ranges(keys: DataFrame, column: str) -> str:
