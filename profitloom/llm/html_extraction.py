@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.sql import named
 from profitloom.llm.alignment import common_subsequence
-from profitloom.llm.html_lines import FURNITURE, HEADER, PROSE, TITLE, ZONE, visible_lines
+from profitloom.llm.html_lines import ARTICLE, FURNITURE, PROSE, Page, visible_lines
 from profitloom.llm.rows import columns_of
 from profitloom.llm.tasks import rows_in, transform_batches, transform_rows
 from profitloom.llm.words import hashes_of
@@ -22,21 +22,20 @@ _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 _ADDRESS = ("host", "path")
 
 
-def extract_main_text(pages: DataFrame, copy_share: float = 0.9, use_markup: bool = True) -> DataFrame:
+def extract_main_text(pages: DataFrame, reach: int = 3, use_markup: bool = True) -> DataFrame:
     """Strip each page of the template that it shares with its neighbour.
 
-    A host's pages are ordered by path and query, and each is paired with the adjacent one that has the longer prefix
-    in common with it. Their text lines are aligned by longest common subsequence, and the shared lines are deleted.
+    A host's pages are ordered by path and query, and each is paired with the neighbour that has the longest prefix in
+    common with it and is no copy of it. Their text lines are aligned by longest common subsequence, and a shared line
+    is deleted unless the further neighbours show that it is no part of the template.
 
-    Differencing alone keeps adverts and comments that change from page to page, and deletes a sentence that two
-    articles happen to share. So the markup then has its say, where it has any: a paragraph of an ``article`` or
-    ``main`` element stays, while text beside such an element, or in one that calls itself a menu, an advert or the
-    like, goes.
+    Differencing cannot see furniture that changes from page to page, such as adverts and comments. Of the lines that
+    it leaves, those go too that the markup plainly names so.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
-        copy_share: A neighbour that shares this much of a page's text is a copy of it, and the other one is used.
-        use_markup: Whether the markup may overrule the differencing.
+        reach: How many neighbours on each side are consulted.
+        use_markup: Whether to look at the markup at all.
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` (blocks joined by ``\\n``), ``paired_path`` (null
     without a partner), ``n_shared`` (lines deleted as shared) and ``n_marked`` (further lines deleted by markup).
@@ -52,81 +51,102 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9, use_markup: boo
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         decompressor = zstandard.ZstdDecompressor()
-        for page_id, url, path, packed, marks, *neighbours in rows_in(batches):
-            lines = decompressor.decompress(packed).split(b"\n") if marks else []
-            paired_path, shared = _shared_lines(path, lines, neighbours, copy_share)
-            marked = set()
-            if use_markup:
-                shared = {place for place in shared if not (marks[place] & ZONE and marks[place] & PROSE)}
-                marked = _beside_the_article(marks) - shared
-            text = b"\n".join(line for place, line in enumerate(lines) if place not in shared and place not in marked)
-            yield page_id, url, text, paired_path, len(shared), len(marked)
-
-    paired = lookup(_packed_lines(rows), _neighbours(_outlines(rows.where("host != ''"))), _ADDRESS, "left")
+        for page_id, url, path, neighbours, packed, marks, *boxes in rows_in(batches):
+            lines = decompressor.decompress(packed).decode().split("\n") if marks else []
+            page = Page(lines, marks, *boxes) if use_markup else Page.without_markup(lines)
+            paired_path, shared = _template(page, path, neighbours or [])
+            kept = page.without_furniture([place for place in range(len(lines)) if place not in shared])
+            text = "\n".join(lines[place] for place in kept)
+            yield page_id, url, text, paired_path, len(shared), len(lines) - len(shared) - len(kept)
+
+    paired = lookup(_packed_lines(rows), _neighbours(_outlines(rows.where("host != ''")), reach), _ADDRESS, "left")
     return transform_batches(
-        paired.select("page_id", "url", "path", "lines", "marks", "before", "after"),
+        paired.select("page_id", "url", "path", "neighbours", *Page._fields),
         difference,
         "page_id BIGINT, url STRING, text STRING, paired_path STRING, n_shared BIGINT, n_marked BIGINT",
     )
 
 
+def _outline(lines: list[str]) -> np.ndarray:
+    return hashes_of([line.encode() for line in lines]).astype(np.uint32)
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
     """One row per address, with the hashes of a page's lines there."""
 
     def outline(host: str, path: str, page: str | None) -> Iterator[tuple]:
-        lines, _ = visible_lines(page or "")
-        if lines:
-            yield host, path, hashes_of([line.encode() for line in lines]).tobytes()
+        if lines := visible_lines(page or "").lines:
+            yield host, path, _outline(lines).tobytes()
 
     outlines = transform_rows(pages.select(*_ADDRESS, "html"), outline, "host STRING, path STRING, outline BINARY")
     return outlines.groupBy(*_ADDRESS).agg(*named(outline="min(outline)"))
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """The path and outline ``before`` and ``after`` each address.
+def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
+    """The path and outline of each address's ``neighbours``: those before it, nearest first, then those after it.
 
-    A large host is cut into ranges of paths, which hand their first and last page to the ranges next to them.
+    A large host is cut into ranges of paths, which hand their first and last pages to the ranges next to them.
     """
     ranges = outlines.repartitionByRange(*_ADDRESS)
     ranged = stage(ranges.select(*_ADDRESS, *named(page="struct(path, outline)", part="spark_partition_id()")))
-    within, across = "OVER (PARTITION BY host, part ORDER BY path)", "OVER (PARTITION BY host ORDER BY part)"
-    inner = ranged.select(*_ADDRESS, "part", *named(before=f"lag(page) {within}", after=f"lead(page) {within}"))
-    ends = ranged.groupBy("host", "part").agg(*named(lowest="min(page)", highest="max(page)"))
-    outer = ends.select("host", "part", *named(below=f"lag(highest) {across}", above=f"lead(lowest) {across}"))
-    return lookup(inner, outer, ["host", "part"]).select(
-        *_ADDRESS, *named(before="ifnull(before, below)", after="ifnull(after, above)")
+    within, across = "PARTITION BY host, part ORDER BY path", "PARTITION BY host ORDER BY part"
+    back, ahead = f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
+    inner = ranged.select(
+        "*",
+        *named(before=f"collect_list(page) OVER ({within} {back})", after=f"collect_list(page) OVER ({within} {ahead})"),
     )
+    end = f"sort_array(collect_list(page) FILTER (WHERE size({{}}) < {reach}))"
+    ends = inner.groupBy("host", "part").agg(*named(lowest=end.format("before"), highest=end.format("after")))
+    handed_over = named(
+        below=f"flatten(collect_list(highest) OVER ({across} {back}))",
+        above=f"flatten(collect_list(lowest) OVER ({across} {ahead}))",
+    )
+    nearest = named(neighbours=f"slice(reverse(below || before), 1, {reach}) || slice(after || above, 1, {reach})")
+    return inner.join(ends.select("host", "part", *handed_over), ["host", "part"]).select(*_ADDRESS, *nearest)
 
 
 def _packed_lines(pages: DataFrame) -> DataFrame:
-    """Each page's lines, compressed for their one trip through a shuffle."""
+    """Each ``Page``, with its lines compressed for their one trip through a shuffle."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         compressor = zstandard.ZstdCompressor(level=1)
         for *key, page in rows_in(batches):
-            lines, marks = visible_lines(page or "")
-            yield *key, compressor.compress("\n".join(lines).encode()), marks
+            lines, *markup = visible_lines(page or "")
+            yield *key, compressor.compress("\n".join(lines).encode()), *markup
 
-    schema = "page_id BIGINT, url STRING, host STRING, path STRING, lines BINARY, marks BINARY"
+    schema = """page_id BIGINT, url STRING, host STRING, path STRING, lines BINARY, marks BINARY, boxes ARRAY<INT>,
+        outer_boxes ARRAY<INT>"""
     return transform_batches(pages.select("page_id", "url", *_ADDRESS, "html"), pack, schema)
 
 
-def _shared_lines(
-    path: str | None, lines: list[bytes], neighbours: list[dict | None], copy_share: float
-) -> tuple[str | None, set[int]]:
-    outline = hashes_of(lines)
-    for neighbour in sorted(filter(None, neighbours), key=lambda page: -len(commonprefix([path, page["path"]]))):
-        shared = common_subsequence(outline, np.frombuffer(neighbour["outline"], np.uint64))
-        if sum(len(lines[place]) for place in shared) < copy_share * sum(map(len, lines)):
-            return neighbour["path"], set(shared)
-    return None, set()
-
+def _template(page: Page, path: str | None, neighbours: list[dict]) -> tuple[str | None, set[int]]:
+    """The path of the page's partner, and the places of the lines that they share as their template.
 
-def _beside_the_article(marks: bytes) -> set[int]:
-    zone = max((mark & ZONE for mark in marks if not mark & FURNITURE), default=0)
-
-    def is_beside(mark: int) -> bool:
-        is_headline = mark & TITLE and mark & ZONE
-        return bool(mark & FURNITURE or (not is_headline and (mark & HEADER or mark & ZONE < zone)))
-
-    return {place for place, mark in enumerate(marks) if is_beside(mark)}
+    A neighbour that has every line is a copy. A line that the partner shares must also be in half of the further
+    neighbours that share any, preferably those of the same folder; otherwise the two merely quote the same text.
+    """
+    outline = _outline(page.lines)
+    aligned = {}
+    for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([path, other["path"]]))):
+        shared = common_subsequence(outline, np.frombuffer(neighbour["outline"], np.uint32))
+        if len(shared) < len(outline):
+            aligned[neighbour["path"]] = set(shared)
+    if not aligned:
+        return None, set()
+    partner, *further = aligned
+    folder = commonprefix([path, partner]).rpartition("/")[0] + "/"
+    alike = [other for other in further if aligned[other]]
+    witnesses = [aligned[other] for other in [other for other in alike if other.startswith(folder)] or alike]
+    template = {place for place in aligned[partner] if 2 * sum(place in its for its in witnesses) >= len(witnesses)}
+    return partner, template - _quoted_paragraphs(page, list(aligned.values()))
+
+
+def _quoted_paragraphs(page: Page, shared: list[set[int]]) -> set[int]:
+    """The paragraphs of an ``article`` element that may be shared without being template.
+
+    Articles do share sentences. So there it takes three or more neighbours that all have the line, and that are not
+    so alike as to have most of the article.
+    """
+    article = {place for place, mark in enumerate(page.marks) if mark & (ARTICLE | PROSE | FURNITURE) == ARTICLE | PROSE}
+    everywhere = article.intersection(*shared) if len(shared) >= 3 else set()
+    return article - everywhere if 2 * page.size_of(everywhere) < page.size_of(article) else article

@@ -2,10 +2,12 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
 
 # The marks of a line, as bits. ARTICLE is larger than MAIN, so the larger ZONE of two lines is the more specific one.
-MAIN, ARTICLE, PROSE, TITLE, HEADER, FURNITURE, HIDDEN = (1 << bit for bit in range(7))
+MAIN, ARTICLE, PROSE, TITLE, HEADER, FURNITURE, HIDDEN, _BOX = (1 << bit for bit in range(8))
 ZONE = MAIN | ARTICLE
 
 _MARKUP = re.compile(
@@ -19,7 +21,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 
 # Elements that have no content, that hold running text, and that begin and end a line.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _BLOCKS = _PROSE | frozenset(
     """address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html
     main menu nav ol section summary table tbody tfoot thead tr ul""".split()
@@ -36,9 +39,9 @@ _ENDED_BY = {
 }
 _TAG_MARKS = (
     dict.fromkeys(_PROSE, PROSE)
-    | dict.fromkeys("aside dialog footer form menu nav".split(), FURNITURE)
+    | dict.fromkeys("aside dialog footer menu nav".split(), FURNITURE)
     | dict.fromkeys("audio button canvas noscript object select svg template video".split(), HIDDEN)
-    | {"article": ARTICLE | MAIN, "h1": PROSE | TITLE, "header": HEADER, "main": MAIN}
+    | {"article": ARTICLE | MAIN, "form": _BOX, "h1": PROSE | TITLE, "header": HEADER, "main": MAIN}
 )
 # Words in a class, id or role by which sites name the parts around an article.
 _FURNITURE_WORDS = frozenset(
@@ -46,16 +49,78 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies search share sidebar social sponsor sponsored subscribe""".split()
 )
+# Words that say only where such a part lies or what it consists of, as in "top-ad" or "comment-list".
+_LAYOUT_WORDS = frozenset(
+    """area articles author bar block body bottom box buttons col column container content form global inner item
+    items left links list main meta page panel post posts primary right secondary section side signup site slot text
+    thread top unit user widget wrap wrapper""".split()
+)
 # Whole classes, ids and roles by which they name the article or the column that holds it.
 _CONTENT_NAMES = dict.fromkeys("content main main-content".split(), MAIN) | dict.fromkeys(
     "article article-body article-content entry-content post post-body post-content story story-body".split(), ZONE
 )
-# Classes such as "has-sidebar" describe an element's surroundings or subject, not the element.
-_DESCRIBING = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# Text counts this much less towards being the article for each box around it.
+_BOX_DISCOUNT = 0.25
+
 
+class Page(NamedTuple):
+    """A page's lines with the ``marks`` of each.
+
+    A *box* is a form, or an element whose class, id or role names furniture. It may be that, or a wrapper around the
+    article. ``boxes`` has the number of the innermost box of each line, and ``outer_boxes`` the box around each box.
+    Box 0 is the page.
+    """
 
-def visible_lines(page: str) -> tuple[list[str], bytes]:
-    """The non-empty blocks of text, with references decoded and white space collapsed, and a byte of marks for each.
+    lines: list[str]
+    marks: bytes
+    boxes: list[int]
+    outer_boxes: list[int]
+
+    @classmethod
+    def without_markup(cls, lines: list[str]) -> "Page":
+        """A page of which only the lines are known."""
+        return cls(lines, bytes(len(lines)), [0] * len(lines), [0])
+
+    def size_of(self, places: Iterable[int]) -> int:
+        """The characters in some lines."""
+        return sum(len(self.lines[place]) for place in places)
+
+    def without_furniture(self, places: list[int]) -> list[int]:
+        """Of some lines, those that lie in no furniture, nor beside an ``article`` or ``main`` element.
+
+        Such an element counts only if it has the headline or at least half of the text, since teasers use them too.
+        """
+        places = [place for place in places if not self.marks[place] & FURNITURE]
+        wrappers = self._wrappers(places)
+        places = [place for place in places if self.boxes[place] in wrappers]
+        headlines = {place for place in places if self.marks[place] & TITLE and self.marks[place] & ZONE}
+        for zone in (ARTICLE, MAIN):
+            inside = {place for place in places if self.marks[place] & zone}
+            if inside and (inside & headlines or 2 * self.size_of(inside) >= self.size_of(places)):
+                return sorted(headlines | {place for place in inside if not self.marks[place] & HEADER})
+        return [place for place in places if not self.marks[place] & HEADER]
+
+    def _wrappers(self, places: list[int]) -> set[int]:
+        """The box that holds the article, going by a headline or article element and then by size, and all around it."""
+        depths, held = [0], defaultdict(list)
+        for outer in self.outer_boxes[1:]:
+            depths.append(depths[outer] + 1)
+        for place in places:
+            held[self.boxes[place]].append(place)
+
+        def claim(box: int) -> tuple[bool, float]:
+            is_named = any(self.marks[place] & (TITLE | ARTICLE) for place in held[box])
+            return is_named, self.size_of(held[box]) * _BOX_DISCOUNT ** depths[box]
+
+        box, wrappers = max(held, key=claim, default=0), {0}
+        while box:
+            wrappers.add(box)
+            box = self.outer_boxes[box]
+        return wrappers
+
+
+def visible_lines(page: str) -> Page:
+    """The non-empty blocks of text, with references decoded and white space collapsed.
 
     Scripts, styles, comments and hidden elements give no text. Any string is read, in linear time: open elements end
     with the page, and stray end tags are ignored.
@@ -73,16 +138,16 @@ def visible_lines(page: str) -> tuple[list[str], bytes]:
             reader.open(name.lower(), attributes)
     reader.text(page[done:])
     reader.end_line()
-    return reader.lines, bytes(reader.line_marks)
+    return Page(reader.lines, bytes(reader.line_marks), reader.line_boxes, reader.outer_boxes)
 
 
 class _Reader:
     def __init__(self):
-        self.lines, self.line_marks = [], []
+        self.lines, self.line_marks, self.line_boxes, self.outer_boxes = [], [], [], [0]
         self._parts = []
         self._open_counts = Counter()
-        # Name, marks and the depth of the nearest block, for each open element.
-        self._open = [("", 0, 0)]
+        # Name, marks, the depth of the nearest block and the innermost box, for each open element.
+        self._open = [("", 0, 0, 0)]
 
     def text(self, raw: str) -> None:
         if not self._open[-1][1] & HIDDEN:
@@ -91,8 +156,11 @@ class _Reader:
     def end_line(self) -> None:
         if self._parts:
             if line := " ".join("".join(self._parts).split()):
+                _, marks, _, box = self._open[self._open[-1][2]]
                 self.lines.append(line)
-                self.line_marks.append(self._open[self._open[-1][2]][1])
+                # Text that stands directly in a box is not wrapped by it, but is what the box is named for.
+                self.line_marks.append(marks | FURNITURE if marks & _BOX else marks)
+                self.line_boxes.append(box)
             self._parts = []
 
     def open(self, name: str, attributes: str) -> None:
@@ -103,17 +171,19 @@ class _Reader:
                 self.close(block)
         if name in _VOID or (not is_block and attributes.endswith("/")):
             return
-        _, around, block_depth = self._open[-1]
+        _, around, block_depth, box = self._open[-1]
         marks = _TAG_MARKS.get(name, 0)
         if attributes and name not in ("html", "body", "main"):
-            marks |= _attribute_marks(attributes)
-        if name == "article" and self._open_counts[name]:
+            may_be_named = is_block and name not in _HEADINGS
+            marks |= _attribute_marks(attributes) & (~0 if may_be_named else HIDDEN)
+        if self._open_counts["article"] and (name == "article" or marks & _BOX):
             marks |= FURNITURE
         elif name == "main":
             around &= ~FURNITURE
-        elif marks & FURNITURE and not is_block and not self._open_counts["pre"]:
-            marks |= HIDDEN
-        self._open.append((name, around | marks, len(self._open) if is_block else block_depth))
+        elif marks & _BOX:
+            self.outer_boxes.append(box)
+            box = len(self.outer_boxes) - 1
+        self._open.append((name, around & ~_BOX | marks, len(self._open) if is_block else block_depth, box))
         self._open_counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -134,13 +204,8 @@ def _attribute_marks(attributes: str) -> int:
     for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
         value = quoted.strip("\"'")
         if name in ("class", "id", "role"):
-            words = re.findall("[a-z]+", _DESCRIBING.sub("", value))
-            if not _FURNITURE_WORDS.isdisjoint(words):
-                marks |= FURNITURE
-            elif "header" in words:
-                marks |= HEADER
-            else:
-                marks |= max((_CONTENT_NAMES.get(token, 0) for token in value.split()), default=0)
+            for token in value.split():
+                marks |= _name_marks(token)
         elif name == "itemprop" and value == "articlebody":
             marks |= ZONE
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
@@ -148,6 +213,14 @@ def _attribute_marks(attributes: str) -> int:
     return marks
 
 
+def _name_marks(token: str) -> int:
+    """What one class, id or role says. A name with any other word in it, like "related-work", says nothing."""
+    words = set(re.findall("[a-z]+", token)) - _LAYOUT_WORDS
+    if words == {"header"}:
+        return HEADER
+    return _BOX if words and words - {"header"} <= _FURNITURE_WORDS else _CONTENT_NAMES.get(token, 0)
+
+
 def _decoded(raw: str) -> str:
     # A decimal reference of thousands of digits is too long for int(); eight of them are out of range already.
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw) if "&#" in raw else raw)

@@ -1,6 +1,8 @@
 """Main-text extraction. All pages and hosts are made up."""
 
+import random
 from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -77,7 +79,7 @@ def test_a_copy_at_the_next_url_does_not_wipe_the_article(spark):
     )
 
 
-def test_markup_overrules_the_differencing(spark):
+def test_markup_removes_the_furniture_that_changes_from_page_to_page(spark):
     def page(number: int) -> str:
         return f"""<body class="has-sidebar"><header><h1>The site</h1></header>
             <nav><ul><li>menu {number}<li>b</ul></nav><div class="top-ad">advert {number}</div>
@@ -98,6 +100,53 @@ def test_classes_can_name_the_article(spark):
     assert rows_of(extract_main_text(pages), "text") == [(f"A saying.\nStory {number}",) for number in (1, 2)]
 
 
+def test_no_wrapper_or_name_removes_article_text_and_no_container_saves_the_template(spark):
+    story = "<h1>Title {0}</h1><p>Story {0} closed at 41.20 today.</p>"
+    menu = "".join(f"<div>{prose(seed, 30)}</div>" for seed in range(20))
+    comments = '<div id="comments">' + '<div class="comment"><p>A reply to {0} that runs on and on.</div>' * 30 + "</div>"
+    layouts = [
+        f"<form><div>Home</div>{story}<div>Imprint</div></form>",
+        f'<article class="post comments-open">{story}</article>',
+        f'<div class="layout sidebar-right">{story}<div class="sidebar"><p>Tip {{0}}</div></div>',
+        '<article><h2 id="search">Title {0}</h2><section id="related-work"><p>Story {0} closed at 41.20 today.',
+        story.replace("41.20", '<span class="share">41.20</span>'),
+        f'<div id="content"><ul><li>Home<li>About</ul>{story}<p>© The site</p></div>',
+        f"{menu}{story}{menu}",
+        f"<article>{story}<p>Subscribe!</article>",
+        f"{story}{comments}",
+    ]
+    rows = [(n, f"//site{host}.example/{n}", page.format(n)) for host, page in enumerate(layouts) for n in range(4)]
+    rows += [(n, f"//pair{host}.example/{n}", page.format(n)) for host, page in enumerate(layouts[:7]) for n in (1, 2)]
+
+    extracted = extract_main_text(documents(spark, rows, PAGES))
+
+    expected = {url: f"Title {n}\nStory {n} closed at 41.20 today." for n, url, _ in rows}
+    assert dict(rows_of(extracted, "url", "text")) == expected
+
+
+@pytest.mark.parametrize("layout", ["{}{}{}", "<nav>{}</nav><article>{}</article><footer>{}</footer>"])
+def test_differencing_alone_finds_the_articles_of_hosts_with_fixed_templates(spark, layout):
+    chance, lines, rows = random.Random(0), {}, []
+    for host in range(6):
+        head, foot = ([prose(chance.random(), 4) for _ in range(chance.randint(1, 9))] for _ in range(2))
+        for path in {f"/{chance.choice('ab')}/{chance.randrange(300)}" for _ in range(2 + 8 * host)}:
+            parts = head, [prose(chance.random(), 8) for _ in range(chance.randint(1, 4))], foot + head[:1]
+            lines[host, path] = tuple(sum(parts, []))
+            rows.append((host, f"//h{host}.example{path}", layout.format(*("<p>".join(["", *part]) for part in parts))))
+
+    def by_brute_force(host: int, path: str) -> tuple:
+        paths = sorted(other for its_host, other in lines if its_host == host)
+        nearness = {other: abs(paths.index(other) - paths.index(path)) for other in paths if other != path}
+        partner = min(nearness, key=lambda other: (-len(commonprefix([path, other])), other > path, nearness[other]))
+        ours, theirs = lines[host, path], lines[host, partner]
+        text = "\n".join(line for line in ours if line not in theirs)
+        return f"//h{host}.example{path}", text, partner, longest_common(ours, theirs), 0
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}):
+        extracted = rows_of(extract_main_text(documents(spark, rows, PAGES)).drop("page_id"))
+    assert extracted == sorted(by_brute_force(*address) for address in lines)
+
+
 def test_odd_rows(spark):
     long_page = "<p>top" + "".join(f"<p>{line}" for line in LONG_TEXT.split("\n"))
     cases = [
