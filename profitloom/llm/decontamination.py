@@ -1,17 +1,18 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain, pairwise, repeat
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from profitloom.functions.sql import named
+from profitloom.functions.sql import named, total
+from profitloom.llm.automaton import UNKNOWN, Automaton
 from profitloom.llm.rows import columns_of, texts, where_text
-from profitloom.llm.tasks import text_function, transform_rows
+from profitloom.llm.tasks import rows_in, text_function, transform_rows
 from profitloom.llm.words import WORD, words_of
 from profitloom.skew import lookup
 from profitloom.sources.scratch import stage
@@ -19,21 +20,25 @@ from profitloom.sources.scratch import stage
 _OVERLAP = """n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>,
     spans ARRAY<STRUCT<first_word: BIGINT, last_word: BIGINT, start: BIGINT, end: BIGINT>>"""
 
+_MAX_WINDOWS = 2_000_000
+
 Span = tuple[int, int, int, int]
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = 200_000) -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = _MAX_WINDOWS
+) -> DataFrame:
     """Find where each document repeats ``window`` consecutive words of a benchmark item, or all of a shorter one.
 
-    All windows go into one automaton, which reads each normalised text once; case and ASCII punctuation do not
-    matter. The windows are counted before they are broadcast, and a benchmark with more than about ``max_windows`` is
-    searched for in several passes, with the same result.
+    All windows go into one automaton over numbered words, which reads each text once; case and ASCII punctuation do
+    not matter. The windows are counted before they are broadcast, and only a benchmark with more than about
+    ``max_windows`` is searched for in several passes, with the same result.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``. A question and its answer may be two rows with one id.
         window: The words in a window.
-        max_windows: The most windows in an automaton, where each takes about 3 kB in every Python worker.
+        max_windows: The most windows in an automaton, where each takes up to 180 bytes in every Python worker.
 
     Returns one row per document row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any window), ``item_ids`` (as
     sorted strings) and ``spans``: each run of hit words by ``first_word`` and ``last_word``, counted from 0, and by
@@ -52,53 +57,82 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_w
     return _combined(first, further) if further else first.drop("row_key")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = 200_000) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = _MAX_WINDOWS
+) -> DataFrame:
     """The rows, unchanged, in which ``find_overlaps`` hits no word."""
     scanners = _scanners(benchmark, window, max_windows)
     return where_text(docs, *(lambda text, scan=scan: scan(text).n_hit == 0 for scan in scanners))
 
 
+class _Windows(NamedTuple):
+    """The automaton of some windows. ``owners`` has, in order, each window's node above the number of its item."""
+
+    vocabulary: dict[bytes, int]
+    automaton: Automaton
+    owners: np.ndarray
+    item_ids: list[str | None]
+
+    @classmethod
+    def of(cls, passages: Iterable[tuple[str | None, bytes]], window: int) -> "_Windows":
+        vocabulary, item_ids, numbered = {}, [], [np.zeros(0, np.int32)]
+        for item_id, words in passages:
+            item_ids.append(item_id)
+            numbered.append(np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words.split()], np.int32))
+        bounds = np.cumsum(list(map(len, numbered)))
+        items = np.repeat(np.arange(len(item_ids)), np.diff(bounds))
+        lengths = np.minimum(np.diff(bounds), window)[items]
+        starts = np.flatnonzero(np.arange(len(items)) + lengths <= bounds[items + 1])
+        automaton, nodes = Automaton.of(np.concatenate(numbered), starts, lengths[starts])
+        return cls(vocabulary, automaton, np.unique(nodes << 32 | items[starts]), item_ids)
+
+    def overlaps(self, batch: list[str]) -> Iterator[tuple]:
+        numbered = [
+            np.fromiter(chain(map(self.vocabulary.get, words_of(text), repeat(UNKNOWN)), [UNKNOWN]), np.int32)
+            for text in batch
+        ]
+        places, nodes = self.automaton.matches(np.concatenate(numbered))
+        in_order, starts = np.argsort(places), np.cumsum([0, *map(len, numbered)])
+        hits_of_texts = pairwise(np.searchsorted(places[in_order], starts))
+        for text, symbols, start, (low, high) in zip(batch, numbered, starts, hits_of_texts):
+            hits = in_order[low:high]
+            yield self._overlap(text, places[hits] - start, nodes[hits]) if len(hits) else (len(symbols) - 1, 0, [], [])
+
+    def _overlap(self, text: str, lasts: np.ndarray, nodes: np.ndarray) -> tuple:
+        words = [match.span() for match in WORD.finditer(text)]
+        ranges = zip((lasts + 1 - self.automaton.depths[nodes]).tolist(), lasts.tolist())
+        spans = [(first, last, words[first][0], words[last][1]) for first, last in ranges]
+        found = np.unique(nodes).astype(np.int64)
+        owned = (self.owners[low:high] for low, high in np.searchsorted(self.owners, [found << 32, found + 1 << 32]).T)
+        items = set(chain.from_iterable((owners & 0xFFFFFFFF).tolist() for owners in owned))
+        return _summary(len(words), {self.item_ids[item] for item in items} - {None}, spans)
+
+
 def _scanners(benchmark: DataFrame, window: int, max_windows: int) -> list[Callable[[Column], Column]]:
-    def windows_of(item_id: str | None, text: str | None) -> Iterator[tuple]:
+    def passages_of(item_id: str | None, text: str | None) -> Iterator[tuple]:
+        """A long item goes in overlapping parts, so that any benchmark can be shared out among passes."""
         if words := words_of(text or ""):
-            for start in range(max(len(words) - window, 0) + 1):
-                yield _spelled(words[start : start + window]), item_id
+            windows, step = max(len(words) - window, 0) + 1, math.ceil(max_windows / 100)
+            for start in range(0, windows, step):
+                yield item_id, b" ".join(words[start : start + step + window - 1]), min(step, windows - start)
 
     items = columns_of(benchmark, item_id="STRING", text="STRING")
-    windows = stage(transform_rows(items, windows_of, "words BINARY, item_id STRING").distinct())
-    passes = max(math.ceil(windows.count() / max_windows), 1)
-    return [_scanner(windows.where(f"pmod(xxhash64(words, item_id), {passes}) = {part}")) for part in range(passes)]
-
-
-def _scanner(windows: DataFrame) -> Callable[[Column], Column]:
-    items = defaultdict(set)
-    for words, item_id in windows.collect():
-        items[bytes(words)].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for words, item_ids in items.items():
-        automaton.add_word(words.decode("latin-1"), (len(words.split()), frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    shared = windows.sparkSession.sparkContext.broadcast(automaton if items else None)
-    return text_function(lambda batch: (_overlap(text, shared.value) for text in batch), _OVERLAP)
-
-
-def _spelled(words: list[bytes]) -> bytes:
-    """The words with a space on both sides of each, so that only whole words can match."""
-    return b" %s " % b" ".join(words)
-
-
-def _overlap(text: str, automaton: ahocorasick.Automaton | None) -> tuple:
-    words = words_of(text)
-    spelled = _spelled(words)
-    hits = list(automaton.iter(spelled.decode("latin-1"))) if automaton else []
-    if not hits:
-        return len(words), 0, [], []
-    spaces = np.flatnonzero(np.frombuffer(spelled, np.uint8) == ord(" "))
-    stops = np.searchsorted(spaces, [last_byte for last_byte, _ in hits]).tolist()
-    places = [match.span() for match in WORD.finditer(text)]
-    ranges = ((stop - length, stop - 1) for stop, (_, (length, _)) in zip(stops, hits))
-    spans = [(first, last, places[first][0], places[last][1]) for first, last in ranges]
-    return _summary(len(words), set().union(*{item_ids for _, (_, item_ids) in hits}), spans)
+    passages = stage(transform_rows(items, passages_of, "item_id STRING, words BINARY, windows BIGINT").distinct())
+    passes = max(math.ceil(passages.selectExpr(total("windows")).first()[0] / max_windows), 1)
+    shares = (passages.where(f"pmod(xxhash64(words, item_id), {passes}) = {part}") for part in range(passes))
+    return [_scanner(share.drop("windows"), window) for share in shares]
+
+
+def _scanner(passages: DataFrame, window: int) -> Callable[[Column], Column]:
+    windows = _Windows.of(rows_in(passages.toArrow().to_batches()), window)
+    # Plain tuples, which executors can unpack without having this library installed.
+    shared = passages.sparkSession.sparkContext.broadcast(tuple(windows._replace(automaton=tuple(windows.automaton))))
+
+    def scan(batch: list[str]) -> Iterator[tuple]:
+        vocabulary, arrays, *owners = shared.value
+        return _Windows(vocabulary, Automaton(*arrays), *owners).overlaps(batch)
+
+    return text_function(scan, _OVERLAP)
 
 
 def _summary(n_words: int, item_ids: Iterable[str], spans: Iterable[Span]) -> tuple:

@@ -3,8 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from profitloom.llm.automaton import Automaton
 from profitloom.llm.decontamination import drop_contaminated, find_overlaps
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_and_texts, prose
 from tests.support import in_order, rows_of
@@ -34,6 +38,29 @@ def by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return in_order(result)
 
 
+@given(st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=5)), st.lists(st.integers(-1, 1), max_size=40))
+def test_the_automaton_finds_every_occurrence(patterns, motif):
+    text, lengths = motif * 5, np.array(list(map(len, patterns)), int)
+    automaton, nodes = Automaton.of(np.array([*sum(patterns, []), 1]), np.cumsum(lengths) - lengths, lengths)
+    expected = {
+        (start + len(pattern) - 1, node)
+        for pattern, node in zip(patterns, nodes)
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, int)))) == sorted(expected)
+
+
+def test_a_million_windows_take_one_scan(spark, capsys):
+    item = "array_join(transform(sequence(1, 1009), n -> string(abs(hash(id, n)) % 50000)), ' ')"
+    benchmark = spark.range(1000).selectExpr("id AS item_id", f"{item} AS text")
+    docs = benchmark.where("item_id < 20").selectExpr("item_id AS doc_id", "substring_index(text, ' ', -item_id) AS text")
+    found = find_overlaps(docs, benchmark)
+    found.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == [(n, n, [str(n)]) if n > 9 else (n, 0, []) for n in range(20)]
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 Quiz: WHAT is the\ncapital -- of Ruritania?! Strelsau, not strelsauer."
     items = documents(spark, [(7, "What is the capital of Ruritania?"), (7, "Strelsau"), (10, "quiz what")], ITEMS)
