@@ -53,4 +53,4 @@ def mark_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = _md5
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one unchanged row of each group of ``mark_copies``, even where the kept row is itself repeated."""
-    return keep_rows(docs, mark_copies(docs).where("kept"))
+    return keep_rows(docs, mark_copies(docs).where("group_size > 1"))

@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.sql import named
+from profitloom.functions.sql import evaluated_once, named
 from profitloom.sources.scratch import stage
+from profitloom.sources.sieve import Sieve
 
 # Declared non-null, or every join on it would push a second digest of the text down as a null check.
 KEY_OF = "ifnull(substring(unhex(sha2({}, 256)), 1, 16), X'')"
@@ -44,14 +45,18 @@ def where_text(docs: DataFrame, *conditions: Callable[[Column], Column]) -> Data
     return rows.toDF(*docs.columns)
 
 
-def keep_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One unchanged row for each ``row_key`` in ``wanted``. Rows that share a key are ranked by their other columns."""
-    rows = _by_place(docs)
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows, unchanged, that have no verdict, and one for each ``row_key`` that ``verdicts`` call ``kept``.
+
+    Only the rows with a verdict are shuffled. Those that share a key are ranked by their other columns.
+    """
+    rows, verdicts = _by_place(docs), stage(verdicts.select("row_key", "kept").distinct())
     others = ", ".join(column for column in rows.columns if column != _place(docs, "text"))
     rank = f"to_json(struct({others}, {_place(docs, 'text')} IS NULL))"
-    distinct = rows.select(*named(row_key=_row_key(docs), row="struct(*)", rank=rank)).groupBy("row_key")
-    kept = distinct.agg(*named(row="min_by(row, rank)")).join(wanted.select("row_key"), "row_key", "left_semi")
-    return kept.select("row.*").toDF(*docs.columns)
+    keyed, judged = rows.select("*", evaluated_once(row_key=_row_key(docs))), Sieve(verdicts, ["row_key"])
+    first = named(row=f"min_by(struct({', '.join(rows.columns)}), {rank})")
+    kept = judged.sift(keyed).groupBy("row_key").agg(*first).join(verdicts.where("NOT kept"), "row_key", "left_anti")
+    return judged.rest(keyed).drop("row_key").union(kept.select("row.*")).toDF(*docs.columns)
 
 
 def _by_place(frame: DataFrame) -> DataFrame:
