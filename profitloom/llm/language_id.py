@@ -1,7 +1,7 @@
 """Language identification by a bidirectional gated recurrent network over bytes."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,35 +10,42 @@ from pyspark.sql import functions as F
 from profitloom.functions.sql import named
 from profitloom.llm.gru import PADDING, ByteGru
 from profitloom.llm.rows import columns_of, texts, where_text
-from profitloom.llm.tasks import text_function
+from profitloom.llm.tasks import text_function, transform_rows
+from profitloom.sources.scratch import stage, temporary_stages
 
 UNDETERMINED = "und"
 
-_WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOWS = 96
-_EXCERPT_CHARACTERS = 512
 _SPARE_TURNS = 30
+_IS_SET_ASIDE = "place % 8 = 0"
 _PREDICTION = "lang STRING, score DOUBLE"
+_WINDOW = "lang STRING, window BINARY"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned and the network, of some tens of kilobytes, that tells them apart."""
+    """The languages that were learned and the network, of some tens of kilobytes, that tells them apart.
+
+    ``usual_scores`` has the median score of each language's texts that were set aside from the fit. The more languages
+    there are and the more alike, the lower these are.
+    """
 
     languages: tuple[str, ...]
     network: ByteGru
+    window_bytes: int
+    usual_scores: tuple[float, ...] = ()
 
     def predict(self, batch: Sequence[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text, with its probability averaged over all bytes of the text.
 
-        The network reads a text in consecutive windows of 64 bytes, the length that it was trained on.
+        The network reads a text in consecutive windows of the length that it was trained on.
         """
         predictions = [(UNDETERMINED, 0.0)] * len(batch)
         places = [place for place, text in enumerate(batch) if any(map(str.isalpha, text))]
         if not places or not self.languages:
             return predictions
-        windows, owners = _windows([batch[place].encode() for place in places])
+        windows, owners = _windows([batch[place].encode() for place in places], self.window_bytes)
         sums = np.zeros((len(places), len(self.languages)))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
@@ -54,28 +61,35 @@ def fit_language_model(
     sample_size: int = 8000,
     hidden: int = 8,
     steps: int = 300,
+    window_bytes: int = 64,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample, which is the same in any order of the rows.
 
     Args:
         docs: The labelled rows. Those with a null ``lang`` or without a letter are left out.
-        sample_size: The most texts that are learned from, shared evenly among the languages. Each gives an excerpt
-            of 512 characters from anywhere in it. Copies of a text count once.
+        sample_size: The most texts that are learned from, shared evenly among the languages. Copies of a text count
+            once, and every eighth text is set aside to learn what scores are usual.
         hidden: The units in each direction. Eight tell a handful of languages apart; more need more.
-        steps: The training steps.
+        steps: The training steps. Each takes fresh windows from anywhere in the sampled texts.
+        window_bytes: How many bytes the network reads at a stretch, in training and in prediction.
         seed: Chooses the sample, the first weights and the batches.
 
-    Every language is learned. More languages than ``sample_size`` raise a ``ValueError``.
+    Every language is learned. More languages than ``sample_size`` raise a ``ValueError``. A table that is empty or
+    has no labels gives a model without languages.
     """
-    sample = _sample(docs, sample_size, seed)
-    languages = tuple(sorted({lang for lang, _ in sample}))
     random = np.random.default_rng(seed)
-    network = ByteGru.untrained(len(languages), hidden, random)
-    if len(languages) > 1:
-        labels = np.array([languages.index(lang) for lang, _ in sample])
-        network.train(_batches([text.encode() for _, text in sample], labels, random), steps)
-    return LanguageModel(languages, network)
+    with temporary_stages(docs.sparkSession):
+        sample = stage(_sample(docs, sample_size, seed))
+        drawn = _training_windows(sample.where(f"NOT {_IS_SET_ASIDE}"), steps * _TRAINING_WINDOWS, window_bytes)
+        languages = tuple(sorted({lang for lang, _ in drawn}))
+        model = LanguageModel(languages, ByteGru.untrained(len(languages), hidden, random), window_bytes)
+        if len(languages) > 1:
+            windows, _ = _windows([window for _, window in drawn], window_bytes)
+            labels = np.array([languages.index(lang) for lang, _ in drawn])
+            batches = np.array_split(random.permutation(len(drawn)), steps)
+            model.network.train(((windows[batch].T, labels[batch]) for batch in batches), steps)
+        return replace(model, usual_scores=_usual_scores(sample.where(_IS_SET_ASIDE), model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -90,54 +104,62 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` gives a language with a score above ``min_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.4) -> DataFrame:
+    """The rows, unchanged, that ``identify_languages`` gives more than ``min_share`` of their language's usual score.
 
     A model that had nothing to learn from cannot judge, and rejects only the texts without a letter.
     """
     if not model.languages:
         return where_text(docs, lambda text: text.rlike(r"\p{L}"))
-    return where_text(docs, lambda text: text_function(model.predict, _PREDICTION)(text).score > min_score)
+    usual = dict(zip(model.languages, model.usual_scores, strict=True))
+
+    def judge(batch: list[str]) -> Iterator[tuple[bool]]:
+        return ((score > min_share * usual.get(lang, 1),) for lang, score in model.predict(batch))
 
+    return where_text(docs, lambda text: text_function(judge, "is_clear BOOLEAN")(text).is_clear)
 
-def _sample(docs: DataFrame, size: int, seed: int) -> list[tuple[str, str]]:
-    draw = f"xxhash64({seed}, text)"
+
+def _sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``lang``, whole ``text`` and random ``draw`` of the sampled texts, with each one's ``place`` in its language."""
     labelled = columns_of(docs, lang="STRING", text="STRING").where("lang IS NOT NULL")
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(*named(texts=f"count(DISTINCT {draw})"))
-    counts = counts.limit(size + 1).toArrow()
-    if len(counts) > size:
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).select("*", *named(draw=f"xxhash64({seed}, text)"))
+    counts = stage(labelled.groupBy("lang").agg(*named(texts="count(DISTINCT draw)")))
+    if (languages := counts.count()) > size:
         raise ValueError(f"There are more languages than a sample of {size} texts can hold; raise sample_size.")
-    if not len(counts):
-        return []
     # Copies share a draw, so a text's turn is its expected place in a shuffle of the distinct texts of its language.
-    start = f"1 + pmod(shiftright({draw}, 32), greatest(length(text) - {_EXCERPT_CHARACTERS} + 1, 1))"
-    turn = f"pmod({draw}, {1 << 32}) / {1 << 32} * texts"
     # More than each language's share goes on, to make up for the luck of the draw, which weighs most on a small share.
-    counted = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
-    early = counted.where(f"{turn} < {1.25 * size / len(counts) + _SPARE_TURNS}")
-    excerpts = early.select("lang", *named(turn=turn, text=f"substring(text, int({start}), {_EXCERPT_CHARACTERS})"))
-    placed = excerpts.distinct().select("*", *named(place="row_number() OVER (PARTITION BY lang ORDER BY turn, text)"))
-    return [(row.lang, row.text) for row in placed.orderBy("place", "lang").take(size)]
+    is_early = f"(draw / {2**64}D + 0.5) * texts < {1.25 * size / max(languages, 1) + _SPARE_TURNS}"
+    early = stage(labelled.join(F.broadcast(counts), "lang").where(is_early).dropDuplicates(["lang", "draw"]))
+    placed = early.select("lang", "draw", *named(place="row_number() OVER (PARTITION BY lang ORDER BY draw)"))
+    return early.drop("texts").join(placed.orderBy("place", "lang").limit(size), ["lang", "draw"])
+
+
+def _training_windows(sample: DataFrame, count: int, width: int) -> list[tuple[str, bytes]]:
+    """At least ``count`` windows from random places of the texts, about as many of one language as of any other."""
 
+    def cut(lang: str, text: str, draw: int, times: int) -> Iterator[tuple[str, bytes]]:
+        encoded = text.encode()
+        for start in np.random.default_rng(abs(draw)).integers(max(len(encoded) - width // 4, 1), size=times).tolist():
+            yield lang, encoded[start : start + width]
 
-def _windows(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = sample.groupBy("lang").agg(*named(texts="count(*)"))
+    times = named(times=f"ceil({count / max(sizes.count(), 1)}D / texts)")
+    windows = transform_rows(sample.join(sizes, "lang").select("lang", "text", "draw", *times), cut, _WINDOW)
+    return sorted((lang, bytes(window)) for lang, window in windows.collect())
+
+
+def _usual_scores(set_aside: DataFrame, model: LanguageModel) -> tuple[float, ...]:
+    """A language with too few texts to set any aside gets the score of a mere guess."""
+    scored = set_aside.select("lang", text_function(model.predict, _PREDICTION)(set_aside.text).score.alias("score"))
+    medians = dict(scored.groupBy("lang").agg(F.median("score")).collect())
+    return tuple(medians.get(lang, 1 / len(model.languages)) for lang in model.languages)
+
+
+def _windows(encoded: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into padded windows, by window and time, and the text that each window belongs to."""
-    counts = [-(-len(text) // _WINDOW_BYTES) for text in encoded]
+    counts = [-(-len(text) // width) for text in encoded]
     # UTF-8 never uses the byte 0xFF.
-    joined = b"".join(text.ljust(count * _WINDOW_BYTES, b"\xff") for text, count in zip(encoded, counts))
-    windows = np.frombuffer(joined, np.uint8).astype(np.int16).reshape(-1, _WINDOW_BYTES)
+    joined = b"".join(text.ljust(count * width, b"\xff") for text, count in zip(encoded, counts))
+    windows = np.frombuffer(joined, np.uint8).astype(np.int16).reshape(-1, width)
     windows[windows == 0xFF] = PADDING
     return windows, np.repeat(np.arange(len(encoded)), counts)
-
-
-def _batches(
-    excerpts: Sequence[bytes], labels: np.ndarray, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows from random places of random excerpts without end, each language as often as any other."""
-    chances = 1 / np.bincount(labels)[labels]
-    while True:
-        chosen = random.choice(len(excerpts), _TRAINING_WINDOWS, p=chances / chances.sum())
-        starts = random.integers([max(len(excerpts[place]) - _WINDOW_BYTES // 4, 1) for place in chosen])
-        windows, _ = _windows([excerpts[place][start : start + _WINDOW_BYTES] for place, start in zip(chosen, starts)])
-        yield windows.T, labels[chosen]
