@@ -3,23 +3,26 @@
 Masking an address is of little use if a rare name beside it occurs nowhere else. Following Sánchez and Batet
 ("C-sanitized: a privacy model for document redaction and sanitization", 2016), a term discloses an entity by their
 pointwise mutual information, taken as a share of the entity's own information content and estimated from the corpus.
+Entities and terms are counted by their hashes, so none is left in the shared folder in the clear.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import compress
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from profitloom.functions.sql import named
-from profitloom.llm.bloom import BloomFilter, thinned
+from profitloom.llm.bloom import BloomFilter
 from profitloom.llm.rows import KEY_OF, texts
 from profitloom.llm.tasks import rows_in, transform_batches, transform_rows
 from profitloom.llm.words import WORD, hashes_of, replaced, tallies, words_of
 from profitloom.skew import lookup
-from profitloom.sources.scratch import stage
+from profitloom.sources.scratch import stage, stage_alone
+from profitloom.sources.sieve import Sieve
 
 # The look-behinds only rule out attempts that must fail, which would take quadratic time in a long run of characters.
 _PATTERNS = {
@@ -80,7 +83,9 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.8, smoothing: float = 1.
     """
     rows = texts(docs)
     suspects = rows.where(_MAY_HOLD_ENTITY).select("doc_id", "text", *named(text_key=KEY_OF.format("text")))
-    risks = _disclosing_terms(rows, stage(_holders(suspects)), max_disclosure, smoothing)
+    risks = stage_alone(
+        docs.sparkSession, lambda: _disclosing_terms(rows, stage(_holders(suspects)), max_disclosure, smoothing)
+    )
     at_risk = lookup(suspects, risks, ["text_key"], "left").select("doc_id", "text", "terms")
     clean = rows.where(f"NOT ({_MAY_HOLD_ENTITY})").select("doc_id", "text", *named(spans=f"CAST(array() AS {_SPANS})"))
     return transform_rows(at_risk, _masked, f"doc_id BIGINT, text STRING, spans {_SPANS}").unionByName(clean)
@@ -113,6 +118,10 @@ def _with_stems(terms: set[bytes]) -> set[bytes]:
     return terms.union(map(_stem, terms))
 
 
+def _keys(values: Collection[bytes]) -> np.ndarray:
+    return hashes_of(values).view(np.int64)
+
+
 def _terms_outside(text: str, entities: list[Entity]) -> list[tuple[int, int, bytes]]:
     """Start, end and term of every word that is not wholly covered by entities."""
     covered = bytearray(len(text))
@@ -126,29 +135,35 @@ def _holders(rows: DataFrame) -> DataFrame:
     """One row per distinct text with an entity: its ``entities``, all its ``terms`` and stems, and its ``copies``."""
 
     def contents(text_key: bytes, text: str) -> Iterator[tuple]:
-        if values := {entity.value for entity in find_entities(text)}:
-            yield text_key, sorted(values), sorted(_with_stems(set(words_of(text))))
+        if values := {entity.value.encode() for entity in find_entities(text)}:
+            yield text_key, sorted(_keys(values).tolist()), sorted(_keys(_with_stems(set(words_of(text)))).tolist())
 
-    schema = "text_key BINARY, entities ARRAY<STRING>, terms ARRAY<BINARY>"
+    schema = "text_key BINARY, entities ARRAY<BIGINT>, terms ARRAY<BIGINT>"
     found = transform_rows(rows.select("text_key", "text"), contents, schema)
     return found.groupBy("text_key", "entities", "terms").agg(*named(copies="count(*)"))
 
 
 def _mentions(holders: DataFrame) -> DataFrame:
-    """One row per ``text_key`` and ``entity``, with the number of documents that hold the entity.
+    """One row per ``text_key`` and ``entity``, with the number of documents that hold the entity and its ``home``.
 
-    Entities of exactly the same texts are disclosed by the same terms, so one stands for them all. Otherwise a
-    directory would pair each of its addresses with each of its words.
+    That is the text in which it would meet the most terms together with the most other entities. Entities of exactly
+    the same texts are disclosed by the same terms, so one stands for them all.
     """
-    mentions = holders.select("text_key", "copies", *named(entity="explode(entities)"))
+    weight = named(weight="bigint(size(entities)) * size(terms)")
+    mentions = holders.select("text_key", "copies", *weight, *named(entity="explode(entities)"))
     digest = "struct(bit_xor(xxhash64(0, text_key)), bit_xor(xxhash64(1, text_key)))"
-    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts=digest))
-    standing = entities.groupBy("texts", "with_entity").agg(*named(entity="min(entity)"))
-    return lookup(mentions, standing, ["entity"]).select("text_key", "entity", "with_entity")
+    home = "max(struct(weight, text_key)).text_key"
+    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts=digest, home=home))
+    standing = entities.groupBy("texts", "with_entity", "home").agg(*named(entity="min(entity)"))
+    return lookup(mentions, standing, ["entity"]).select("text_key", "entity", "with_entity", "home")
 
 
 def _disclosing_terms(rows: DataFrame, holders: DataFrame, max_disclosure: float, smoothing: float) -> DataFrame:
-    """For each ``text_key``, the ``terms`` and stems that disclose one of its entities. All counts are of documents."""
+    """For each ``text_key``, the ``terms`` and stems that disclose one of its entities. All counts are of documents.
+
+    An entity is never paired with the terms of its home, or a directory would pair each of its addresses with each of
+    its words. A pair that meets elsewhere looks its meeting at home up, and any other is settled by two counts.
+    """
     overall = f"(with_entity / {rows.count()})"
 
     def discloses(with_both: str) -> str:
@@ -162,29 +177,43 @@ def _disclosing_terms(rows: DataFrame, holders: DataFrame, max_disclosure: float
     terms = holders.select("text_key", "copies", *named(term="explode(terms)"))
     counts = _document_counts(rows, stage(terms.select("term").distinct()))
     counts = stage(counts.where(f"exists(CAST(array({sizes}) AS ARRAY<BIGINT>), with_entity -> {may_disclose})"))
-    counted = lookup(thinned(terms, counts, "term"), counts, ["term"])
-    meetings = stage(lookup(counted, mentions, ["text_key"]).where(may_disclose))
-    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(*named(with_both="sum(copies)"))
-    risks = lookup(meetings, pairs.where(discloses("with_both")), ["entity", "term"], "left_semi")
+    counted = stage(lookup(Sieve(counts, ["term"]).sift(terms), counts, ["term"]))
+
+    homes = mentions.where("text_key = home").select("text_key", "with_entity").distinct()
+    only_at_home = lookup(counted, homes, ["text_key"]).where(discloses("copies"))
+
+    meetings = stage(lookup(counted, mentions.where("text_key != home"), ["text_key"]).where(may_disclose))
+    away = meetings.groupBy("entity", "term", "home", "with_entity", "with_term").agg(*named(away="sum(copies)"))
+    pairs = lookup(away, counted.selectExpr("text_key AS home", "term", "copies AS at_home"), ["home", "term"], "left")
+    telling = stage(pairs.where(discloses("away + ifnull(at_home, 0)")))
+    risks = (
+        lookup(meetings, telling, ["entity", "term"], "left_semi")
+        .select("text_key", "term")
+        .union(telling.where("at_home IS NOT NULL").select("home", "term"))
+        .union(only_at_home.select("text_key", "term"))
+    )
     return risks.groupBy("text_key").agg(*named(terms="collect_set(term)"))
 
 
 def _document_counts(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many of all documents each of the given terms and stems occurs."""
-    wanted = BloomFilter.of(terms, lambda batch: hashes_of(batch["term"].to_pylist()), terms.count())
+    wanted = BloomFilter.of(terms, lambda batch: batch["term"].to_numpy(), terms.count())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for tally in tallies(_with_stems(set(words_of(text))) for (text,) in rows_in(batches)):
-            yield from compress(tally.items(), wanted.might_contain(hashes_of(tally)))
+            keys = _keys(tally)
+            yield from compress(zip(keys.tolist(), tally.values()), wanted.might_contain(keys))
 
-    counts = transform_batches(rows.select("text"), count, "term BINARY, documents BIGINT")
+    counts = transform_batches(rows.select("text"), count, "term BIGINT, documents BIGINT")
     return counts.groupBy("term").agg(*named(with_term="sum(documents)"))
 
 
-def _masked(doc_id: int | None, text: str, disclosing: list[bytes] | None) -> Iterator[tuple]:
+def _masked(doc_id: int | None, text: str, disclosing: list[int] | None) -> Iterator[tuple]:
     entities = find_entities(text)
     spans = [(entity.kind, entity.start, entity.end, f"[{entity.kind}]") for entity in entities]
-    if risky := set(disclosing or ()):
+    if disclosing:
+        terms = _with_stems(set(words_of(text)))
+        risky = set(compress(terms, np.isin(_keys(terms), disclosing)))
         for start, end, term in _terms_outside(text, entities):
             if term in risky:
                 generalises = end - start > _STEM_LETTERS and _stem(term) not in risky

@@ -3,10 +3,14 @@
 import math
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from profitloom.llm import pii
 from profitloom.llm.pii import find_entities, sanitize
+from profitloom.sources.scratch import stage
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import by_key, in_order, rows_of
 
@@ -113,6 +117,26 @@ def test_masked_terms_are_those_of_a_plain_count(spark):
         assert masked == [word for word in words if any(disclosure(word, address) >= 0.8 for address in held)]
 
 
+def test_a_directory_is_counted_in_proportion_and_nothing_is_staged_in_the_clear(spark, monkeypatch):
+    people = [f"name{n}x p{n}@mail.example" for n in range(500)]
+    rows = [*enumerate(people), (500, ", ".join(people)), *((n, "names") for n in range(501, 1000))]
+    files, tables = [], []
+
+    def watched_stage(frame):
+        staged = stage(frame)
+        files.extend(Path(file.removeprefix("file:")) for file in staged.inputFiles())
+        tables.extend(map(pq.read_table, files[len(tables) :]))
+        return staged
+
+    monkeypatch.setattr(pii, "stage", watched_stage)
+    result = dict(rows_of(sanitize(documents(spark, rows)), "doc_id", "text"))
+
+    assert result[7] == "nam* [email]" and result[500] == ", ".join(["nam* [email]"] * 500)
+    assert sum(map(len, tables)) < 40 * len(people)
+    assert not any("mail.example" in str(table.to_pylist()) for table in tables)
+    assert not any(file.exists() for file in files)
+
+
 def test_odd_rows(spark):
     holding = [(None, "+424242424242."), (20, "x " * 100_000 + "a@b.example"), *[(21, "call +1 555 010 0100")] * 2]
     masked = [(None, "[phone]."), (20, "x " * 100_000 + "[email]"), *[(21, "[removed] [phone]")] * 2]
