@@ -13,7 +13,7 @@ from tests.support import in_order, rows_of, settings
 NOTICE = "All rights are reserved by us."
 
 
-def by_brute_force(rows: list[tuple]) -> list[tuple]:
+def by_brute_force(rows: list[tuple], newest_first: bool) -> list[tuple]:
     def key(line: str) -> str:
         return line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
 
@@ -21,7 +21,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    owners = {line: min(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    owner = max if newest_first else min
+    owners = {line: owner(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
     result = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -43,12 +44,13 @@ def test_a_repeated_line_stays_only_in_the_newest_document(spark):
     assert cleaned[3:] == [(*row, 1, 0) for row in rows[3:]]
 
 
-@pytest.mark.parametrize("filter_bytes", [1, 1 << 20])
-def test_odd_rows_with_a_filter_of_any_size(spark, filter_bytes):
+@pytest.mark.parametrize(("filter_bytes", "newest_first"), [(1, False), (1 << 20, False), (1 << 20, True)])
+def test_odd_rows_with_a_filter_of_any_size(spark, filter_bytes, newest_first):
     rows = [*ODD_ROWS, (None, NOTICE)]
     rows += [(doc_id, f"{prose(doc_id % 7)}\n{prose(doc_id)}\n{NOTICE}\n") for doc_id in range(20, 60)]
     with settings(spark, {FILTER_BYTES_SETTING: filter_bytes}):
-        assert rows_of(drop_repeated_lines(documents(spark, rows))) == by_brute_force(rows)
+        cleaned = drop_repeated_lines(documents(spark, rows), newest_first=newest_first)
+        assert rows_of(cleaned) == by_brute_force(rows, newest_first)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -1,5 +1,7 @@
 """Secret scans and their ledger. Every key, token and password here is made up for the tests."""
 
+import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -21,6 +23,24 @@ def findings(frame) -> list[tuple]:
     return in_order((*row.path, [tuple(span) for span in row.spans]) for row in frame.collect())
 
 
+def test_random_texts_give_the_spans_of_the_plain_patterns(spark, ledger):
+    plain = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    fragments = [*":=\"' g😀", "Token=", "api_key: ", "APIKEY", "passwd", "ſecret=", "AKIA", "XYZ123", HEX[:15], HEX[:16]]
+    chance = random.Random(0)
+    rows = [(doc_id, "".join(chance.choices(fragments, k=12))) for doc_id in range(3000)]
+
+    def spans(text: str) -> list[tuple]:
+        matches = ((kind, match, least) for kind, (rule, least) in plain.items() for match in re.finditer(rule, text))
+        return sorted(((kind, *it.span()) for kind, it, least in matches if len(it[1]) >= least), key=lambda it: it[1])
+
+    assert findings(scan_history(documents(spark, rows), ledger)) == [(doc_id, spans(text)) for doc_id, text in rows]
+    assert {span[0] for _, text in rows for span in spans(text)} == plain.keys()
+
+
 def test_each_rule_and_odd_rows(spark, ledger):
     cases = [
         (f'😀 API_Key" = "{HEX}"', [("assign", 2, 46), ("hex", 14, 46)]),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from profitloom.llm.kneser_ney import DISCOUNT, ORDER, STRENGTH, class_probabilities, likelihood_ratios, ratio_table
-from profitloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from profitloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from profitloom.sources.scratch import stage
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of, settings
@@ -80,6 +80,19 @@ def test_likelihood_ratios_equal_plain_kneser_ney(spark, telling_words):
     assert ratios == pytest.approx([plain_log_ratio(rows, word, telling_words) for word in words], abs=1e-5)
 
 
+def test_document_ratios_equal_a_plain_mixture_of_the_two_models(spark):
+    rows = [("a bad bad banana", 1), ("bad barn", 1), ("a banana band", 0), ("bandana bärn a", 0)]
+    table = stage(ratio_table(stage(class_probabilities(spark.createDataFrame(rows, "text STRING, toxic INT"), None))))
+    small = ToxicityModel(table, spark.sparkContext.broadcast(tuple(likelihood_ratios(table))), toxic_share=0.1)
+
+    def per_word(words: list[str]) -> float:
+        return sum(np.log(0.1 * np.exp(plain_log_ratio(rows, word, None)) + 0.9) for word in words) / (len(words) + 20)
+
+    docs = list(enumerate(["bad bad barn", "a bandana band", "unseen bärn", ""]))
+    ratios = [ratio for _, ratio, _ in rows_of(score_toxicity(documents(spark, docs), small))]
+    assert ratios == pytest.approx([per_word(text.split()) for _, text in docs], abs=1e-6)
+
+
 def test_a_model_too_large_to_broadcast_stays_whole_and_scores_alike(spark, labelled_posts, model):
     posts = [(seed, post(seed, "de", *["Blorgwit"] * (seed % 3))) for seed in range(1000, 1012)]
     docs = documents(spark, [*posts, *ODD_ROWS])
