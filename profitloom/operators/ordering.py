@@ -31,7 +31,7 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 
 def with_dense_numbers(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by a ``position`` that is unique but has gaps, a stretch of positions at a time."""
+    """Number each group's rows from 1 by a ``position`` that is unique but has gaps, a stretch at a time."""
     keys, stretch = ", ".join(group), [*group, "stretch"]
     cut = rows.select("*", *named(stretch=f"{position} DIV {large_group_rows(rows.sparkSession)}"))
     before = named(before=f"sum(count) OVER (PARTITION BY {keys} ORDER BY stretch) - count")

@@ -98,7 +98,8 @@ def _json_members() -> str:
 
 
 def _table_records(wanted: Sequence[str]) -> str:
-    misfits = (only_if(f"r.{name} IS NOT NULL AND NOT {is_number(f'r.{name}')}", quoted(name)) for name in _NUMBER_FIELDS)
+    cells = {name: f"r.{name}" for name in _NUMBER_FIELDS}
+    misfits = (only_if(f"{cell} IS NOT NULL AND NOT {is_number(cell)}", quoted(name)) for name, cell in cells.items())
     derived = {
         WHOLE: _whole_record("r.members"),
         FIELD_NAMES: "r.members.key",

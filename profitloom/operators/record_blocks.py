@@ -50,11 +50,12 @@ def _true_passages(chunks: DataFrame) -> DataFrame:
     record_depth = f"CASE WHEN NOT {_IS_JSON} THEN 0 WHEN {opens_an_object('content')} THEN 2 ELSE 1 END"
     ways = passages(F.expr(FORMAT_OF_FILE), chunks.content).alias("ways")
     settled = only_if("outside.ends_quoted = inside.ends_quoted", "int(outside.ends_quoted) + flips")
+    starts_quoted = f"(ifnull(last({settled}, true) {_BEFORE}, 0) + flips) % 2 = 1"
     return (
         chunks.select(*PACKAGE_FILE, "chunk", ways, *named(depth_if_first=record_depth))
         .select("*", "ways.*")
         .select("*", *named(flips=f"count_if(outside.ends_quoted AND NOT inside.ends_quoted) {_BEFORE}"))
-        .select("*", *named(passage=f"IF((ifnull(last({settled}, true) {_BEFORE}, 0) + flips) % 2 = 1, inside, outside)"))
+        .select("*", *named(passage=f"IF({starts_quoted}, inside, outside)"))
         .select(
             *PACKAGE_FILE,
             "chunk",

@@ -49,7 +49,16 @@ TABLE_FIELDS = {
 }
 # The components that are JSON lists, and the fields of their entries.
 LIST_FIELDS = {
-    "anomaly_flags": ("sku", "theme", "kind", "severity", "evidence", "lenses", "pipeline_rule_id", "suggested_context"),
+    "anomaly_flags": (
+        "sku",
+        "theme",
+        "kind",
+        "severity",
+        "evidence",
+        "lenses",
+        "pipeline_rule_id",
+        "suggested_context",
+    ),
     "data_quality_warnings": ("code", "severity", "message", "affects"),
 }
 OPTIONAL_FIELDS = frozenset(

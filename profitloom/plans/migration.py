@@ -62,8 +62,8 @@ def migrate(tables: Tables, target: PortableHistory) -> DataFrame:
     )
     found = stage(_read_back(target).join(months, list(STORED_MONTH), "left_semi").select(*expected.columns))
     if gaps := expected.exceptAll(found).union(found.exceptAll(expected)).take(5):
-        named_months = sorted({f"shop {gap.shop_id} in {gap.period_start:%Y-%m}" for gap in gaps})
-        raise ReconciliationError(f"The migrated history differs from its source, at least for {', '.join(named_months)}.")
+        examples = ", ".join(sorted({f"shop {gap.shop_id} in {gap.period_start:%Y-%m}" for gap in gaps}))
+        raise ReconciliationError(f"The migrated history differs from its source, at least for {examples}.")
     return found
 
 

@@ -11,4 +11,5 @@ SELECT shop_id, period, pairing, old_file_id, new_file_id, coalesce(in_both, 0)
     coalesce(new_rows, 0) - shared_rows AS added_rows, coalesce(old_rows, 0) - shared_rows AS removed_rows
 FROM compared_files
 LEFT JOIN sizes USING (old_file_id, new_file_id)
-LEFT JOIN (SELECT old_file_id, new_file_id, count(*) AS in_both FROM shared GROUP BY ALL) USING (old_file_id, new_file_id)
+LEFT JOIN (SELECT old_file_id, new_file_id, count(*) AS in_both FROM shared GROUP BY ALL)
+    USING (old_file_id, new_file_id)

@@ -64,7 +64,9 @@ class Tables:
         Ranges of their ids let the scans skip files, and a Bloom filter drops the other rows before a cell is looked
         at. The plan is the same for any number of workbooks.
         """
-        sieve, ranges = together(self.spark, lambda: Sieve(files, ["file_id"]), lambda: covering_ranges(files, "file_id"))
+        sieve, ranges = together(
+            self.spark, lambda: Sieve(files, ["file_id"]), lambda: covering_ranges(files, "file_id")
+        )
         tables = Tables(self.spark, self.folder)
         for name in ("landed_files", "sheet_rows", "sku_rows", "quality_rows"):
             setattr(tables, name, sieve.sift(tables.read(name).where(ranges)))

@@ -82,4 +82,5 @@ class DelayMonitor:
         since_end = microseconds_between("CAST(week_start + 7 AS TIMESTAMP_NTZ)", "clock")
         is_over = f"ifnull({since_end} >= {microseconds(self.lateness)}, false)"
         weeks = stage(were_open.join(changed, list(WEEK), "left_anti").unionByName(changed).withColumn("clock", clock))
-        self.store.replace(weeks, {OPEN_WEEKS: weeks.where(f"NOT {is_over}"), CLOSED_WEEKS: weeks.where(is_over)}, label)
+        tables = {OPEN_WEEKS: weeks.where(f"NOT {is_over}"), CLOSED_WEEKS: weeks.where(is_over)}
+        self.store.replace(weeks, tables, label)

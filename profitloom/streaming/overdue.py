@@ -40,7 +40,8 @@ class OverdueAlerts:
     def follow(self, landed_files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table from a stream of landed files."""
         timing = named(day="unix_date(period)", landed=since_epoch("landed_at"))
-        files = read_file_names(landed_files).where("name_fault IS NULL").select("shop_id", "file_name", "lens", *timing)
+        workbooks = read_file_names(landed_files).where("name_fault IS NULL")
+        files = workbooks.select("shop_id", "file_name", "lens", *timing)
         # The files themselves have no event time, so that Spark drops none of them as late.
         months = _clock(landed_files).unionByName(files, allowMissingColumns=True).groupBy("shop_id", "day")
         verdicts = months.applyInPandasWithState(

@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, rows_of, settings
 
 CSV, JSON = "sku_metrics_current.csv", "sku_metrics_current.json"
 # Made-up values that look like the syntax around them.
-DECOYS = ["a,b", '"', '","', "\\", '\\"', "},{", "],[", '"rows":[', "line\r\nbreak", "桜😀", [1, [2, 3]], {"rows": [1, 2]}]
+DECOYS = ["a,b", '"', '","', "\\", '\\"', "},{", "],[", '"rows":[', "line\r\nbreak", "桜😀"]
+DECOYS += [[1, [2, 3]], {"rows": [1, 2]}]
 
 
 def as_files(spark, texts: list[tuple[str, str]]):
@@ -38,7 +39,8 @@ def hostile_texts() -> list[tuple[str, str]]:
         return json.dumps(rows, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
 
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "ab", "桜", "\n" * 9]
-    texts = [(CSV, "\n" * draw.choice([0, 40]) + "sku,name\n" + "".join(draw.choices(pieces, k=60))) for _ in range(150)]
+    headers = ("\n" * draw.choice([0, 40]) + "sku,name\n" for _ in range(150))
+    texts = [(CSV, header + "".join(draw.choices(pieces, k=60))) for header in headers]
     for _ in range(400):
         names = draw.choices(['"rows"', '"rows"', '"r\\u006fws"', '"other"', '"\\"rows"'], k=draw.randrange(4))
         values = (draw.choice([records(), records(), records(), '{"a":1,"rows":[{},{}],"b":2}']) for _ in names)
@@ -47,8 +49,8 @@ def hostile_texts() -> list[tuple[str, str]]:
             place = draw.randrange(len(text))
             text = text[:place] + draw.choice(["", *',"[]{}\\ ']) + text[place + draw.choice([0, 1, len(text)]) :]
         texts.append((JSON, text))
-    listed = '{"sku": "a long enough name"}'
-    edges = [f"[{listed},]", f"[{listed},,{listed}]", f"[{listed},{listed}," + " " * 50 + "]", f"[{listed},{listed}]" * 2]
+    row = '{"sku": "a long enough name"}'
+    edges = [f"[{row},]", f"[{row},,{row}]", f"[{row},{row}," + " " * 50 + "]", f"[{row},{row}]" * 2]
     return texts + [(JSON, text) for text in edges] + [(JSON, "[" + " " * 50 + "]"), (CSV, "\n" * 50)]
 
 

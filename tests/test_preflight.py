@@ -13,7 +13,7 @@ YEARLY = {
     "equal": (MONTHLY[::-1], "ok", (0, 0, 0, 0, 0)),
     "only the active units differ": ([sale("CAP", 9, "100.10", "30.30"), MONTHLY[1]], "mismatch", (0, 0, 0, 0, -1)),
     "exactly a cent": ([sale("CAP", "10.01", "100.11", "30.29"), MONTHLY[1]], "ok", (0.01, -0.01, 0.01, -0.01, 0.01)),
-    "just over a cent": ([sale("CAP", 10, "100.110001", "30.30"), MONTHLY[1]], "mismatch", (0.010001, 0, 0.010001, 0, 0)),
+    "just over": ([sale("CAP", 10, "100.110001", "30.30"), MONTHLY[1]], "mismatch", (0.010001, 0, 0.010001, 0, 0)),
     "only a dormant SKU differs": ([MONTHLY[0], sale("OLD", 0, 5, -3)], "mismatch", (0, -1, 0, 0, 0)),
     "gross moves to a dormant SKU": (
         [sale("CAP", 10, "99.10", "30.30"), sale("OLD", 0, 6, -2)],
@@ -56,5 +56,5 @@ def test_a_single_workbook_is_not_checked(anchors):
 
 def test_a_run_is_stopped_by_its_first_fault(spark, folder):
     verdicts = {shop: row["verdict"] for shop, row in by_key(landing.run_preflight(spark, folder), "shop_id").items()}
-    checked = {SHOP_OF[case]: "ready" if status == "ok" else "anchor_mismatch" for case, (_, status, _) in YEARLY.items()}
+    checked = {shop: "ready" if YEARLY[case][1] == "ok" else "anchor_mismatch" for case, shop in SHOP_OF.items()}
     assert verdicts == checked | {ONE_LENS: "ready", NO_TOTALS: "channel_missing", ALL_FAULTS: "load_failed"}
