@@ -15,6 +15,12 @@ from profitloom.sources.scratch import stage
 from profitloom.sources.tables import Tables
 
 
+def inspected_runs(workbooks: DataFrame, statements: DataFrame) -> DataFrame:
+    """The runs of validated workbooks, carrying the ``statements`` and the ``outcome`` of each of their files."""
+    inspected = landing.with_sheet_outcome(workbooks).join(statements, list(WORKBOOK), "left")
+    return pair_lenses(inspected, carry=["statements", "outcome"])
+
+
 class Landing:
     """The landed workbooks of all shops.
 
@@ -53,21 +59,22 @@ class Landing:
         """All runs without statements. They are staged so that their size is known when they meet the SKU rows."""
         return stage(pair_lenses(self.workbooks))
 
+    def statements(self, lines: Collection[str]) -> DataFrame:
+        """The ``statements`` of every workbook with a Summary."""
+        statements = summary.workbook_statements(self.tables.sheet_rows, lines)
+        return with_noted_figures(statements, note_figures(self.tables.sheet_rows)) if self.read_notes else statements
+
     def with_statements(self, workbooks: DataFrame, lines: Collection[str]) -> DataFrame:
         """Add each workbook's ``statements``."""
-        statements = summary.workbook_statements(self.tables.sheet_rows, lines)
-        if self.read_notes:
-            statements = with_noted_figures(statements, note_figures(self.tables.sheet_rows))
-        return workbooks.join(statements, list(WORKBOOK), "left")
+        return workbooks.join(self.statements(lines), list(WORKBOOK), "left")
 
     def stated_runs(self, lines: Collection[str]) -> DataFrame:
         """All runs with the statements of their files."""
         return pair_lenses(self.with_statements(self.workbooks, lines), carry=["statements"])
 
-    def inspected_runs(self, lines: Collection[str], workbooks: DataFrame | None = None) -> DataFrame:
+    def inspected_runs(self, lines: Collection[str]) -> DataFrame:
         """All runs with the statements of their files, and with their outcomes as far as they show without SKU rows."""
-        inspected = landing.with_sheet_outcome(self.workbooks if workbooks is None else workbooks)
-        return pair_lenses(self.with_statements(inspected, lines), carry=["statements", "outcome"])
+        return inspected_runs(self.workbooks, self.statements(lines))
 
     def narrowed_to(self, files: DataFrame) -> "Landing":
         """The same landing for work on only the workbooks of a staged frame, so that scans can skip the others."""
