@@ -78,7 +78,8 @@ class _Windows(NamedTuple):
         vocabulary, item_ids, numbered = {}, [], [np.zeros(0, np.int32)]
         for item_id, words in passages:
             item_ids.append(item_id)
-            numbered.append(np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words.split()], np.int32))
+            symbols = [vocabulary.setdefault(word, len(vocabulary)) for word in words.split()]
+            numbered.append(np.array(symbols, np.int32))
         bounds = np.cumsum(list(map(len, numbered)))
         items = np.repeat(np.arange(len(item_ids)), np.diff(bounds))
         lengths = np.minimum(np.diff(bounds), window)[items]

@@ -91,10 +91,8 @@ def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
     ranged = stage(ranges.select(*_ADDRESS, *named(page="struct(path, outline)", part="spark_partition_id()")))
     within, across = "PARTITION BY host, part ORDER BY path", "PARTITION BY host ORDER BY part"
     back, ahead = f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING", f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
-    inner = ranged.select(
-        "*",
-        *named(before=f"collect_list(page) OVER ({within} {back})", after=f"collect_list(page) OVER ({within} {ahead})"),
-    )
+    beside = f"collect_list(page) OVER ({within} {{}})"
+    inner = ranged.select("*", *named(before=beside.format(back), after=beside.format(ahead)))
     end = f"sort_array(collect_list(page) FILTER (WHERE size({{}}) < {reach}))"
     ends = inner.groupBy("host", "part").agg(*named(lowest=end.format("before"), highest=end.format("after")))
     handed_over = named(
@@ -147,6 +145,7 @@ def _quoted_paragraphs(page: Page, shared: list[set[int]]) -> set[int]:
     Articles do share sentences. So there it takes three or more neighbours that all have the line, and that are not
     so alike as to have most of the article.
     """
-    article = {place for place, mark in enumerate(page.marks) if mark & (ARTICLE | PROSE | FURNITURE) == ARTICLE | PROSE}
+    paragraph = ARTICLE | PROSE
+    article = {place for place, mark in enumerate(page.marks) if mark & (paragraph | FURNITURE) == paragraph}
     everywhere = article.intersection(*shared) if len(shared) >= 3 else set()
     return article - everywhere if 2 * page.size_of(everywhere) < page.size_of(article) else article

@@ -101,7 +101,7 @@ class Page(NamedTuple):
         return [place for place in places if not self.marks[place] & HEADER]
 
     def _wrappers(self, places: list[int]) -> set[int]:
-        """The box that holds the article, going by a headline or article element and then by size, and all around it."""
+        """The box of the article, going by a headline or article element and then by size, and all around it."""
         depths, held = [0], defaultdict(list)
         for outer in self.outer_boxes[1:]:
             depths.append(depths[outer] + 1)

@@ -120,7 +120,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.
 
 
 def _sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
-    """The ``lang``, whole ``text`` and random ``draw`` of the sampled texts, with each one's ``place`` in its language."""
+    """The ``lang``, whole ``text`` and random ``draw`` of each sampled text, with its ``place`` in its language."""
     labelled = columns_of(docs, lang="STRING", text="STRING").where("lang IS NOT NULL")
     labelled = labelled.where(F.col("text").rlike(r"\p{L}")).select("*", *named(draw=f"xxhash64({seed}, text)"))
     counts = stage(labelled.groupBy("lang").agg(*named(texts="count(DISTINCT draw)")))

@@ -54,11 +54,11 @@ def test_the_automaton_finds_every_occurrence(patterns, motif):
 def test_a_million_windows_take_one_scan(spark, capsys):
     item = "array_join(transform(sequence(1, 1009), n -> string(abs(hash(id, n)) % 50000)), ' ')"
     benchmark = spark.range(1000).selectExpr("id AS item_id", f"{item} AS text")
-    docs = benchmark.where("item_id < 20").selectExpr("item_id AS doc_id", "substring_index(text, ' ', -item_id) AS text")
-    found = find_overlaps(docs, benchmark)
+    endings = benchmark.selectExpr("item_id AS doc_id", "substring_index(text, ' ', -item_id) AS text")
+    found = find_overlaps(endings.where("doc_id < 20"), benchmark).select("doc_id", "n_hit", "item_ids")
     found.explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
-    assert rows_of(found, "doc_id", "n_hit", "item_ids") == [(n, n, [str(n)]) if n > 9 else (n, 0, []) for n in range(20)]
+    assert rows_of(found) == [(n, n, [str(n)]) if n > 9 else (n, 0, []) for n in range(20)]
 
 
 def test_spans_point_into_the_original_text(spark):

@@ -103,7 +103,7 @@ def test_classes_can_name_the_article(spark):
 def test_no_wrapper_or_name_removes_article_text_and_no_container_saves_the_template(spark):
     story = "<h1>Title {0}</h1><p>Story {0} closed at 41.20 today.</p>"
     menu = "".join(f"<div>{prose(seed, 30)}</div>" for seed in range(20))
-    comments = '<div id="comments">' + '<div class="comment"><p>A reply to {0} that runs on and on.</div>' * 30 + "</div>"
+    comments = '<div id="comments">' + '<div class="comment"><p>A reply to {0} that runs on.</div>' * 30 + "</div>"
     layouts = [
         f"<form><div>Home</div>{story}<div>Imprint</div></form>",
         f'<article class="post comments-open">{story}</article>',
@@ -142,7 +142,8 @@ def test_differencing_alone_finds_the_articles_of_hosts_with_fixed_templates(spa
         text = "\n".join(line for line in ours if line not in theirs)
         return f"//h{host}.example{path}", text, partner, longest_common(ours, theirs), 0
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}):
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}
+    with settings(spark, many_ranges):
         extracted = rows_of(extract_main_text(documents(spark, rows, PAGES)).drop("page_id"))
     assert extracted == sorted(by_brute_force(*address) for address in lines)
 

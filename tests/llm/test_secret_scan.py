@@ -29,7 +29,8 @@ def test_random_texts_give_the_spans_of_the_plain_patterns(spark, ledger):
         "access": ("(AKIA[A-Z0-9]+)", 16),
         "hex": ("([0-9a-f]+)", 32),
     }
-    fragments = [*":=\"' g😀", "Token=", "api_key: ", "APIKEY", "passwd", "ſecret=", "AKIA", "XYZ123", HEX[:15], HEX[:16]]
+    fragments = [*":=\"' g😀", "Token=", "api_key: ", "APIKEY", "passwd", "ſecret=", "AKIA", "XYZ123"]
+    fragments += [HEX[:15], HEX[:16]]
     chance = random.Random(0)
     rows = [(doc_id, "".join(chance.choices(fragments, k=12))) for doc_id in range(3000)]
 
