@@ -37,6 +37,9 @@ ENTITY_KINDS = tuple(_PATTERNS)
 _MAY_HOLD_ENTITY = "contains(text, '@') OR text RLIKE '[0-9][ ().0-9-]{6}'"
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, replacement: STRING>>"
 _STEM_LETTERS = 3
+# How many times lighter than an entity's heaviest text another may be and still be part of its home. Results are the
+# same for any value.
+_HOME_RANGE = 16
 
 
 class Entity(NamedTuple):
@@ -146,23 +149,26 @@ def _holders(rows: DataFrame) -> DataFrame:
 def _mentions(holders: DataFrame) -> DataFrame:
     """One row per ``text_key`` and ``entity``, with the number of documents that hold the entity and its ``home``.
 
-    That is the text in which it would meet the most terms together with the most other entities. Entities of exactly
-    the same texts are disclosed by the same terms, so one stands for them all.
+    A text weighs as much as its entities times its terms. An entity's home stands for the set of its heaviest texts,
+    such as all versions of a directory, and ``is_home`` marks those. Entities of exactly the same texts are disclosed
+    by the same terms, so one stands for them all.
     """
     weight = named(weight="bigint(size(entities)) * size(terms)")
     mentions = holders.select("text_key", "copies", *weight, *named(entity="explode(entities)"))
     digest = "struct(bit_xor(xxhash64(0, text_key)), bit_xor(xxhash64(1, text_key)))"
-    home = "max(struct(weight, text_key)).text_key"
-    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts=digest, home=home))
-    standing = entities.groupBy("texts", "with_entity", "home").agg(*named(entity="min(entity)"))
-    return lookup(mentions, standing, ["entity"]).select("text_key", "entity", "with_entity", "home")
+    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts=digest, heaviest="max(weight)"))
+    standing = entities.groupBy("texts", "with_entity", "heaviest").agg(*named(entity="min(entity)"))
+    is_home = named(is_home=f"weight * {_HOME_RANGE} >= heaviest")
+    placed = stage(lookup(mentions, standing, ["entity"]).select("text_key", "entity", "with_entity", *is_home))
+    return lookup(placed, placed.where("is_home").groupBy("entity").agg(*named(home=digest)), ["entity"])
 
 
 def _disclosing_terms(rows: DataFrame, holders: DataFrame, max_disclosure: float, smoothing: float) -> DataFrame:
     """For each ``text_key``, the ``terms`` and stems that disclose one of its entities. All counts are of documents.
 
     An entity is never paired with the terms of its home, or a directory would pair each of its addresses with each of
-    its words. A pair that meets elsewhere looks its meeting at home up, and any other is settled by two counts.
+    its words. Those terms are counted once for all entities that share the home. A pair that meets elsewhere looks its
+    meetings at home up, and any other is settled by them alone.
     """
     overall = f"(with_entity / {rows.count()})"
 
@@ -179,18 +185,23 @@ def _disclosing_terms(rows: DataFrame, holders: DataFrame, max_disclosure: float
     counts = stage(counts.where(f"exists(CAST(array({sizes}) AS ARRAY<BIGINT>), with_entity -> {may_disclose})"))
     counted = stage(lookup(Sieve(counts, ["term"]).sift(terms), counts, ["term"]))
 
-    homes = mentions.where("text_key = home").select("text_key", "with_entity").distinct()
-    only_at_home = lookup(counted, homes, ["text_key"]).where(discloses("copies"))
-
-    meetings = stage(lookup(counted, mentions.where("text_key != home"), ["text_key"]).where(may_disclose))
-    away = meetings.groupBy("entity", "term", "home", "with_entity", "with_term").agg(*named(away="sum(copies)"))
-    pairs = lookup(away, counted.selectExpr("text_key AS home", "term", "copies AS at_home"), ["home", "term"], "left")
-    telling = stage(pairs.where(discloses("away + ifnull(at_home, 0)")))
+    home_term = ["home", "with_entity", "term", "with_term"]
+    homes = mentions.where("is_home").select("text_key", "home", "with_entity").distinct()
+    residents = stage(lookup(counted, homes, ["text_key"]).where(may_disclose))
+    at_home = residents.groupBy(*home_term).agg(*named(at_home="sum(copies)"))
+
+    meetings = stage(lookup(counted, mentions.where("NOT is_home"), ["text_key"]).where(may_disclose))
+    away = meetings.groupBy("entity", *home_term).agg(*named(away="sum(copies)"))
+    telling = stage(lookup(away, at_home, home_term, "left").where(discloses("away + ifnull(at_home, 0)")))
+    telling_at_home = (
+        at_home.where(discloses("at_home"))
+        .select(*home_term)
+        .union(telling.where("at_home IS NOT NULL").select(*home_term).distinct())
+    )
     risks = (
         lookup(meetings, telling, ["entity", "term"], "left_semi")
         .select("text_key", "term")
-        .union(telling.where("at_home IS NOT NULL").select("home", "term"))
-        .union(only_at_home.select("text_key", "term"))
+        .union(lookup(residents, telling_at_home, home_term, "left_semi").select("text_key", "term"))
     )
     return risks.groupBy("text_key").agg(*named(terms="collect_set(term)"))
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -99,12 +100,10 @@ def test_a_name_is_masked_however_far_from_the_address(spark):
     assert result[5]["text"] == f"[email] {filler} [removed]"
 
 
-def test_masked_terms_are_those_of_a_plain_count(spark):
-    chance = random.Random(0)
-    addresses = [[], [], ["10.0.0.1"], *([f"10.0.{n}.1", f"10.0.{n}.2"] for n in range(1, 40))]
-    contents = [(prose(seed, 40).split(), sum(chance.sample(addresses, seed % 3), [])) for seed in range(120)]
-    contents += contents[:12] * 3
+def assert_masked_as_by_a_plain_count(spark, contents: list[tuple[list[str], list[str]]]) -> None:
+    """Each document is given by its words and the addresses that it holds."""
 
+    @cache
     def disclosure(word: str, address: str) -> float:
         overall = sum(address in held for _, held in contents) / len(contents)
         meetings = [address in held for words, held in contents if word in words]
@@ -112,23 +111,51 @@ def test_masked_terms_are_those_of_a_plain_count(spark):
 
     rows = [(doc_id, ", ".join(words + held)) for doc_id, (words, held) in enumerate(contents)]
     result = by_key(sanitize(documents(spark, rows)), "doc_id")
+    assert any(span["kind"] == "term" for row in result.values() for span in row["spans"])
     for (doc_id, text), (words, held) in zip(rows, contents):
         masked = [text[span["start"] : span["end"]] for span in result[doc_id]["spans"] if span["kind"] == "term"]
         assert masked == [word for word in words if any(disclosure(word, address) >= 0.8 for address in held)]
 
 
-def test_a_directory_is_counted_in_proportion_and_nothing_is_staged_in_the_clear(spark, monkeypatch):
-    people = [f"name{n}x p{n}@mail.example" for n in range(500)]
-    rows = [*enumerate(people), (500, ", ".join(people)), *((n, "names") for n in range(501, 1000))]
+def test_masked_terms_are_those_of_a_plain_count(spark):
+    chance = random.Random(0)
+    addresses = [[], [], ["10.0.0.1"], *([f"10.0.{n}.1", f"10.0.{n}.2"] for n in range(1, 40))]
+    contents = [(prose(seed, 40).split(), sum(chance.sample(addresses, seed % 3), [])) for seed in range(120)]
+    assert_masked_as_by_a_plain_count(spark, contents + contents[:12] * 3)
+
+
+def test_overlapping_directories_and_small_pages_add_up_to_a_plain_count(spark):
+    chance = random.Random(1)
+
+    def page(size: int) -> tuple[list[str], list[str]]:
+        listed = chance.sample(range(40), size)
+        return [f"name{n}x" for n in listed if chance.random() < 0.8], [f"10.0.{n}.1" for n in listed]
+
+    pages = [page(size) for size in (35, 33, 30, 12, 9, *[3] * 15, *[1] * 50)]
+    without_address = [([f"name{chance.randrange(400)}x"], []) for _ in range(400)]
+    assert_masked_as_by_a_plain_count(spark, pages + pages[::7] + without_address)
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The files that the operator stages, and their rows."""
     files, tables = [], []
 
     def watched_stage(frame):
-        staged = stage(frame)
-        files.extend(Path(file.removeprefix("file:")) for file in staged.inputFiles())
+        written = stage(frame)
+        files.extend(Path(file.removeprefix("file:")) for file in written.inputFiles())
         tables.extend(map(pq.read_table, files[len(tables) :]))
-        return staged
+        return written
 
     monkeypatch.setattr(pii, "stage", watched_stage)
+    return files, tables
+
+
+def test_a_directory_is_counted_in_proportion_and_nothing_is_staged_in_the_clear(spark, staged):
+    people = [f"name{n}x p{n}@mail.example" for n in range(500)]
+    rows = [*enumerate(people), (500, ", ".join(people)), *((n, "names") for n in range(501, 1000))]
+    files, tables = staged
+
     result = dict(rows_of(sanitize(documents(spark, rows)), "doc_id", "text"))
 
     assert result[7] == "nam* [email]" and result[500] == ", ".join(["nam* [email]"] * 500)
@@ -137,6 +164,19 @@ def test_a_directory_is_counted_in_proportion_and_nothing_is_staged_in_the_clear
     assert not any(file.exists() for file in files)
 
 
+def test_several_versions_of_a_directory_are_counted_in_proportion(spark, staged):
+    people = [f"name{n}x p{n}@mail.example" for n in range(500)]
+    versions, teams = [people, people[20:], people[:-50]], [people[n : n + 4] for n in range(0, 500, 4)]
+    pages = [*versions, *teams, *([person] for person in people)]
+    rows = list(enumerate([*map(", ".join, pages), *["names"] * 500]))
+    _, tables = staged
+
+    result = dict(rows_of(sanitize(documents(spark, rows)), "doc_id", "text"))
+
+    assert all(result[doc_id] == ", ".join(["nam* [email]"] * len(page)) for doc_id, page in enumerate(pages))
+    assert sum(map(len, tables)) < 20 * sum(map(len, pages))
+
+
 def test_odd_rows(spark):
     holding = [(None, "+424242424242."), (20, "x " * 100_000 + "a@b.example"), *[(21, "call +1 555 010 0100")] * 2]
     masked = [(None, "[phone]."), (20, "x " * 100_000 + "[email]"), *[(21, "[removed] [phone]")] * 2]
