@@ -1,6 +1,7 @@
 """How much of each month's gross is still waiting for its payout, as the unsettled orders stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profitloom.functions.arithmetic import TOTAL
@@ -8,23 +9,27 @@ from profitloom.functions.sql import named, quoted, rows_of
 from profitloom.layout import UNSETTLED_SHEET, WORKBOOK
 from profitloom.operators import quality
 from profitloom.operators.landing import lists_sheet
+from profitloom.operators.runs import NO_MONTH
 from profitloom.operators.summary import reported_gross
 from profitloom.plans.landing import Landing
 from profitloom.sources.store import Store
 from profitloom.streaming.sink import keep_completed
 
 _TABLE = "exposure"
-_WITHOUT_WORKBOOK = "about_period IS NULL"
+_WITHOUT_WORKBOOK = f"about_period = {NO_MONTH}"
 _KEY = [*WORKBOOK, "period_no"]
 _SCHEMA = f"""shop_id BIGINT, file_id BIGINT, period_no BIGINT, about_period DATE, row_count BIGINT, amount {TOTAL},
     share_of_gross DOUBLE, severity STRING"""
 
 
 class UnsettledExposure:
-    """A table at ``root`` with the unsettled orders of each valid workbook and month."""
+    """A table at ``root`` with the unsettled orders of each valid workbook and month.
+
+    It is partitioned by that month. Sums whose workbook has not yet told it wait in a partition of their own.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, _KEY, {_TABLE: _SCHEMA})
+        self.store = Store(spark, root, [*_KEY, "about_period"], {_TABLE: _SCHEMA}, month="about_period")
 
     def follow(self, quality_rows: DataFrame, landing: Landing, every: str | None = None) -> StreamingQuery:
         """Start updating the table from a stream of quality rows. Only their sums are joined to the workbooks.
@@ -39,8 +44,9 @@ class UnsettledExposure:
         )
 
         def assess(due: DataFrame) -> DataFrame:
-            months = _numbered_months(landing.narrowed_to(due))
-            return quality.with_exposure(due.join(months, _KEY, "left"), "reported_gross", landing.policy)
+            dated = due.join(_numbered_months(landing.narrowed_to(due)), _KEY, "left")
+            placed = dated.withColumn("about_period", F.expr(f"ifnull(about_period, {NO_MONTH})"))
+            return quality.with_exposure(placed, "reported_gross", landing.policy)
 
         return keep_completed(sums, self.store, _TABLE, assess, _WITHOUT_WORKBOOK, every)
 

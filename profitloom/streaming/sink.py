@@ -62,15 +62,20 @@ def keep_completed(
     """Mirror a streaming aggregation whose rows ``complete`` fills in from tables that may lag behind the stream.
 
     A row that meets the condition ``is_waiting`` afterwards is stored all the same, and is tried again with every
-    later batch and at every start.
+    later batch and at every start. If ``complete`` is what tells a row's month, the row leaves the month it was in.
     """
+    group = [column for column in store.key if column in aggregates.columns]
 
     def write(changed: DataFrame, label: str) -> None:
-        waiting = store.read(table).where(is_waiting).join(changed, list(store.key), "left_anti")
+        stored = store.read(table)
+        waiting = stored.where(is_waiting).join(changed, group, "left_anti")
         due = changed.selectExpr("*", "true AS changed").union(waiting.selectExpr(*changed.columns, "false"))
         rows = stage(complete(stage(due)).where(f"changed OR NOT ({is_waiting})"))
+        keys = rows.select(*store.key)
+        if store.month not in group:
+            keys = keys.union(stored.join(rows, group, "left_semi").select(*store.key))
         if label or not rows.isEmpty():
-            store.replace(rows, {table: rows}, label)
+            store.replace(keys, {table: rows}, label)
 
     if not store.read(table).where(is_waiting).isEmpty():
         with temporary_stages(store.spark):

@@ -18,7 +18,7 @@ from profitloom.streaming.exposure import UnsettledExposure
 from profitloom.streaming.history import BY_STREAM, follow_landings
 from profitloom.streaming.sink import await_all
 from profitloom.streaming.totals import ControlTotals
-from tests.portfolio import Portfolio, sale
+from tests.portfolio import APRIL, MARCH, Portfolio, sale
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows
 
 
@@ -80,6 +80,27 @@ def test_unsettled_exposure(spark, awkward_dir, tmp_path):
     feed.assert_result("stream_unsettled_exposure", exposure.read())
 
 
+def test_exposure_moves_into_its_month_and_is_folded_without_the_others(spark, tmp_path):
+    portfolio, folder = Portfolio(), tmp_path / "input"
+    portfolio.workbook(1, now=[sale("A", 1, 900, 1)], quality={"Orders Without Payout": [(1, "a", 5), (2, "b", 7)]})
+    of_march, of_april = portfolio.rows["quality_rows"]
+    tables, exposure = Tables(spark, folder), UnsettledExposure(spark, str(tmp_path / "open"))
+
+    def land(**rows: list[dict]) -> set[str]:
+        for name, added in rows.items():
+            Portfolio.append(folder, name, added)
+        await_all(exposure.follow(tables.stream("quality_rows"), Landing(tables)))
+        exposure.store.compact()
+        return set(exposure.read().inputFiles())
+
+    land(landed_files=[], sheet_rows=[], sku_rows=[], quality_rows=[of_march, of_april])
+    before = land(landed_files=portfolio.rows["landed_files"], sheet_rows=portfolio.rows["sheet_rows"])
+    after = land(quality_rows=[of_april])
+
+    assert before - after and all(f"about_period={APRIL}" in file for file in before ^ after)
+    assert rows_of(exposure.store.read("exposure"), "about_period", "amount") == [(MARCH, 5), (APRIL, 14)]
+
+
 def test_history_ends_with_the_best_file_of_each_month(spark, awkward_dir, tmp_path):
     feed = Feed(spark, awkward_dir, tmp_path / "input", "landed_files")
     store = history_store(spark, str(tmp_path / "history"), earlier=feed.tables)
