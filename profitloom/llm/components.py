@@ -22,6 +22,34 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def forest_roots(links: DataFrame) -> DataFrame:
+    """For links that form no cycle, at most one from each ``node`` to an ``other``: the ``root`` that each leads to.
+
+    Such links need no hooking, so a step is a single join, and it doubles the reach of every link.
+    """
+    edges = stage(links.selectExpr("node", "other AS root", "true AS may_go_on"))
+    while not edges.where("may_go_on").isEmpty():
+        jumped = lookup(edges.drop("may_go_on"), edges.toDF("root", "above", "may_go_on"), ["root"], "left")
+        edges = stage(jumped.select("node", *named(root="ifnull(above, root)", may_go_on="ifnull(may_go_on, false)")))
+    return edges.drop("may_go_on")
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``root`` of every other ``node`` once further links have joined some components.
+
+    Only the links between the old roots are iterated over, however many members these have.
+    """
+    ours = with_roots(links, roots).selectExpr("other AS node", "root AS other")
+    joined = components(with_roots(ours, roots).selectExpr("root AS node", "other"))
+    moved = lookup(roots, joined.toDF("root", "new_root"), ["root"], "left")
+    return moved.selectExpr("node", "ifnull(new_root, root) AS root").union(joined)
+
+
+def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each ``node``. One that ``roots`` does not list is its own."""
+    return lookup(nodes, roots, ["node"], "left").selectExpr(*nodes.columns, "ifnull(root, node) AS root")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(rows_of({"end": "node", "is_leaf": "true"}, {"end": "root", "is_leaf": "false"}))
     return not ends.groupBy("end").agg(*named(unsettled="bool_or(is_leaf) AND count(*) > 1")).where("unsettled").count()
