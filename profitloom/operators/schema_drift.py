@@ -53,10 +53,14 @@ def _field_findings(shapes: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(records: DataFrame) -> DataFrame:
-    """Every record whose key an earlier one has. A key's records are never gathered, however many there are."""
+    """Every record whose key an earlier one has. A key's records are never gathered, however many there are.
+
+    Both sides of the join grow with the archive. Staged records compress so well that Spark would take millions of
+    them for a small table and broadcast them, so the join is told to merge.
+    """
     key = [*_COMPONENT, "sku", "month"]
     month = named(month=f"IF(component = '{TRENDS_TABLE}', period_end, '')")
     keyed = records.select(*_COMPONENT, "sku", "position", *month).dropna()
     firsts = keyed.groupBy(*key).agg(*named(first=only_if("count(*) > 1", "min(position)"))).dropna()
     finding = named(records="1L", first_position="position", field="'sku'", finding="'repeated_key'")
-    return lookup(keyed, firsts, key).where("position > first").select(*_COMPONENT, *finding)
+    return lookup(keyed, firsts.hint("merge"), key).where("position > first").select(*_COMPONENT, *finding)

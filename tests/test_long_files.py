@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from profitloom.operators import schema_drift
 from profitloom.operators.package_checks import broken_components
 from profitloom.operators.package_reader import WHOLE, read_components
 from profitloom.operators.record_blocks import record_blocks
@@ -116,3 +117,11 @@ def test_documents_are_the_same_byte_for_byte(spark, awkward_dir, tmp_path):
     read_whole = written("whole")
     with settings(spark, {CHUNK_SETTING: 150, LARGE_GROUP_SETTING: 4}):
         assert written("chunks") == read_whole
+
+
+def test_repeated_keys_are_found_without_broadcasting_the_records(spark, capsys):
+    files = as_files(spark, [(CSV, "sku,profit\nCAP,1\nMUG,2\nCAP,3\nCAP,4\n")])
+    found = schema_drift.drift(stage(read_components(files, schema_drift.FIELDS)))
+    assert [(row.records, row.first_position) for row in found.collect() if row.finding == "repeated_key"] == [(2, 3)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
