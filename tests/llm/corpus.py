@@ -27,6 +27,13 @@ def edited(text: str, *places: int) -> str:
     return " ".join(f"changed{place}" if place in places else word for place, word in enumerate(text.split()))
 
 
+def twins_in_a_crowd(pairs: int) -> list[tuple]:
+    """Ids 2n and 2n + 1 are near duplicates, yet share no five words in a row beyond a passage that all texts have."""
+    texts = [f"{prose(0, 70)} {prose(seed + 1, 30)}" for seed in range(pairs)]
+    twins = [edited(text, *range(70, 100, 4)).replace("changed", f"pair{n}-") for n, text in enumerate(texts)]
+    return list(enumerate(text for pair in zip(texts, twins) for text in pair))
+
+
 LONG_TEXT = "\n".join(prose(1000 + line, 50) for line in range(1200))
 
 ODD_ROWS = [

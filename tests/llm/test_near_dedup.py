@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from profitloom.llm import near_dedup
 from profitloom.llm.alignment import banded_edit_distance
 from profitloom.llm.components import components, forest_roots, merged
-from profitloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
+from profitloom.llm.crowds import spanning_links
+from profitloom.llm.near_dedup import BLOCK_SETTING, drop_near_duplicates, mark_near_duplicates
 from profitloom.llm.order_minhash import OrderMinHash, spaced_words, word_hashes
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, ids_and_texts, prose
-from tests.support import rows_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, ids_and_texts, prose, twins_in_a_crowd
+from tests.support import rows_of, settings
 
 SHORT_SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
 
@@ -110,6 +111,32 @@ def test_the_pairs_of_a_crowd_of_shuffled_paragraphs_grow_with_it_and_not_with_i
     assert pairs_among(1200) < 2.5 * pairs_among(600)
 
 
+@pytest.mark.parametrize("block_words", [1_000_000, 10_000], ids=["one tile", "many tiles"])
+def test_a_link_that_rests_on_the_passage_of_a_crowd_is_found(spark, block_words):
+    rows = twins_in_a_crowd(150)
+    with settings(spark, {BLOCK_SETTING: block_words}):
+        found = rows_of(mark_near_duplicates(documents(spark, rows)), "doc_id", "class_id")
+    assert found == [(doc_id, doc_id - doc_id % 2) for doc_id, _ in rows]
+
+
+@given(st.lists(st.integers(0, 40), max_size=60), st.randoms(), st.sampled_from([0.5, 0.8, 0.9]))
+def test_the_bounds_rule_out_no_similar_pair(words, chance, similarity):
+    other, method = list(words), OrderMinHash(similarity)
+    for _ in range(chance.randint(0, 5)):
+        start = chance.randint(0, len(other))
+        other[start : start + chance.randint(0, 4)] = [99] * chance.randint(0, 4)
+    pair = [np.array(text, np.uint32) for text in (words, other)]
+    assert len(list(spanning_links(pair, [0, 1], [0, 1], method))) == method.are_similar(*pair)
+
+
+def test_a_tile_of_shuffled_paragraphs_takes_fewer_alignments_than_it_has_texts(monkeypatch):
+    chance, paragraphs, aligned = random.Random(4), [prose(seed, 30) for seed in range(14)], []
+    texts = [word_hashes(spaced_words(" ".join(chance.sample(paragraphs, 14)))) for _ in range(1200)]
+    monkeypatch.setattr(OrderMinHash, "are_similar", lambda _, *pair: aligned.append(pair))
+    assert not list(spanning_links(texts, range(1200), range(1200), OrderMinHash()))
+    assert len(aligned) < len(texts)
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     at_threshold = [(20, prose(20, 44)), (21, prose(20, 55))]
     below_threshold = [(22, prose(22, 44)), (23, prose(22, 56))]
