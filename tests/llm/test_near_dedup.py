@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from profitloom.llm import near_dedup
 from profitloom.llm.alignment import banded_edit_distance
 from profitloom.llm.components import components, forest_roots, merged
@@ -149,6 +150,11 @@ def test_one_unchanged_row_of_each_class_stays(spark):
     assert [row for row in kept if row not in tied] == sorted(expected, key=repr)
 
 
+def test_the_pipeline_keeps_one_of_each_pair_of_twins_in_a_crowd(spark):
+    rows = twins_in_a_crowd(150)
+    assert sorted(ids_and_texts(corpus_pipeline.near_dedup(spark, documents(spark, rows), ""))) == rows[::2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
