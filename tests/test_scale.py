@@ -4,11 +4,12 @@ import re
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.operators import ordering, rankings
 from profitloom.operators.comparisons import sku_panel
+from profitloom.operators.runs import SIDES, TWIN, UNDATED
 from profitloom.operators.sku_sheet import with_period
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
@@ -17,6 +18,7 @@ from profitloom.skew import BROADCAST_SETTING, LARGE_GROUP_SETTING, lookup
 from profitloom.sources.scratch import stage
 from profitloom.sources.sieve import SIEVE_SETTING, Sieve
 from profitloom.sources.tables import Tables
+from profitloom.sources.task_size import TASK_SETTING
 from tests.portfolio import APRIL, Portfolio, month_range, sale
 from tests.support import rows_of, settings
 
@@ -158,3 +160,28 @@ def test_an_overfull_sieve_stays_bounded_and_loses_no_row(spark):
         sifted = Sieve(rows.where("id % 25 = 0"), ["id"]).sift(rows)
     assert sifted.where("id % 25 = 0").count() == 4000
     assert 0 < sifted.where("id % 25 != 0").count() < 960
+
+
+def test_sku_rows_come_in_small_splits_and_the_session_stays_as_it_is(spark, many_workbooks):
+    with settings(spark, {TASK_SETTING: "16k"}):
+        before = spark.conf.getAll
+        rows = many_workbooks.read("sku_rows")
+        assert rows.rdd.getNumPartitions() > 50
+        assert rows.sparkSession is spark and spark.conf.getAll == before
+        assert SparkSession.active().conf.getAll == SparkSession.builder.getOrCreate().conf.getAll == before
+
+
+def test_the_panel_broadcasts_a_row_per_workbook_however_many_sides_it_has(spark, tmp_path, capsys):
+    portfolio = Portfolio()
+    for lens in ("mom", "yoy"):
+        now = [sale("CAP", 0, 0, 0, theme="Fox"), sale("CAP", 1, 10, 2, ad_cost=-1)]
+        portfolio.workbook(1, lens, now=now, before=[sale("MUG", 2, 8, 1)])
+    tables = Tables(spark, portfolio.save(tmp_path))
+    runs, panels = Landing(tables).runs, []
+    for limit in (2, 0):
+        with settings(spark, {BROADCAST_SETTING: limit}):
+            panels.append(sku_panel(tables.sku_rows, runs, ["ad_cost"], ["theme"], (*SIDES, TWIN, *UNDATED)))
+
+    assert plan_of(panels[0], capsys).count("Exchange hashpartitioning") == 1
+    assert rows_of(panels[0], "theme", "twin_gross", "yoy_gross") == [(None, None, 8), ("Fox", 10, None)]
+    assert rows_of(panels[0]) == rows_of(panels[1])
