@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import ordering, rankings
+from profitloom.operators import ordering, quality, rankings
 from profitloom.operators.comparisons import sku_panel
 from profitloom.operators.runs import SIDES, TWIN, UNDATED
 from profitloom.operators.sku_sheet import with_period
@@ -185,3 +185,12 @@ def test_the_panel_broadcasts_a_row_per_workbook_however_many_sides_it_has(spark
     assert plan_of(panels[0], capsys).count("Exchange hashpartitioning") == 1
     assert rows_of(panels[0], "theme", "twin_gross", "yoy_gross") == [(None, None, 8), ("Fox", 10, None)]
     assert rows_of(panels[0]) == rows_of(panels[1])
+
+
+def test_statements_are_not_shuffled_to_the_quality_sheets(spark, awkward_dir, capsys):
+    tables = Tables(spark, awkward_dir)
+    runs = stage(Landing(tables).stated_runs(["gross"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(quality.sheet_warnings(runs, tables.quality_rows), capsys, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("statements" in columns for columns in shuffled)
