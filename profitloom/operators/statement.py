@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.arithmetic import percent
 from profitloom.functions.sql import named, quoted
 from profitloom.layout import BRIDGE_HEADERS
+from profitloom.skew import large_group_rows
 
 AMOUNTS = ("units", *BRIDGE_HEADERS, "profit")
 DESCRIPTIVE = ("category", "theme")
@@ -24,11 +25,14 @@ def statement(facts: DataFrame, levels: Mapping[str, Sequence[str]] = LEVELS) ->
 
     A column that a level does not group by is null, so only ``level`` tells a subtotal from a null value. The facts
     are first summed to the finest grain, and only those sums are repeated for each grouping set. As they are decimals,
-    every level adds up to the same total exactly.
+    every level adds up to the same total exactly. The repeating is dealt out to as many tasks as its rows call for,
+    which Spark cannot tell from the bytes that they read. Pass staged facts.
     """
     dimensions = list(dict.fromkeys(column for columns in levels.values() for column in columns))
     sums = {amount: f"sum({amount})" for amount in AMOUNTS}
     finest = facts.groupBy("period", *dimensions).agg(*named(skus="count(*)", active_skus="count_if(active)", **sums))
+    tasks = facts.count() * len(levels) // large_group_rows(facts.sparkSession) + 1
+    finest = finest.repartition(tasks, "period", *dimensions[:-1])
 
     def grouping_id(columns: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(dimensions)) if column not in columns)

@@ -6,7 +6,7 @@ from profitloom.layout import WORKBOOK_MONTH
 from profitloom.operators import metrics, statement
 from profitloom.operators.sku_sheet import active_facts, control_totals, workbook_facts
 from profitloom.queries.result import landing_of, shaped
-from profitloom.sources.scratch import stage
+from profitloom.sources.scratch import stage, stage_in_small_tasks
 from profitloom.sources.tables import Tables
 
 
@@ -74,7 +74,7 @@ def category_theme_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's profit and loss by shop, category and theme, with subtotals and the portfolio's total."""
     facts = landing_of(spark, data_dir).facts(amounts=statement.AMOUNTS, descriptive=statement.DESCRIPTIVE)
     return shaped(
-        statement.statement(facts),
+        statement.statement(stage_in_small_tasks(facts)),
         """period DATE, level STRING, shop_id BIGINT, category STRING, theme STRING, skus BIGINT, active_skus BIGINT,
         units DOUBLE, gross DOUBLE, refund DOUBLE, platform_shipping DOUBLE, referral_fee DOUBLE,
         affiliate_commission DOUBLE, refund_admin_fee DOUBLE, affiliate_ads_commission DOUBLE, promotion_fee DOUBLE,

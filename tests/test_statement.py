@@ -1,12 +1,14 @@
 """The statement by shop, category and theme."""
 
 import math
+import re
 from collections import defaultdict
 
 from profitloom.operators.statement import AMOUNTS, LEVELS
 from profitloom.queries.skus import category_theme_statement
+from profitloom.skew import LARGE_GROUP_SETTING
 from tests.portfolio import Portfolio, sale
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_a_null_theme_is_told_from_a_subtotal_and_from_empty_text(spark, tmp_path):
@@ -52,3 +54,11 @@ def test_every_level_ties_to_the_total_after_one_scan(spark, sample_dir, capsys)
     assert {level for level, *_ in sums} == LEVELS.keys()
     assert all(math.isclose(total, sums["portfolio", *key], abs_tol=1e-5) for (_, *key), total in sums.items())
     assert plan.count("Expand") == 1 and "partial_sum" in plan.split("Expand")[1], "only sums are repeated"
+
+
+def test_the_tasks_that_repeat_the_sums_grow_with_the_facts(spark, tmp_path, capsys):
+    portfolio = Portfolio()
+    portfolio.workbook(1, now=[sale(f"CAP-{n}", 1, 10, 2, category=str(n)) for n in range(40)])
+    with settings(spark, {LARGE_GROUP_SETTING: 20}):
+        category_theme_statement(spark, portfolio.save(tmp_path)).explain()
+    assert re.search(r"Expand (?s:.*)Exchange hashpartitioning\(.*, 11\)", capsys.readouterr().out)
