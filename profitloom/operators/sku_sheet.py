@@ -66,8 +66,20 @@ def first_on_sheet(column: str, where: str = "true") -> str:
 def workbook_facts(
     sku_rows: DataFrame, amounts: Collection[str] = HEADLINE_AMOUNTS, descriptive: Collection[str] = ()
 ) -> DataFrame:
-    """The facts of every workbook and month, dormant SKUs included. ``amounts`` must include ``units``."""
-    return _collapse(usable_rows(sku_rows), WORKBOOK_MONTH, amounts, descriptive)
+    """The facts of every workbook and month, dormant SKUs included. ``amounts`` must include ``units``.
+
+    Rows with descriptive columns are wide, and Spark can only group them by sorting. So their keys are counted first,
+    and a row that is certainly alone with its key becomes a fact where it lies, without a sort or a shuffle.
+    """
+    rows, key = usable_rows(sku_rows), [*WORKBOOK_MONTH, "sku"]
+    if not descriptive:
+        return _collapse(rows, WORKBOOK_MONTH, amounts, descriptive)
+    hashed = rows.select("*", *named(fact_hash=f"xxhash64({', '.join(key)})"))
+    repeated = Sieve(hashed.groupBy("fact_hash").count().where("count > 1"), ["fact_hash"])
+    alone = with_amounts(repeated.rest(hashed), amounts).select(
+        *key, *descriptive, *amounts, *named(source_rows="1L", active="units > 0")
+    )
+    return _collapse(repeated.sift(hashed), WORKBOOK_MONTH, amounts, descriptive).unionByName(alone)
 
 
 def active_facts(sku_rows: DataFrame, amounts: Collection[str] = HEADLINE_AMOUNTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from profitloom.operators import ordering, quality, rankings
 from profitloom.operators.comparisons import sku_panel
 from profitloom.operators.runs import SIDES, TWIN, UNDATED
-from profitloom.operators.sku_sheet import with_period
+from profitloom.operators.sku_sheet import with_period, workbook_facts
 from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
 from profitloom.queries.catalog import QUERIES
@@ -194,3 +194,17 @@ def test_statements_are_not_shuffled_to_the_quality_sheets(spark, awkward_dir, c
         plan = plan_of(quality.sheet_warnings(runs, tables.quality_rows), capsys, "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert shuffled and not any("statements" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("sieve_words", [1000, 1], ids=["ample sieve", "overfull sieve"])
+def test_a_row_that_is_alone_with_its_key_becomes_a_fact_where_it_lies(spark, tmp_path, capsys, sieve_words):
+    portfolio = Portfolio()
+    once = [sale(f"CAP-{n:03}", 1, 10, 2) for n in range(200)]
+    portfolio.workbook(1, now=once + [row | {"theme": "Fox", "units": -1} for row in once[:50]])
+    with settings(spark, {SIEVE_SETTING: sieve_words}):
+        facts = workbook_facts(Tables(spark, portfolio.save(tmp_path)).sku_rows, descriptive=["theme"])
+
+    expected = [(f"CAP-{n:03}", *(("Fox", 20, 2, False) if n < 50 else (None, 10, 1, True))) for n in range(200)]
+    assert rows_of(facts, "sku", "theme", "gross", "source_rows", "active") == expected
+    steps = re.findall("Union|Exchange hashpartitioning|LeftSemi|LeftAnti", plan_of(facts, capsys))
+    assert steps == ["Union", "Exchange hashpartitioning", "LeftSemi", "LeftAnti"]
