@@ -208,3 +208,8 @@ def test_a_row_that_is_alone_with_its_key_becomes_a_fact_where_it_lies(spark, tm
     assert rows_of(facts, "sku", "theme", "gross", "source_rows", "active") == expected
     steps = re.findall("Union|Exchange hashpartitioning|LeftSemi|LeftAnti", plan_of(facts, capsys))
     assert steps == ["Union", "Exchange hashpartitioning", "LeftSemi", "LeftAnti"]
+
+
+def test_normalising_sorts_only_the_rows_of_repeated_skus(spark, awkward_dir, capsys):
+    plan = plan_of(QUERIES["normalize_sku_sheet"](spark, awkward_dir), capsys)
+    assert re.findall(r"\bSort\b|LeftSemi|LeftAnti", plan) == ["Sort", "Sort", "LeftSemi", "LeftAnti"]
