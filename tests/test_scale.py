@@ -15,6 +15,7 @@ from profitloom.plans.landing import Landing
 from profitloom.plans.loader import LoadedPackages
 from profitloom.queries.catalog import QUERIES
 from profitloom.skew import BROADCAST_SETTING, LARGE_GROUP_SETTING, lookup
+from profitloom.sources import scratch
 from profitloom.sources.scratch import stage
 from profitloom.sources.sieve import SIEVE_SETTING, Sieve
 from profitloom.sources.tables import Tables
@@ -213,3 +214,22 @@ def test_a_row_that_is_alone_with_its_key_becomes_a_fact_where_it_lies(spark, tm
 def test_normalising_sorts_only_the_rows_of_repeated_skus(spark, awkward_dir, capsys):
     plan = plan_of(QUERIES["normalize_sku_sheet"](spark, awkward_dir), capsys)
     assert re.findall(r"\bSort\b|LeftSemi|LeftAnti", plan) == ["Sort", "Sort", "LeftSemi", "LeftAnti"]
+
+
+@pytest.mark.parametrize("name", ["run_preflight"])
+def test_sums_per_sku_are_not_coalesced_into_large_tasks(spark, tmp_path, monkeypatch, name):
+    portfolio, write, tasks = Portfolio(), scratch._written, []
+    sales = [sale(f"CAP-{n}", 1, 10 + n, 2) for n in range(500)]
+    portfolio.workbook(1, now=sales, before=sales)
+
+    def counting_tasks(*arguments) -> DataFrame:
+        staged = write(*arguments)
+        if "sku" in staged.columns:
+            tasks.append(len(staged.inputFiles()))
+        return staged
+
+    monkeypatch.setattr(scratch, "_written", counting_tasks)
+    with settings(spark, {TASK_SETTING: "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": False}):
+            assert QUERIES[name](spark, portfolio.save(tmp_path)).count()
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
