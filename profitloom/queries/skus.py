@@ -6,7 +6,7 @@ from profitloom.layout import WORKBOOK_MONTH
 from profitloom.operators import metrics, statement
 from profitloom.operators.sku_sheet import active_facts, control_totals, workbook_facts
 from profitloom.queries.result import landing_of, shaped
-from profitloom.sources.scratch import stage, stage_in_small_tasks
+from profitloom.sources.scratch import stage_in_small_tasks
 from profitloom.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def sku_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks by gross, profit and margin within the workbook and month; ties share a rank."""
-    facts = stage(active_facts(Tables(spark, data_dir).sku_rows))
+    facts = stage_in_small_tasks(active_facts(Tables(spark, data_dir).sku_rows))
     return shaped(
         metrics.ranked(facts, WORKBOOK_MONTH),
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, rank_by_gross BIGINT, rank_by_profit BIGINT,
@@ -34,7 +34,7 @@ def sku_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles of gross and margin that divide each month into segments."""
-    facts = stage(workbook_facts(Tables(spark, data_dir).sku_rows))
+    facts = stage_in_small_tasks(workbook_facts(Tables(spark, data_dir).sku_rows))
     return shaped(
         control_totals(facts).join(metrics.cut_points(facts, WORKBOOK_MONTH), list(WORKBOOK_MONTH), "left"),
         """shop_id BIGINT, file_id BIGINT, period DATE, active_skus BIGINT, gross_p25 DOUBLE, gross_p50 DOUBLE,
@@ -44,7 +44,7 @@ def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action segment of each SKU: pause ads, scale, test more, fix, deprioritize or steady."""
-    facts = stage(active_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS))
+    facts = stage_in_small_tasks(active_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS))
     return shaped(
         metrics.segmented(facts, WORKBOOK_MONTH),
         """shop_id BIGINT, file_id BIGINT, period DATE, sku STRING, gross DOUBLE, profit DOUBLE,
@@ -54,7 +54,7 @@ def sku_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs, gross and profit in each segment, empty segments included."""
-    facts = stage(workbook_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS))
+    facts = stage_in_small_tasks(workbook_facts(Tables(spark, data_dir).sku_rows, metrics.METRIC_AMOUNTS))
     return shaped(
         metrics.segment_totals(metrics.segmented(facts, WORKBOOK_MONTH), WORKBOOK_MONTH),
         "shop_id BIGINT, file_id BIGINT, period DATE, segment STRING, skus BIGINT, gross DOUBLE, profit DOUBLE",
