@@ -6,7 +6,7 @@ from profitloom.layout import BRIDGE_HEADERS, RUN, SUMMARY_LABELS
 from profitloom.operators import anomalies, bridges, comparisons, metrics, summary
 from profitloom.operators.runs import SIDES
 from profitloom.queries.result import analysis_of, landing_of, shaped
-from profitloom.sources.scratch import stage
+from profitloom.sources.scratch import stage, stage_in_small_tasks
 
 
 def materiality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def sku_margin_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each continuing SKU's margin moved: the points that each cost and fee line added or took."""
     facts = landing_of(spark, data_dir).facts(SIDES, ["units", "profit", *BRIDGE_HEADERS])
     return shaped(
-        bridges.margin_drivers(stage(facts.where("active AND gross > 0"))),
+        bridges.margin_drivers(stage_in_small_tasks(facts.where("active AND gross > 0"))),
         """shop_id BIGINT, period DATE, lens STRING, sku STRING, component STRING, current_pct DOUBLE,
         baseline_pct DOUBLE, effect_pts DOUBLE, margin_pts DOUBLE""",
     )

@@ -216,7 +216,7 @@ def test_normalising_sorts_only_the_rows_of_repeated_skus(spark, awkward_dir, ca
     assert re.findall(r"\bSort\b|LeftSemi|LeftAnti", plan) == ["Sort", "Sort", "LeftSemi", "LeftAnti"]
 
 
-@pytest.mark.parametrize("name", ["run_preflight", "segment_counts"])
+@pytest.mark.parametrize("name", ["run_preflight", "segment_counts", "sku_margin_drivers"])
 def test_sums_per_sku_are_not_coalesced_into_large_tasks(spark, tmp_path, monkeypatch, name):
     portfolio, write, tasks = Portfolio(), scratch._written, []
     sales = [sale(f"CAP-{n}", 1, 10 + n, 2) for n in range(500)]
