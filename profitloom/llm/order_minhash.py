@@ -10,7 +10,7 @@ from profitloom.llm.words import hashes_of
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MAX_CELLS = 1 << 22
 
-# The low bits of a key are digits, one for each further sample by which a crowded bucket can be split.
+# The low bits of a key are digits, one for each further sample. They are no part of its bucket.
 DIGITS, DIGIT_BITS = 5, 4
 # Keeps a similarity that equals the threshold from falling short of it by a rounding error.
 TOLERANCE = 1e-9

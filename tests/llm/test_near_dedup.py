@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ from profitloom.llm.components import components, forest_roots, merged
 from profitloom.llm.crowds import spanning_links
 from profitloom.llm.near_dedup import BLOCK_SETTING, drop_near_duplicates, mark_near_duplicates
 from profitloom.llm.order_minhash import OrderMinHash, spaced_words, word_hashes
+from profitloom.llm.short_texts import part_keys
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, ids_and_texts, prose, twins_in_a_crowd
 from tests.support import rows_of, settings
 
@@ -155,6 +156,43 @@ def test_the_pipeline_keeps_one_of_each_pair_of_twins_in_a_crowd(spark):
     assert sorted(ids_and_texts(corpus_pipeline.near_dedup(spark, documents(spark, rows), ""))) == rows[::2]
 
 
+def test_the_pipeline_drops_short_near_duplicates_that_share_no_shingle(spark):
+    rows = []
+    for size in range(5, 20):
+        text, places = prose(size, size), range(4, size, 5)
+        rows += [(3 * size, text), (3 * size + 1, edited(text, *places)), (3 * size + 2, edited(text, 0, 1, 2, 3))]
+    kept = ids_and_texts(corpus_pipeline.near_dedup(spark, documents(spark, rows), ""))
+    assert sorted(kept) == [row for row in rows if row[0] % 3 != 1]
+
+
+def test_a_crowd_of_short_texts_loses_no_link_and_invents_none(spark):
+    chance, rows = random.Random(6), []
+    for doc_id in range(300):
+        words = prose(doc_id % 3, chance.randint(4, 16)).split()
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randint(0, len(words))
+            words[start : start + chance.randint(0, 1)] = [f"only{doc_id}"] * chance.randint(0, 1)
+        rows.append((doc_id, " ".join(words)))
+    with settings(spark, {BLOCK_SETTING: 100}):
+        found = rows_of(mark_near_duplicates(documents(spark, rows)), "doc_id", "class_id")
+    assert found == classes_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("words_per_edit", [2, 5])
+def test_a_short_text_shares_a_key_with_every_similar_one_and_none_with_a_stranger(words_per_edit):
+    def keys(words: tuple) -> set[int]:
+        return set(part_keys(np.array(words, np.uint32), 1 - 1 / words_per_edit).tolist())
+
+    for size in range(1, 4 * words_per_edit):
+        text = tuple(range(size))
+        ours, others = keys(text), {text}
+        for _ in range(size // words_per_edit):
+            changes = product(others, range(size + 3), [(0, (99,)), (1, (99,)), (1, ())])
+            others |= {words[:place] + new + words[place + gone :] for words, place, (gone, new) in changes}
+        assert all(ours & keys(other) for other in others - {text} if len(other) <= size)
+        assert not ours & keys(tuple(range(100, 100 + size)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
